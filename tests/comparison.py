@@ -1,9 +1,10 @@
-"""Comparing a Spark result with its SQL definition, run by DuckDB."""
+"""Comparing a Spark result with its SQL definition, run by DuckDB, or with brute force."""
 
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from visitprint.sources.tables import SCHEMAS
@@ -50,6 +51,12 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
+def pairwise_auc(scores) -> float:
+    """ROC AUC of (target, score) rows, from every pair of a positive and a negative."""
+    targets, values = np.array(list(scores)).T
+    return float((np.sign(np.subtract.outer(values[targets == 1], values[targets == 0])).mean() + 1) / 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact columns decide first, so that rounding noise cannot reorder rows that have a key."""
     exact = [repr(value) for value in row if not isinstance(value, float | list)]

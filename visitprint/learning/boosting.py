@@ -131,6 +131,8 @@ def train_with_early_stopping(
     while len(curve) < last:
         forest = booster.grow(last)
         curve += evaluation_curve(forest, valid, range(len(curve) + 1, forest.rounds + 1))
+        if not curve:
+            raise TrainingError("Early stopping needs at least one validation user")
         last, kept = early_stopping(curve, settings)
     return booster.forest.first(last), curve[:last], kept
 

@@ -59,6 +59,14 @@ def read_document(spark: SparkSession, path: str) -> dict:
     return json.loads(spark.read.text(path).first().value)
 
 
+def pin_document(spark: SparkSession, document: dict, path: str) -> None:
+    """Save what a stored table depends on, or fail if the table was started with something else."""
+    if not has_document(spark, path):
+        write_document(spark, document, path)
+    elif read_document(spark, path) != document:
+        raise StorageError(f"This job was started with other settings, saved at {path}; use those or a new folder")
+
+
 def describe_files(spark: SparkSession, path: str) -> list[int]:
     """Numbers that change when a file under `path` is added, removed or rewritten. No content is read."""
     files = spark.read.format("binaryFile").load(path)

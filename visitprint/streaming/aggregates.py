@@ -12,6 +12,7 @@ from visitprint.functions.times import hour_start
 from visitprint.operators.frames import union_all
 from visitprint.operators.lookups import lookup_join
 from visitprint.quality.inputs import flag_gaps
+from visitprint.sources.folders import pin_document
 from visitprint.sources.schemas import select_components
 from visitprint.streaming.base import Feed, UpsertJob
 
@@ -54,6 +55,7 @@ class CategorySharesStream(UpsertJob):
     def __init__(self, feed: Feed, folder: str, levels: Mapping[str, Sequence[str]]):
         super().__init__(feed, folder)
         self.levels = {field: sorted({*levels[field], OTHER}) for field in FIELD_COLUMNS}
+        pin_document(feed.spark, self.levels, f"{folder}/levels")
 
     def aggregate(self, requests: DataFrame) -> DataFrame:
         codes = [level_index(F.col(column), self.levels[field]).alias(field) for field, column in FIELD_COLUMNS.items()]
