@@ -1,9 +1,8 @@
 """Each stream is stopped, loses the record of its last batch, resumes, and must still equal the batch answer."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.samples import AWKWARD_TABLES, request, request_frame, write_parquet
@@ -83,9 +82,11 @@ def test_category_shares(run_with_crash, awkward):
 def test_hourly_quality(run_with_crash, awkward):
     lookups = awkward.referer_vectors, awkward.geo_info
     job = run_with_crash(HourlyQualityStream, "train_log", *lookups)
-    flags = flag_gaps(timed_requests(awkward.train_log), *lookups).withColumn("requests", F.lit(1)).toPandas()
-    hours = flags.groupby(flags.request_time.dt.floor("h"))[job.result().columns[1:]].sum()
-    assert_same_rows(job.result().collect(), [(hour.to_pydatetime(), *counts) for hour, *counts in hours.itertuples()])
+    hours = defaultdict(list)
+    for row in flag_gaps(timed_requests(awkward.train_log), *lookups).collect():
+        start = row.request_time.replace(minute=0, second=0, microsecond=0)
+        hours[start].append((1, row.no_user, row.no_domain, row.no_vector, row.no_geo))
+    assert_same_rows(job.result().collect(), [(start, *map(sum, zip(*flags))) for start, flags in hours.items()])
 
 
 def test_scores(run_with_crash, awkward, run):
