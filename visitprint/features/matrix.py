@@ -23,18 +23,17 @@ from visitprint.sources.schemas import ROW_ORDER
 def user_features(log: DataFrame, vectors: DataFrame, geo: DataFrame, layout: FeatureLayout) -> DataFrame:
     """One row per user with requests: `user_id` and every slot of the layout. What is undefined is 0.
 
-    The log is decoded and joined once, into a narrow numeric table. Counts, shares and times then come from one
-    aggregate and the vector statistics from another; both end up partitioned by user, ready to be joined.
+    The log is decoded and joined once, into a narrow numeric table. All eight blocks then come from one shuffle
+    by user, except for the few users who are too busy for one task.
     """
     events = materialize(coded_events(log, vectors, geo, layout))
     sizes = {**{field: len(layout.levels[field]) for field in FIELD_COLUMNS}, **CALENDAR_SIZES}
-    blocks = events.groupBy("user_id").agg(
+    aggregates = [
         F.sum("weight").alias("requests_count"),
         *time_aggregates("weight"),
         *(aggregate for block, size in sizes.items() for aggregate in crosstab(block, range(size), "weight")),
-    )
-    if layout.components:
-        blocks = blocks.join(describe_values(events, "user_id", layout.components).hint("merge"), "user_id")
+    ]
+    blocks = describe_values(events, "user_id", layout.components, alongside=aggregates)
     return blocks.selectExpr("user_id", *(f"{_slot_value(slot)} AS {slot.name}" for slot in layout.slots))
 
 

@@ -19,10 +19,10 @@ def crosstab(column: str, codes: Iterable[int], weight: str = "1") -> list[Colum
     The total covers every row that has a code, listed or not. Both merge before a shuffle, so a crawler costs one
     row per task, and any number of these tables can share one `groupBy`.
     """
-    counts = ", ".join(f"sum(if({column} = {code}, {weight}, 0))" for code in codes)
+    counts = ", ".join(f"coalesce(sum({weight}) FILTER (WHERE {column} = {code}), 0)" for code in codes)
     return [
         F.expr(f"cast(array({counts}) AS array<bigint>) AS {column}_counts"),
-        F.expr(f"sum(if({column} IS NULL, 0, {weight})) AS {column}_total"),
+        F.expr(f"coalesce(sum({weight}) FILTER (WHERE {column} IS NOT NULL), 0) AS {column}_total"),
     ]
 
 

@@ -6,7 +6,7 @@ they are counted per distinct value and ranked across many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.operators.lookups import LookupJoin
@@ -19,26 +19,31 @@ DEFAULT_LIST_LIMIT = 32_768
 STATISTICS = ("count", "mean", "median", "max", "min", "std")
 
 
-def describe_values(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def describe_values(rows: DataFrame, key: str, columns: Sequence[str], alongside: Sequence[Column] = ()) -> DataFrame:
     """One row per key with `<column>_<statistic>` for each of `STATISTICS`.
 
     A row counts `weight` times, and null values are skipped. The median averages the middle two values, and `std`
-    is the sample standard deviation. Keys must not be null. `rows` is scanned more than once.
+    is the sample standard deviation. The aggregates `alongside` share the same shuffle; they must respect `weight`
+    and have a fixed size. Keys must not be null. `rows` is scanned more than once.
     """
+    if not columns:
+        return rows.groupBy(key).agg(*alongside)
     limit = int(rows.sparkSession.conf.get(LIST_LIMIT_SETTING, str(DEFAULT_LIST_LIMIT)))
-    rows = rows.select(key, "weight", *columns)
     sizes = rows.groupBy(key).agg(F.sum("weight").alias("size"))
     heavy = checkpoint(sizes.where(F.col("size") > limit).select(key))
     if heavy.isEmpty():
-        return _describe_from_lists(rows, key, columns)
+        return _describe_from_lists(rows, key, columns, alongside)
     join = LookupJoin.choose(rows, heavy, key)
-    light_keys = _describe_from_lists(join.apply(rows, heavy, "left_anti"), key, columns)
-    return light_keys.unionByName(_describe_from_ranks(join.apply(rows, heavy, "left_semi"), key, columns))
+    light_rows, heavy_rows = (join.apply(rows, heavy, how) for how in ("left_anti", "left_semi"))
+    heavy_keys = _describe_from_ranks(heavy_rows, key, columns)
+    if alongside:
+        heavy_keys = heavy_keys.join(heavy_rows.groupBy(key).agg(*alongside), key)
+    return _describe_from_lists(light_rows, key, columns, alongside).unionByName(heavy_keys)
 
 
-def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    # Partial lists are larger than the rows they come from, so the rows are shuffled and aggregated in one place.
-    repeated = rows.repartition(key).withColumn("_copy", F.explode(F.sequence(F.lit(1), "weight")))
+def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str], alongside: Sequence[Column]) -> DataFrame:
+    # For a key with few rows, partial aggregates are larger than the rows, so the rows themselves are shuffled.
+    repeated = rows.repartition(key).withColumn("weight", F.expr("explode(array_repeat(1L, int(weight)))"))
     aggregates, results = [], []
     for name in columns:
         aggregates += [
@@ -54,7 +59,8 @@ def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> D
             f"get({name}, 0) AS {name}_min",
             f"{name}_std",
         ]
-    return repeated.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *results)
+    grouped = repeated.groupBy(key).agg(*alongside, *map(F.expr, aggregates))
+    return grouped.selectExpr(*grouped.columns[: -len(aggregates)], *results)
 
 
 def _describe_from_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Joining a large table to a lookup when a few keys carry much of the traffic.
 
-A lookup is broadcast only after its size has been measured. Beyond the limit the join is shuffled, with the rows
-of each hot key (a front page, a crawler, null) spread over as many tasks as its share of the rows calls for.
+A lookup below Spark's own broadcast threshold is left to Spark. Any other is measured, and broadcast only within
+a limit. Beyond that the join is shuffled, with the rows of each hot key (a front page, a crawler, null) spread over
+as many tasks as its share of the rows calls for.
 """
 
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ def lookup_join(
     A stream cannot be searched for hot keys, so streaming facts need `traffic`: static rows with a similar mix of
     keys. It affects the balance of the tasks and never the result.
     """
+    if _estimated_bytes(lookup) <= _automatic_threshold(lookup):
+        return facts.join(lookup, key, how)
     return LookupJoin.choose(facts if traffic is None else traffic, lookup, key).apply(facts, lookup, how)
 
 
@@ -67,9 +70,8 @@ class LookupJoin:
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the rows as they would lie in memory. Sizes on disk say little, because addresses compress well."""
-    settings = lookup.sparkSession.conf
-    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if limit <= 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if limit <= 0 or _automatic_threshold(lookup) < 0:
         return False
     if not all(isinstance(field.dataType, AtomicType) for field in lookup.schema):
         return False
@@ -93,3 +95,12 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     hot = sketch.select(F.inline("top"), "total").select(F.col("item").alias(KEY_HASH), ways.alias(WAYS))
     # A sketch may answer differently when recomputed, and both sides of the join must see the same list.
     return checkpoint(hot.where(F.col(WAYS) > 1))
+
+
+def _automatic_threshold(rows: DataFrame) -> int:
+    """The estimated size up to which Spark broadcasts by itself; negative if the session forbids broadcasts."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Logs compress well, so even a file of a few megabytes is worth splitting between cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Training and streaming repeat the same plans; keeping their compiled classes keeps them warm.
