@@ -6,7 +6,7 @@ from tests.samples import AWKWARD_TABLES, write_tables
 from visitprint.jobs import training_data
 from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.training import train_model
-from visitprint.operators.distributions import LIST_LIMIT_SETTING
+from visitprint.operators.limits import GROUP_LIMIT_SETTING
 from visitprint.session import build_session
 from visitprint.sources.tables import Tables
 
@@ -49,7 +49,7 @@ def as_if_large(configure):
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            LIST_LIMIT_SETTING: "3",
+            GROUP_LIMIT_SETTING: "3",
         }
     )
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from visitprint.errors import StorageError
-from visitprint.operators.distributions import LIST_LIMIT_SETTING, describe_values
+from visitprint.operators.distributions import describe_values
 from visitprint.operators.frames import run_together, small_frame
-from visitprint.operators.lookups import BROADCAST_LIMIT_SETTING, fits_broadcast, flag_matches, lookup_join
+from visitprint.operators.limits import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SETTING
+from visitprint.operators.lookups import fanout_join, fits_broadcast, flag_matches, lookup_join
 from visitprint.operators.ordering import most_frequent, number_rows, top_rows
 from visitprint.operators.sampling import class_quotas, stratified_folds, stratified_split
 from visitprint.operators.workspace import materialize, shared_folder, temporary_tables
@@ -26,6 +27,10 @@ def physical_plan(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def task_sizes(rows) -> list[int]:
+    return list(Counter(rows.select(F.spark_partition_id()).collect()).values())
+
+
 @pytest.fixture
 def skewed(spark):
     """A third of the rows have the key 'hot' and a third have none."""
@@ -49,12 +54,21 @@ def test_salted_join_equals_a_plain_join(as_if_large, skewed, lookup, how):
 
 def test_salted_join_spreads_hot_and_null_keys(as_if_large, configure, skewed, lookup):
     configure({"spark.sql.shuffle.partitions": "32"})
-    joined = flag_matches(skewed, lookup, "key", "found")
-    sizes = [size for _, size in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = task_sizes(flag_matches(skewed, lookup, "key", "found"))
     assert sum(sizes) == 6000
     assert max(sizes) < 6000 / 8
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_crowded_lookup_key_is_split_without_losing_pairs(spark, as_if_large, configure, skewed, lookup, how):
+    configure({"spark.sql.shuffle.partitions": "16"})
+    facts, crowded_lookup = lookup, skewed
+    joined = fanout_join(facts, crowded_lookup, "key", how)
+    assert Counter(joined.collect()) == Counter(facts.join(crowded_lookup, "key", how).collect())
+    sizes = task_sizes(joined)
+    assert max(sizes) < sum(sizes) / 8
+
+
 def test_a_lookup_is_broadcast_only_while_its_rows_are_small(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "10000"})
     assert fits_broadcast(spark.range(10).selectExpr("string(id) AS key"))
@@ -88,10 +102,10 @@ def test_most_frequent_skips_nulls_and_breaks_ties_by_value(spark):
     assert rows.agg(most_frequent("n", "value")["value"]).first()[0] == "a"
 
 
-@pytest.mark.parametrize("list_limit", [0, 12, 10_000])
-def test_statistics_equal_brute_force_for_light_and_heavy_keys(spark, as_if_large, configure, list_limit):
-    configure({LIST_LIMIT_SETTING: str(list_limit)})
-    draw = random.Random(list_limit)
+@pytest.mark.parametrize("group_limit", [0, 12, 10_000])
+def test_statistics_equal_brute_force_for_light_and_heavy_keys(spark, as_if_large, configure, group_limit):
+    configure({GROUP_LIMIT_SETTING: str(group_limit)})
+    draw = random.Random(group_limit)
     rows = [("even", 1, value, None) for value in (1.0, 2.0, 4.0, 10.0, None)]
     rows += [("same", 7, 0.1, 1e9 + 0.25), ("same", 30, 0.1, 1e9 + 0.5), ("none", 40, None, None), ("one", 1, -3.0, 0.0)]
     rows += [("halves", 20, 1.0, -0.0), ("halves", 20, 2.0, 0.0), ("halves", 3, None, 5.0)]

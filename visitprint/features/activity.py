@@ -1,6 +1,6 @@
 """How much and when each user was active."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitprint.features.events import drop_null_keys, timed_requests, weigh_by_places, weigh_by_vectors, with_times
@@ -68,3 +68,30 @@ def weekly_snapshots(log: DataFrame) -> DataFrame:
         f"max(week_max) {so_far} AS ts_max",
         *(f"array({values}) AS {part}_freq" for part, values in shares.items()),
     )
+
+
+def session_features(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's number of sessions and their length. A pause of more than `gap_seconds` starts a new session.
+
+    Requests in one time slot of that width always share a session, so they are merged before the shuffle and the
+    windows see one row per user and slot, not per request.
+    """
+    slots = (
+        timed_requests(drop_null_keys(log))
+        .groupBy("user_id", F.floor(F.col("seconds") / gap_seconds).alias("slot"))
+        .agg(F.min("seconds").alias("start"), F.max("seconds").alias("end"), F.count("*").alias("requests"))
+    )
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    sessions = (
+        slots.withColumn("after_pause", F.col("start") - F.lag("end").over(in_order) > gap_seconds)
+        .withColumn("session", F.count_if("after_pause").over(in_order))
+        .groupBy("user_id", "session")
+        .agg(F.sum("requests").alias("requests"), (F.max("end") - F.min("start")).alias("seconds"))
+    )
+    return sessions.groupBy("user_id").agg(
+        F.count("*").alias("sessions"),
+        F.avg("requests").alias("mean_requests"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("longest_seconds"),
+        F.avg((F.col("requests") == 1).cast("int")).alias("single_request_share"),
+    )

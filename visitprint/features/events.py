@@ -1,17 +1,17 @@
 """Raw requests to events: decoded fields, page vectors and places.
 
 Keys match as exact text and null matches nothing. A repeated lookup key multiplies the requests that use it.
-The `traffic` arguments are for streams; see `lookup_join`.
+The `traffic` arguments are for streams; see `visitprint.operators.lookups`.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.functions.agents import expand_user_agent, parse_user_agent
-from visitprint.functions.referers import split_referer
+from visitprint.functions.referers import referer_domain, split_referer
 from visitprint.functions.times import calendar_parts, epoch_to_timestamp
 from visitprint.functions.values import finite, to_number
-from visitprint.operators.lookups import lookup_join
+from visitprint.operators.lookups import fanout_join, lookup_join
 from visitprint.sources.schemas import select_components
 
 EVENT_COLUMNS = (
@@ -65,6 +65,12 @@ def parse_requests(log: DataFrame) -> DataFrame:
     return with_times(with_agents(log).withColumns(split_referer(F.col("referer"))))
 
 
+def domain_visits(log: DataFrame) -> DataFrame:
+    """The number of `requests` of each user to each `domain`."""
+    visits = drop_null_keys(log).groupBy("user_id", referer_domain(F.col("referer")).alias("domain"))
+    return visits.agg(F.count("*").alias("requests"))
+
+
 def agent_field_counts(log: DataFrame) -> DataFrame:
     """Every `field`, `kind` and `value` found in the user-agent records, with its requests and distinct users."""
     return (
@@ -84,12 +90,12 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
 
 def join_vectors(events: DataFrame, vectors: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Add the components of the page, looked up by its full address."""
-    return lookup_join(events, finite_vectors(vectors), "referer", traffic=traffic)
+    return fanout_join(events, finite_vectors(vectors), "referer", traffic=traffic)
 
 
 def join_geo(events: DataFrame, geo: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
     """Add the country, region and time zone of the place."""
-    return lookup_join(events, geo, "geo_id", traffic=traffic)
+    return fanout_join(events, geo, "geo_id", traffic=traffic)
 
 
 def restrict_to_roster(log: DataFrame, roster: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
@@ -117,5 +123,5 @@ def weigh_by_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
 def _join_counted(events: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     counted = lookup.groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
     weight = F.col("weight") if "weight" in events.columns else F.lit(1)
-    joined = lookup_join(events, counted, key)
+    joined = fanout_join(events, counted, key)
     return joined.withColumn("weight", weight * F.coalesce("_copies", F.lit(1))).drop("_copies")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitprint.features.events import drop_null_keys, timed_requests
 from visitprint.functions.times import known_zone, local_time
-from visitprint.operators.lookups import lookup_join
+from visitprint.operators.lookups import fanout_join
 from visitprint.operators.ordering import most_frequent
 from visitprint.operators.workspace import checkpoint
 
@@ -18,7 +18,8 @@ def geo_features(log: DataFrame, geo: DataFrame) -> DataFrame:
     """
     places = drop_null_keys(geo, "geo_id", "country_id").groupBy("geo_id", "country_id", "region_id").count()
     visits = drop_null_keys(log).groupBy("user_id", "geo_id").agg(F.count("*").alias("requests"))
-    pairs = checkpoint(lookup_join(visits, places, "geo_id").withColumn("pairs", F.col("requests") * F.col("count")))
+    joined = fanout_join(visits, places, "geo_id", traffic=log)
+    pairs = checkpoint(joined.withColumn("pairs", F.col("requests") * F.col("count")))
     located_place = F.when(F.col("country_id").isNotNull(), F.col("geo_id"))
     reach = pairs.groupBy("user_id").agg(F.count_distinct(located_place).alias("places"))
     users = (
@@ -47,7 +48,7 @@ def geo_features(log: DataFrame, geo: DataFrame) -> DataFrame:
 def local_hour_shares(log: DataFrame, geo: DataFrame) -> DataFrame:
     """Each user's `requests` and `share` per `local_hour` at the request's place; UTC where the zone is unknown."""
     zones = geo.groupBy("geo_id", known_zone(geo.sparkSession, F.col("timezone")).alias("zone")).count()
-    events = lookup_join(timed_requests(drop_null_keys(log)), zones, "geo_id", traffic=log)
+    events = fanout_join(timed_requests(drop_null_keys(log)), zones, "geo_id", traffic=log)
     local_hour = F.hour(local_time(F.col("request_time"), F.col("zone"))).alias("local_hour")
     hours = events.groupBy("user_id", local_hour).agg(F.sum(F.coalesce("count", F.lit(1))).alias("requests"))
     return hours.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("user_id")))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitprint.features.events import drop_null_keys, parse_requests, with_times
 from visitprint.features.layout import fit_calendar
-from visitprint.features.vocabulary import FIELD_COLUMNS, TOP_N, fit_levels, level_index
+from visitprint.features.vocabulary import FIELD_COLUMNS, TOP_N, category_levels, fit_levels, level_index, sort_levels
+from visitprint.functions.agents import user_agent_field
 from visitprint.functions.referers import referer_domain
 from visitprint.operators.frames import small_frame
 from visitprint.operators.lookups import lookup_join
@@ -38,6 +39,16 @@ def category_shares(log: DataFrame, field: str, top_n: int = TOP_N) -> DataFrame
     return _share_rows(coded, range(len(levels)), F.lit(levels).cast("array<string>"), field)
 
 
+def agent_field_shares(log: DataFrame, field: str, top_n: int = TOP_N) -> DataFrame:
+    """The same for the `level`s of any field of the user-agent record, such as 'device.kind'."""
+    value = user_agent_field(F.col("user_agent"), field)
+    agents = log.groupBy("user_agent").count().withColumns({"field": F.lit(field), "value": value})
+    counts = agents.groupBy("field", "value").agg(F.sum("count").alias("requests"))
+    levels = sort_levels(category_levels(counts, top_n).collect(), [field])[field]
+    coded = drop_null_keys(log).withColumn("code", level_index(value, levels))
+    return _share_rows(coded, range(len(levels)), F.lit(levels).cast("array<string>"), "level")
+
+
 def calendar_shares(log: DataFrame, part: str) -> DataFrame:
     """The same for every UTC 'hour' or 'weekday' that occurs. Requests without a time count for nothing."""
     levels = fit_calendar(log)[part]

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_vectors
+from visitprint.functions.referers import has_domain, referer_domain
 from visitprint.operators.distributions import describe_values
-from visitprint.operators.lookups import lookup_join
+from visitprint.operators.lookups import fanout_join, lookup_join
 from visitprint.operators.workspace import materialize
 from visitprint.sources.schemas import COMPONENTS, select_components
 
@@ -30,7 +31,7 @@ def vector_stats(log: DataFrame, vectors: DataFrame) -> DataFrame:
 def approx_vector_medians(log: DataFrame, vectors: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Medians from quantile sketches, whose rank is off by about 1 / `accuracy`. One pass, and no heavy-user path."""
     components = select_components(vectors)
-    pairs = lookup_join(drop_null_keys(log).select("user_id", "referer"), finite_vectors(vectors), "referer", "inner")
+    pairs = fanout_join(drop_null_keys(log).select("user_id", "referer"), finite_vectors(vectors), "referer", "inner")
     rows = ", ".join(
         f"struct({COMPONENTS.index(name)} AS component, count({name}) AS value_count, "
         f"percentile_approx({name}, 0.5, {accuracy}) AS median_value)"
@@ -47,3 +48,20 @@ def mean_vectors(log: DataFrame, vectors: DataFrame) -> DataFrame:
         for name in select_components(vectors)
     ]
     return page_pairs(log, vectors).groupBy("user_id").agg(*means)
+
+
+def impute_vectors(log: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Rows to add to the lookup: for each requested page without a vector, the mean vector of its domain.
+
+    `donors` counts the lookup rows behind the mean. Pages without a domain, or on one without vectors, get no row.
+    """
+    domain = referer_domain(F.col("referer")).alias("domain")
+    means = (
+        finite_vectors(vectors)
+        .where(has_domain(F.col("referer")))
+        .groupBy(domain)
+        .agg(F.count("*").alias("donors"), *(F.avg(name).alias(name) for name in select_components(vectors)))
+    )
+    pages = log.where(has_domain(F.col("referer"))).groupBy("referer").agg(F.count("*").alias("requests"))
+    uncovered = pages.join(vectors.select("referer").distinct(), "referer", "left_anti").select("*", domain)
+    return lookup_join(uncovered, means, "domain", "inner").drop("domain")

@@ -40,6 +40,16 @@ def expand_user_agent(user_agent: Column) -> Column:
     return _decode_distinct(_flat_fields, FIELDS_TYPE, user_agent)
 
 
+def user_agent_field(user_agent: Column, field: str) -> Column:
+    """The text, number or boolean at a dotted path such as 'device.kind', as text; 'unknown' if there is none."""
+
+    def pick(text: str) -> str:
+        values = (value for name, kind, value in _flat_fields(text) if name == field and kind not in ("none", "list"))
+        return next(values, UNKNOWN)
+
+    return _decode_distinct(pick, pa.string(), user_agent)
+
+
 def _decode_distinct(decode: Callable[[str], object], result_type: pa.DataType, texts: Column) -> Column:
     @F.arrow_udf(from_arrow_type(result_type))
     def decode_records(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

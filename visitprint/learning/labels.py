@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from visitprint.features.activity import requests_per_user
 from visitprint.features.events import drop_null_keys
-from visitprint.operators.lookups import lookup_join
+from visitprint.operators.lookups import fanout_join
 from visitprint.sources.schemas import ROW_ORDER
 
 
@@ -40,7 +40,7 @@ def labelled_users(log: DataFrame, labels: DataFrame) -> DataFrame:
 
 def join_labels(log: DataFrame, labels: DataFrame) -> DataFrame:
     """Every request with each label row of its user as it stands, or once with nulls if there is none."""
-    return lookup_join(log, labels.withColumnRenamed(ROW_ORDER, "label_order"), "user_id")
+    return fanout_join(log, labels.withColumnRenamed(ROW_ORDER, "label_order"), "user_id")
 
 
 def label_conflicts(labels: DataFrame) -> DataFrame:

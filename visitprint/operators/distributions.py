@@ -9,13 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitprint.operators.limits import group_limit
 from visitprint.operators.lookups import LookupJoin
 from visitprint.operators.ordering import running_totals
 from visitprint.operators.workspace import checkpoint
 
-LIST_LIMIT_SETTING = "spark.visitprint.maxValuesPerList"
-DEFAULT_LIST_LIMIT = 32_768
-
 STATISTICS = ("count", "mean", "median", "max", "min", "std")
 
 
@@ -28,9 +26,8 @@ def describe_values(rows: DataFrame, key: str, columns: Sequence[str], alongside
     """
     if not columns:
         return rows.groupBy(key).agg(*alongside)
-    limit = int(rows.sparkSession.conf.get(LIST_LIMIT_SETTING, str(DEFAULT_LIST_LIMIT)))
     sizes = rows.groupBy(key).agg(F.sum("weight").alias("size"))
-    heavy = checkpoint(sizes.where(F.col("size") > limit).select(key))
+    heavy = checkpoint(sizes.where(F.col("size") > group_limit(rows.sparkSession)).select(key))
     if heavy.isEmpty():
         return _describe_from_lists(rows, key, columns, alongside)
     join = LookupJoin.choose(rows, heavy, key)

@@ -3,37 +3,54 @@
 A lookup below Spark's own broadcast threshold is left to Spark. Any other is measured, and broadcast only within
 a limit. Beyond that the join is shuffled, with the rows of each hot key (a front page, a crawler, null) spread over
 as many tasks as its share of the rows calls for.
+
+A stream cannot be searched for hot keys, and a derived table is costly to search. For these, `traffic` names static
+rows with a similar mix of keys. It affects the balance of the tasks and never the result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from visitprint.operators.limits import automatic_broadcast_limit, broadcast_limit, group_limit
 from visitprint.operators.workspace import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.visitprint.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 2**20
-
 ROW_BYTES = 32
 FIELD_BYTES = 12
 MIN_SHARES, MAX_SHARES = 64, 10_000
 
-KEY_HASH, WAYS, SALT = "_key_hash", "_ways", "_salt"
+KEY_HASH, WAYS, SALT, PART = "_key_hash", "_ways", "_salt", "_part"
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", traffic: DataFrame | None = None
 ) -> DataFrame:
-    """`facts.join(lookup, key, how)` for a left, inner, semi or anti join, safe against hot keys in `facts`.
+    """`facts.join(lookup, key, how)` as a left, inner, semi or anti join, for a lookup with few rows per key."""
+    if _spark_broadcasts(lookup):
+        return facts.join(lookup, key, how)
+    return LookupJoin.choose(facts if traffic is None else traffic, lookup, key).apply(facts, lookup, how)
+
+
+def fanout_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "left", traffic: DataFrame | None = None
+) -> DataFrame:
+    """A left or inner `lookup_join` for a lookup that may repeat a key any number of times.
 
-    A stream cannot be searched for hot keys, so streaming facts need `traffic`: static rows with a similar mix of
-    keys. It affects the balance of the tasks and never the result.
+    The rows of a crowded key are dealt into parts, and its facts are sent to every part.
     """
-    if _estimated_bytes(lookup) <= _automatic_threshold(lookup):
+    if _spark_broadcasts(lookup):
         return facts.join(lookup, key, how)
-    return LookupJoin.choose(facts if traffic is None else traffic, lookup, key).apply(facts, lookup, how)
+    join = LookupJoin.choose(facts if traffic is None else traffic, lookup, key)
+    if join.hot is None or (crowded := _crowded_keys(lookup, key)).isEmpty():
+        return join.apply(facts, lookup, how)
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_parts")
+    dealt = checkpoint(lookup_join(lookup, crowded, key).withColumn(PART, part).drop("_parts"))
+    parts = dealt.where(F.col(PART).isNotNull()).select(key, PART).distinct()
+    addressed = lookup_join(facts, parts, key, traffic=traffic)
+    return join.apply(addressed.fillna({PART: 0}), dealt.fillna({PART: 0}), how, also_on=[PART]).drop(PART)
 
 
 def flag_matches(
@@ -55,30 +72,28 @@ class LookupJoin:
     def choose(cls, facts: DataFrame, lookup: DataFrame, key: str) -> "LookupJoin":
         return cls(key, None if fits_broadcast(lookup) else hot_keys(facts, key))
 
-    def apply(self, facts: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+    def apply(self, facts: DataFrame, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
         if self.hot is None:
-            return facts.join(F.broadcast(lookup), self.key, how)
+            return facts.join(F.broadcast(lookup), [self.key, *also_on], how)
         # The input partition is a salt that also separates identical rows, and a retried task repeats it.
         salted = self._with_ways(facts).withColumn(SALT, F.spark_partition_id() % F.col(WAYS))
         copied = self._with_ways(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
-        return salted.drop(WAYS).join(copied.drop(WAYS), [self.key, SALT], how).drop(SALT)
+        return salted.drop(WAYS).join(copied.drop(WAYS), [self.key, SALT, *also_on], how).drop(SALT)
 
     def _with_ways(self, rows: DataFrame) -> DataFrame:
-        hashed = rows.withColumn(KEY_HASH, F.xxhash64(F.col(self.key).cast("string")))
+        hashed = rows.withColumn(KEY_HASH, _key_hash(self.key))
         return hashed.join(F.broadcast(self.hot), KEY_HASH, "left").fillna({WAYS: 1}).drop(KEY_HASH)
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the rows as they would lie in memory. Sizes on disk say little, because addresses compress well."""
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if limit <= 0 or _automatic_threshold(lookup) < 0:
-        return False
-    if not all(isinstance(field.dataType, AtomicType) for field in lookup.schema):
+    limit = broadcast_limit(lookup.sparkSession)
+    if limit <= 0 or not all(isinstance(field.dataType, AtomicType) for field in lookup.schema):
         return False
     row_bytes = F.lit(ROW_BYTES + FIELD_BYTES * len(lookup.columns)).cast("long")
     for field in lookup.schema:
         if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+            row_bytes += F.zeroifnull(F.octet_length(field.name))
     return (lookup.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -89,7 +104,7 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(max(partitions, MIN_SHARES), MAX_SHARES)
-    hashes = facts.select(F.xxhash64(F.col(key).cast("string")).alias(KEY_HASH))
+    hashes = facts.select(_key_hash(key).alias(KEY_HASH))
     sketch = hashes.selectExpr(f"approx_top_k({KEY_HASH}, {shares}, {8 * shares}) AS top", "count(*) AS total")
     ways = F.ceil(F.col("count") / F.col("total") * shares).cast("int")
     hot = sketch.select(F.inline("top"), "total").select(F.col("item").alias(KEY_HASH), ways.alias(WAYS))
@@ -97,10 +112,15 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     return checkpoint(hot.where(F.col(WAYS) > 1))
 
 
-def _automatic_threshold(rows: DataFrame) -> int:
-    """The estimated size up to which Spark broadcasts by itself; negative if the session forbids broadcasts."""
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _crowded_keys(lookup: DataFrame, key: str) -> DataFrame:
+    parts = F.ceil(F.count(key) / group_limit(lookup.sparkSession)).alias("_parts")
+    return checkpoint(lookup.groupBy(key).agg(parts).where("_parts > 1"))
+
+
+def _key_hash(key: str) -> Column:
+    return F.xxhash64(F.col(key).cast("string"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _spark_broadcasts(lookup: DataFrame) -> bool:
+    estimate = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= automatic_broadcast_limit(lookup.sparkSession)

@@ -11,7 +11,7 @@ from visitprint.operators.ordering import number_rows
 from visitprint.operators.workspace import checkpoint
 
 SEED = 42
-MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 400, 200_000
+MAX_ROWS_PER_TASK = 200_000
 
 
 def draw_order(rows: DataFrame, key: str, by: Sequence[str] = (), seed: int = SEED) -> DataFrame:
@@ -49,7 +49,9 @@ def stratified_folds(users: DataFrame, folds: int = 5, seed: int = SEED) -> Data
 
 
 def fix_partitions(rows: DataFrame, key: str, count: int) -> DataFrame:
-    """Lay `count` rows out by their key. MLlib seeds its draws by partition, so this makes a fit repeatable."""
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, count // MIN_ROWS_PER_TASK)
-    partitions = max(1, busy_cores, math.ceil(count / MAX_ROWS_PER_TASK))
+    """Lay `count` rows out by their key. MLlib seeds its draws by partition, so this makes a fit repeatable.
+
+    The number of partitions follows the rows and not the cluster: 8 for 15,000 rows, 63 for a million.
+    """
+    partitions = math.ceil(max(1, math.sqrt(count) / 16, count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

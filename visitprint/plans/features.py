@@ -8,6 +8,7 @@ from visitprint.features.vocabulary import fit_ranked_domains
 from visitprint.learning.labels import keep_labelled
 from visitprint.operators.workspace import new_folder
 from visitprint.plans.sql_fragments import (
+    DOMAIN,
     LABELS,
     LAYOUT,
     LEVELS,
@@ -143,6 +144,18 @@ def os_shares(spark: SparkSession, folder: str) -> DataFrame:
 OS_SHARES_SQL = _category_shares_sql("os")
 
 
+def device_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's share of requests per kind of device, as their user-agent records state it."""
+    return shares.agent_field_shares(Tables(spark, folder).train_log, "device.kind").withColumnRenamed("level", "device")
+
+
+_DEVICE = "coalesce(record ->> '$.device.kind', 'unknown')"
+_DEVICE_LEVEL = f"""if({_DEVICE} IN (
+    SELECT {_DEVICE} FROM train GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 10
+), {_DEVICE}, 'other')"""
+DEVICE_SHARES_SQL = _shares_sql("device", _DEVICE_LEVEL, f"SELECT list(DISTINCT {_DEVICE_LEVEL}) FROM train")
+
+
 def hour_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's share of requests per UTC hour of the day."""
     return shares.calendar_shares(Tables(spark, folder).train_log, "hour")
@@ -197,6 +210,43 @@ def approx_vector_medians(spark: SparkSession, folder: str) -> DataFrame:
     return topics.approx_vector_medians(tables.train_log, tables.referer_vectors)
 
 
+def impute_page_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A stand-in vector, the mean of its domain, for each page of either log that the lookup lacks."""
+    tables = Tables(spark, folder)
+    return topics.impute_vectors(tables.train_log.unionByName(tables.test_log), tables.referer_vectors)
+
+
+IMPUTED_VECTORS_SQL = f"""WITH {VECTORS},
+pages AS (
+    SELECT referer, {DOMAIN} AS domain, count(*) AS requests
+    FROM (FROM train_log UNION ALL FROM test_log) ANTI JOIN vectors USING (referer)
+    WHERE regexp_matches(referer, 'https://[^/]') GROUP BY ALL
+)
+SELECT referer, requests, count(*) AS donors, {", ".join(f"avg({name}) AS {name}" for name in COMPONENTS)}
+FROM pages JOIN (
+    SELECT {DOMAIN} AS domain, * EXCLUDE (referer) FROM vectors WHERE regexp_matches(referer, 'https://[^/]')
+) USING (domain) GROUP BY referer, requests"""
+
+
+def session_features(spark: SparkSession, folder: str) -> DataFrame:
+    """How many sessions each user has and how long they are, with half an hour's pause ending one."""
+    return activity.session_features(Tables(spark, folder).train_log)
+
+
+SESSION_FEATURES_SQL = f"""WITH {TRAIN},
+pauses AS (
+    SELECT user_id, seconds, seconds - lag(seconds) OVER (PARTITION BY user_id ORDER BY seconds) AS pause
+    FROM train WHERE user_id IS NOT NULL AND request_time IS NOT NULL
+), sessions AS (
+    SELECT user_id, count(*) AS requests, max(seconds) - min(seconds) AS duration
+    FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY seconds) AS number FROM pauses)
+    GROUP BY user_id, number
+)
+SELECT user_id, count(*) AS sessions, avg(requests) AS mean_requests, avg(duration) AS mean_seconds,
+    max(duration) AS longest_seconds, avg((requests = 1)::INT) AS single_request_share
+FROM sessions GROUP BY user_id"""
+
+
 def time_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, first, last and span of each user's request times."""
     return activity.time_stats(Tables(spark, folder).train_log)

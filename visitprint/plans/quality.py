@@ -69,6 +69,18 @@ SELECT input_name, rule, checked, violations
 FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (input_name, checked)) INTO NAME rule VALUE violations)"""
 
 
+def repeated_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the training requests that were logged more than once and so weigh more in the features."""
+    return inputs.repeated_requests(Tables(spark, folder).train_log)
+
+
+REPEATED_REQUESTS_SQL = f"""WITH {TRAIN}
+SELECT request_time::DATE AS request_date, count(*) AS requests, count(*) FILTER (number > 1) AS repeats,
+    count(DISTINCT user_id) FILTER (number > 1) AS affected_users, max(number) AS most_copies
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id, request_ts, referer, geo_id, user_agent) AS number FROM train)
+GROUP BY ALL"""
+
+
 def vector_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The domains whose requests, in either log, lack page vectors, and the page most worth adding for each."""
     tables = Tables(spark, folder)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from visitprint.jobs import training_data
 from visitprint.learning import experiments, labels, metrics, propagation, segments, training
 from visitprint.learning.baselines import fit_logistic
+from visitprint.learning.encoding import encode_domains
 from visitprint.learning.explanations import permutation_importance
 from visitprint.learning.model import predict, save_model
 from visitprint.operators import sampling
 from visitprint.operators.workspace import materialize, new_folder
 from visitprint.plans.features import training_layout, training_matrix
-from visitprint.plans.sql_fragments import LABELS
+from visitprint.plans.sql_fragments import DOMAIN, LABELS
 from visitprint.sources.folders import write_document
 from visitprint.sources.tables import Tables
 
@@ -73,6 +74,30 @@ def feature_block_ablation(spark: SparkSession, folder: str) -> DataFrame:
     return experiments.ablate_blocks(training_data(Tables(spark, folder)))
 
 
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation quality with an eighth, a quarter, half and all of the train users: would more labels pay?"""
+    return experiments.learning_curve(training_data(Tables(spark, folder)))
+
+
+def domain_target_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """For the users of both logs, how far the labelled visitors of their domains lean to class 1."""
+    tables = Tables(spark, folder)
+    return encode_domains(tables.train_log.unionByName(tables.test_log), tables.train_labels)
+
+
+DOMAIN_ENCODING_SQL = f"""WITH {LABELS},
+requests AS (
+    SELECT user_id, {DOMAIN} AS domain, (('0x' || md5(user_id)[:8])::BIGINT % 5)::INT AS fold
+    FROM (FROM train_log UNION ALL FROM test_log) WHERE user_id IS NOT NULL
+), rates AS (
+    SELECT domain, seen_from AS fold, (sum(target) + 10) / (count(*) + 20) AS rate
+    FROM (SELECT DISTINCT *, unnest(range(5)) AS seen_from FROM requests JOIN user_labels USING (user_id)) AS visitors
+    WHERE seen_from != visitors.fold GROUP BY 1, 2
+)
+SELECT user_id, requests.fold, avg(coalesce(rate, 0.5)) AS domain_rate
+FROM requests LEFT JOIN rates USING (domain, fold) GROUP BY ALL"""
+
+
 def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a regularised logistic regression, and score every user of the training log with it."""
     tables = Tables(spark, folder)

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitprint.features.events import drop_null_keys, parse_requests
+from visitprint.features.events import drop_null_keys, parse_requests, with_times
 from visitprint.functions.referers import has_domain, referer_domain
 from visitprint.operators.frames import union_all
 from visitprint.operators.lookups import flag_matches
 from visitprint.operators.ordering import most_frequent
+from visitprint.sources.schemas import REQUEST_COLUMNS
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -64,6 +65,17 @@ def check_keyed_table(table: DataFrame, key: str) -> DataFrame:
     return _rule_rows(table, rules)
 
 
+def repeated_requests(log: DataFrame) -> DataFrame:
+    """Per UTC day (null for requests without a time), the rows that exactly repeat another and the users affected."""
+    distinct = with_times(log.groupBy(*REQUEST_COLUMNS).agg(F.count("*").alias("copies")))
+    return distinct.groupBy(F.col("request_time").cast("date").alias("request_date")).agg(
+        F.expr("sum(copies) AS requests"),
+        F.expr("sum(copies - 1) AS repeats"),
+        F.expr("count(DISTINCT if(copies > 1, user_id, NULL)) AS affected_users"),
+        F.expr("max(copies) AS most_copies"),
+    )
+
+
 def lookup_fanout(log: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The repeated keys of a lookup: their `copies`, the `variants` among those, and the rows they add to the log."""
     columns = [f"nanvl({name}, NULL) AS {name}" if sql_type == "double" else name for name, sql_type in lookup.dtypes]

@@ -10,7 +10,7 @@ from visitprint.features.shares import crosstab
 from visitprint.features.vocabulary import FIELD_COLUMNS, OTHER, level_index
 from visitprint.functions.times import hour_start
 from visitprint.operators.frames import union_all
-from visitprint.operators.lookups import lookup_join
+from visitprint.operators.lookups import fanout_join
 from visitprint.quality.inputs import flag_gaps
 from visitprint.sources.folders import pin_document
 from visitprint.sources.schemas import select_components
@@ -31,7 +31,7 @@ class UserStatsStream(UpsertJob):
         # Repeated vector rows multiply the pairs but not the requests, so the two enter as separate rows.
         counted = with_times(requests).select("user_id", "seconds", F.lit(True).alias("is_request"))
         pages = requests.select("user_id", "referer")
-        pairs = lookup_join(pages, finite_vectors(self.vectors), "referer", "inner", self.feed.history())
+        pairs = fanout_join(pages, finite_vectors(self.vectors), "referer", "inner", self.feed.history())
 
         def per_component(function: str) -> str:
             return ", ".join(f"coalesce({function}({name}), 0D)" for name in select_components(self.vectors))
