@@ -115,5 +115,5 @@ AWKWARD_TABLES = {
         ("5", "C1", "r5", None),
         ("6", "c1", "r0", "asia/tokyo"),
     ],
-    "log_files": [(20 - index, datetime(2024, 1, 1 + index // 3, 5), text) for index, text in enumerate(DELIVERED_TEXTS)],
+    "log_files": [(20 - n, datetime(2024, 1, 1 + n // 3, 5), text) for n, text in enumerate(DELIVERED_TEXTS)],
 }

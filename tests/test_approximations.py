@@ -29,7 +29,8 @@ def test_vector_medians(spark, folder):
 
 
 def test_feature_quantiles(spark, folder):
-    exact = dict(run_sql(f"WITH {TRAIN_MATRIX}, {TRAIN_CELLS} SELECT slot, list(value) FROM train_cells GROUP BY 1", folder))
+    sql = f"WITH {TRAIN_MATRIX}, {TRAIN_CELLS} SELECT slot, list(value) FROM train_cells GROUP BY 1"
+    exact = dict(run_sql(sql, folder))
     rows = quality.approx_feature_quantiles(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == [(slot, p) for slot in sorted(exact) for p in (1, 5, 25, 50, 75, 95, 99)]
     for slot, percentile, users, value in rows:

@@ -14,7 +14,8 @@ from visitprint.sources.exports import preview, read_features, read_predictions,
 from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS
 from visitprint.sources.tables import Tables
 
-PLAIN_TEXTS = [" a ", "a;b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#first", "жук🐞", "na", " NA", "\t", "x" * 9000]
+PLAIN_TEXTS = [" a ", "a;b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#first", "жук🐞"]
+PLAIN_TEXTS += ["na", " NA", "\t", "x" * 9000]
 LINE_BREAKS = ["two\nlines", "carriage\rreturn", "both\r\nkinds", "\n", f"\n{HEADER}\n"]
 
 
@@ -22,7 +23,11 @@ def records(folder, delimiter):
     return [list(csv.reader(open(path, newline=""), delimiter=delimiter)) for path in sorted(folder.glob("part-*"))]
 
 
-@pytest.mark.parametrize("texts", [PLAIN_TEXTS, PLAIN_TEXTS + LINE_BREAKS], ids=["single lines", "line breaks"])
+@pytest.mark.parametrize(
+    "texts",
+    [PLAIN_TEXTS, PLAIN_TEXTS + LINE_BREAKS, ["only\ra return", "ends\r"]],
+    ids=["single lines", "line breaks", "carriage returns"],
+)
 def test_texts_survive_a_round_trip(spark, tmp_path, texts):
     rows = [(text,) * 5 for text in texts] * 2 + [(None,) * 5, tuple(HEADER.split(";"))]
     write_delimited(request_frame(spark, rows).repartition(3), str(tmp_path / "log"))
@@ -105,7 +110,9 @@ def test_feature_names_and_values_are_exported_unchanged(spark, tmp_path):
 
 def test_predictions_follow_the_roster_and_replace_an_earlier_export(spark, as_if_large, tmp_path):
     path = tmp_path / "out"
-    predictions = spark.range(200).selectExpr("-3 * id AS row_order", "string(id % 150) AS user_id", "int(id % 2) target")
+    predictions = spark.range(200).selectExpr(
+        "-3 * id AS row_order", "string(id % 150) AS user_id", "int(id % 2) AS target"
+    )
     write_predictions(predictions.limit(7), str(path))
     write_predictions(predictions.repartition(5), str(path))
     files = records(path, ";")

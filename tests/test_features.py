@@ -12,6 +12,7 @@ from visitprint.features.shares import sparse_domain_shares
 from visitprint.features.vocabulary import fit_levels, fit_ranked_domains
 from visitprint.operators.frames import small_frame
 from visitprint.plans import features as plans
+from visitprint.quality.drift import feature_drift, feature_separation
 from visitprint.sources.schemas import PLACES, ROSTER
 
 LAST_SECOND = MONDAY + 7 * DAY - 1
@@ -156,3 +157,10 @@ def test_a_block_reads_and_decodes_only_what_it_needs(spark, small_folder, capsy
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
     assert "Python" not in plan
     assert plan.count(") Exchange") == 1
+
+
+def test_a_constant_feature_has_no_shift_and_no_correlation(spark, layout):
+    columns = [f"0.1D AS {slot.name}" for slot in layout.slots]
+    matrix = spark.range(0, 343, 1, 7).selectExpr("int(id % 3 = 0) AS target", *columns)
+    assert {(row.train_std, row.shift) for row in feature_drift(matrix, matrix, layout).collect()} == {(0, None)}
+    assert {row.correlation for row in feature_separation(matrix, layout).collect()} == {None}

@@ -107,7 +107,8 @@ def test_statistics_equal_brute_force_for_light_and_heavy_keys(spark, as_if_larg
     configure({GROUP_LIMIT_SETTING: str(group_limit)})
     draw = random.Random(group_limit)
     rows = [("even", 1, value, None) for value in (1.0, 2.0, 4.0, 10.0, None)]
-    rows += [("same", 7, 0.1, 1e9 + 0.25), ("same", 30, 0.1, 1e9 + 0.5), ("none", 40, None, None), ("one", 1, -3.0, 0.0)]
+    rows += [("same", 7, 0.1, 1e9 + 0.25), ("same", 30, 0.1, 1e9 + 0.5)]
+    rows += [("none", 40, None, None), ("one", 1, -3.0, 0.0)]
     rows += [("halves", 20, 1.0, -0.0), ("halves", 20, 2.0, 0.0), ("halves", 3, None, 5.0)]
     for key in ["crawler"] * 300 + [f"user{draw.randrange(40)}" for _ in range(200)]:
         rows.append((key, draw.randint(1, 4), draw.uniform(-4, 4), draw.choice([None, 1.0, 2.0, 3.5])))
@@ -130,7 +131,13 @@ def test_statistics_equal_brute_force_for_light_and_heavy_keys(spark, as_if_larg
 
 @pytest.mark.parametrize(
     "sizes, expected",
-    [({0: 7, 1: 4}, {0: 2, 1: 1}), ({0: 10, 1: 5}, {0: 2, 1: 1}), ({0: 1, 1: 8}, {0: 0, 1: 2}), ({1: 6}, {1: 2}), ({}, {})],
+    [
+        ({0: 7, 1: 4}, {0: 2, 1: 1}),
+        ({0: 10, 1: 5}, {0: 2, 1: 1}),
+        ({0: 1, 1: 8}, {0: 0, 1: 2}),
+        ({1: 6}, {1: 2}),
+        ({}, {}),
+    ],
 )
 def test_validation_places_go_by_largest_remainder(sizes, expected):
     assert class_quotas(sizes, 0.2) == expected

@@ -53,7 +53,7 @@ def interrupt(*_):
 def test_lines_are_accepted_or_quarantined_with_a_reason(spark, files, tmp_path):
     store = RequestStore(spark, str(tmp_path))
     assert store.read("requests").isEmpty()
-    store.add(files)
+    store.add(files.unionByName(files.where("file_id >= 17")))
     store.add(files)
     assert_same_rows(store.read("requests").select("file_id", *REQUEST_COLUMNS).collect(), ACCEPTED)
     assert_same_rows(store.read("ledger").collect(), LEDGER)
@@ -112,3 +112,4 @@ def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path):
     assert sorted(table.read().collect()) == [("a", 2), ("b", None), ("c", 4)]
     assert sorted(table.read(as_of=0).collect()) == [("a", 1), ("b", 1)]
     assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert len(table.superseded_folders()) == 3

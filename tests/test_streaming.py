@@ -59,12 +59,13 @@ def test_events(run_with_crash, as_if_large, awkward):
 
 def test_user_stats(run_with_crash, as_if_large, awkward):
     job = run_with_crash(UserStatsStream, "train_log", awkward.referer_vectors)
-    components = sorted(vector_stats(awkward.train_log, awkward.referer_vectors).fillna(0).collect())
-    users = requests_per_user(awkward.train_log).join(time_stats(awkward.train_log), "user_id").fillna(0)
-    expected = [
-        (*user, *([row[name] for row in components if row.user_id == user.user_id] for name in ("mean_value", "std_value")))
-        for user in users.drop("value_count", "ts_range").collect()
-    ]
+    means, deviations = defaultdict(list), defaultdict(list)
+    for row in sorted(vector_stats(awkward.train_log, awkward.referer_vectors).fillna(0).collect()):
+        means[row.user_id].append(row.mean_value)
+        deviations[row.user_id].append(row.std_value)
+    times = time_stats(awkward.train_log).drop("value_count", "ts_range").fillna(0)
+    users = requests_per_user(awkward.train_log).join(times, "user_id").collect()
+    expected = [(*user, means[user.user_id], deviations[user.user_id]) for user in users]
     assert_same_rows(job.result().collect(), expected)
 
 

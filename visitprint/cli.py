@@ -16,7 +16,6 @@ from visitprint.operators.workspace import temporary_tables
 from visitprint.plans.catalog import find_queries
 from visitprint.session import build_session
 from visitprint.sources.delimited import load_inputs
-from visitprint.sources.folders import replacing_writer
 from visitprint.sources.request_store import DailyRequestStore
 from visitprint.sources.schemas import DELIVERIES
 from visitprint.sources.tables import Tables
@@ -65,7 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{name}", required=True, metavar="PATH", help=LOCATIONS[name])
         return subparser
 
-    whole, loading, training = add(run, "inputs", "output"), add(load, "inputs", "tables"), add(train, "tables", "output")
+    whole = add(run, "inputs", "output")
+    loading = add(load, "inputs", "tables")
+    training = add(train, "tables", "output")
     for subparser in (whole, loading):
         for name, file in jobs.INPUT_FILES.items():
             subparser.add_argument(_flag(name), metavar="PATH", help=f"read this instead of {file}")
@@ -78,7 +79,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=find_queries(), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--output", metavar="PATH", help="write the result here as Parquet instead of showing it")
+    querying.add_argument("--output", metavar="PATH", help="a new folder for the result; without it, rows are shown")
 
     streaming = add(stream, "feed", "store", "tables")
     streaming.add_argument("job", choices=STREAM_JOBS)
@@ -117,7 +118,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query."""
     result = find_queries()[options.name](spark, options.tables)
     if options.output:
-        replacing_writer(result, options.output).parquet(options.output)
+        result.write.parquet(options.output)
     else:
         result.show(truncate=60)
 

@@ -4,7 +4,7 @@ The feature matrix has fixed, Spark-safe column names called slots, such as `dom
 slots are in use, in which order, and under which readable name, such as `domain_freq_news.example`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
@@ -87,7 +87,7 @@ def fit_calendar(log: DataFrame) -> dict[str, list[int]]:
     return {part: sorted({row[part] for row in seen} - {None}) for part in CALENDAR_SIZES}
 
 
-def fit_layout(log: DataFrame, components=COMPONENTS, top_n: int = TOP_N) -> FeatureLayout:
+def fit_layout(log: DataFrame, components: Sequence[str] = COMPONENTS, top_n: int = TOP_N) -> FeatureLayout:
     """Fit the layout on all training requests, whether or not their users have a label."""
     fits = [lambda: fit_levels(log, top_n=top_n), lambda: fit_calendar(log)]
     categories, calendar = run_together(log.sparkSession, lambda fit: fit(), fits)

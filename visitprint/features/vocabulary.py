@@ -4,7 +4,7 @@ They are fitted on all requests, before any lookup multiplies them. 'unknown' co
 and a literal 'other' competes and then merges with the bucket. Ties go to the lower text in code-point order.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,8 +89,8 @@ def top_categories(log: DataFrame, top_n: int = TOP_N) -> DataFrame:
     counts = checkpoint(value_counts(log))
     levels = sort_levels(category_levels(counts, top_n).collect(), FIELDS)
 
-    def per_field(expression) -> Column:
-        return F.coalesce(*(F.when(F.col("field") == name, expression(F.col("value"), levels[name])) for name in FIELDS))
+    def per_field(encode: Callable[[Column, Sequence[str]], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("field") == name, encode(F.col("value"), levels[name])) for name in FIELDS))
 
     keys = ["field", per_field(bucket_categories).alias("level"), per_field(level_index).alias("level_index")]
     return counts.groupBy(*keys).agg(F.sum("requests").alias("requests"), F.count("*").alias("merged_values"))

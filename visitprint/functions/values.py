@@ -30,6 +30,11 @@ def floor_scaled(number: Column, scale: int) -> Column:
     return nearest.cast("long") - (nearest / scale > number).cast("long")
 
 
+def sample_std(number: str) -> str:
+    """SQL for the sample standard deviation, exactly 0 for equal values. Merging partial results can leave 1e-17."""
+    return f"(stddev_samp({number}) * int(min({number}) != max({number})))"
+
+
 def fill_unknown(text: Column) -> Column:
     """The text, or 'unknown' for null, so that missing categories are counted like any other."""
     return F.coalesce(text, F.lit(UNKNOWN))

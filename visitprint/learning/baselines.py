@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from visitprint.features.events import drop_null_keys, finite_vectors
 from visitprint.features.layout import FeatureLayout
 from visitprint.features.matrix import melt_features
-from visitprint.functions.values import sigmoid
+from visitprint.functions.values import sample_std, sigmoid
 from visitprint.operators.lookups import flag_matches
 from visitprint.sources.folders import read_document, write_document
 
@@ -66,7 +66,7 @@ def fit_logistic(labelled: DataFrame, layout: FeatureLayout, penalty: float = 0.
     log_odds = labelled.selectExpr("ln(try_divide(count_if(target = 1), count_if(target = 0)))").first()[0]
     if log_odds is None:
         return None
-    moments = melt_features(labelled, layout).groupBy("position").agg(F.avg("value"), F.stddev_samp("value"))
+    moments = melt_features(labelled, layout).groupBy("position").agg(F.avg("value"), F.expr(sample_std("value")))
     varying = sorted((position, centre, scale) for position, centre, scale in moments.collect() if scale > 0)
     if not varying:
         return LinearModel(layout, [], [], [], [], log_odds)

@@ -6,6 +6,7 @@ trees: each pass fits several regression trees at once to the Newton step of the
 sample of users and features, and adds each as one round, scaled by the learning rate.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,8 @@ from visitprint.learning.forest import Forest, Tree, export_trees, to_matrix, tr
 from visitprint.learning.metrics import evaluate
 from visitprint.operators.sampling import SEED, fix_partitions
 
+log = logging.getLogger(__name__)
+
 # Without a floor under the curvature, one surprise in a nearly pure leaf would get an enormous step.
 MIN_CURVATURE = 0.05
 
@@ -134,6 +137,7 @@ def train_with_early_stopping(
         if not curve:
             raise TrainingError("Early stopping needs at least one validation user")
         last, kept = early_stopping(curve, settings)
+        log.info("Grown %d rounds; valid log loss %.4f at round %d", forest.rounds, curve[kept - 1].log_loss, kept)
     return booster.forest.first(last), curve[:last], kept
 
 

@@ -25,8 +25,8 @@ NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 def tree_input(features: Column) -> Column:
     """Features in single precision, so that the order in which a sum was taken cannot tip a split."""
-    clipped = F.transform(features, lambda value: F.least(F.greatest(value, F.lit(-LARGEST_INPUT)), F.lit(LARGEST_INPUT)))
-    return clipped.cast("array<float>")
+    limit = F.lit(LARGEST_INPUT)
+    return F.transform(features, lambda value: F.least(F.greatest(value, -limit), limit).cast("float"))
 
 
 def to_matrix(features: pa.Array) -> np.ndarray:

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 from visitprint.functions.values import floor_scaled, threshold_label
 from visitprint.operators.frames import small_frame
-from visitprint.operators.ordering import SLICE, number_rows, slice_by_range, sum_of_earlier_slices, within_slice
+from visitprint.operators.ordering import SLICE, number_rows, slice_by_range, within_slice
 from visitprint.operators.workspace import checkpoint
 
 # Keeps the loss of a certain but wrong prediction finite.
 MIN_PROBABILITY = 1e-15
 
+# An aggregate over one row per slice: every positive outscores the negatives of all lower slices.
+WINS_ACROSS_SLICES = f"""aggregate(
+    sort_array(collect_list(struct({SLICE}, positives, negatives))),
+    struct(0D AS wins, 0D AS below),
+    (sums, slice) -> struct(sums.wins + slice.positives * sums.below AS wins, sums.below + slice.negatives AS below)
+).wins"""
+
 
 def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`users`, `positives`, `negatives`, `accuracy`, `log_loss` and the exact `auc` of each group.
@@ -33,16 +40,15 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.sum(F.when(threshold_label(probability) == 1, positives).otherwise(negatives)).alias("correct"),
             F.sum(positives * _surprise(probability) + negatives * _surprise(1 - probability)).alias("loss"),
         )
-        .withColumn("wins", F.col("wins") + positives.cast("double") * sum_of_earlier_slices("negatives", by))
     )
-    users = F.sum(positives + negatives)
+    users, wins = F.sum(positives + negatives), F.sum("wins") + F.expr(WINS_ACROSS_SLICES)
     return slices.groupBy(*by).agg(
         F.zeroifnull(users).alias("users"),
         F.zeroifnull(F.sum(positives)).alias("positives"),
         F.zeroifnull(F.sum(negatives)).alias("negatives"),
         (F.sum("correct") / users).alias("accuracy"),
         (F.sum("loss") / users).alias("log_loss"),
-        F.try_divide(F.sum("wins"), F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
+        F.try_divide(wins, F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
 
 

@@ -82,11 +82,13 @@ def train_model(data: TrainingData, settings: BoostingSettings = BoostingSetting
     The valid users choose the round and also give the reported figures, which are therefore slightly optimistic.
     """
     grown, curve, kept = train_with_early_stopping(data.train, data.valid, settings)
-    if reported := range(REPORT_EVERY, grown.rounds + 1, REPORT_EVERY):
-        for train in evaluation_curve(grown, data.train, reported):
-            log.info("Round %d: train %s; valid %s", train.round, describe(train), describe(curve[train.round - 1]))
+    on_valid = curve[REPORT_EVERY - 1 :: REPORT_EVERY]
+    on_train = evaluation_curve(grown, data.train, [point.round for point in on_valid]) if on_valid else []
+    for train, valid in zip(on_train, on_valid):
+        log.info("Round %d: train %s; valid %s", train.round, describe(train), describe(valid))
     log.info("Kept round %d of %d: valid %s", kept, grown.rounds, describe(curve[kept - 1]))
-    return TrainingRun(UserModel(data.layout, grown.first(kept), settings, curve[kept - 1]), data, grown, curve)
+    model = UserModel(data.layout, grown.first(kept), settings, curve[kept - 1], {"train": on_train, "valid": on_valid})
+    return TrainingRun(model, data, grown, curve)
 
 
 def describe(quality) -> str:

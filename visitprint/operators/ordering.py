@@ -27,22 +27,20 @@ def within_slice(by: Sequence[str], order: Order) -> WindowSpec:
     return Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def sum_of_earlier_slices(name: str, by: Sequence[str]) -> Column:
-    """For a frame with one row per group and slice, the sum of a column over the group's lower slices."""
-    earlier = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-
 def running_totals(rows: DataFrame, by: Sequence[str], order: Order, names: Sequence[str]) -> DataFrame:
     """Add `<name>_running` (up to and including the row) and `<name>_total` (of its group) for each column."""
+    if not by:
+        return running_totals(rows.withColumn("_all", F.lit(0)), ["_all"], order, names).drop("_all")
     # Two branches read the slices, and range bounds come from a sample, so the slices have to be fixed first.
     sliced = checkpoint(slice_by_range(rows, by, order))
     sums = sliced.groupBy(*by, SLICE).agg(*(F.sum(name).alias(name) for name in names))
+    group = Window.partitionBy(*by)
+    earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(
         *by,
         SLICE,
-        *(sum_of_earlier_slices(name, by).alias(f"{name}_running") for name in names),
-        *(F.sum(name).over(Window.partitionBy(*by)).alias(f"{name}_total") for name in names),
+        *(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(f"{name}_running") for name in names),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in names),
     )
     window = within_slice(by, order)
     running = {f"{name}_running": F.col(f"{name}_running") + F.sum(name).over(window) for name in names}

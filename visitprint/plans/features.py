@@ -146,7 +146,8 @@ OS_SHARES_SQL = _category_shares_sql("os")
 
 def device_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's share of requests per kind of device, as their user-agent records state it."""
-    return shares.agent_field_shares(Tables(spark, folder).train_log, "device.kind").withColumnRenamed("level", "device")
+    kinds = shares.agent_field_shares(Tables(spark, folder).train_log, "device.kind")
+    return kinds.withColumnRenamed("level", "device")
 
 
 _DEVICE = "coalesce(record ->> '$.device.kind', 'unknown')"

@@ -24,7 +24,8 @@ def labelled_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 LABELLED_USERS_SQL = f"""WITH {LABELS}
-SELECT user_id, target, label_order, count(*) AS requests FROM user_labels JOIN train_log USING (user_id) GROUP BY ALL"""
+SELECT user_id, target, label_order, count(*) AS requests
+FROM user_labels JOIN train_log USING (user_id) GROUP BY ALL"""
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +59,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
-    """A prediction for every labelled user from a model that never saw their label."""
-    return experiments.cross_validate(training_data(Tables(spark, folder)))
+    """A prediction for every labelled user from a model that never saw their label. Saves the quality per fold."""
+    predictions, report = experiments.cross_validate(training_data(Tables(spark, folder)))
+    write_document(spark, report, new_folder(spark, "cross_validation"))
+    return predictions
 
 
 def tune_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +120,9 @@ def propagate_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def _propagation_step_sql(step: int) -> str:
     return f"""
-pages{step} AS MATERIALIZED (SELECT referer, avg(score) AS page FROM visits JOIN scores{step - 1} USING (user_id) GROUP BY 1),
-scores{step} AS MATERIALIZED (
+pages{step} AS MATERIALIZED (
+    SELECT referer, avg(score) AS page FROM visits JOIN scores{step - 1} USING (user_id) GROUP BY referer
+), scores{step} AS MATERIALIZED (
     SELECT user_id, coalesce(target, avg(page), 0.5) AS score, target
     FROM visits LEFT JOIN pages{step} USING (referer) GROUP BY user_id, target
 )"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitprint.features.layout import FeatureLayout
 from visitprint.features.matrix import melt_features
 from visitprint.features.vocabulary import TOP_N, rank_values, value_counts
+from visitprint.functions.values import sample_std
 from visitprint.operators.frames import small_frame, union_all
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -29,14 +30,14 @@ def category_drift(train_log: DataFrame, test_log: DataFrame, top_n: int = TOP_N
 
 def feature_drift(train: DataFrame, test: DataFrame, layout: FeatureLayout) -> DataFrame:
     """Each slot's mean, deviation and share of zeros in two matrices, and its `shift` in training deviations."""
-    statistics = {"mean": "avg(value)", "std": "stddev_samp(value)", "zero_share": "avg(int(value = 0))"}
-    aggregates = [
-        F.expr(f"{aggregate} FILTER (WHERE side = '{side}') AS {side}_{name}")
-        for name, aggregate in statistics.items()
-        for side in SIDES
-    ]
+    values = {side: f"if(side = '{side}', value, NULL)" for side in SIDES}
+    aggregates = (
+        *(f"avg({value}) AS {side}_mean" for side, value in values.items()),
+        *(f"{sample_std(value)} AS {side}_std" for side, value in values.items()),
+        *(f"avg(int({value} = 0)) AS {side}_zero_share" for side, value in values.items()),
+    )
     cells = _stack_sides(melt_features(train, layout), melt_features(test, layout))
-    report = _name_slots(cells.groupBy("position").agg(*aggregates), layout)
+    report = _name_slots(cells.groupBy("position").agg(*map(F.expr, aggregates)), layout)
     return report.withColumn("shift", F.expr("try_divide(test_mean - train_mean, train_std)"))
 
 
@@ -46,7 +47,7 @@ def feature_separation(labelled: DataFrame, layout: FeatureLayout) -> DataFrame:
         "avg(value) FILTER (WHERE target = 0) AS mean_0",
         "avg(value) FILTER (WHERE target = 1) AS mean_1",
         "count_if(value != 0) AS nonzero_users",
-        "try_divide(covar_pop(value, target), stddev_pop(value) * stddev_pop(target)) AS correlation",
+        f"try_divide(covar_samp(value, target), {sample_std('value')} * {sample_std('target')}) AS correlation",
     )
     by_slot = melt_features(labelled, layout, "target").groupBy("position")
     return _name_slots(by_slot.agg(*map(F.expr, aggregates)), layout).fillna({"nonzero_users": 0})

@@ -27,8 +27,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         names = F.explode(F.lit(table.columns)).alias("column_name")
         cells.append(table.sparkSession.range(1, numPartitions=1).select(F.lit(input_name).alias("input_name"), names))
     # The bare names above have no `is_text`: they count as no row, but keep the columns of an empty table listed.
-    values = union_all(cells).groupBy("input_name", "column_name", "is_text", "value").agg(F.count("is_text").alias("n"))
-    return values.groupBy("input_name", "column_name").agg(
+    column = ("input_name", "column_name")
+    values = union_all(cells).groupBy(*column, "is_text", "value").agg(F.count("is_text").alias("n"))
+    return values.groupBy(*column).agg(
         F.expr("sum(n) AS row_count"),
         F.expr("sum(if(value IS NULL, n, 0)) AS missing"),
         F.expr("count(value) AS distinct_values"),

@@ -1,6 +1,9 @@
 """Folders on any file system that Spark can reach, and small JSON documents stored in them."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +38,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+@contextmanager
+def marked_until_done(spark: SparkSession, folder: str, label: str) -> Iterator[None]:
+    """Put a new marker `<label>_<random>` in a folder. It is taken back only if the block finishes."""
+    path = f"{folder}/{label}_{uuid4().hex}"
+    create_marker(spark, path)
+    yield
+    file_system, marker = hadoop_path(spark, path)
+    file_system.delete(marker, False)
+
+
 def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces an earlier output at `path`, and refuses a folder that holds anything else."""
     foreign = [name for name in list_names(rows.sparkSession, path) if not name.startswith(SPARK_OUTPUT_PREFIXES)]

@@ -1,13 +1,13 @@
 """Plain Parquet tables of delivered requests that any number of runs can add to without storing a line twice.
 
 Nothing is ever rewritten. The ledger is appended last, and files listed in it are skipped without being parsed.
-Lines of other files are checked against the stored lines, so a run that was cut short is completed by the next.
-Only one run may write to a store at a time.
+A run that is cut short leaves a marker with its range of file ids. Only a later run within such a range has to check
+its lines against the stored ones; all others just append. One run may write to a store at a time.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitprint.functions.times import epoch_to_timestamp
@@ -15,9 +15,10 @@ from visitprint.functions.values import to_number
 from visitprint.operators.frames import run_together
 from visitprint.operators.workspace import materialize, temporary_tables
 from visitprint.sources.deliveries import accepted_requests, file_ledger, parse_deliveries, rejected_lines
-from visitprint.sources.folders import exists
+from visitprint.sources.folders import exists, list_names, marked_until_done
 from visitprint.sources.schemas import REQUESTS
 
+LINE_KEY = ["file_id", "line_no"]
 STORED_REQUESTS = f"file_id bigint, line_no int, delivered_at timestamp_ntz, {REQUESTS.ddl}"
 
 
@@ -36,19 +37,27 @@ class RequestStore:
         self.folder = folder
 
     def add(self, files: DataFrame) -> None:
-        """Load the deliveries that the store doesn't have yet. Within one call, `file_id` must be unique."""
+        """Load the deliveries that the store doesn't have yet. Rows with one `file_id` must be copies of one file."""
         if self._has("ledger"):
             files = files.join(self.read("ledger"), "file_id", "left_anti")
         with temporary_tables(self.spark):
             rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
             lines = materialize(parse_deliveries(files).withColumn("line", rejected_text))
-            lowest, highest = lines.agg(F.min("file_id"), F.max("file_id")).first()
+            lowest, highest, has_copies = (
+                lines.where("line_no = 0")
+                .selectExpr("min(file_id)", "max(file_id)", "count(*) > count(DISTINCT file_id)")
+                .first()
+            )
             if lowest is None:
                 return
-            offered = F.col("file_id").between(lowest, highest)
-            tables = self._route(lines)
-            run_together(self.spark, lambda name: self._append_new_lines(name, tables[name], offered), tables)
-            file_ledger(lines).write.mode("append").parquet(f"{self.folder}/ledger")
+            tables = self._route(lines.dropDuplicates(LINE_KEY) if has_copies else lines)
+            if self._was_interrupted(lowest, highest):
+                for name, rows in tables.items():
+                    stored = self.read(name).where(F.col("file_id").between(lowest, highest))
+                    tables[name] = rows.join(stored, LINE_KEY, "left_anti")
+            with marked_until_done(self.spark, f"{self.folder}/unfinished", f"{lowest}_{highest}"):
+                run_together(self.spark, lambda name: self._append(name, tables[name]), tables)
+                self._append("ledger", file_ledger(lines))
 
     def read(self, name: str) -> DataFrame:
         """One of the store's tables; empty before the first file has been added."""
@@ -62,10 +71,11 @@ class RequestStore:
     def _route(self, lines: DataFrame) -> dict[str, DataFrame]:
         return {"requests": accepted_requests(lines), "quarantine": rejected_lines(lines)}
 
-    def _append_new_lines(self, name: str, rows: DataFrame, offered: Column) -> None:
-        if self._has(name):
-            # Parquet statistics skip the stored files outside the offered range, which is usually all of them.
-            rows = rows.join(self.read(name).where(offered), ["file_id", "line_no"], "left_anti")
+    def _was_interrupted(self, lowest: int, highest: int) -> bool:
+        ranges = (name.split("_") for name in list_names(self.spark, f"{self.folder}/unfinished"))
+        return any(int(first) <= highest and lowest <= int(last) for first, last, _ in ranges)
+
+    def _append(self, name: str, rows: DataFrame) -> None:
         if columns := self.partitioning.get(name, ()):
             # Unlike a repartition, a rebalance splits a busy day between tasks and merges the quiet ones.
             rows = rows.hint("rebalance", *columns)

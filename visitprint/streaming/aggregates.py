@@ -9,6 +9,7 @@ from visitprint.features.events import drop_null_keys, finite_vectors, parse_req
 from visitprint.features.shares import crosstab
 from visitprint.features.vocabulary import FIELD_COLUMNS, OTHER, level_index
 from visitprint.functions.times import hour_start
+from visitprint.functions.values import sample_std
 from visitprint.operators.frames import union_all
 from visitprint.operators.lookups import fanout_join
 from visitprint.quality.inputs import flag_gaps
@@ -32,17 +33,16 @@ class UserStatsStream(UpsertJob):
         counted = with_times(requests).select("user_id", "seconds", F.lit(True).alias("is_request"))
         pages = requests.select("user_id", "referer")
         pairs = fanout_join(pages, finite_vectors(self.vectors), "referer", "inner", self.feed.history())
-
-        def per_component(function: str) -> str:
-            return ", ".join(f"coalesce({function}({name}), 0D)" for name in select_components(self.vectors))
-
+        components = select_components(self.vectors)
+        means = ", ".join(f"coalesce(avg({name}), 0D)" for name in components)
+        deviations = ", ".join(f"coalesce({sample_std(name)}, 0D)" for name in components)
         aggregates = (
             "count(is_request) AS requests",
             "coalesce(avg(seconds), 0D) AS ts_mean",
             "coalesce(min(seconds), 0D) AS ts_min",
             "coalesce(max(seconds), 0D) AS ts_max",
-            f"array({per_component('avg')}) AS component_means",
-            f"array({per_component('stddev_samp')}) AS component_stds",
+            f"array({means}) AS component_means",
+            f"array({deviations}) AS component_stds",
         )
         return union_all([counted, pairs]).groupBy("user_id").agg(*map(F.expr, aggregates))
 

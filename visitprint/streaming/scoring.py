@@ -11,7 +11,9 @@ from visitprint.streaming.base import Feed, StreamJob
 class ScoreStream(StreamJob):
     """After each batch, scores the roster users it touches on all their requests so far."""
 
-    def __init__(self, feed: Feed, folder: str, model: UserModel, roster: DataFrame, vectors: DataFrame, geo: DataFrame):
+    def __init__(
+        self, feed: Feed, folder: str, model: UserModel, roster: DataFrame, vectors: DataFrame, geo: DataFrame
+    ):
         super().__init__(feed, folder)
         self.store = PredictionStore(folder, model, roster, vectors, geo)
 
