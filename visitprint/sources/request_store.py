@@ -40,24 +40,9 @@ class RequestStore:
         """Load the deliveries that the store doesn't have yet. Rows with one `file_id` must be copies of one file."""
         if self._has("ledger"):
             files = files.join(self.read("ledger"), "file_id", "left_anti")
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
         with temporary_tables(self.spark):
-            rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-            lines = materialize(parse_deliveries(files).withColumn("line", rejected_text))
-            lowest, highest, has_copies = (
-                lines.where("line_no = 0")
-                .selectExpr("min(file_id)", "max(file_id)", "count(*) > count(DISTINCT file_id)")
-                .first()
-            )
-            if lowest is None:
-                return
-            tables = self._route(lines.dropDuplicates(LINE_KEY) if has_copies else lines)
-            if self._was_interrupted(lowest, highest):
-                for name, rows in tables.items():
-                    stored = self.read(name).where(F.col("file_id").between(lowest, highest))
-                    tables[name] = rows.join(stored, LINE_KEY, "left_anti")
-            with marked_until_done(self.spark, f"{self.folder}/unfinished", f"{lowest}_{highest}"):
-                run_together(self.spark, lambda name: self._append(name, tables[name]), tables)
-                self._append("ledger", file_ledger(lines))
+            self._store(materialize(parse_deliveries(files).withColumn("line", rejected_text)))
 
     def read(self, name: str) -> DataFrame:
         """One of the store's tables; empty before the first file has been added."""
@@ -65,6 +50,22 @@ class RequestStore:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}")
 
+    def _store(self, lines: DataFrame) -> None:
+        summary = ("min(file_id)", "max(file_id)", "count(*) > count(DISTINCT file_id)")
+        lowest, highest, has_copies = lines.where("line_no = 0").selectExpr(*summary).first()
+        if lowest is None:
+            return
+        if has_copies:
+            lines = lines.dropDuplicates(LINE_KEY)
+        tables = self._route(lines)
+        if self._was_interrupted(lowest, highest):
+            for name, rows in tables.items():
+                stored = self.read(name).where(F.col("file_id").between(lowest, highest))
+                tables[name] = rows.join(stored, LINE_KEY, "left_anti")
+        with marked_until_done(self.spark, f"{self.folder}/unfinished", f"{lowest}_{highest}"):
+            run_together(self.spark, lambda name: self._append(name, tables[name]), tables)
+            self._append("ledger", file_ledger(lines))
+
     def _has(self, name: str) -> bool:
         return exists(self.spark, f"{self.folder}/{name}")
 
