@@ -22,7 +22,7 @@ def propagate_labels(log: DataFrame, labels: DataFrame, iterations: int = 10) ->
     """
     visits = drop_null_keys(log, "user_id", "referer").groupBy("user_id", "referer").agg(F.count("*").alias("weight"))
     edges = materialize(lookup_join(visits, user_labels(labels).drop("label_order"), "user_id", traffic=log))
-    free = edges.where("target IS NULL").drop("target")
+    free = checkpoint(edges.where("target IS NULL").drop("target"))
     # Labelled users never change, so their part of each page is summed once and only the other edges iterate.
     anchors = checkpoint(
         edges.groupBy("referer")
