@@ -9,9 +9,9 @@ from tests.samples import HEADER, INF, NAN, request_frame
 from visitprint.errors import InputError, StorageError
 from visitprint.operators.frames import small_frame
 from visitprint.quality.inputs import profile_columns
-from visitprint.sources.delimited import read_delimited, write_delimited
+from visitprint.sources.delimited import group_files, read_delimited, write_delimited
 from visitprint.sources.exports import preview, read_features, read_predictions, write_features, write_predictions
-from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS
+from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS, InputSchema
 from visitprint.sources.tables import Tables
 
 PLAIN_TEXTS = [" a ", "a;b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#first", "жук🐞"]
@@ -58,6 +58,17 @@ def test_columns_bind_by_name_in_every_file(spark, tmp_path):
     ]
 
 
+def test_only_a_quoted_line_break_keeps_a_file_from_being_split(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text('note;user_id\nsix";u1\n"a;""b";u"2\n')
+    (tmp_path / "wrapped.csv").write_text('note;user_id;more\nsix";"u\n3";six"\n')
+    groups = group_files(spark, str(tmp_path), InputSchema({"user_id": "string"}), ";")
+    assert {group.paths[0].rsplit("/")[-1]: group.multiline for group in groups} == {
+        "stray.csv": False,
+        "wrapped.csv": True,
+    }
+    assert sorted(read_delimited(spark, str(tmp_path), ROSTER).collect()) == [(1, "u1"), (2, 'u"2'), (3, "u\n3")]
+
+
 def test_file_order_is_kept_when_a_file_is_split_between_tasks(spark, as_if_large, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700"})
     users = [f"user{number * 7919 % 500}" for number in range(500)]

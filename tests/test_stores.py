@@ -1,15 +1,17 @@
 """Delivered files and the stored tables that survive repeated and interrupted runs."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.samples import AWKWARD_TABLES, DAY, MONDAY
+from tests.samples import AWKWARD_TABLES, DAY, HEADER, MONDAY
 from visitprint.errors import StorageError
 from visitprint.operators.frames import small_frame
 from visitprint.sources import batch_tables, request_store
 from visitprint.sources.batch_tables import AppendTable, UpsertTable
+from visitprint.sources.deliveries import accepted_requests, parse_deliveries
 from visitprint.sources.request_store import DailyRequestStore, RequestStore
 from visitprint.sources.schemas import DELIVERIES, REQUEST_COLUMNS
 
@@ -70,13 +72,20 @@ def test_lines_are_accepted_or_quarantined_with_a_reason(spark, files, tmp_path)
     ]
 
 
+def test_a_huge_file_is_parsed_by_several_tasks(spark, as_if_large):
+    text = "\n".join([HEADER, *map(str, range(1, 9001))])
+    lines = parse_deliveries(small_frame(spark, [(1, datetime(2024, 1, 1), text)], DELIVERIES.ddl))
+    rows = accepted_requests(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.line_no, row.user_id) for row in rows) == [(number, str(number)) for number in range(1, 9001)]
+    assert len({row.task for row in rows}) > 2
+
+
 def test_an_interrupted_daily_load_is_completed_without_repeats(spark, files, tmp_path, monkeypatch):
     store = DailyRequestStore(spark, str(tmp_path))
     store.add(files.where("file_id = 18"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         # The run stores only a part of its lines and stops before the ledger.
-        whole = request_store.accepted_requests
-        patch.setattr(request_store, "accepted_requests", lambda lines: whole(lines).where("line_no = 1"))
+        patch.setattr(request_store, "accepted_requests", lambda *given: accepted_requests(*given).where("line_no = 1"))
         patch.setattr(request_store, "file_ledger", interrupt)
         store.add(files.where("file_id > 16"))
     store.add(files)

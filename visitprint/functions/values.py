@@ -1,5 +1,6 @@
 """Numbers, missing values and probabilities. None of these expressions fails on bad data, even in ANSI mode."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -16,12 +17,14 @@ DECIMAL_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities, which would poison any aggregate."""
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def to_number(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction, exponent and surrounding blanks; otherwise null."""
-    return finite(F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double")))
+    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
+    # A huge exponent overflows. `nullif` evaluates its input once, where `finite` would match the pattern twice.
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def floor_scaled(number: Column, scale: int) -> Column:

@@ -6,6 +6,7 @@ and large files are split between tasks whenever that is safe.
 """
 
 import csv
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -98,7 +99,7 @@ def group_files(spark: SparkSession, path: str, schema: InputSchema, sep: str) -
     line = F.col("value")
     # Only lines that name every required column are carried along, which keeps the first aggregate tiny.
     candidate = F.when(reduce(and_, (line.contains(name) for name in schema.required)), line)
-    open_quote = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    open_quote = _ends_inside_quotes(line, sep)
     found = (
         spark.read.text(path)
         .select(line, *_line_position())
@@ -124,6 +125,12 @@ def group_files(spark: SparkSession, path: str, schema: InputSchema, sep: str) -
     return groups
 
 
+def _ends_inside_quotes(line: Column, sep: str) -> Column:
+    """Whether the last field opens a quote and doesn't close it. Quotes in the middle of a field are just text."""
+    end, opened = re.escape(sep), '"(?:[^"]++|"")*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{opened}"|(?!"))[^{end}]*+{end})*+{opened}\z')
+
+
 def _first_record(spark: SparkSession, path: str, sep: str) -> list[str]:
     first = spark.read.csv(path, sep=sep, multiLine=True, **{**DIALECT, "header": False}).first()
     return [(name or "").removeprefix("\N{BYTE ORDER MARK}") for name in first]

@@ -40,9 +40,8 @@ class RequestStore:
         """Load the deliveries that the store doesn't have yet. Rows with one `file_id` must be copies of one file."""
         if self._has("ledger"):
             files = files.join(self.read("ledger"), "file_id", "left_anti")
-        rejected_text = F.when(F.col("reason").isNotNull(), F.col("line"))
         with temporary_tables(self.spark):
-            self._store(materialize(parse_deliveries(files).withColumn("line", rejected_text)))
+            self._store(materialize(self._parse(files)))
 
     def read(self, name: str) -> DataFrame:
         """One of the store's tables; empty before the first file has been added."""
@@ -50,6 +49,10 @@ class RequestStore:
             return self.spark.createDataFrame([], self.schemas[name])
         return self.spark.read.schema(self.schemas[name]).parquet(f"{self.folder}/{name}")
 
+    def _parse(self, files: DataFrame) -> DataFrame:
+        """The parsed lines; only the rejected ones keep their raw text."""
+        return parse_deliveries(files).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+
     def _store(self, lines: DataFrame) -> None:
         summary = ("min(file_id)", "max(file_id)", "count(*) > count(DISTINCT file_id)")
         lowest, highest, has_copies = lines.where("line_no = 0").selectExpr(*summary).first()
@@ -105,13 +108,13 @@ class DailyRequestStore(RequestStore):
             )
         )
 
+    def _parse(self, files: DataFrame) -> DataFrame:
+        lines = super()._parse(files).withColumn("seconds", to_number(F.col("request_ts")))
+        return lines.withColumn("request_date", epoch_to_timestamp(F.col("seconds")).cast("date")).drop("seconds")
+
     def _route(self, lines: DataFrame) -> dict[str, DataFrame]:
-        tables = super()._route(lines)
-        dated = (
-            tables["requests"]
-            .withColumn("seconds", to_number(F.col("request_ts")))
-            .withColumn("request_date", epoch_to_timestamp(F.col("seconds")).cast("date"))
-            .drop("seconds")
-        )
-        undated = dated.where("request_date IS NULL").drop("request_date")
-        return {**tables, "requests": dated.where("request_date IS NOT NULL"), "undated": undated}
+        return {
+            "requests": accepted_requests(lines.where("request_date IS NOT NULL"), "request_date"),
+            "undated": accepted_requests(lines.where("request_date IS NULL")),
+            "quarantine": rejected_lines(lines),
+        }
