@@ -109,8 +109,9 @@ def test_columns_are_profiled_exactly(spark):
     ]
 
 
-def test_feature_names_and_values_are_exported_unchanged(spark, tmp_path):
-    names = ["os_freq_Other", "os_freq_other", 'domain_freq_a.b, "c" ', "browser_freq_two\nlines"]
+@pytest.mark.parametrize("first_name", ["os_freq_Other", "os_freq_`tick`"])
+def test_feature_names_and_values_are_exported_unchanged(spark, tmp_path, first_name):
+    names = [first_name, "os_freq_other", 'domain_freq_a.b, "c" ', "browser_freq_two\nlines"]
     values = [0.0, 1 / 3, 1709510400.25, -1e-9]
     examples = small_frame(spark, [("NA", values), ("", values)], "user_id string, features array<double>")
     write_features(examples, names, str(tmp_path / "out"))

@@ -15,6 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from visitprint.errors import InputError
 from visitprint.functions.values import MISSING_TOKENS, null_tokens, to_number
@@ -42,8 +43,13 @@ class FileGroup:
 
     def read(self, spark: SparkSession, sep: str) -> DataFrame:
         """The fields as text, in the columns `_c0`, `_c1`, ... An empty field is null unless it is quoted."""
-        schema = ", ".join(f"_c{index} string" for index in range(len(self.header)))
-        return spark.read.csv(self.paths, schema, sep, multiLine=self.multiline, nullValue="\0", **DIALECT)
+        positions = [f"_c{index}" for index in range(len(self.header))]
+        # Spark warns about every file whose header differs from the schema, so real names are used if it allows them.
+        allowed = {name.lower() for name in self.header if name and not name.startswith("_")}
+        names = self.header if len(allowed) == len(self.header) else positions
+        schema = StructType([StructField(name, StringType()) for name in names])
+        fields = spark.read.csv(self.paths, schema, sep, multiLine=self.multiline, nullValue="\0", **DIALECT)
+        return fields.toDF(*positions)
 
 
 def read_delimited(
