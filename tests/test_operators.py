@@ -19,6 +19,7 @@ from visitprint.operators.limits import BROADCAST_LIMIT_SETTING, GROUP_LIMIT_SET
 from visitprint.operators.lookups import fanout_join, fits_broadcast, flag_matches, lookup_join
 from visitprint.operators.ordering import most_frequent, number_rows, top_rows
 from visitprint.operators.sampling import class_quotas, stratified_folds, stratified_split
+from visitprint.operators.sketches import frequent_values
 from visitprint.operators.workspace import materialize, shared_folder, temporary_tables
 
 
@@ -69,6 +70,14 @@ def test_a_crowded_lookup_key_is_split_without_losing_pairs(spark, as_if_large,
     assert max(sizes) < sum(sizes) / 8
 
 
+@pytest.mark.parametrize("partitions", [1, 300])
+def test_frequent_values_are_found_however_many_sketches_are_merged(spark, partitions):
+    rows, value = spark.range(0, 30_000, 1, partitions), F.expr("if(id % 3 = 0, 'hot', string(id))")
+    item, count, share = frequent_values(rows, value, count=1, tracked=512).first()
+    assert item == "hot" and count / 30_000 == share == pytest.approx(1 / 3, abs=3 / 512)
+    assert frequent_values(rows.where("id < 0"), value, count=1, tracked=512).isEmpty()
+
+
 def test_a_lookup_is_broadcast_only_while_its_rows_are_small(spark, configure):
     configure({BROADCAST_LIMIT_SETTING: "10000"})
     assert fits_broadcast(spark.range(10).selectExpr("string(id) AS key"))
@@ -92,6 +101,15 @@ def test_running_totals_equal_a_sequential_sum(spark, as_if_large, by):
     assert_same_rows(ranked.select("place", "rank", "points_running", "points_total").collect(), expected)
 
 
+def test_results_are_rebuilt_unchanged_after_all_shuffle_output_is_lost(spark, as_if_large, skewed, lookup):
+    totals = lookup_join(skewed, lookup, "key", "inner").groupBy("key").count()
+    ranked = number_rows(totals, [], ["key"], "rank", ["count"])
+    before = sorted(ranked.collect())
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(ranked.collect()) == before
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed, capsys):
     plan = physical_plan(top_rows(skewed, ["fact"], ["key"], 3), capsys)
     assert plan.index("Exchange") < plan.index("row_number(), 3, Partial")

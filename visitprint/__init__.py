@@ -4,7 +4,32 @@ import sys
 
 from pyspark import cloudpickle
 
+from visitprint.features.events import enrich_events
+from visitprint.features.layout import fit_layout
+from visitprint.features.matrix import user_features
+from visitprint.jobs import train_and_score
+from visitprint.learning.boosting import BoostingSettings
+from visitprint.learning.model import load_model, save_model
+from visitprint.learning.scoring import score_users
+from visitprint.learning.training import prepare_training, train_model
+from visitprint.operators.workspace import temporary_tables
+from visitprint.sources.tables import Tables
+
 __version__ = "0.1.0"
+__all__ = [
+    "BoostingSettings",
+    "Tables",
+    "enrich_events",
+    "fit_layout",
+    "load_model",
+    "prepare_training",
+    "save_model",
+    "score_users",
+    "temporary_tables",
+    "train_and_score",
+    "train_model",
+    "user_features",
+]
 
 # The few Python helpers that run inside tasks travel with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from visitprint.functions.values import floor_scaled, threshold_label
 from visitprint.operators.frames import small_frame
 from visitprint.operators.ordering import SLICE, number_rows, slice_by_range, within_slice
+from visitprint.operators.sketches import MERGE_GROUPS
 from visitprint.operators.workspace import checkpoint
 
 # Keeps the loss of a certain but wrong prediction finite.
@@ -120,7 +121,7 @@ def approx_roc_auc(scored: DataFrame, score: str = "probability", cuts: int = 10
     scores = checkpoint(scored.select("target", (F.col(score) + 0.0).alias("score")))
     fractions = ", ".join(f"{step / cuts}D" for step in range(cuts + 1))
     sketch = f"percentile_approx(score, array({fractions}), {10 * cuts}) FILTER (WHERE target = 1)"
-    points = scores.selectExpr(sketch).first()[0] or [0.0]
+    points = scores.coalesce(MERGE_GROUPS).selectExpr(sketch).first()[0] or [0.0]
     splits = sorted({-math.inf, *points, *(math.nextafter(point, math.inf) for point in points), math.inf})
     buckets = Bucketizer(splits=splits, inputCol="score", outputCol="bucket").transform(scores)
     positives = negatives = wins = 0

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from visitprint.operators.limits import automatic_broadcast_limit, broadcast_limit, group_limit
+from visitprint.operators.sketches import frequent_values
 from visitprint.operators.workspace import checkpoint
 
 ROW_BYTES = 32
@@ -104,10 +105,8 @@ def hot_keys(facts: DataFrame, key: str) -> DataFrame:
     """
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shares = min(max(partitions, MIN_SHARES), MAX_SHARES)
-    hashes = facts.select(_key_hash(key).alias(KEY_HASH))
-    sketch = hashes.selectExpr(f"approx_top_k({KEY_HASH}, {shares}, {8 * shares}) AS top", "count(*) AS total")
-    ways = F.ceil(F.col("count") / F.col("total") * shares).cast("int")
-    hot = sketch.select(F.inline("top"), "total").select(F.col("item").alias(KEY_HASH), ways.alias(WAYS))
+    frequent = frequent_values(facts, _key_hash(key), shares, tracked=8 * shares)
+    hot = frequent.selectExpr(f"item AS {KEY_HASH}", f"int(ceil(share * {shares})) AS {WAYS}")
     # A sketch may answer differently when recomputed, and both sides of the join must see the same list.
     return checkpoint(hot.where(F.col(WAYS) > 1))
 
