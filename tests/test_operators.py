@@ -20,7 +20,8 @@ from visitprint.operators.lookups import fanout_join, fits_broadcast, flag_match
 from visitprint.operators.ordering import most_frequent, number_rows, top_rows
 from visitprint.operators.sampling import class_quotas, stratified_folds, stratified_split
 from visitprint.operators.sketches import frequent_values
-from visitprint.operators.workspace import materialize, shared_folder, temporary_tables
+from visitprint.operators.workspace import checkpoint, materialize, shared_folder, temporary_tables
+from visitprint.sources.tables import Tables
 
 
 def physical_plan(rows, capsys) -> str:
@@ -192,6 +193,14 @@ def test_only_tables_made_inside_the_block_are_removed(spark):
     assert kept.count() == 3
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_checkpoint_can_be_joined_to_its_source(spark, configure, awkward_folder, adaptive):
+    configure({"spark.sql.adaptive.enabled": adaptive})
+    log = Tables(spark, awkward_folder).train_log
+    once = checkpoint(log.groupBy("user_id").count()).where("count = 1").select("user_id")
+    assert sorted(row.user_id for row in log.join(once, "user_id", "left_semi").collect()) == ["once", "timeless"]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):

@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities; otherwise Spark may refuse to join the result to its own source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
