@@ -1,11 +1,13 @@
 """Comparing a Spark result with its SQL definition, run by DuckDB, or with brute force."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from visitprint.sources.tables import SCHEMAS
 
@@ -51,6 +53,21 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the physical plans of the queries that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest(count: int) -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = history.executionsList().takeRight(count)
+        return [runs.apply(index) for index in range(runs.size())]
+
+    before = max((run.executionId() for run in latest(1)), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in latest(100) if run.executionId() > before]
+
+
 def pairwise_auc(scores) -> float:
     """ROC AUC of (target, score) rows, from every pair of a positive and a negative."""
     targets, values = np.array(list(scores)).T

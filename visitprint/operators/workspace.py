@@ -1,5 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from visitprint.errors import StorageError
 from visitprint.sources.folders import hadoop_path
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _temporary_tables: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
@@ -32,6 +35,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, chosen: str | None, content: str) -> str:
+    """Where a query saves its `content`: the `chosen` folder, or else a new one. Either way it is logged."""
+    path = chosen or new_folder(spark, content.replace(" ", "_"))
+    log.info("Saving the %s at %s", content, path)
+    return path
+
+
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that is removed when the `temporary_tables` block ends, or without one, the application."""
+    folder = new_folder(spark, purpose)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    if (made := _temporary_tables.get()) is None:
+        file_system.deleteOnExit(path)
+    else:
+        made.append(folder)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -41,16 +63,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows as a Parquet table and read it back, so that later passes scan only the columns they need."""
-    path = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    if (made := _temporary_tables.get()) is not None:
-        made.append(path)
+    path = temporary_folder(rows.sparkSession, "table")
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the tables that `materialize` wrote inside it, and nothing else."""
+    """On leaving the block, remove the temporary tables and folders that were made inside it, and nothing else."""
     made: list[str] = []
     token = _temporary_tables.set(made)
     try:

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -38,6 +38,30 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def publish_text(spark: SparkSession, text: str, path: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    with published(spark, path) as draft:
+        file_system, location = hadoop_path(spark, draft)
+        with closing(file_system.create(location, False)) as stream:
+            stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+@contextmanager
+def published(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which is renamed to the new `path` if the block finishes."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    yield draft
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location) or not file_system.rename(hadoop_path(spark, draft)[1], location):
+        raise StorageError(f"Cannot create {path}; is another job writing there?")
+
+
 @contextmanager
 def marked_until_done(spark: SparkSession, folder: str, label: str) -> Iterator[None]:
     """Put a new marker `<label>_<random>` in a folder. It is taken back only if the block finishes."""
@@ -56,6 +80,12 @@ def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier output, and return the stored rows."""
+    replacing_writer(rows, path).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_document(spark: SparkSession, document: dict, path: str) -> None:
     """Save fitted state as a folder with one line of JSON. It appears whole or not at all."""
     line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(document, allow_nan=False)).alias("value"))

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from visitprint.errors import InputError
-from visitprint.sources.folders import exists, replacing_writer
+from visitprint.sources.folders import exists, replace_table
 from visitprint.sources.schemas import DELIVERIES, JOB_INPUTS
 
 SCHEMAS = {**JOB_INPUTS, "log_files": DELIVERIES}
@@ -40,5 +40,6 @@ class Tables:
             raise InputError(f"The table {name} is missing: {path} does not exist")
         return SCHEMAS[name].conform(self.spark.read.parquet(path), path)
 
-    def write(self, name: str, table: DataFrame) -> None:
-        replacing_writer(table, self.path(name)).parquet(self.path(name))
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Replace the table, and return the stored rows."""
+        return replace_table(table, self.path(name))
