@@ -1,21 +1,22 @@
 """Delimited inputs and exports. The odd and broken texts are made up for the tests."""
 
 import csv
+import random
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plans
 from tests.samples import HEADER, INF, NAN, request_frame
 from visitprint.errors import InputError, StorageError
 from visitprint.operators.frames import small_frame
 from visitprint.quality.inputs import profile_columns
-from visitprint.sources.delimited import group_files, read_delimited, write_delimited
+from visitprint.sources.delimited import read_delimited, write_delimited
 from visitprint.sources.exports import preview, read_features, read_predictions, write_features, write_predictions
-from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS, InputSchema
+from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS
 from visitprint.sources.tables import Tables
 
 PLAIN_TEXTS = [" a ", "a;b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#first", "жук🐞"]
-PLAIN_TEXTS += ["na", " NA", "\t", "x" * 9000]
+PLAIN_TEXTS += ["na", " NA", "\t", "\0", "x" * 9000]
 LINE_BREAKS = ["two\nlines", "carriage\rreturn", "both\r\nkinds", "\n", f"\n{HEADER}\n"]
 
 
@@ -31,7 +32,8 @@ def records(folder, delimiter):
 def test_texts_survive_a_round_trip(spark, tmp_path, texts):
     rows = [(text,) * 5 for text in texts] * 2 + [(None,) * 5, tuple(HEADER.split(";"))]
     write_delimited(request_frame(spark, rows).repartition(3), str(tmp_path / "log"))
-    assert_same_rows(read_delimited(spark, str(tmp_path / "log"), REQUESTS).collect(), rows)
+    loaded = read_delimited(spark, str(tmp_path / "log"), REQUESTS, multiline="\n" in texts)
+    assert_same_rows(loaded.collect(), rows)
 
 
 def test_numbers_survive_and_any_subset_of_components_is_accepted(spark, tmp_path):
@@ -47,7 +49,7 @@ def test_columns_bind_by_name_in_every_file(spark, tmp_path):
     (tmp_path / "a 1%[x].csv").write_text("\N{BYTE ORDER MARK}user_id;target\r\nu1;1.0\r\n\r\nNA;junk\r\n")
     (tmp_path / "b.csv").write_text('\nnote;"target";user_id\nx;0;"null"\ny;1.5;u2\nshort\n')
     (tmp_path / "c.csv").write_text('\N{BYTE ORDER MARK}"user_id";target\n"u\n3";1\n')
-    loaded = read_delimited(spark, str(tmp_path), LABELS)
+    loaded = read_delimited(spark, str(tmp_path), LABELS, multiline=True)
     assert sorted(loaded.collect()) == [
         (1, "u1", 1),
         (2, None, None),
@@ -58,15 +60,52 @@ def test_columns_bind_by_name_in_every_file(spark, tmp_path):
     ]
 
 
-def test_only_a_quoted_line_break_keeps_a_file_from_being_split(spark, tmp_path):
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize(
+    "lines, fault",
+    [
+        (['u;1;"https://cut off'], "broken quote"),
+        (['u;1;"https://cut off', "u;2", 'u;3;"https://cut off too'], "broken quote"),
+        (['u;1;"closed" early'], "broken quote"),
+        (["u;1;https://a/p;q;17;{}"], "surplus field"),
+    ],
+    ids=["open quote", "two cut-off lines", "text after a quote", "surplus field"],
+)
+def test_a_malformed_file_is_named_with_its_fault(spark, tmp_path, lines, fault, multiline):
+    (tmp_path / "fine.csv").write_text("\n".join([HEADER, *["u;0"] * 100]))
+    (tmp_path / "faulty.csv").write_text("\n".join([HEADER, "u;0", *lines, "u;4"]))
+    with pytest.raises(InputError, match=f"faulty.csv has a {fault} in the record that starts: u;1;"):
+        read_delimited(spark, str(tmp_path), REQUESTS, multiline=multiline)
+
+
+def test_stray_quotes_are_text_and_line_breaks_need_the_option(spark, tmp_path):
     (tmp_path / "stray.csv").write_text('note;user_id\nsix";u1\n"a;""b";u"2\n')
-    (tmp_path / "wrapped.csv").write_text('note;user_id;more\nsix";"u\n3";six"\n')
-    groups = group_files(spark, str(tmp_path), InputSchema({"user_id": "string"}), ";")
-    assert {group.paths[0].rsplit("/")[-1]: group.multiline for group in groups} == {
-        "stray.csv": False,
-        "wrapped.csv": True,
-    }
-    assert sorted(read_delimited(spark, str(tmp_path), ROSTER).collect()) == [(1, "u1"), (2, 'u"2'), (3, "u\n3")]
+    (tmp_path / "turned.csv").write_text("user_id;note\nu3;x\n")
+    assert sorted(read_delimited(spark, str(tmp_path), ROSTER).collect()) == [(1, "u1"), (2, 'u"2'), (3, "u3")]
+    (tmp_path / "wrapped.csv").write_text('note;user_id;more\nsix";"u\n4";six"\n')
+    with pytest.raises(InputError, match="wrapped.csv has a broken quote"):
+        read_delimited(spark, str(tmp_path), ROSTER)
+    assert max(read_delimited(spark, str(tmp_path), ROSTER, multiline=True).collect()) == (4, "u\n4")
+
+
+def test_quoted_line_breaks_survive_when_a_file_is_split_between_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "200"})
+    draw = random.Random(0)
+    values = ["".join(draw.choices('\n\n";ab', k=draw.choice([1, 4, 9]))) for _ in range(300)] + ["long\n" * 150]
+    draw.shuffle(values)
+    with open(tmp_path / "roster.csv", "w", newline="") as file:
+        csv.writer(file, delimiter=";").writerows([("user_id", "note"), *zip(values, reversed(values))])
+    assert sorted(read_delimited(spark, str(tmp_path), ROSTER, multiline=True).collect()) == list(enumerate(values, 1))
+
+
+def test_files_with_one_header_are_read_once_without_a_shuffle(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / f"{name}.csv").write_text(f"\n{HEADER}\n{name};1\n")
+    with executed_plans(spark) as plans:
+        loaded = read_delimited(spark, str(tmp_path), REQUESTS)
+    assert sorted(row.user_id for row in loaded.collect()) == ["a", "b", "c"]
+    peek, read = plans
+    assert "CollectLimit" in peek and "Exchange" not in read
 
 
 def test_file_order_is_kept_when_a_file_is_split_between_tasks(spark, as_if_large, configure, tmp_path):

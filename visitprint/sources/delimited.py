@@ -1,79 +1,140 @@
-"""Delimited UTF-8 files with a header, bound to declared types by column name.
+"""Delimited UTF-8 files with a header, read strictly and bound to declared types by column name.
 
-Spark's CSV reader binds a schema by position and has to be told whether values span lines. So a text scan first
-finds each file's header and whether it has line breaks inside quotes. Files that agree are then read together,
-and large files are split between tasks whenever that is safe.
+Spark's CSV reader binds by position, cuts off surplus fields and lets an open quote swallow what follows, all without
+a word. So files are read as lines, split between tasks, and taken apart by `visitprint.sources.fields`. A broken quote
+or a surplus field fails the read. Files that all have the same header are read once. Otherwise a further pass finds
+each file's header, which is joined to its lines.
 """
 
-import csv
 import re
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
-from urllib.parse import unquote
-
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import suppress
+from dataclasses import replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from visitprint.errors import InputError
 from visitprint.functions.values import MISSING_TOKENS, null_tokens, to_number
-from visitprint.operators.frames import run_together, union_all
+from visitprint.operators.frames import run_together
+from visitprint.operators.lookups import lookup_join
 from visitprint.operators.ordering import number_rows
+from visitprint.operators.workspace import materialize
+from visitprint.sources.fields import SEPARATOR, field_value, header_names, join_quoted_lines, split_fields
 from visitprint.sources.folders import exists, replacing_writer
 from visitprint.sources.schemas import JOB_INPUTS, ROW_ORDER, InputSchema
 from visitprint.sources.tables import Tables
 
-SEPARATOR = ";"
-
 # Inner quotes are doubled and blanks are part of the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-POSITION = ("_file", "_block", "_line")
-
-
-@dataclass(frozen=True)
-class FileGroup:
-    """Files that can be read with the same options."""
+PLACE = ("file", "block", "position")
+BROKEN_QUOTE, MISSING_COLUMN, SURPLUS_FIELD = "broken_quote", "missing_column", "surplus_field"
+FAULT_MESSAGE = re.compile("Faulty input: (.*?) End of fault.", re.DOTALL)
+SHOWN_CHARACTERS = 80
 
-    paths: list[str]
-    header: list[str]
-    multiline: bool
 
-    def read(self, spark: SparkSession, sep: str) -> DataFrame:
-        """The fields as text, in the columns `_c0`, `_c1`, ... An empty field is null unless it is quoted."""
-        positions = [f"_c{index}" for index in range(len(self.header))]
-        # Spark warns about every file whose header differs from the schema, so real names are used if it allows them.
-        allowed = {name.lower() for name in self.header if name and not name.startswith("_")}
-        names = self.header if len(allowed) == len(self.header) else positions
-        schema = StructType([StructField(name, StringType()) for name in names])
-        fields = spark.read.csv(self.paths, schema, sep, multiLine=self.multiline, nullValue="\0", **DIALECT)
-        return fields.toDF(*positions)
+def read_delimited(
+    spark: SparkSession,
+    path: str,
+    schema: InputSchema,
+    sep: str = SEPARATOR,
+    missing: Sequence[str] = MISSING_TOKENS,
+    multiline: bool = False,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Read a file or a folder of files, whose headers may differ, as the declared columns, and `store` the result.
 
+    Quoted fields may hold line breaks only with `multiline`, which costs a shuffle. Short records are padded, and the
+    `missing` tokens and numbers that don't parse become null. If the schema declares `row_order` and the files don't
+    all have it, it numbers the records from 1, taking the files in name order.
+    """
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: InputSchema, sep: str = SEPARATOR, missing: Sequence[str] = MISSING_TOKENS
+    def bind(records: DataFrame, coverage: Mapping[str, float]) -> DataFrame:
+        types = {name: sql_type for name, sql_type in schema.types.items() if coverage[name]}
+        places = {name: F.array_position("header", name).cast("int") - 1 for name in types}
+        table = (
+            records.select(*PLACE, *(F.get("fields", at).alias(name) for name, at in places.items()))
+            .withColumns({name: field_value(F.col(name)) for name in types})
+            .withColumns({name: null_tokens(F.col(name), missing) for name in types})
+            .withColumns({name: _typed(F.col(name), sql_type) for name, sql_type in types.items()})
+        )
+        if coverage.get(ROW_ORDER, 1) < 1:
+            table = number_rows(materialize(table.drop(ROW_ORDER)), [], PLACE, ROW_ORDER)
+        return store(schema.conform(table, path))
+
+    return consume_records(spark, path, replace(schema, optional={*schema.optional, ROW_ORDER}), bind, sep, multiline)
+
+
+def consume_records(
+    spark: SparkSession,
+    path: str,
+    schema: InputSchema,
+    consume: Callable[[DataFrame, Mapping[str, float]], DataFrame],
+    sep: str = SEPARATOR,
+    multiline: bool = False,
 ) -> DataFrame:
-    """Read a file or a folder of files, whose headers may differ in order, as the declared columns.
+    """Give `consume` the records after the headers, and for each declared column the share of the files that have it.
 
-    The `missing` tokens and numbers that don't parse become null. If the schema declares `row_order` and the
-    files don't all have it, it numbers the lines from 1, taking the files in name order.
+    A record has its place, its raw `fields` and its file's `header` names. Faults surface while the records are read,
+    so `consume` has to store what it makes of them. It is called again if the headers turn out to differ.
     """
-    groups = group_files(spark, path, replace(schema, optional={*schema.optional, ROW_ORDER}), sep)
-    numbered = ROW_ORDER in schema.types and not all(ROW_ORDER in group.header for group in groups)
-    parts = []
-    for group in groups:
-        columns = [
-            _typed(null_tokens(F.col(f"_c{group.header.index(name)}"), missing), sql_type).alias(name)
-            for name, sql_type in schema.types.items()
-            if name in group.header
-        ]
-        parts.append(group.read(spark, sep).select(*columns, *(_line_position() if numbered else ())))
-    table = union_all(parts)
-    if numbered:
-        table = number_rows(table.drop(ROW_ORDER), [], POSITION, ROW_ORDER)
-    return schema.conform(table, path)
+    if not exists(spark, path):
+        raise InputError(f"{path} does not exist")
+    records = _read_records(spark, path, sep, multiline)
+    first = records.where("block = 0").select(header_names(F.col("text"), sep).alias("names")).first()
+    if first is None:
+        raise InputError(f"{path} holds no header line")
+
+    def attempt(headed: DataFrame, coverage: Mapping[str, float]) -> DataFrame:
+        try:
+            return consume(_checked(headed, schema.required, sep), coverage)
+        except (PySparkException, Py4JJavaError) as error:
+            if fault := FAULT_MESSAGE.search(str(error)):
+                raise InputError(fault[1]) from None
+            raise
+
+    if not multiline and first.names is not None:
+        # A fault may only mean that some file has another header, so it is the second attempt that reports one.
+        with suppress(InputError):
+            return attempt(_with_one_header(records, first.names), {name: name in first.names for name in schema.types})
+    firsts = first_records(records)
+    names = F.array_compact(header_names(F.col("first_text"), sep))
+    coverage = firsts.agg(*(F.avg(F.array_contains(names, name).cast("int")).alias(name) for name in schema.types))
+    return attempt(with_own_headers(records, firsts, sep), coverage.first().asDict())
+
+
+def first_records(records: DataFrame) -> DataFrame:
+    """The place and the text of each file's first record."""
+    first = F.min(F.struct("block", "position", "text")).alias("first")
+    firsts = records.groupBy("file").agg(first).select("file", "first.*")
+    return materialize(firsts.toDF("file", "first_block", "first_position", "first_text"))
+
+
+def with_own_headers(records: DataFrame, firsts: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+    """Add the names in the first record of the row's file as `header`, and whether the row `is_header` itself."""
+    return lookup_join(records, firsts, "file").select(
+        *records.columns,
+        header_names(F.col("first_text"), sep).alias("header"),
+        F.expr("block = first_block AND position = first_position").alias("is_header"),
+    )
+
+
+def with_faults(headed: DataFrame, required: Sequence[str], sep: str = SEPARATOR) -> DataFrame:
+    """Add each record's `fields` and its `fault`, which is null if it has none."""
+    # Exploding a single value keeps later filters from being pushed below the split, which would repeat it.
+    split = headed.withColumn("fields", F.explode(F.array(split_fields(F.col("text"), sep))))
+    return split.withColumn(
+        "fault",
+        F.when(F.col("fields").isNull(), BROKEN_QUOTE)
+        .when(F.col("is_header") & (F.size(_absent(required)) > 0), MISSING_COLUMN)
+        .when(F.size("fields") > F.size("header"), SURPLUS_FIELD),
+    )
 
 
 def write_delimited(table: DataFrame, path: str, sep: str = SEPARATOR) -> None:
@@ -88,68 +149,65 @@ def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
             raise InputError(f"The input {name} is missing: {path} does not exist")
 
 
-def load_inputs(paths: Mapping[str, str], tables: Tables) -> None:
-    """Convert the delimited files of each named input to a typed table, so that later passes never parse text."""
+def load_inputs(
+    paths: Mapping[str, str], tables: Tables, multiline: Collection[str] = (), verbatim: Collection[str] = ()
+) -> None:
+    """Convert the delimited files of each named input to a typed table, so that later passes never parse text.
+
+    The `multiline` inputs may have line breaks inside quotes. In the `verbatim` ones, tokens such as NA stay text.
+    """
     require_inputs(tables.spark, paths)
 
     def load(name: str) -> None:
-        tables.write(name, read_delimited(tables.spark, paths[name], JOB_INPUTS[name]))
+        options = {"missing": () if name in verbatim else MISSING_TOKENS, "multiline": name in multiline}
+        read_delimited(tables.spark, paths[name], JOB_INPUTS[name], store=partial(tables.write, name), **options)
 
     run_together(tables.spark, load, paths)
 
 
-def group_files(spark: SparkSession, path: str, schema: InputSchema, sep: str) -> list[FileGroup]:
-    """Sort the files at `path` by header and quoting. Fails if one of them lacks a required column."""
-    if not exists(spark, path):
-        raise InputError(f"{path} does not exist")
-    line = F.col("value")
-    # Only lines that name every required column are carried along, which keeps the first aggregate tiny.
-    candidate = F.when(reduce(and_, (line.contains(name) for name in schema.required)), line)
-    open_quote = _ends_inside_quotes(line, sep)
-    found = (
-        spark.read.text(path)
-        .select(line, *_line_position())
-        .where(F.trim(line) != "")
-        .groupBy("_file", candidate.alias("candidate"))
-        .agg(F.min(F.when(F.col("_block") == 0, F.col("_line"))).alias("first"), F.max(open_quote).alias("multiline"))
-        .groupBy("_file")
-        .agg(F.min_by("candidate", "first").alias("header"), F.max("multiline").alias("multiline"))
+def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool) -> DataFrame:
+    """The non-empty records, with their place. Hadoop's line reader drops a leading byte order mark."""
+    place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
+    records = spark.read.text(path, lineSep="\n").select(*place, "value").toDF(*PLACE, "text")
+    if multiline:
+        records = materialize(join_quoted_lines(records, sep))
+    text = F.col("text")
+    trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r")).withColumn("text", trimmed)
+
+
+def _with_one_header(records: DataFrame, names: list[str]) -> DataFrame:
+    """Like `with_own_headers` if all files start with `names`, which `_checked` verifies. Needs no pass of its own."""
+
+    @F.arrow_udf("boolean")
+    def starts_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = 0
+        for batch in batches:
+            files = batch.to_numpy()
+            yield pa.array((files != np.append(previous, files[:-1])) & (files != 0))
+            previous = files[-1]
+
+    first_block_of = F.when(F.col("block") == 0, F.xxhash64("file")).otherwise(0)
+    is_header = starts_file.asNondeterministic()(first_block_of)
+    return records.withColumns({"header": F.lit(names).cast("array<string>"), "is_header": is_header})
+
+
+def _checked(headed: DataFrame, required: Sequence[str], sep: str) -> DataFrame:
+    fault, start = F.col("fault"), F.left("text", F.lit(SHOWN_CHARACTERS))
+    absent = F.array_join(_absent(required), ", ")
+    complaint = (
+        F.when(fault == BROKEN_QUOTE, F.concat(F.lit("has a broken quote in the record that starts: "), start))
+        .when(F.col("is_header") & (F.transform("fields", field_value) != F.col("header")), "has another header")
+        .when(fault == MISSING_COLUMN, F.concat(F.lit("lacks the required columns: "), absent))
+        .when(fault == SURPLUS_FIELD, F.concat(F.lit("has a surplus field in the record that starts: "), start))
     )
-    paths: dict[tuple[str | None, bool], list[str]] = {}
-    for file, header, multiline in found.collect():
-        paths.setdefault((header, multiline), []).append(_literal_path(file))
-    if not paths:
-        raise InputError(f"{path} holds no header line")
-    groups = []
-    for (header, multiline), files in paths.items():
-        if header is None or multiline:
-            names = _first_record(spark, files[0], sep)
-        else:
-            names = next(csv.reader([header], delimiter=sep))
-        schema.check(names, files[0])
-        groups.append(FileGroup(sorted(files), names, multiline))
-    return groups
-
-
-def _ends_inside_quotes(line: Column, sep: str) -> Column:
-    """Whether the last field opens a quote and doesn't close it. Quotes in the middle of a field are just text."""
-    end, opened = re.escape(sep), '"(?:[^"]++|"")*+'
-    return line.contains('"') & line.rlike(rf'\A(?:(?:{opened}"|(?!"))[^{end}]*+{end})*+{opened}\z')
-
-
-def _first_record(spark: SparkSession, path: str, sep: str) -> list[str]:
-    first = spark.read.csv(path, sep=sep, multiLine=True, **{**DIALECT, "header": False}).first()
-    return [(name or "").removeprefix("\N{BYTE ORDER MARK}") for name in first]
-
-
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark will not take for a glob pattern."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in unquote(uri))
+    failure = F.raise_error(F.format_string("Faulty input: %s %s End of fault.", "file", complaint))
+    is_data = F.when(complaint.isNull(), ~F.col("is_header")).otherwise(failure)
+    return with_faults(headed, required, sep).where(is_data).select(*PLACE, "header", "fields")
 
 
-def _line_position() -> list[Column]:
-    parts = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    return [part.alias(name) for part, name in zip(parts, POSITION)]
+def _absent(required: Sequence[str]) -> Column:
+    return F.array_except(F.lit(list(required)).cast("array<string>"), "header")
 
 
 def _typed(text: Column, sql_type: str) -> Column:
