@@ -1,10 +1,11 @@
 """The feature matrix on a log that is small enough to work out by hand."""
 
 import math
+import re
 
 import pytest
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plans
 from tests.samples import DAY, HOUR, MONDAY, agent, request, request_frame
 from visitprint.features.layout import FeatureLayout, fit_layout
 from visitprint.features.matrix import assemble_features, scoring_features, user_features
@@ -159,6 +160,14 @@ def test_a_block_reads_and_decodes_only_what_it_needs(spark, small_folder, capsy
     assert plan.count(") Exchange") == 1
 
 
+def test_the_matrix_scans_the_log_three_times_and_stores_only_user_page_pairs(spark, small_folder, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    with executed_plans(spark) as ran:
+        plans.user_features(spark, small_folder).collect()
+    assert "".join(ran).count("train_log.parquet") == 3
+    assert re.findall(r"Append, \[(.*)\]", "".join(ran)) == ["user_id, referer, weight"]
+
+
 def test_a_constant_feature_has_no_shift_and_no_correlation(spark, layout):
     columns = [f"0.1D AS {slot.name}" for slot in layout.slots]
     matrix = spark.range(0, 343, 1, 7).selectExpr("int(id % 3 = 0) AS target", *columns)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitprint.features.events import drop_null_keys, timed_requests, weigh_by_places, weigh_by_vectors, with_times
+from visitprint.features.events import drop_null_keys, timed_requests, weigh_by_repeats, with_times
 from visitprint.features.layout import CALENDAR_SIZES
 from visitprint.features.shares import crosstab
 from visitprint.functions.times import week_start
@@ -16,7 +16,7 @@ def requests_per_user(log: DataFrame) -> DataFrame:
 
 def request_counts(log: DataFrame, vectors: DataFrame, geo: DataFrame) -> DataFrame:
     """Each user's `raw_requests`, and their `requests_count` after repeated lookup keys have multiplied them."""
-    events = weigh_by_vectors(weigh_by_places(drop_null_keys(log), geo), vectors.select("referer"))
+    events = weigh_by_repeats(weigh_by_repeats(drop_null_keys(log), geo, "geo_id"), vectors, "referer")
     return events.groupBy("user_id").agg(F.count("*").alias("raw_requests"), F.sum("weight").alias("requests_count"))
 
 

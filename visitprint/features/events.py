@@ -1,7 +1,6 @@
 """Raw requests to events: decoded fields, page vectors and places.
 
 Keys match as exact text and null matches nothing. A repeated lookup key multiplies the requests that use it.
-The `traffic` arguments are for streams; see `visitprint.operators.lookups`.
 """
 
 from pyspark.sql import DataFrame
@@ -88,9 +87,9 @@ def finite_vectors(vectors: DataFrame) -> DataFrame:
     return drop_null_keys(vectors, "referer").select("referer", *components)
 
 
-def join_vectors(events: DataFrame, vectors: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+def join_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add the components of the page, looked up by its full address."""
-    return fanout_join(events, finite_vectors(vectors), "referer", traffic=traffic)
+    return fanout_join(events, finite_vectors(vectors), "referer")
 
 
 def join_geo(events: DataFrame, geo: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
@@ -98,30 +97,33 @@ def join_geo(events: DataFrame, geo: DataFrame, traffic: DataFrame | None = None
     return fanout_join(events, geo, "geo_id", traffic=traffic)
 
 
-def restrict_to_roster(log: DataFrame, roster: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+def restrict_to_roster(log: DataFrame, roster: DataFrame) -> DataFrame:
     """The requests of the listed users. Listing a user twice doesn't repeat them."""
-    return lookup_join(log, roster.select("user_id").distinct(), "user_id", "left_semi", traffic)
+    return lookup_join(log, roster.select("user_id").distinct(), "user_id", "left_semi")
 
 
-def enrich_events(log: DataFrame, vectors: DataFrame, geo: DataFrame, traffic: DataFrame | None = None) -> DataFrame:
+def enrich_events(log: DataFrame, vectors: DataFrame, geo: DataFrame) -> DataFrame:
     """One row per request and combination of its matching vector and place rows."""
     events = parse_requests(log).select(*EVENT_COLUMNS)
-    joined = join_geo(join_vectors(events, vectors, traffic), geo, traffic)
+    joined = join_geo(join_vectors(events, vectors), geo, traffic=log)
     return joined.select(*EVENT_COLUMNS, *select_components(vectors), *PLACE_COLUMNS)
 
 
-def weigh_by_places(events: DataFrame, geo: DataFrame) -> DataFrame:
-    """Count the rows that `join_geo` would give in a `weight`, instead of producing them."""
-    return _join_counted(events, geo.select("geo_id"), "geo_id")
+def weigh_by_repeats(events: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Count the rows that a left join to the lookup would give in `weight`. Only its repeated keys need joining."""
+    repeated = _count_copies(drop_null_keys(lookup, key).select(key)).where("_copies > 1")
+    return _weigh(lookup_join(events, repeated, key))
 
 
 def weigh_by_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
     """Like `join_vectors`, except that identical vector rows raise the `weight` instead of repeating the event."""
-    return _join_counted(events, finite_vectors(vectors), "referer")
+    return _weigh(fanout_join(events, _count_copies(finite_vectors(vectors)), "referer"))
 
 
-def _join_counted(events: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    counted = lookup.groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
-    weight = F.col("weight") if "weight" in events.columns else F.lit(1)
-    joined = fanout_join(events, counted, key)
+def _count_copies(lookup: DataFrame) -> DataFrame:
+    return lookup.groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
+
+
+def _weigh(joined: DataFrame) -> DataFrame:
+    weight = F.col("weight") if "weight" in joined.columns else F.lit(1)
     return joined.withColumn("weight", weight * F.coalesce("_copies", F.lit(1))).drop("_copies")

@@ -9,10 +9,11 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitprint.features.events import drop_null_keys, with_times
-from visitprint.features.vocabulary import FIELDS, TOP_N, fit_levels
-from visitprint.operators.frames import run_together, small_frame
+from visitprint.features.vocabulary import FIELDS, TOP_N, category_levels, sort_levels, value_counts
+from visitprint.operators.frames import small_frame
 from visitprint.sources.folders import read_document, write_document
 from visitprint.sources.schemas import COMPONENTS
 
@@ -88,7 +89,8 @@ def fit_calendar(log: DataFrame) -> dict[str, list[int]]:
 
 
 def fit_layout(log: DataFrame, components: Sequence[str] = COMPONENTS, top_n: int = TOP_N) -> FeatureLayout:
-    """Fit the layout on all training requests, whether or not their users have a label."""
-    fits = [lambda: fit_levels(log, top_n=top_n), lambda: fit_calendar(log)]
-    categories, calendar = run_together(log.sparkSession, lambda fit: fit(), fits)
-    return FeatureLayout({**categories, **calendar}, list(components), top_n)
+    """Fit the layout in one scan of all training requests, whether or not their users have a label."""
+    calendar = {part: F.when(F.col("user_id").isNotNull(), F.col(part)) for part in CALENDAR_SIZES}
+    counts = value_counts(with_times(log), **calendar).where("value IS NOT NULL")
+    levels = sort_levels(category_levels(counts, top_n, **CALENDAR_SIZES).collect(), [*FIELDS, *calendar])
+    return FeatureLayout(levels | {part: sorted(map(int, levels[part])) for part in calendar}, list(components), top_n)

@@ -4,36 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.features.activity import time_aggregates
-from visitprint.features.events import (
-    drop_null_keys,
-    parse_requests,
-    restrict_to_roster,
-    weigh_by_places,
-    weigh_by_vectors,
-)
+from visitprint.features.events import drop_null_keys, parse_requests, restrict_to_roster, weigh_by_repeats
 from visitprint.features.layout import CALENDAR_SIZES, FeatureLayout, Slot
 from visitprint.features.shares import crosstab, row_share
+from visitprint.features.topics import describe_pages
 from visitprint.features.vocabulary import FIELD_COLUMNS, level_index
-from visitprint.operators.distributions import describe_values
 from visitprint.operators.lookups import lookup_join
 from visitprint.operators.workspace import materialize
 from visitprint.sources.schemas import ROW_ORDER
 
 
 def user_features(log: DataFrame, vectors: DataFrame, geo: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """One row per user with requests: `user_id` and every slot of the layout. What is undefined is 0.
+    """One row per user with requests: `user_id` and every slot of the layout. What is undefined is 0."""
+    return features_of_events(coded_events(log, geo, layout), vectors, layout)
 
-    The log is decoded and joined once, into a narrow numeric table. All eight blocks then come from one shuffle
-    by user, except for the few users who are too busy for one task.
+
+def features_of_events(events: DataFrame, vectors: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """`user_features` from the rows of `coded_events`.
+
+    Seven blocks are sums, which share one aggregate that merges before its shuffle. The vector block is built from
+    user-page pairs, for which the events are scanned once more, but not decoded.
     """
-    events = materialize(coded_events(log, vectors, geo, layout))
     sizes = {**{field: len(layout.levels[field]) for field in FIELD_COLUMNS}, **CALENDAR_SIZES}
     aggregates = [
         F.sum("weight").alias("requests_count"),
         *time_aggregates("weight"),
         *(aggregate for block, size in sizes.items() for aggregate in crosstab(block, range(size), "weight")),
     ]
-    blocks = describe_values(events, "user_id", layout.components, alongside=aggregates)
+    blocks = weigh_by_repeats(events, vectors, "referer").groupBy("user_id").agg(*aggregates)
+    if layout.components:
+        present = vectors.columns
+        aligned = [name if name in present else f"double(NULL) AS {name}" for name in layout.components]
+        blocks = blocks.join(describe_pages(events, vectors.selectExpr("referer", *aligned)), "user_id")
     return blocks.selectExpr("user_id", *(f"{_slot_value(slot)} AS {slot.name}" for slot in layout.slots))
 
 
@@ -53,16 +55,13 @@ def reindex_to_roster(users: DataFrame, roster: DataFrame) -> DataFrame:
     return lookup_join(roster.select(ROW_ORDER, "user_id"), users, "user_id").select(ROW_ORDER, *users.columns)
 
 
-def coded_events(log: DataFrame, vectors: DataFrame, geo: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """The users' requests reduced to numbers: a `weight`, level codes, times and the layout's components."""
+def coded_events(log: DataFrame, geo: DataFrame, layout: FeatureLayout, *carried: str) -> DataFrame:
+    """The users' requests, decoded: the `referer`, times, level codes and a `weight` for repeated places."""
     codes = [level_index(F.col(column), layout.levels[field]).alias(field) for field, column in FIELD_COLUMNS.items()]
     events = parse_requests(drop_null_keys(log)).select(
-        "user_id", "referer", "geo_id", "seconds", *CALENDAR_SIZES, *codes
+        "user_id", "referer", "geo_id", "seconds", *CALENDAR_SIZES, *codes, *carried
     )
-    present = vectors.columns
-    aligned = [name if name in present else f"double(NULL) AS {name}" for name in layout.components]
-    weighted = weigh_by_vectors(weigh_by_places(events, geo), vectors.selectExpr("referer", *aligned))
-    return weighted.drop("referer", "geo_id")
+    return weigh_by_repeats(events, geo, "geo_id").drop("geo_id")
 
 
 def assemble_features(layout: FeatureLayout) -> Column:

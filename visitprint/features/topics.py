@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_vectors
+from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_repeats, weigh_by_vectors
 from visitprint.functions.referers import has_domain, referer_domain
 from visitprint.operators.distributions import describe_values
 from visitprint.operators.lookups import fanout_join, lookup_join
@@ -16,10 +16,20 @@ def page_pairs(log: DataFrame, vectors: DataFrame) -> DataFrame:
     return weigh_by_vectors(drop_null_keys(log).select("user_id", "referer"), vectors).drop("referer")
 
 
+def describe_pages(requests: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Per user, the statistics of every component over requests with a `user_id`, a `referer` and a `weight`.
+
+    The requests are first reduced to one narrow row per user and page. Only those are stored and joined to vectors.
+    """
+    visits = materialize(requests.groupBy("user_id", "referer").agg(F.sum("weight").alias("weight")))
+    pairs, weights = weigh_by_vectors(visits, vectors).drop("referer"), weigh_by_repeats(visits, vectors, "referer")
+    return describe_values(pairs, "user_id", select_components(vectors), weights)
+
+
 def vector_stats(log: DataFrame, vectors: DataFrame) -> DataFrame:
     """Count, mean, exact median, extremes and sample deviation for each user and `component`."""
     components = select_components(vectors)
-    described = describe_values(materialize(page_pairs(log, vectors)), "user_id", components)
+    described = describe_pages(drop_null_keys(log).withColumn("weight", F.lit(1)), vectors)
     rows = ", ".join(
         f"struct({COMPONENTS.index(name)} AS component, {name}_count AS value_count, {name}_mean AS mean_value, "
         f"{name}_median AS median_value, {name}_max AS max_value, {name}_min AS min_value, {name}_std AS std_value)"

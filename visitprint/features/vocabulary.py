@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from visitprint.features.events import parse_requests, with_agents
 from visitprint.functions.referers import referer_domain
-from visitprint.operators.frames import union_all
 from visitprint.operators.ordering import number_rows, top_rows
 from visitprint.operators.workspace import checkpoint
 
@@ -23,16 +22,23 @@ FIELD_COLUMNS = {"domain": "referer_domain", "browser": "browser", "os": "os"}
 FIELDS = tuple(FIELD_COLUMNS)
 
 
-def value_counts(log: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The number of `requests` for each `field` and `value`. Agents are counted first and decoded afterwards."""
-    parts = []
+def value_counts(log: DataFrame, fields: Sequence[str] = FIELDS, **more_fields: Column) -> DataFrame:
+    """The number of `requests` for each `field` and `value`, from one scan. Agents are decoded only once counted."""
+    values = {name: value.cast("string") for name, value in more_fields.items()}
     if "domain" in fields:
-        domains = log.select(F.lit("domain").alias("field"), referer_domain(F.col("referer")).alias("value"))
-        parts.append(domains.groupBy("field", "value").agg(F.count("*").alias("requests")))
+        values["domain"] = referer_domain(F.col("referer"))
     if agent_fields := [field for field in fields if field != "domain"]:
-        names = with_agents(log.groupBy("user_agent").count()).unpivot("count", agent_fields, "field", "value")
-        parts.append(names.groupBy("field", "value").agg(F.sum("count").alias("requests")))
-    return union_all(parts)
+        values["agent"] = F.col("user_agent")
+    cells = log.select(*(value.alias(name) for name, value in values.items())).unpivot([], None, "field", "value")
+    counts = cells.groupBy("field", "value").agg(F.count("*").alias("requests"))
+    if not agent_fields:
+        return counts
+    is_agent = F.col("field") == "agent"
+    decoded = F.array(*(F.struct(F.lit(field).alias("field"), F.col(field).alias("value")) for field in agent_fields))
+    names = with_agents(counts.withColumn("user_agent", F.when(is_agent, F.col("value")))).select(
+        "requests", F.inline(F.when(is_agent, decoded).otherwise(F.array(F.struct("field", "value"))))
+    )
+    return names.groupBy("field", "value").agg(F.sum("requests").alias("requests"))
 
 
 def by_frequency() -> list[Column]:
@@ -47,10 +53,11 @@ def rank_values(counts: DataFrame, by: Sequence[str] = ("field",)) -> DataFrame:
     )
 
 
-def category_levels(counts: DataFrame, top_n: int = TOP_N) -> DataFrame:
+def category_levels(counts: DataFrame, top_n: int = TOP_N, **other_sizes: int) -> DataFrame:
     """Each `field` with the `level`s that remain after bucketing. One value past the top shows that 'other' is used."""
-    leaders = top_rows(counts, ["field"], by_frequency(), top_n + 1)
-    return leaders.select("field", F.when(F.col("rank") <= top_n, F.col("value")).otherwise(OTHER).alias("level"))
+    size = F.coalesce(*(F.when(F.col("field") == field, size) for field, size in other_sizes.items()), F.lit(top_n))
+    leaders = top_rows(counts, ["field"], by_frequency(), max([top_n, *other_sizes.values()]) + 1)
+    return leaders.select("field", F.when(F.col("rank") <= size, F.col("value")).otherwise(OTHER).alias("level"))
 
 
 def sort_levels(pairs: Iterable[Sequence], fields: Sequence[str]) -> dict[str, list]:

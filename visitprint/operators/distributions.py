@@ -6,7 +6,7 @@ they are counted per distinct value and ranked across many tasks.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.operators.limits import group_limit
@@ -17,28 +17,24 @@ from visitprint.operators.workspace import checkpoint
 STATISTICS = ("count", "mean", "median", "max", "min", "std")
 
 
-def describe_values(rows: DataFrame, key: str, columns: Sequence[str], alongside: Sequence[Column] = ()) -> DataFrame:
+def describe_values(rows: DataFrame, key: str, columns: Sequence[str], weights: DataFrame | None = None) -> DataFrame:
     """One row per key with `<column>_<statistic>` for each of `STATISTICS`.
 
     A row counts `weight` times, and null values are skipped. The median averages the middle two values, and `std`
-    is the sample standard deviation. The aggregates `alongside` share the same shuffle; they must respect `weight`
-    and have a fixed size. Keys must not be null. `rows` is scanned more than once.
+    is the sample standard deviation. Keys must not be null. Heavy keys are looked for in `weights`, cheaper rows with
+    the same total weight per key; if there are none, `rows` is then scanned only once.
     """
-    if not columns:
-        return rows.groupBy(key).agg(*alongside)
-    sizes = rows.groupBy(key).agg(F.sum("weight").alias("size"))
+    weights = rows if weights is None else weights
+    sizes = weights.groupBy(key).agg(F.sum("weight").alias("size"))
     heavy = checkpoint(sizes.where(F.col("size") > group_limit(rows.sparkSession)).select(key))
     if heavy.isEmpty():
-        return _describe_from_lists(rows, key, columns, alongside)
-    join = LookupJoin.choose(rows, heavy, key)
+        return _describe_from_lists(rows, key, columns)
+    join = LookupJoin.choose(weights, heavy, key)
     light_rows, heavy_rows = (join.apply(rows, heavy, how) for how in ("left_anti", "left_semi"))
-    heavy_keys = _describe_from_ranks(heavy_rows, key, columns)
-    if alongside:
-        heavy_keys = heavy_keys.join(heavy_rows.groupBy(key).agg(*alongside), key)
-    return _describe_from_lists(light_rows, key, columns, alongside).unionByName(heavy_keys)
+    return _describe_from_lists(light_rows, key, columns).unionByName(_describe_from_ranks(heavy_rows, key, columns))
 
 
-def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str], alongside: Sequence[Column]) -> DataFrame:
+def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     # For a key with few rows, partial aggregates are larger than the rows, so the rows themselves are shuffled.
     repeated = rows.repartition(key).withColumn("weight", F.expr("explode(array_repeat(1L, int(weight)))"))
     aggregates, results = [], []
@@ -56,8 +52,7 @@ def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str], alon
             f"get({name}, 0) AS {name}_min",
             f"{name}_std",
         ]
-    grouped = repeated.groupBy(key).agg(*alongside, *map(F.expr, aggregates))
-    return grouped.selectExpr(*grouped.columns[: -len(aggregates)], *results)
+    return repeated.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *results)
 
 
 def _describe_from_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
