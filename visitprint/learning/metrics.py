@@ -1,15 +1,18 @@
 """Quality of scores. Every function takes rows with a 0/1 `target` and a `probability` of class 1."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from visitprint.functions.values import floor_scaled, threshold_label
+from visitprint.functions.values import floor_scaled, sigmoid, threshold_label
 from visitprint.operators.frames import small_frame
-from visitprint.operators.ordering import SLICE, number_rows, slice_by_range, within_slice
+from visitprint.operators.ordering import SLICE, number_rows
 from visitprint.operators.sketches import MERGE_GROUPS
 from visitprint.operators.workspace import checkpoint
 
@@ -30,14 +33,50 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     The AUC is the share of positive-negative pairs that are ordered correctly, ties counting half, and null with
     only one class. Pairs are counted rather than formed: within slices of the sorted scores, then across slices.
     """
+    return _evaluate_counts(_class_counts(scored, *by, "probability"), by)
+
+
+def evaluate_variants(
+    examples: DataFrame, margins: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]
+) -> DataFrame:
+    """`evaluate` for each `variant` of a model, where `margins` gives every variant's number and log-odds for a batch.
+
+    Equal scores are counted within each batch, so the scores of all users and variants go through a single shuffle.
+    """
+
+    def class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positive = batch["target"].to_numpy() == 1
+            for variant, values in margins(batch):
+                distinct, which = np.unique(values, return_inverse=True)
+                counts = (np.bincount(which[side], minlength=len(distinct)) for side in (positive, ~positive))
+                yield pa.record_batch([np.full(len(distinct), variant, np.int32), distinct, *counts], schema.names)
+
+    schema = StructType.fromDDL("variant int, margin double, positives bigint, negatives bigint")
+    counted = examples.mapInArrow(class_counts, schema).withColumn("probability", sigmoid(F.col("margin")))
+    return _evaluate_counts(counted.drop("margin"), ["variant"])
+
+
+def _evaluate_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    def count_along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passed = 0
+        for batch in batches:
+            negatives = batch["negatives"].to_numpy()
+            yield batch.append_column("below", pa.array(passed + negatives.cumsum() - negatives))
+            passed += negatives.sum()
+
+    # Grouping by the range key needs no further shuffle, and neither does the scan along each sorted slice.
+    keys, sums = [*by, "probability"], [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    scores = counts.repartitionByRange(*keys).groupBy(*keys).agg(*sums).sortWithinPartitions(*keys)
+    scores = scores.withColumn(SLICE, F.spark_partition_id())
     probability, positives, negatives = F.col("probability"), F.col("positives"), F.col("negatives")
-    outscored = F.sum(negatives).over(within_slice(by, ["probability"])) - negatives / 2
+    of_earlier_groups = F.sum(positives).cast("double") * F.min("below")
     slices = (
-        slice_by_range(_class_counts(scored, *by, "probability"), by, ["probability"])
-        .withColumn("wins", positives * outscored)
+        scores.mapInArrow(count_along, StructType([*scores.schema, StructField("below", LongType())]))
         .groupBy(*by, SLICE)
         .agg(
-            *(F.sum(name).alias(name) for name in ("positives", "negatives", "wins")),
+            *sums,
+            (F.sum(positives * (F.col("below") + negatives / 2)) - of_earlier_groups).alias("wins"),
             F.sum(F.when(threshold_label(probability) == 1, positives).otherwise(negatives)).alias("correct"),
             F.sum(positives * _surprise(probability) + negatives * _surprise(1 - probability)).alias("loss"),
         )
