@@ -1,12 +1,15 @@
 """The boosting loop, its stopping rule and the trees it exports."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from visitprint.errors import TrainingError
 from visitprint.learning.boosting import (
+    FIRST_BUDGET_IN_PATIENCES,
     BoostingSettings,
     RoundQuality,
     early_stopping,
@@ -14,7 +17,7 @@ from visitprint.learning.boosting import (
     train_classifier,
     train_with_early_stopping,
 )
-from visitprint.learning.forest import Forest, export_trees
+from visitprint.learning.forest import read_forest
 from visitprint.operators.frames import small_frame
 
 EXAMPLES = "user_id string, target int, features array<double>"
@@ -45,24 +48,37 @@ def test_stopping_rule(losses, aucs, expected):
     assert early_stopping(curve, BoostingSettings(patience=2, max_rounds=6)) == expected
 
 
-def test_exported_trees_predict_like_mllib(spark):
+def test_tuning_can_wait_for_the_log_loss_alone():
+    curve = [RoundQuality(number, 0.0, loss, 0.5) for number, loss in enumerate([5, 4, 3, 3, 3], 1)]
+    assert early_stopping(curve, BoostingSettings(patience=2), watch_auc=False) == (5, 3)
+
+
+def test_the_trees_as_read_predict_like_mllib(spark):
     _, _, examples = checkerboard(spark, 300, seed=1)
     points = examples.withColumn("point", array_to_vector("features"))
-    learner = RandomForestRegressor(featuresCol="point", labelCol="target", numTrees=4, minInstancesPerNode=9, seed=1)
-    model = learner.fit(points)
-    features, expected = zip(*model.transform(points).select("features", "prediction").collect())
-    assert Forest(0.0, export_trees(model, 1 / 4)).margins(np.array(features)) == pytest.approx(expected, abs=1e-12)
+    model = GBTClassifier(featuresCol="point", labelCol="target", maxIter=4, minInstancesPerNode=9).fit(points)
+    features, expected = zip(*model.transform(points).select("features", vector_to_array("probability")[1]).collect())
+    forest, matrix = read_forest(spark, model), np.array(features)
+    assert 1 / (1 + np.exp(-forest.margins(matrix))) == pytest.approx(expected, abs=1e-12)
+    assert all((tree.sizes == np.bincount(tree.leaves(matrix), minlength=32)).all() for tree in forest.trees)
 
 
-def test_with_one_tree_per_pass_every_leaf_is_a_shrunken_newton_step(spark):
+def test_without_sampling_every_leaf_is_a_shrunken_step_along_the_latest_gradient(spark):
     matrix, targets, examples = checkerboard(spark, 400, seed=2)
-    forest = train_classifier(examples, BoostingSettings(max_rounds=3, trees_per_pass=1, row_fraction=1.0, leaves=4))
-    assert forest.base == pytest.approx(np.log(targets.mean() / (1 - targets.mean())))
-    for number, tree in enumerate(forest.trees):
-        chances, leaves = 1 / (1 + np.exp(-forest.first(number).margins(matrix))), tree.leaves(matrix)
-        for leaf in set(leaves):
-            step = (targets - chances)[leaves == leaf].sum() / (chances * (1 - chances))[leaves == leaf].sum()
-            assert tree.values[leaf] == pytest.approx(0.05 * step)
+    forest = train_classifier(examples, BoostingSettings(max_rounds=12, row_fraction=1.0))
+    for earlier, tree in enumerate(forest.trees[1:], 1):
+        residuals, leaves = targets - 1 / (1 + np.exp(-forest.first(earlier).margins(matrix))), tree.leaves(matrix)
+        # MLlib's loss is twice the log loss and its margin half the log-odds, which makes the step eight residuals.
+        assert all(tree.values[leaf] == pytest.approx(0.05 * 8 * residuals[leaves == leaf].mean()) for leaf in leaves)
+
+
+def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark):
+    (_, _, train), (_, _, valid) = checkerboard(spark, 500, seed=5), checkerboard(spark, 300, seed=6)
+    settings = BoostingSettings(patience=2, max_rounds=14, leaves=4)
+    forest, _, kept = train_with_early_stopping(train, valid, settings, watch_auc=False)
+    assert kept > FIRST_BUDGET_IN_PATIENCES * settings.patience
+    shorter = train_classifier(train, replace(settings, max_rounds=5))
+    assert all(np.allclose(tree.values, same.values) for tree, same in zip(forest.trees, shorter.trees))
 
 
 def test_an_interaction_is_learned_whatever_the_row_order(spark):

@@ -1,39 +1,38 @@
 """Gradient-boosted trees for the log loss, with early stopping.
 
-`GBTClassifier` cannot continue a model, has no patience for early stopping, ignores the learning rate in its first
-tree and scans the users once per level of every tree. So the boosting loop is written here and MLlib grows the
-trees: each pass fits several regression trees at once to the Newton step of the current model, every one on its own
-sample of users and features, and adds each as one round, scaled by the learning rate.
+MLlib's `GBTClassifier` does the boosting. It bins the users once and carries their margins from round to round, so
+every tree fits the gradient that all earlier trees leave, at a cost that doesn't grow. Its first tree is the starting
+model and is not scaled by the learning rate.
+
+It has no patience rule and cannot continue a model. So a budget of rounds is fitted, and doubled until the stopping
+rule fires within it. A longer fit repeats the trees of a shorter one.
 """
 
 import logging
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.errors import TrainingError
-from visitprint.functions.values import sigmoid
-from visitprint.learning.forest import Forest, Tree, export_trees, to_matrix, tree_input
-from visitprint.learning.metrics import evaluate
+from visitprint.learning.forest import Forest, read_forest, to_matrix, tree_input
+from visitprint.learning.metrics import evaluate_variants
 from visitprint.operators.sampling import SEED, fix_partitions
 
 log = logging.getLogger(__name__)
 
-# Without a floor under the curvature, one surprise in a nearly pure leaf would get an enormous step.
-MIN_CURVATURE = 0.05
+FIRST_BUDGET_IN_PATIENCES = 3
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`leaves` is rounded up to a power of two. `trees_per_pass=1` refreshes the gradients after every tree."""
+    """`leaves` is rounded up to a power of two."""
 
     learning_rate: float = 0.05
     leaves: int = 31
@@ -44,25 +43,15 @@ class BoostingSettings:
     patience: int = 50
     min_leaf_users: int = 20
     bins: int = 32
-    trees_per_pass: int = 20
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise TrainingError("The learning rate and the row and feature fractions must lie in (0, 1]")
-        if min(self.max_rounds, self.patience, self.min_leaf_users, self.trees_per_pass) < 1:
-            raise TrainingError("max_rounds, patience, min_leaf_users and trees_per_pass must be at least 1")
+        if min(self.max_rounds, self.patience, self.min_leaf_users) < 1:
+            raise TrainingError("max_rounds, patience and min_leaf_users must be at least 1")
         if min(self.leaves, self.bins) < 2:
             raise TrainingError("A tree needs at least two leaves and two bins")
 
-    def next_pass(self, rounds: int) -> int:
-        """How many trees to add to a model of `rounds` trees.
-
-        The trees of a pass share their gradients, so together they take at most one Newton step, and only half a
-        step at the start, while the gradients still change quickly.
-        """
-        step = 0.5 if rounds * self.learning_rate < 1 else 1.0
-        return min(max(1, math.floor(step / self.learning_rate)), self.trees_per_pass, self.max_rounds - rounds)
-
 
 class RoundQuality(NamedTuple):
     round: int
@@ -72,86 +61,67 @@ class RoundQuality(NamedTuple):
 
 
 class Booster:
-    """A forest that can be grown further on fixed rows of `user_id`, `target` and `features`."""
+    """Fits forests of any length to fixed rows of `user_id`, `target` and `features`."""
 
     def __init__(self, train: DataFrame, settings: BoostingSettings):
         users, positives = train.selectExpr("count(*)", "count_if(target = 1)").first()
         if not 0 < positives < users:
             raise TrainingError("The training users must include both classes")
         self.settings = settings
-        self.forest = Forest(base=math.log(positives / (users - positives)))
         inputs = train.select("user_id", "target", tree_input(F.col("features")).alias("features"))
-        self._rows = fix_partitions(inputs, "user_id", users)
-
-    def grow(self, rounds: int) -> Forest:
-        """Add whole passes until the forest has at least `rounds` trees, or as many as the settings allow."""
-        while self.forest.rounds < min(rounds, self.settings.max_rounds):
-            self.forest = Forest(self.forest.base, self.forest.trees + self._fit_pass())
-        return self.forest
+        self._rows = fix_partitions(inputs, "user_id", users).withColumn("features", array_to_vector("features"))
 
-    def _fit_pass(self) -> tuple[Tree, ...]:
+    def fit(self, rounds: int) -> Forest:
         settings = self.settings
-        learner = RandomForestRegressor(
-            labelCol="step",
-            weightCol="curvature",
-            numTrees=settings.next_pass(self.forest.rounds),
+        learner = GBTClassifier(
+            labelCol="target",
+            maxIter=rounds,
+            stepSize=settings.learning_rate,
             maxDepth=(settings.leaves - 1).bit_length(),
             maxBins=settings.bins,
             minInstancesPerNode=settings.min_leaf_users,
-            bootstrap=False,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.feature_fraction)),
-            seed=settings.seed + 1_000_003 * self.forest.rounds,
+            seed=settings.seed,
         )
-        # Every pass starts again from the checkpointed rows, so lineage never grows and nothing is rewritten.
-        chance = F.col("probability")
-        curvature = F.greatest(chance * (1 - chance), F.lit(MIN_CURVATURE))
-        steps = self._rows.withColumn("probability", self.forest.probability(F.col("features"))).select(
-            array_to_vector("features").alias("features"),
-            ((F.col("target") - chance) / curvature).alias("step"),
-            curvature.alias("curvature"),
-        )
-        try:
-            return export_trees(learner.fit(steps.persist()), settings.learning_rate)
-        finally:
-            steps.unpersist()
+        return read_forest(self._rows.sparkSession, learner.fit(self._rows))
 
 
 def train_classifier(train: DataFrame, settings: BoostingSettings) -> Forest:
     """Boost for exactly `max_rounds` rounds."""
-    return Booster(train, settings).grow(settings.max_rounds)
+    return Booster(train, settings).fit(settings.max_rounds)
 
 
 def train_with_early_stopping(
-    train: DataFrame, valid: DataFrame, settings: BoostingSettings
+    train: DataFrame, valid: DataFrame, settings: BoostingSettings, watch_auc: bool = True
 ) -> tuple[Forest, list[RoundQuality], int]:
-    """The forest up to the round where training stopped, its validation curve, and the round to keep.
-
-    Training cannot stop sooner than `patience` rounds after a best round, so the curve is only measured there.
-    """
-    booster, curve = Booster(train, settings), []
-    last, kept = early_stopping(curve, settings)
-    while len(curve) < last:
-        forest = booster.grow(last)
-        curve += evaluation_curve(forest, valid, range(len(curve) + 1, forest.rounds + 1))
+    """The forest up to the round where training stopped, its validation curve, and the round to keep."""
+    booster, budget = Booster(train, settings), FIRST_BUDGET_IN_PATIENCES * settings.patience
+    while True:
+        forest = booster.fit(min(budget, settings.max_rounds))
+        curve = evaluation_curve(forest, valid, range(1, forest.rounds + 1))
         if not curve:
             raise TrainingError("Early stopping needs at least one validation user")
-        last, kept = early_stopping(curve, settings)
+        last, kept = early_stopping(curve, settings, watch_auc)
         log.info("Grown %d rounds; valid log loss %.4f at round %d", forest.rounds, curve[kept - 1].log_loss, kept)
-    return booster.forest.first(last), curve[:last], kept
+        if last <= forest.rounds:
+            return forest.first(last), curve[:last], kept
+        budget *= 2
 
 
-def early_stopping(curve: Sequence[RoundQuality], settings: BoostingSettings) -> tuple[int, int]:
+def early_stopping(
+    curve: Sequence[RoundQuality], settings: BoostingSettings, watch_auc: bool = True
+) -> tuple[int, int]:
     """The last round to train and the round to keep. If the last lies beyond the curve, it is the earliest possible.
 
-    Training stops once log loss or AUC hasn't improved for `patience` rounds, and keeps that metric's best round:
-    the one of log loss if both or neither ran out of patience.
+    Training stops once log loss or a watched AUC hasn't improved for `patience` rounds, and keeps that metric's best
+    round: the one of log loss if both or neither ran out of patience.
     """
     best_loss = best_auc = 1
     for point in curve:
         if point.log_loss < curve[best_loss - 1].log_loss:
             best_loss = point.round
-        if point.auc is None or point.auc > curve[best_auc - 1].auc:
+        if not watch_auc or point.auc is None or point.auc > curve[best_auc - 1].auc:
             best_auc = point.round
         if point.round - min(best_loss, best_auc) >= settings.patience:
             return point.round, min(best_loss, best_auc)
@@ -159,19 +129,16 @@ def early_stopping(curve: Sequence[RoundQuality], settings: BoostingSettings) ->
 
 
 def evaluation_curve(forest: Forest, examples: DataFrame, rounds: Iterable[int]) -> list[RoundQuality]:
-    """The exact quality of the forest after each of `rounds`, from one pass over the examples."""
+    """The exact quality of the forest after each of `rounds`."""
     wanted = frozenset(rounds)
 
-    def staged_margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["features"])
-            margins = np.full(len(matrix), forest.base)
-            for number, tree in enumerate(forest.trees, 1):
-                margins = margins + tree.output(matrix)
-                if number in wanted:
-                    numbers = np.full(len(matrix), number, np.int32)
-                    yield pa.record_batch({"round": numbers, "target": batch["target"], "margin": margins})
-
-    staged = examples.select("target", "features").mapInArrow(staged_margins, "round int, target int, margin double")
-    quality = evaluate(staged.withColumn("probability", sigmoid(F.col("margin"))), ["round"])
-    return sorted(RoundQuality(*row) for row in quality.select(*RoundQuality._fields).collect())
+    def staged_margins(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        matrix = to_matrix(batch["features"])
+        margins = np.zeros(len(matrix))
+        for number, tree in enumerate(forest.trees, 1):
+            margins = margins + tree.output(matrix)
+            if number in wanted:
+                yield number, margins
+
+    quality = evaluate_variants(examples.select("target", "features"), staged_margins)
+    return sorted(RoundQuality(*row) for row in quality.select("variant", "accuracy", "log_loss", "auc").collect())

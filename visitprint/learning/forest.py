@@ -1,27 +1,26 @@
 """Fitted trees as arrays, applied to Arrow batches inside Spark tasks.
 
-MLlib grows the trees, but its models can neither be joined nor cut off at a round, and they give no score per
-round. Holding the nodes in arrays allows all three, and makes the saved model one small document.
+MLlib grows the trees, but its models cannot be cut off at a round, and they give no score per round. Holding the nodes
+in arrays allows both, and makes the saved model one small document.
 """
 
-import re
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from visitprint.functions.values import sigmoid
+from visitprint.operators.matrices import as_matrix
+from visitprint.operators.workspace import temporary_folder, temporary_tables
 
 LARGEST_INPUT = 3e38
 NO_SPLIT = -1
 
-NODE_LINE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
 
 def tree_input(features: Column) -> Column:
     """Features in single precision, so that the order in which a sum was taken cannot tip a split."""
@@ -31,22 +30,34 @@ def tree_input(features: Column) -> Column:
 
 def to_matrix(features: pa.Array) -> np.ndarray:
     """A batch of feature arrays as a users-by-features matrix, rounded like `tree_input`."""
-    values = features.flatten().to_numpy().reshape(len(features), -1)
-    return values.clip(-LARGEST_INPUT, LARGEST_INPUT).astype(np.float32)
+    return as_matrix(features).clip(-LARGEST_INPUT, LARGEST_INPUT).astype(np.float32)
+
+
+def node_totals(per_leaf: np.ndarray) -> np.ndarray:
+    """For every node of a tree, in heap order, the sum over the leaves below it."""
+    return np.concatenate([per_leaf.reshape(2**level, -1).sum(axis=1) for level in range(len(per_leaf).bit_length())])
 
 
 @dataclass(frozen=True, eq=False)
 class Tree:
-    """A complete binary tree in heap order. A branch that ends early is padded with splits that always go left."""
+    """A complete binary tree in heap order. A branch that ends early is padded with splits that always go left.
+
+    Each leaf has its addition to the log-odds in `values`, and the training users it was fitted to in `sizes`.
+    """
 
     features: np.ndarray
     thresholds: np.ndarray
     values: np.ndarray
+    sizes: np.ndarray
 
     @property
     def depth(self) -> int:
         return len(self.features).bit_length()
 
+    def first_leaf(self, node: int) -> int:
+        """The leaf reached by always going left from a node."""
+        return ((node + 1) << (self.depth + 1 - (node + 1).bit_length())) - len(self.values)
+
     def descend(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
         """The node that each user has reached after each level."""
         users, nodes = np.arange(len(matrix)), np.zeros(len(matrix), np.intp)
@@ -64,25 +75,21 @@ class Tree:
 
 @dataclass(frozen=True, eq=False)
 class Forest:
-    """One tree per boosting round. The log-odds of class 1, its margin, is `base` plus the trees' outputs."""
+    """One tree per boosting round. The log-odds of class 1, its margin, is the sum of the trees' outputs."""
 
-    base: float
-    trees: tuple[Tree, ...] = ()
+    trees: tuple[Tree, ...]
 
     @property
     def rounds(self) -> int:
         return len(self.trees)
 
     def first(self, rounds: int) -> "Forest":
-        return Forest(self.base, self.trees[:rounds])
+        return Forest(self.trees[:rounds])
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
-        return sum((tree.output(matrix) for tree in self.trees), np.full(len(matrix), self.base))
+        return sum((tree.output(matrix) for tree in self.trees), np.zeros(len(matrix)))
 
     def margin(self, features: Column) -> Column:
-        if not self.trees:
-            return F.lit(self.base)
-
         @F.arrow_udf("double")
         def forest_margin(batch: pa.Array) -> pa.Array:
             return pa.array(self.margins(to_matrix(batch)))
@@ -94,35 +101,37 @@ class Forest:
         return sigmoid(self.margin(features))
 
     def to_document(self) -> dict:
-        trees = [{name: nodes.tolist() for name, nodes in vars(tree).items()} for tree in self.trees]
-        return {"base": self.base, "trees": trees}
+        return {"trees": [{name: nodes.tolist() for name, nodes in vars(tree).items()} for tree in self.trees]}
 
     @classmethod
     def from_document(cls, document: dict) -> "Forest":
         trees = [Tree(**{name: np.array(nodes) for name, nodes in tree.items()}) for tree in document["trees"]]
-        return cls(document["base"], tuple(trees))
-
+        return cls(tuple(trees))
 
-def export_trees(model: RandomForestRegressionModel, scale: float) -> tuple[Tree, ...]:
-    """The trees of an MLlib forest with their outputs multiplied by `scale`.
 
-    The model's text form lists all nodes in pre-order at full precision, and is its only public view of them.
-    """
-    lines = iter(NODE_LINE.findall(model.toDebugString))
+def read_forest(spark: SparkSession, model: GBTClassificationModel) -> Forest:
+    """The trees of an MLlib model, from the node table that its writer saves. MLlib's margin is half the log-odds."""
+    with temporary_tables(spark):
+        folder = f"{temporary_folder(spark, 'trees')}/model"
+        model.write().session(spark).save(folder)
+        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
+    nodes = {(node["treeID"], node["id"]): node for node in saved}
     width = 2 ** model.getMaxDepth()
 
-    def fill(tree: Tree, node: int, span: int) -> Tree:
-        feature, threshold, prediction = next(lines)
-        if prediction:
-            first_leaf = (node + 1) * span - width
-            tree.values[first_leaf : first_leaf + span] = scale * float(prediction)
-        else:
-            tree.features[node], tree.thresholds[node] = int(feature), float(threshold)
-            fill(tree, 2 * node + 1, span // 2)
-            fill(tree, 2 * node + 2, span // 2)
+    def read_tree(number: int, weight: float) -> Tree:
+        splits = np.full(width - 1, NO_SPLIT), np.full(width - 1, sys.float_info.max)
+        tree = Tree(*splits, np.zeros(width), np.zeros(width, np.int64))
+        pending = [(0, nodes[number, 0])]
+        while pending:
+            place, node = pending.pop()
+            if node["leftChild"] < 0:
+                leaf = tree.first_leaf(place)
+                tree.values[leaf], tree.sizes[leaf] = 2 * weight * node["prediction"], node["rawCount"]
+            else:
+                tree.features[place] = node["split"]["featureIndex"]
+                (tree.thresholds[place],) = node["split"]["leftCategoriesOrThreshold"]
+                pending.append((2 * place + 1, nodes[number, node["leftChild"]]))
+                pending.append((2 * place + 2, nodes[number, node["rightChild"]]))
         return tree
 
-    def blank() -> Tree:
-        return Tree(np.full(width - 1, NO_SPLIT), np.full(width - 1, sys.float_info.max), np.zeros(width))
-
-    return tuple(fill(blank(), 0, width) for _ in range(model.getNumTrees))
+    return Forest(tuple(read_tree(number, weight) for number, weight in enumerate(model.treeWeights)))
