@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.samples import AWKWARD_TABLES, request, request_frame, write_parquet
@@ -14,9 +15,10 @@ from visitprint.features.vocabulary import FIELDS, fit_levels, with_buckets
 from visitprint.learning.scoring import PredictionStore, score_users
 from visitprint.quality.inputs import flag_gaps
 from visitprint.sources.deliveries import accepted_requests, file_ledger, parse_deliveries
+from visitprint.sources.schemas import REQUESTS
 from visitprint.sources.tables import SCHEMAS, Tables
 from visitprint.streaming.aggregates import CategorySharesStream, HourlyQualityStream, UserStatsStream
-from visitprint.streaming.base import Feed
+from visitprint.streaming.base import ROCKS_DB, STATE_STORE_SETTING, Feed
 from visitprint.streaming.ingest import DeliveryStream, EventStream
 from visitprint.streaming.scoring import ScoreStream
 
@@ -57,6 +59,24 @@ def test_events(run_with_crash, as_if_large, awkward):
     assert_same_rows(job.result().collect(), expected.collect())
 
 
+def test_a_stream_started_on_an_empty_folder_spreads_a_later_hot_key(spark, as_if_large, configure, awkward, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    (tmp_path / "feed").mkdir()
+    for number in range(4):
+        write_parquet(tmp_path / f"later/{number}.parquet", [request("crawler", geo_id="5")] * 100, REQUESTS.ddl)
+    lookups = awkward.test_users, awkward.referer_vectors.limit(1), awkward.geo_info
+    job = EventStream(Feed(spark, str(tmp_path / "feed")), str(tmp_path / "job"), *lookups)
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        (tmp_path / "later").rename(tmp_path / "feed")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    per_task = [row["count"] for row in job.result().groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 400 and len(per_task) > 1
+
+
 def test_user_stats(run_with_crash, as_if_large, awkward):
     job = run_with_crash(UserStatsStream, "train_log", awkward.referer_vectors)
     means, deviations = defaultdict(list), defaultdict(list)
@@ -69,13 +89,15 @@ def test_user_stats(run_with_crash, as_if_large, awkward):
     assert_same_rows(job.result().collect(), expected)
 
 
-def test_category_shares(run_with_crash, awkward):
+def test_category_shares(spark, run_with_crash, awkward, tmp_path):
     levels = fit_levels(awkward.train_log)
     job = run_with_crash(CategorySharesStream, "test_log", levels)
     rows = with_buckets(awkward.test_log, levels).where("user_id IS NOT NULL").collect()
     totals = Counter(row.user_id for row in rows)
     counts = Counter((row.user_id, field, row[f"{field}_top"]) for row in rows for field in FIELDS)
     assert_same_rows(job.result().collect(), [(*key, count, count / totals[key[0]]) for key, count in counts.items()])
+    assert ROCKS_DB in (tmp_path / "job/progress/offsets/1").read_text()
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
     with pytest.raises(StorageError, match="other settings"):
         CategorySharesStream(job.feed, job.folder, {**levels, "os": ["Oak"]})
 

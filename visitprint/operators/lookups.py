@@ -4,8 +4,8 @@ A lookup below Spark's own broadcast threshold is left to Spark. Any other is me
 a limit. Beyond that the join is shuffled, with the rows of each hot key (a front page, a crawler, null) spread over
 as many tasks as its share of the rows calls for.
 
-A stream cannot be searched for hot keys, and a derived table is costly to search. For these, `traffic` names static
-rows with a similar mix of keys. It affects the balance of the tasks and never the result.
+A derived table can be costly to search for hot keys. Then `traffic` names cheaper rows with a similar mix of keys. It
+affects the balance of the tasks and never the result.
 """
 
 from collections.abc import Sequence

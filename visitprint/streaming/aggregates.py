@@ -9,45 +9,44 @@ from visitprint.features.events import drop_null_keys, finite_vectors, parse_req
 from visitprint.features.shares import crosstab
 from visitprint.features.vocabulary import FIELD_COLUMNS, OTHER, level_index
 from visitprint.functions.times import hour_start
-from visitprint.functions.values import sample_std
 from visitprint.operators.frames import union_all
 from visitprint.operators.lookups import fanout_join
+from visitprint.operators.moments import deviation, merge_moments, moments
 from visitprint.quality.inputs import flag_gaps
 from visitprint.sources.folders import pin_document
 from visitprint.sources.schemas import select_components
-from visitprint.streaming.base import Feed, UpsertJob
+from visitprint.streaming.base import Feed, StatefulJob, TotalsJob
 
+GAPS = ("no_user", "no_domain", "no_vector", "no_geo")
 
-class UserStatsStream(UpsertJob):
-    """Each user's request count, time span, and the mean and deviation of their page vectors. Undefined is 0."""
 
-    keys = ("user_id",)
+class UserStatsStream(TotalsJob):
+    """Each user's request count, time span, and the mean and deviation of their page vectors. Undefined is 0."""
 
     def __init__(self, feed: Feed, folder: str, vectors: DataFrame):
         super().__init__(feed, folder)
         self.vectors = vectors
+        self.components = select_components(vectors)
 
-    def aggregate(self, requests: DataFrame) -> DataFrame:
+    def summarize(self, requests: DataFrame) -> DataFrame:
         requests = drop_null_keys(requests)
         # Repeated vector rows multiply the pairs but not the requests, so the two enter as separate rows.
         counted = with_times(requests).select("user_id", "seconds", F.lit(True).alias("is_request"))
-        pages = requests.select("user_id", "referer")
-        pairs = fanout_join(pages, finite_vectors(self.vectors), "referer", "inner", self.feed.history())
-        components = select_components(self.vectors)
-        means = ", ".join(f"coalesce(avg({name}), 0D)" for name in components)
-        deviations = ", ".join(f"coalesce({sample_std(name)}, 0D)" for name in components)
-        aggregates = (
-            "count(is_request) AS requests",
-            "coalesce(avg(seconds), 0D) AS ts_mean",
-            "coalesce(min(seconds), 0D) AS ts_min",
-            "coalesce(max(seconds), 0D) AS ts_max",
-            f"array({means}) AS component_means",
-            f"array({deviations}) AS component_stds",
-        )
-        return union_all([counted, pairs]).groupBy("user_id").agg(*map(F.expr, aggregates))
+        pairs = fanout_join(requests.select("user_id", "referer"), finite_vectors(self.vectors), "referer", "inner")
+        measures = map(moments, ["seconds", *self.components])
+        return union_all([counted, pairs]).groupBy("user_id").agg(F.count("is_request").alias("requests"), *measures)
 
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return merge_moments(summaries, "user_id", ["seconds", *self.components], F.sum("requests").alias("requests"))
 
-class CategorySharesStream(UpsertJob):
+    def result(self) -> DataFrame:
+        times = (F.zeroifnull(f"seconds.{part}").alias(f"ts_{part}") for part in ("mean", "min", "max"))
+        means = F.array(*(F.zeroifnull(f"{name}.mean") for name in self.components)).alias("component_means")
+        deviations = F.array(*(F.zeroifnull(deviation(name)) for name in self.components)).alias("component_stds")
+        return self.table.read().select("user_id", "requests", *times, means, deviations)
+
+
+class CategorySharesStream(StatefulJob):
     """Each user's domain, browser and system shares under vocabularies that stay fixed for the life of the folder."""
 
     keys = ("user_id",)
@@ -77,7 +76,7 @@ class CategorySharesStream(UpsertJob):
         return self.table.read().select("user_id", F.inline(F.array(*cells))).where("requests > 0")
 
 
-class HourlyQualityStream(UpsertJob):
+class HourlyQualityStream(TotalsJob):
     """The requests of each UTC hour, and how many of them lack a user, a domain, a page vector or a place."""
 
     keys = ("hour_start",)
@@ -86,9 +85,11 @@ class HourlyQualityStream(UpsertJob):
         super().__init__(feed, folder)
         self.vectors, self.geo = vectors, geo
 
-    def aggregate(self, requests: DataFrame) -> DataFrame:
-        flagged = flag_gaps(timed_requests(requests), self.vectors, self.geo, self.feed.history())
+    def summarize(self, requests: DataFrame) -> DataFrame:
+        flagged = flag_gaps(timed_requests(requests), self.vectors, self.geo, traffic=requests)
         return flagged.groupBy(hour_start(F.col("request_time")).alias("hour_start")).agg(
-            F.count("*").alias("requests"),
-            *(F.count_if(gap).alias(gap) for gap in ("no_user", "no_domain", "no_vector", "no_geo")),
+            F.count("*").alias("requests"), *(F.count_if(gap).alias(gap) for gap in GAPS)
         )
+
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        return summaries.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in ("requests", *GAPS)))

@@ -1,15 +1,19 @@
-"""What all streaming jobs share: their source, their life cycle and the upsert sink."""
+"""What all streaming jobs share: their source, their life cycle and their stored tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visitprint.sources.batch_tables import UpsertTable
+from visitprint.sources.batch_tables import TotalsTable, UpsertTable
 from visitprint.sources.schemas import REQUESTS, InputSchema
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -24,10 +28,6 @@ class Feed:
         reader = self.spark.readStream.schema(self.schema.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
-    def history(self) -> DataFrame:
-        """The rows that have arrived so far. Joins against a large lookup find their hot keys here."""
-        return self.spark.read.schema(self.schema.ddl).parquet(self.folder)
-
 
 class StreamJob(ABC):
     """A streaming query from a feed into a stored table under `folder`."""
@@ -55,10 +55,40 @@ class StreamJob(ABC):
         return self.result()
 
 
-class UpsertJob(StreamJob):
+class TotalsJob(StreamJob):
+    """Totals per key that need lookups. Each batch is summarised as a table, so its joins find that batch's hot keys.
+
+    There is no watermark, because a request counts however late it comes, and no state besides the stored table.
+    """
+
+    def __init__(self, feed: Feed, folder: str):
+        super().__init__(feed, folder)
+        self.table = TotalsTable(feed.spark, f"{folder}/table", self.merge)
+
+    @abstractmethod
+    def summarize(self, requests: DataFrame) -> DataFrame:
+        """One row per key of a batch."""
+
+    @abstractmethod
+    def merge(self, summaries: DataFrame) -> DataFrame:
+        """One row per key from several, as if their requests had been summarised together."""
+
+    def writer(self) -> DataStreamWriter:
+        return self.feed.stream().writeStream.foreachBatch(self._store)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _store(self, requests: DataFrame, batch: int) -> None:
+        if not self.table.has(batch):
+            with read_once(requests):
+                self.table.write(self.summarize(requests), batch)
+
+
+class StatefulJob(StreamJob):
     """A running aggregate whose changed rows are upserted after each batch.
 
-    There is no watermark, because a request counts however late it comes. State is one fixed-size row per key.
+    There is no watermark here either. State is one fixed-size row per key, in RocksDB unless the session names a store.
     """
 
     keys: Sequence[str]
@@ -77,8 +107,29 @@ class UpsertJob(StreamJob):
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        settings = self.feed.spark.conf
+        if settings.get(STATE_STORE_SETTING, None):
+            return super().start(interval)
+        # A query copies the settings when it starts, so the session can be left as it was.
+        settings.set(STATE_STORE_SETTING, ROCKS_DB)
+        try:
+            return super().start(interval)
+        finally:
+            settings.unset(STATE_STORE_SETTING)
+
     def _store(self, changes: DataFrame, batch: int) -> None:
-        if batch in self.table.batches():
+        if self.table.has(batch):
             # The rows are stored already, but Spark only commits the state of a batch that has been consumed.
             changes.write.format("noop").mode("append").save()
         self.table.write(changes, batch)
+
+
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a batch's rows during the block, so that its files are read once however often it is used."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitprint.features.events import enrich_events, restrict_to_roster
+from visitprint.sources.folders import exists, published
 from visitprint.sources.request_store import RequestStore
-from visitprint.streaming.base import Feed, StreamJob
+from visitprint.streaming.base import Feed, StreamJob, read_once
 
 
 class DeliveryStream(StreamJob):
@@ -23,17 +24,23 @@ class DeliveryStream(StreamJob):
 
 
 class EventStream(StreamJob):
-    """Enriches the requests of roster users and appends them to an event table."""
+    """Enriches the requests of roster users and appends them to a Parquet table with a partition per batch.
+
+    Each batch is joined as a table, so its own hot keys are found and spread.
+    """
 
     def __init__(self, feed: Feed, folder: str, roster: DataFrame, vectors: DataFrame, geo: DataFrame):
         super().__init__(feed, folder)
         self.roster, self.vectors, self.geo = roster, vectors, geo
 
     def writer(self) -> DataStreamWriter:
-        traffic = self.feed.history()
-        requests = restrict_to_roster(self.feed.stream(), self.roster, traffic)
-        events = enrich_events(requests, self.vectors, self.geo, traffic)
-        return events.writeStream.format("parquet").option("path", f"{self.folder}/table")
+        return self.feed.stream().writeStream.foreachBatch(self._append)
 
     def result(self) -> DataFrame:
-        return self.feed.spark.read.parquet(f"{self.folder}/table")
+        return self.feed.spark.read.parquet(f"{self.folder}/table").drop("batch")
+
+    def _append(self, requests: DataFrame, batch: int) -> None:
+        spark, path = self.feed.spark, f"{self.folder}/table/batch={batch}"
+        if not exists(spark, path):
+            with read_once(requests), published(spark, path) as draft:
+                enrich_events(restrict_to_roster(requests, self.roster), self.vectors, self.geo).write.parquet(draft)
