@@ -1,7 +1,10 @@
 """How features are distributed: overall, between the classes, and between training and scoring."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from visitprint.features.matrix import melt_features
 from visitprint.features.vocabulary import TOP_N, rank_values, value_counts
 from visitprint.functions.values import sample_std
 from visitprint.operators.frames import small_frame, union_all
+from visitprint.operators.matrices import as_matrix, sum_over_batches
+from visitprint.operators.workspace import materialize
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 SIDES = ("train", "test")
@@ -53,6 +58,33 @@ def feature_separation(labelled: DataFrame, layout: FeatureLayout) -> DataFrame:
     return _name_slots(by_slot.agg(*map(F.expr, aggregates)), layout).fillna({"nonzero_users": 0})
 
 
+def feature_correlations(features: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """The Pearson `correlation` of every two slots, `slot_a` < `slot_b`; null if either is constant.
+
+    Features are first centred and scaled to their range, so that even epoch times lose no precision.
+    """
+    names = sorted(slot.name for slot in layout.slots)
+    vectors = materialize(features.select(F.array(*names).cast("array<double>").alias("values")))
+    cells = vectors.select(F.posexplode("values").alias("position", "value")).groupBy("position")
+    centres, ranges = np.zeros((2, len(names)))
+    for position, centre, extent in cells.agg(F.avg("value"), F.max("value") - F.min("value")).collect():
+        centres[position], ranges[position] = centre, extent
+    varies = np.isfinite(centres) & np.isfinite(ranges) & (ranges > 0)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = np.zeros((len(batch), len(names)))
+        matrix[:, varies] = (as_matrix(batch["values"])[:, varies] - centres[varies]) / ranges[varies]
+        return matrix.T @ matrix
+
+    sums = sum_over_batches(vectors, products, (len(names), len(names)))
+
+    def correlation(a: int, b: int) -> float | None:
+        return np.clip(sums[a, b] / np.sqrt(sums[a, a] * sums[b, b]), -1, 1) if varies[a] and varies[b] else None
+
+    rows = ((names[a], names[b], correlation(a, b)) for a, b in combinations(range(len(names)), 2))
+    return small_frame(features.sparkSession, rows, "slot_a string, slot_b string, correlation double")
+
+
 def approx_feature_quantiles(
     features: DataFrame, layout: FeatureLayout, percentiles: Sequence[int] = PERCENTILES, accuracy: int = 2000
 ) -> DataFrame:
