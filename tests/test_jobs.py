@@ -7,9 +7,15 @@ import pytest
 from tests.samples import AWKWARD_TABLES, write_parquet
 from visitprint import jobs
 from visitprint.cli import main
+from visitprint.features.layout import FeatureLayout
+from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.model import save_model
+from visitprint.operators.workspace import shared_folder
+from visitprint.sources.folders import list_names
 from visitprint.sources.schemas import JOB_INPUTS, REQUESTS, ROW_ORDER
 
+MULTILINE = ["--multiline", "train_log", "test_log", "referer_vectors"]
+
 
 @pytest.fixture
 def inputs(tmp_path):
@@ -32,9 +38,10 @@ def read_export(folder, delimiter):
 def test_the_job_runs_resumes_and_retrains_when_its_inputs_change(spark, inputs, tmp_path, caplog):
     output = tmp_path / "output"
     command = ["run", "--inputs", str(inputs), "--output", str(output), "--max-rounds", "5", "--min-leaf-users", "1"]
+    command += MULTILINE
     assert main(command) == 0
     predictions = read_export(output / "predictions", ";")
-    roster_ids = ["u4", "", "new", "u1", "", "", 'q";,', "crawler", "u4", "new", " ", "timeless", ""]
+    roster_ids = ["u4", "", "new", "u1", "", "NA", 'q";,', "crawler", "u4", "new", " ", "timeless", ""]
     assert [row["user_id"] for row in predictions] == roster_ids
     assert {row["target"] for row in predictions} <= {"0", "1"}
     features = read_export(output / "train_features", ",")
@@ -56,6 +63,23 @@ def test_the_job_runs_resumes_and_retrains_when_its_inputs_change(spark, inputs,
     assert "Kept round" in caplog.text
 
 
+def test_a_finished_job_leaves_no_intermediate_table(spark, inputs, tmp_path):
+    before = set(list_names(spark, shared_folder(spark)))
+    paths, settings = jobs.input_paths(str(inputs)), BoostingSettings(max_rounds=2)
+    predictions = jobs.train_and_score(spark, paths, str(tmp_path / "output"), settings, MULTILINE[1:])
+    assert all(name.startswith("rdd-") for name in set(list_names(spark, shared_folder(spark))) - before)
+    assert predictions.count() == len(AWKWARD_TABLES["test_users"])
+
+
+def test_a_malformed_input_stops_the_job_before_any_model(spark, inputs, tmp_path, capsys):
+    # A line that is cut off on purpose.
+    with open(inputs / "test_users.csv", "a") as roster:
+        roster.write('"cut off\nu5\n')
+    assert main(["run", "--inputs", str(inputs), "--output", str(tmp_path / "output"), *MULTILINE]) == 1
+    assert "test_users.csv has a broken quote" in capsys.readouterr().err
+    assert [path.name for path in (tmp_path / "output").iterdir()] == ["tables"]
+
+
 def test_a_missing_file_is_reported_before_any_work(spark, inputs, tmp_path, capsys):
     command = ["run", "--inputs", str(inputs), "--output", str(tmp_path / "output")]
     assert main([*command, "--geo-info", str(tmp_path / "absent.csv")]) == 1
@@ -66,14 +90,17 @@ def test_a_missing_file_is_reported_before_any_work(spark, inputs, tmp_path, cap
 def test_scoring_needs_no_training_table(spark, inputs, run, tmp_path):
     tables, model, predictions = (str(tmp_path / name) for name in ("tables", "model", "predictions"))
     save_model(spark, run.model, model)
-    assert main(["load", "--inputs", str(inputs), "--tables", tables, "--only", *jobs.SCORING_INPUTS]) == 0
+    assert main(["load", "--inputs", str(inputs), "--tables", tables, "--only", *jobs.SCORING_INPUTS, *MULTILINE]) == 0
     assert main(["score", "--tables", tables, "--model", model, "--predictions", predictions]) == 0
     assert len(read_export(tmp_path / "predictions", ";")) == len(AWKWARD_TABLES["test_users"])
 
 
 def test_queries_ingestion_and_streams_can_be_run_by_name(spark, awkward_folder, tmp_path):
     tables = ["--tables", awkward_folder]
-    assert main(["query", "cold_start_users", *tables, "--output", str(tmp_path / "report")]) == 0
+    assert main(["query", "cold_start_users", *tables, "--result", str(tmp_path / "report")]) == 0
+    assert main(["query", "cold_start_users", *tables, "--output", str(tmp_path / "unused")]) == 1
+    assert main(["query", "fit_feature_layout", *tables, "--output", str(tmp_path / "layout")]) == 0
+    assert FeatureLayout.load(spark, str(tmp_path / "layout")).feature_names[0] == "requests_count"
     assert spark.read.parquet(str(tmp_path / "report")).collect() == [("new", 2, 5)]
     assert main(["ingest", *tables, "--store", str(tmp_path / "daily")]) == 0
     assert spark.read.parquet(str(tmp_path / "daily/requests")).count() == 5

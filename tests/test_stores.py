@@ -1,5 +1,8 @@
 """Delivered files and the stored tables that survive repeated and interrupted runs."""
 
+import csv
+import io
+import random
 from datetime import date, datetime
 
 import pytest
@@ -9,11 +12,13 @@ from tests.comparison import assert_same_rows
 from tests.samples import AWKWARD_TABLES, DAY, HEADER, MONDAY
 from visitprint.errors import StorageError
 from visitprint.operators.frames import small_frame
+from visitprint.plans.deliveries import check_input_files, load_log_files
 from visitprint.sources import batch_tables, request_store
 from visitprint.sources.batch_tables import AppendTable, UpsertTable
-from visitprint.sources.deliveries import accepted_requests, parse_deliveries
+from visitprint.sources.deliveries import accepted_requests, check_files, parse_deliveries
 from visitprint.sources.request_store import DailyRequestStore, RequestStore
 from visitprint.sources.schemas import DELIVERIES, REQUEST_COLUMNS
+from visitprint.sources.tables import Tables
 
 ACCEPTED = [
     (20, "u1", str(MONDAY), "https://a.test/x", "1", "{}"),
@@ -96,15 +101,58 @@ def test_an_interrupted_daily_load_is_completed_without_repeats(spark, files, tm
     assert sorted(path.name for path in tmp_path.glob("requests/*=*")) == [f"request_date={day[0]}" for day in DAYS]
 
 
+def test_loading_again_into_a_named_store_adds_nothing(spark, awkward_folder, tmp_path):
+    for _ in range(2):
+        assert_same_rows(load_log_files(spark, awkward_folder, str(tmp_path)).collect(), ACCEPTED)
+
+
+def strict_verdict(text: str | None) -> tuple:
+    """Status, faulty line and records, by Python's own strict reader."""
+    reader = csv.reader(io.StringIO((text or "").removeprefix("\N{BYTE ORDER MARK}")), delimiter=";", strict=True)
+    header, count, line = None, 0, 1
+    try:
+        for record in reader:
+            if record and header is None:
+                header = record
+                if not set(REQUEST_COLUMNS) <= set(header):
+                    return "missing_column", line, 0
+            elif record:
+                count += 1
+                if len(record) > len(header):
+                    return "surplus_field", line, 0
+            line = reader.line_num + 1
+    except csv.Error:
+        return "broken_quote", line, 0
+    return "ok" if header else "empty", None, count
+
+
+@pytest.mark.parametrize("folder_fixture", ["medium_folder", "awkward_folder", "empty_folder"])
+def test_files_are_checked_as_a_strict_reader_would(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    expected = [(row.file_id, *strict_verdict(row.file_text)) for row in Tables(spark, folder).log_files.collect()]
+    assert_same_rows(check_input_files(spark, folder).collect(), expected)
+
+
+def test_quotes_are_followed_across_the_blocks_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr("visitprint.sources.deliveries.LINES_PER_CHUNK", 2)
+    draw = random.Random(0)
+    # Made-up files of random fragments, many of them malformed.
+    fragments = ["\n", "\n", "\r\n", ";", ";;;", "a", '"', '""', ';"\n', '\n";', ';"x\n\ny"\n']
+    texts = [HEADER + "".join(draw.choices(fragments, k=draw.randrange(14))) for _ in range(1500)]
+    found = check_files(small_frame(spark, enumerate(texts), "file_id bigint, file_text string")).collect()
+    assert_same_rows(found, [(number, *strict_verdict(text)) for number, text in enumerate(texts)])
+    assert len({row.status for row in found}) == 4
+
+
 def pairs(spark, *rows):
     return small_frame(spark, rows, "key string, value int")
 
 
 def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path, monkeypatch):
-    table = AppendTable(spark, str(tmp_path))
+    table = AppendTable(spark, str(tmp_path), "key")
     table.write(pairs(spark, ("a", 1), ("a", 1)), 0)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(batch_tables, "create_marker", interrupt)
+        patch.setattr(batch_tables, "publish_text", interrupt)
         table.write(pairs(spark, ("lost", 0)), 2)
     table.write(pairs(spark, ("b", 2)), 2)
     table.write(pairs(spark, ("again", 3)), 2)
@@ -114,11 +162,27 @@ def test_a_batch_is_appended_once_and_only_when_complete(spark, tmp_path, monkey
         table.write(pairs(spark, ("late", 4)), 1)
 
 
-def test_upserts_keep_the_latest_row_across_snapshots(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+def segments_of(rows) -> int:
+    return len({path.rsplit("/", 1)[0] for path in rows.inputFiles()})
+
+
+def test_history_is_compacted_and_read_only_where_the_wanted_keys_lie(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(batch_tables, "COMMITS_PER_FOLDER", 2)
+    table = AppendTable(spark, str(tmp_path), "key", fanout=2)
+    for batch in range(5):
+        table.write(pairs(spark, *((key, batch) for key in "abcdef")), batch)
+    assert (segments_of(table.read()), table.read().count(), table.read(as_of=2).count()) == (2, 30, 18)
+    wanted = table.rows_of(pairs(spark, ("b", 0), ("absent", 0)).select("key"))
+    assert sorted(wanted.collect()) == [("b", batch) for batch in range(5)]
+    wanted.explain("formatted")
+    assert "PushedFilters: [In(_bucket" in capsys.readouterr().out
+
+
+def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], fanout=3)
     for batch, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [], [("c", 4), ("b", None)]]):
         table.write(pairs(spark, *rows), batch)
     assert sorted(table.read().collect()) == [("a", 2), ("b", None), ("c", 4)]
     assert sorted(table.read(as_of=0).collect()) == [("a", 1), ("b", 1)]
-    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}) == 2
+    assert segments_of(table.read()) == 2
     assert len(table.superseded_folders()) == 3

@@ -1,6 +1,7 @@
 """The command line: `python -m visitprint COMMAND`, or `spark-submit visitprint/__main__.py COMMAND`."""
 
 import argparse
+import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
@@ -25,6 +26,7 @@ from visitprint.streaming.ingest import DeliveryStream, EventStream
 from visitprint.streaming.scoring import ScoreStream
 
 STREAM_JOBS = ("deliveries", "events", "user-stats", "category-shares", "hourly-quality", "scores")
+TABLE_NAMES = {"nargs": "+", "choices": jobs.INPUT_FILES, "default": (), "metavar": "TABLE"}
 
 LOCATIONS = {
     "inputs": f"folder that holds {', '.join(jobs.INPUT_FILES.values())}",
@@ -70,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
     for subparser in (whole, loading):
         for name, file in jobs.INPUT_FILES.items():
             subparser.add_argument(_flag(name), metavar="PATH", help=f"read this instead of {file}")
-    loading.add_argument("--only", nargs="+", choices=jobs.INPUT_FILES, metavar="TABLE", help="load just these tables")
+        subparser.add_argument("--multiline", **TABLE_NAMES, help="inputs that may have line breaks inside quotes")
+    loading.add_argument("--only", **TABLE_NAMES, help="load just these tables")
     for subparser in (whole, training):
         for setting in fields(BoostingSettings):
             subparser.add_argument(_flag(setting.name), type=setting.type, default=setting.default, help="%(default)s")
@@ -79,7 +82,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=find_queries(), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--output", metavar="PATH", help="a new folder for the result; without it, rows are shown")
+    querying.add_argument("--result", metavar="PATH", help="a new folder for the returned rows; else they are shown")
+    querying.add_argument("--output", metavar="PATH", help="where the query saves its model, export, store or report")
+    querying.add_argument("--model", metavar="PATH", help="a saved model to score with, instead of training one")
 
     streaming = add(stream, "feed", "store", "tables")
     streaming.add_argument("job", choices=STREAM_JOBS)
@@ -90,13 +95,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the input files, train, and write one prediction per roster row."""
-    jobs.train_and_score(spark, _inputs(options), options.output, _settings(options))
+    jobs.train_and_score(spark, _inputs(options), options.output, _settings(options), options.multiline)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the input files to typed tables."""
     inputs = _inputs(options)
-    load_inputs({name: inputs[name] for name in options.only or inputs}, Tables(spark, options.tables))
+    chosen = {name: inputs[name] for name in options.only or inputs}
+    load_inputs(chosen, Tables(spark, options.tables), options.multiline)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -116,9 +122,13 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query."""
-    result = find_queries()[options.name](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    function = find_queries()[options.name]
+    locations = {name: path for name in ("output", "model") if (path := getattr(options, name))}
+    if unused := sorted(locations.keys() - inspect.signature(function).parameters.keys()):
+        raise InputError(f"The query {options.name} takes no {_flag(unused[0])}")
+    result = function(spark, options.tables, **locations)
+    if options.result:
+        result.write.parquet(options.result)
     else:
         result.show(truncate=60)
 

@@ -1,12 +1,13 @@
 """The batch job from end to end: input files, features, model, predictions.
 
-The output folder receives `tables` (the typed inputs), `train_features`, `model` and `predictions`.
+The output folder receives `tables` (the typed inputs), `train_features`, `model`, `predictions` and `scores` (the
+predictions with their probabilities, as Parquet).
 """
 
 import hashlib
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from visitprint.learning.training import TrainingData, TrainingRun, prepare_trai
 from visitprint.operators.workspace import temporary_tables
 from visitprint.sources.delimited import load_inputs, require_inputs
 from visitprint.sources.exports import write_features, write_predictions
-from visitprint.sources.folders import describe_files, has_document
+from visitprint.sources.folders import describe_files, has_document, read_document, replace_table
 from visitprint.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,24 +43,32 @@ def input_paths(folder: str) -> dict[str, str]:
 
 
 def train_and_score(
-    spark: SparkSession, inputs: Mapping[str, str], output: str, settings: BoostingSettings = BoostingSettings()
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    output: str,
+    settings: BoostingSettings = BoostingSettings(),
+    multiline: Collection[str] = (),
 ) -> DataFrame:
     """Run the whole job on six semicolon-separated inputs and return one prediction per roster row.
 
+    All inputs are loaded first, so a malformed one stops the job before a model or predictions are written. The
+    `multiline` inputs may have line breaks inside quotes. Roster ids are kept as written, even ones such as NA.
     If `output` already holds a model of the same training files and settings, the job resumes with scoring.
     """
     require_inputs(spark, inputs)
     fingerprint = _fingerprint(spark, inputs, settings)
     model_path = f"{output}/model"
-    resumed = has_document(spark, model_path) and load_model(spark, model_path).trained_on == fingerprint
+    resumed = has_document(spark, model_path) and read_document(spark, model_path).get("trained_on") == fingerprint
     tables = Tables(spark, f"{output}/tables")
-    load_inputs({name: inputs[name] for name in (SCORING_INPUTS if resumed else INPUT_FILES)}, tables)
-    if resumed:
-        log.info("Resuming from the model saved at %s", model_path)
-    else:
-        with temporary_tables(spark):
+    with temporary_tables(spark):
+        needed = {name: inputs[name] for name in (SCORING_INPUTS if resumed else INPUT_FILES)}
+        load_inputs(needed, tables, multiline, verbatim=["test_users"])
+        if resumed:
+            log.info("Resuming from the model saved at %s", model_path)
+        else:
             train(tables, output, settings, fingerprint)
-    return score(tables, model_path, f"{output}/predictions")
+    with temporary_tables(spark):
+        return replace_table(score(tables, model_path, f"{output}/predictions"), f"{output}/scores")
 
 
 def training_data(tables: Tables, seed: int = BoostingSettings.seed) -> TrainingData:

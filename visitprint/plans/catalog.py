@@ -9,10 +9,10 @@ from visitprint.plans import deliveries, events, features, metrics, quality, sco
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public function of the query modules that takes `(spark, folder)`."""
+    """Every public function of the query modules whose first arguments are `(spark, folder)`."""
     return {
         name: function
         for module in (events, deliveries, features, training, scoring, metrics, quality)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "folder"]
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }

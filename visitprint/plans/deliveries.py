@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprint.operators.workspace import new_folder
-from visitprint.sources.deliveries import parse_deliveries
+from visitprint.operators.workspace import output_folder
+from visitprint.sources.deliveries import check_files, parse_deliveries
 from visitprint.sources.request_store import RequestStore
 from visitprint.sources.schemas import REQUEST_COLUMNS
 from visitprint.sources.tables import Tables
@@ -39,9 +39,9 @@ numbered AS (
 )"""
 
 
-def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_log_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load all delivered files into a request store, quarantining what is broken, and return the stored requests."""
-    store = RequestStore(spark, new_folder(spark, "requests"))
+    store = RequestStore(spark, output_folder(spark, output, "request store"))
     store.add(Tables(spark, folder).log_files)
     return store.read("requests").select("file_id", *REQUEST_COLUMNS)
 
@@ -49,6 +49,11 @@ def load_log_files(spark: SparkSession, folder: str) -> DataFrame:
 DELIVERED_REQUESTS_SQL = f"WITH {DELIVERED_LINES} SELECT * EXCLUDE (delivered_at) FROM accepted"
 
 
+def check_input_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every delivered file strictly, and name the first fault and its line for each malformed one."""
+    return check_files(Tables(spark, folder).log_files)
+
+
 def delivery_rejections(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of delivery and reason, the files that lose lines and the lines lost, to spot a broken collector."""
     rejected = parse_deliveries(Tables(spark, folder).log_files).where("reason IS NOT NULL")

@@ -6,7 +6,7 @@ from visitprint.features import activity, matrix, places, shares, topics
 from visitprint.features.layout import FeatureLayout, fit_layout
 from visitprint.features.vocabulary import fit_ranked_domains
 from visitprint.learning.labels import keep_labelled
-from visitprint.operators.workspace import new_folder
+from visitprint.operators.workspace import output_folder
 from visitprint.plans.sql_fragments import (
     DOMAIN,
     LABELS,
@@ -57,9 +57,9 @@ def scoring_features(spark: SparkSession, folder: str) -> DataFrame:
 SCORING_FEATURES_SQL = f"WITH {TRAIN}, {LEVELS}, {VECTORS}, {ROSTER_MATRIX} FROM roster_matrix"
 
 
-def fit_feature_layout(spark: SparkSession, folder: str) -> DataFrame:
+def fit_feature_layout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save the layout, and list the features of the saved copy in order."""
-    path = new_folder(spark, "layout")
+    path = output_folder(spark, output, "layout")
     fit_layout(Tables(spark, folder).train_log).save(spark, path)
     return FeatureLayout.load(spark, path).to_frame(spark)
 
@@ -78,9 +78,9 @@ SELECT user_id, target, list(value ORDER BY position) AS features
 FROM train_cells JOIN layout USING (slot) JOIN user_labels USING (user_id) GROUP BY ALL"""
 
 
-def export_train_features(spark: SparkSession, folder: str) -> DataFrame:
+def export_train_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the labelled users' features under their readable names, and return the files' non-zero cells."""
-    tables, path = Tables(spark, folder), new_folder(spark, "train_features")
+    tables, path = Tables(spark, folder), output_folder(spark, output, "training features")
     layout = training_layout(tables)
     write_features(_labelled_examples(tables, layout), layout.feature_names, path)
     return read_features(spark, path).where("value != 0")
@@ -173,11 +173,12 @@ def weekday_shares(spark: SparkSession, folder: str) -> DataFrame:
 WEEKDAY_SHARES_SQL = _calendar_shares_sql("weekday")
 
 
-def wide_domain_shares(spark: SparkSession, folder: str) -> DataFrame:
+def wide_domain_shares(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save a vocabulary of a thousand domains, and give each user's shares over it as a sparse vector."""
     log = Tables(spark, folder).train_log
     domains = fit_ranked_domains(log, WIDE_VOCABULARY_SIZE)
-    write_document(spark, {domain: index for index, domain in enumerate(domains)}, new_folder(spark, "domains"))
+    indexes = {domain: index for index, domain in enumerate(domains)}
+    write_document(spark, indexes, output_folder(spark, output, "domain vocabulary"))
     return shares.sparse_domain_shares(log, domains)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitprint.features.events import restrict_to_roster
 from visitprint.learning import labels, scoring
 from visitprint.operators.frames import run_together, union_all
-from visitprint.operators.workspace import new_folder
+from visitprint.operators.workspace import output_folder
 from visitprint.plans.features import roster_matrix, training_layout, training_matrix
 from visitprint.plans.sql_fragments import (
     DOMAIN,
@@ -19,11 +19,12 @@ from visitprint.plans.sql_fragments import (
     parsed_requests,
 )
 from visitprint.quality import drift, inputs, traffic
+from visitprint.sources.folders import replace_table
 from visitprint.sources.schemas import COMPONENTS
 from visitprint.sources.tables import Tables
 
 
-def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count, per input and rule, the rows that the job would drop, default or multiply, and write the report."""
     tables = Tables(spark, folder)
     reports = {
@@ -34,9 +35,7 @@ def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
         "referer_vectors": inputs.check_keyed_table(tables.referer_vectors, "referer"),
         "geo_info": inputs.check_keyed_table(tables.geo_info, "geo_id"),
     }
-    path = new_folder(spark, "validation")
-    _stack_reports(reports, "input_name").write.parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(_stack_reports(reports, "input_name"), output_folder(spark, output, "validation report"))
 
 
 def _log_rules_sql(table: str, parsed: str) -> str:
@@ -249,6 +248,18 @@ SELECT slot, avg(value) FILTER (target = 0) AS mean_0, avg(value) FILTER (target
 FROM train_cells JOIN user_labels USING (user_id) GROUP BY slot"""
 
 
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation of every pair of features over all training users, to find those that repeat each other."""
+    tables = Tables(spark, folder)
+    layout = training_layout(tables)
+    return drift.feature_correlations(training_matrix(tables, layout), layout)
+
+
+FEATURE_CORRELATIONS_SQL = f"""WITH {TRAIN_MATRIX}, {TRAIN_CELLS}
+SELECT a.slot AS slot_a, b.slot AS slot_b, nullif(corr(a.value, b.value), 'NaN') AS correlation
+FROM train_cells AS a JOIN train_cells AS b ON a.user_id = b.user_id AND a.slot < b.slot GROUP BY ALL"""
+
+
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of every feature over all training users."""
     tables = Tables(spark, folder)

@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitprint.jobs import training_data
-from visitprint.learning import experiments, labels, metrics, propagation, segments, training
+from visitprint.learning import experiments, labels, metrics, page_vectors, propagation, segments, training
 from visitprint.learning.baselines import fit_logistic
 from visitprint.learning.encoding import encode_domains
 from visitprint.learning.explanations import permutation_importance
 from visitprint.learning.model import predict, save_model
+from visitprint.learning.node_table import node_table
 from visitprint.operators import sampling
-from visitprint.operators.workspace import materialize, new_folder
+from visitprint.operators.workspace import materialize, output_folder
 from visitprint.plans.features import training_layout, training_matrix
 from visitprint.plans.sql_fragments import DOMAIN, LABELS
-from visitprint.sources.folders import write_document
+from visitprint.sources.folders import replace_table, write_document
 from visitprint.sources.tables import Tables
 
 
@@ -33,13 +34,20 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.stratified_split(labelled_users(spark, folder).select("user_id", "target"))
 
 
-def train_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train, validate and save the classifier, and return its prediction for every labelled user."""
     run = _train(spark, folder)
-    save_model(spark, run.model, new_folder(spark, "model"))
+    save_model(spark, run.model, output_folder(spark, output, "model"))
     return predict(run.model.forest, run.data.examples)
 
 
+def export_model_trees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train the classifier and export it as a table of tree `nodes`, beside the `layout` that names their features."""
+    run, path = _train(spark, folder), output_folder(spark, output, "tree export")
+    run.model.layout.save(spark, f"{path}/layout")
+    return replace_table(node_table(run.model, run.data.train), f"{path}/nodes")
+
+
 def evaluation_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Log loss and ROC AUC on both sets after every boosting round, up to the early stop."""
     return _train(spark, folder).curve()
@@ -58,17 +66,17 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return permutation_importance(run.model, run.data.valid)
 
 
-def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
+def cross_validate_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """A prediction for every labelled user from a model that never saw their label. Saves the quality per fold."""
     predictions, report = experiments.cross_validate(training_data(Tables(spark, folder)))
-    write_document(spark, report, new_folder(spark, "cross_validation"))
+    write_document(spark, report, output_folder(spark, output, "fold report"))
     return predictions
 
 
-def tune_model(spark: SparkSession, folder: str) -> DataFrame:
+def tune_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Compare learning rates and tree sizes on one split, and save the best model."""
     model, candidates = experiments.tune(training_data(Tables(spark, folder)))
-    save_model(spark, model, new_folder(spark, "model"))
+    save_model(spark, model, output_folder(spark, output, "model"))
     return candidates
 
 
@@ -101,14 +109,14 @@ SELECT user_id, requests.fold, avg(coalesce(rate, 0.5)) AS domain_rate
 FROM requests LEFT JOIN rates USING (domain, fold) GROUP BY ALL"""
 
 
-def logistic_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def logistic_baseline(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fit and save a regularised logistic regression, and score every user of the training log with it."""
     tables = Tables(spark, folder)
     layout = training_layout(tables)
     users = materialize(labels.attach_target(training_matrix(tables, layout), tables.train_labels))
     if (model := fit_logistic(users.where("target IS NOT NULL"), layout)) is None:
         return users.selectExpr("user_id", "target", "double(NULL) AS probability")
-    model.save(spark, new_folder(spark, "linear_model"))
+    model.save(spark, output_folder(spark, output, "linear model"))
     return users.select("user_id", "target", model.probability().alias("probability"))
 
 
@@ -137,13 +145,21 @@ visits AS MATERIALIZED (
 SELECT user_id, target IS NOT NULL AS labelled, score FROM scores10"""
 
 
-def segment_users(spark: SparkSession, folder: str) -> DataFrame:
+def segment_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Group the users into eight interest segments, and save the centres."""
     tables = Tables(spark, folder)
     members, centres = segments.segment_users(tables.train_log, tables.referer_vectors)
-    write_document(spark, centres, new_folder(spark, "segments"))
+    write_document(spark, centres, output_folder(spark, output, "segment centres"))
     return members
 
 
+def learn_page_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Learn ten components per page from both logs, and save them as a table to stand in for `referer_vectors`."""
+    tables = Tables(spark, folder)
+    vectors = materialize(page_vectors.learn_page_vectors(tables.train_log.unionByName(tables.test_log)))
+    replace_table(vectors.drop("users"), output_folder(spark, output, "page vectors"))
+    return vectors
+
+
 def _train(spark: SparkSession, folder: str) -> training.TrainingRun:
     return training.train_model(training_data(Tables(spark, folder)))
