@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 
 from visitprint.errors import StorageError
 from visitprint.llm.columns import whole_text
-from visitprint.llm.tasks import bounded_slices, per_worker
+from visitprint.llm.tasks import SLICE_BYTES, bounded_slices, per_worker, sliced_by_text
 from visitprint.llm.tokenizer_files import library_encoder
 from visitprint.operators.lookups import lookup_join
 from visitprint.sources.folders import hadoop_path, list_names, read_document, write_document
@@ -76,13 +76,13 @@ def write_records(
         offset = start = 0
         with file_system.open_output_stream(draft, buffer_size=BUFFER_BYTES) as stream:
             for batch in chain([first], batches):
-                entries = np.empty((len(INDEX_COLUMNS), len(batch)), np.int64)
-                for at, text in enumerate(batch["text"]):
-                    ids = encode(text.as_py())
-                    entries[:, at] = shard, offset, start, len(ids) + 1
-                    offset += stream.write(frame(ids.astype(id_type).tobytes() + ending))
-                    start += len(ids) + 1
-                yield pa.record_batch([batch["doc_id"], *entries], ["doc_id", *INDEX_COLUMNS])
+                for part, doc_ids in sliced_by_text([batch["text"], batch["doc_id"]], SLICE_BYTES):
+                    entries = np.empty((len(INDEX_COLUMNS), len(part)), np.int64)
+                    for at, ids in enumerate(encode(part).to_numpy(zero_copy_only=False)):
+                        entries[:, at] = shard, offset, start, len(ids) + 1
+                        offset += stream.write(frame(ids.astype(id_type).tobytes() + ending))
+                        start += len(ids) + 1
+                    yield pa.record_batch([doc_ids, *entries], ["doc_id", *INDEX_COLUMNS])
         file_system.move(draft, path)
 
     texts = documents.select("doc_id", whole_text().cast("binary").alias("text"))

@@ -1,7 +1,9 @@
 """Running small Python helpers inside Spark tasks, in Arrow batches and bounded memory."""
 
-from collections.abc import Callable, Iterator, Sized
-from typing import Any, TypeVar
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import starmap
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -11,27 +13,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 2**21
-MEMO_ENTRIES = 400_000
-MEMO_KEY_LENGTH = 64
+SLICE_BYTES = 2**24
+ROW_SLICE_BYTES = 2**21
+REMEMBERED_WORDS = 2**20
+REMEMBERED_BYTES = 2**25
 
 Helper = TypeVar("Helper")
 
 
-class Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+class WordMemo:
+    """Applies a function of an array of words to each distinct word once, and remembers the results across batches.
 
-    def __init__(self, compute: Callable):
-        super().__init__()
+    When it is full it keeps the words that it met first, which tend to be the frequent ones.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self.compute = compute
+        self.words = pa.array([], pa.binary())
+        self.results = compute(self.words)
 
-    def __missing__(self, key: Sized) -> Any:
-        value = self.compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
+    def __call__(self, words: pa.Array) -> pa.Array:
+        # Remembered words are hashed along with the batch, so a small batch consults only as many as it has itself.
+        known = min(len(self.words), len(words))
+        coded = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
+        results = pa.concat_arrays([self.results[:known], self.compute(coded.dictionary[known:])])
+        room = pc.binary_length(coded.dictionary[:REMEMBERED_WORDS]).to_numpy().cumsum().searchsorted(REMEMBERED_BYTES)
+        if room > len(self.words):
+            self.words, self.results = coded.dictionary[:room], results[:room]
+        return results.take(coded.indices[known:])
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Helper]) -> Callable[[], Helper]:
@@ -54,19 +63,32 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def map_text(spark: SparkSession, build: Callable[[], Callable], returns: str, text: Column, *more: Column) -> Column:
-    """Apply the function that `build` makes to every non-null `text`, with `more` as further arguments."""
-    result_type = DataType.fromDDL(returns)
-    arrow_type = to_arrow_type(result_type)
+def map_texts(spark: SparkSession, build: Callable[[], Callable], returns: str, text: Column, *more: Column) -> Column:
+    """Apply the function that `build` makes to Arrow arrays of non-null texts, with `more` as further arguments."""
     get_function = per_worker(spark, build)
 
-    @F.arrow_udf(result_type)
+    @F.arrow_udf(DataType.fromDDL(returns))
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = get_function()
         for batch in batches:
-            columns = batch.flatten()
-            for part in bounded_slices(pc.binary_length(columns[0]).to_numpy(), SLICE_BYTES):
-                yield pa.array(list(map(function, *(column[part].to_pylist() for column in columns))), arrow_type)
+            yield from starmap(get_function(), sliced_by_text(batch.flatten(), SLICE_BYTES))
 
     # Spark would call a deterministic function a second time for a filter on its result.
     return apply.asNondeterministic()(F.struct(text, *more))
+
+
+def map_text(spark: SparkSession, build: Callable[[], Callable], returns: str, text: Column, *more: Column) -> Column:
+    """`map_texts` for a function of one row's Python values."""
+    arrow_type = to_arrow_type(DataType.fromDDL(returns))
+
+    def by_row(function: Callable, *columns: pa.Array) -> pa.Array:
+        parts = ([column.to_pylist() for column in part] for part in sliced_by_text(columns, ROW_SLICE_BYTES))
+        return pa.concat_arrays([pa.array(list(map(function, *part)), arrow_type) for part in parts])
+
+    return map_texts(spark, lambda: partial(by_row, build()), returns, text, *more)
+
+
+def sliced_by_text(columns: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
+    """The columns in slices that hold about `limit` bytes of the first, a column of non-null texts."""
+    for part in bounded_slices(pc.binary_length(columns[0]).to_numpy(), limit):
+        yield [column[part] for column in columns]
+    pa.default_memory_pool().release_unused()

@@ -1,17 +1,24 @@
 """Vocabulary files. They are read where the job is submitted and travel with it, so executors need no copy."""
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from visitprint.errors import InputError
-from visitprint.llm.tasks import Memo
+from visitprint.llm.tasks import WordMemo, bounded_slices
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 WHITE_SPACE_PROBE = " a b\tc\nd\re\x0bf\x0cg  1 2 . . "
+ID_LISTS = pa.list_(pa.int32())
+
+# Many words are encoded in one call, with this rare word between them to tell their ids apart.
+DIVIDER = b" \x01 "
+BYTES_PER_CALL = 2**14
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -30,24 +37,52 @@ def pre_tokenize(tokenizer: Tokenizer, text: str) -> list[str]:
     return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
 
-def encode_by_word(tokenizer: Tokenizer, encode: Callable[[str], Iterable[int]]) -> Callable[[bytes], np.ndarray]:
-    """`encode` for UTF-8 texts. If the tokenizer drops white space, each distinct word is encoded only once."""
+def encode_by_word(tokenizer: Tokenizer, encode: Callable[[str], np.ndarray]) -> Callable[[pa.Array], pa.ListArray]:
+    """`encode` for arrays of UTF-8 texts. If the tokenizer drops white space, each distinct word is encoded once."""
+
+    def one_by_one(texts: pa.Array) -> pa.ListArray:
+        return pa.array([encode(text.decode(errors="replace")) for text in texts.to_pylist()], ID_LISTS)
+
+    divider = encode(DIVIDER.decode())
+    if len(divider) != 1 or not _drops_white_space(tokenizer):
+        return one_by_one
+
+    def together(words: pa.Array) -> pa.ListArray:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), DIVIDER)[0].as_py() + DIVIDER
+        ids = encode(joined.decode(errors="replace"))
+        ends = np.flatnonzero(ids == divider)
+        if len(ends) == len(words):
+            return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), ids[ids != divider], ID_LISTS)
+        # Some word has the divider's id among its own, so halve the words until it stands alone.
+        half = len(words) // 2
+        return pa.concat_arrays([together(words[:half]), together(words[half:])]) if half else one_by_one(words)
 
-    def packed(text: bytes) -> bytes:
-        return np.fromiter(encode(text.decode(errors="replace")), np.int32).tobytes()
+    def in_calls(words: pa.Array) -> pa.ListArray:
+        calls = bounded_slices(pc.binary_length(words).to_numpy(), BYTES_PER_CALL)
+        return pa.chunked_array([together(words[call]) for call in calls], ID_LISTS).combine_chunks()
 
-    if not _drops_white_space(tokenizer):
-        return lambda text: np.frombuffer(packed(text), np.int32)
-    known = Memo(packed)
-    return lambda text: np.frombuffer(b"".join(map(known.__getitem__, text.split())), np.int32)
+    memo = WordMemo(in_calls)
 
+    def by_word(texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts.view(pa.string()))
+        ids = memo(words.values.view(pa.binary()))
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
-def library_encoder(definition: str) -> Callable[[bytes], np.ndarray]:
+    return by_word
+
+
+def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """Encodes whole texts with the tokenizers library, adding no special tokens and no padding."""
+    # Spark runs a task on every core already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return encode_by_word(tokenizer, lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
+    return encode_by_word(tokenizer, encode)
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
