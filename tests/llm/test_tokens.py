@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ from visitprint.operators.frames import small_frame
 
 REVERSIBLE_FILE = "byte_bpe_50k.json"
 FALLBACK_PIECES = [("<unk>", 0.0), *((f"<0x{byte:02X}>", 0.0) for byte in range(256))]
-PARTS = ["the", "ing", "aaa", "'s", " ", "  ", "\n", "́", "Σ", "▁", "1", "<|endoftext|>", "</w>", "<s>"]
+PARTS = ["the", "ing", "aaa", "'s", " ", "  ", "\n", "́", "Σ", "▁", "1", "\x01", "<|endoftext|>", "</w>", "<s>"]
 TEXTS = st.lists(st.sampled_from(PARTS) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -67,17 +68,19 @@ def test_the_bpe_report_matches_the_library(spark, corpus_folder, corpus_ids):
 
 
 @settings(max_examples=500, deadline=None)
-@given(TEXTS)
-def test_fragments_encode_any_text_as_the_library_does(encoder_and_tokenizer, text):
+@given(st.lists(st.lists(TEXTS, min_size=1, max_size=3), min_size=1, max_size=3))
+def test_fragments_encode_any_batches_as_the_library_does(encoder_and_tokenizer, batches):
     encoder, tokenizer = encoder_and_tokenizer
-    found = encode_by_word(encoder.splitter, encoder.encode)(text.encode())
-    assert found.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    encode = encode_by_word(encoder.splitter, encoder.encode)
+    for texts in batches:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encode(pa.array(["skipped", *texts], pa.binary())[1:]).to_pylist() == expected
 
 
 def test_words_are_cut_only_where_no_token_holds_the_pair(encoder_and_tokenizer):
     encoder, _ = encoder_and_tokenizer
-    assert list(map(len, encoder.fragments("thinking"))) == [8]
-    assert list(map(len, encoder.fragments("theĀthe"))) == [3, 1, 3]
+    _, ends = encoder.fragments(["thinking", "theĀthe"])
+    assert np.diff(np.flatnonzero(ends), prepend=-1).tolist() == [8, 3, 1, 3]
 
 
 def test_a_reversible_vocabulary_gives_back_every_text(odd_documents):
@@ -114,7 +117,9 @@ def test_counts_of_whole_texts_match_the_unigram_model_of_the_library(spark, cor
 )
 def test_counts_match_sentencepiece_on_unigram_models(scores, text):
     model = unigram_model(scores | {"z": -2.5})
-    assert UnigramCounter(model).count(text.encode()) == len(SentencePieceProcessor(model_proto=model).encode(text))
+    texts = [text, text[::-1], ""]
+    expected = map(len, map(SentencePieceProcessor(model_proto=model).encode, texts))
+    assert UnigramCounter(model).count(pa.array(texts, pa.binary())).to_pylist() == list(expected)
 
 
 @settings(max_examples=1000, deadline=None)

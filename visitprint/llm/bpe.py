@@ -2,16 +2,16 @@
 
 If two bytes stand side by side in no token of the vocabulary, no merge can ever join them, so the text can be cut
 between them. The fragments are encoded on their own and concatenated, which gives the same ids as merging the whole
-word. Fragments are shorter than words and repeat more often, so most are found in a memo. Nothing is shuffled.
+word. Being independent, thousands of fragments take their merge steps together in NumPy. Nothing is shuffled.
 """
 
-import heapq
 import json
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from visitprint.errors import InputError
 from visitprint.llm.columns import whole_text
-from visitprint.llm.tasks import Memo, bounded_slices, map_text
+from visitprint.llm.tasks import bounded_slices, map_texts
 from visitprint.llm.tokenizer_files import encode_by_word, pre_tokenize
 
 # Byte-level vocabularies write printable Latin-1 bytes as themselves, and the others as U+0100 onwards.
@@ -44,7 +44,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
         encoder = FragmentEncoder(definition)
         return encode_by_word(encoder.splitter, encoder.encode)
 
-    token_ids = map_text(documents.sparkSession, build, "array<int>", whole_text().cast("binary"))
+    token_ids = map_texts(documents.sparkSession, build, "array<int>", whole_text().cast("binary"))
     return documents.withColumn("token_ids", token_ids)
 
 
@@ -73,64 +73,85 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
 
 class FragmentEncoder:
-    """The merges of one vocabulary. The library only normalizes and pre-tokenizes, as the file prescribes."""
+    """The merges of one vocabulary. The library only normalizes and pre-tokenizes, as the file prescribes.
+
+    A letter is a byte, plus 256 if it ends a word. `joinable` says which letters stand side by side in some token.
+    """
 
     def __init__(self, definition: str):
         config = json.loads(definition)
         model = config["model"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.word_end: str = model.get("end_of_word_suffix") or ""
+        ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
+        self.end_letters = 256 if word_end else 0
+        self.byte_of = np.zeros(2 * 256, np.int64)
+        self.byte_of[list(map(ord, BYTE_OF))] = list(BYTE_OF.values())
+        alphabet = sorted(BYTE_OF, key=BYTE_OF.get)
+        self.letter_ids = np.array([ids[byte + ending] for ending in ("", word_end) for byte in alphabet])
+
+        tokens = [token for token in ids if set(token) <= BYTE_OF.keys()]
+        stems = [token.removesuffix(word_end) or token for token in tokens]
+        letters, is_last = self._letters(stems, np.array([stem != token for stem, token in zip(stems, tokens)]))
+        self.joinable = np.zeros((2 * 256, 2 * 256), bool)
+        self.joinable[letters[~is_last], np.roll(letters, -1)[~is_last]] = True
+
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = {
-            (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
-        self.joinable = {pair for token in self.ids for pair in pairwise(self._token_symbols(token))}
+        lefts, rights, self.merged = np.array([(ids[left], ids[right], ids[left + right]) for left, right in pairs]).T
+        self.ranks = pd.Index(lefts << 32 | rights)
+        made_at = np.full(max(ids.values()) + 1, -1)
+        made_at[self.merged] = np.arange(len(self.merged))
+        if (np.maximum(made_at[lefts], made_at[rights]) > np.arange(len(self.merged))).any():
+            raise InputError("The vocabulary has a merge that comes before one of its own parts")
+
         self.added = _added_tokens(config)
         longest_first = sorted(self.added, key=len, reverse=True)
         self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.splitter = Tokenizer.from_str(json.dumps(config | {"model": model | {"vocab": {}, "merges": []}}))
-        self.known_fragments = Memo(self._merge)
-
-    def encode(self, text: str) -> Iterator[int]:
-        for part in self.added_pattern.split(text):
-            if part in self.added:
-                yield self.added[part]
-                continue
-            for word in pre_tokenize(self.splitter, part):
-                for fragment in self.fragments(word):
-                    yield from self.known_fragments[fragment]
-
-    def fragments(self, word: str) -> list[tuple[int, ...]]:
-        """The byte ids of a pre-tokenized word, cut between all neighbours that no token holds."""
-        symbols = self._symbols(word, self.word_end)
-        cuts = [at for at, pair in enumerate(pairwise(symbols), 1) if pair not in self.joinable]
-        return [symbols[start:end] for start, end in pairwise([0, *cuts, len(symbols)])]
-
-    def _symbols(self, word: str, ending: str) -> tuple[int, ...]:
-        return (*map(self.ids.get, word[:-1]), self.ids.get(word[-1:] + ending))
-
-    def _token_symbols(self, token: str) -> tuple[int, ...]:
-        stem = token.removesuffix(self.word_end)
-        return self._symbols(stem, token[len(stem) :])
-
-    def _merge(self, fragment: tuple[int, ...]) -> tuple[int, ...]:
-        """Apply merges by rank, and from the left among equals. The heap keeps a very long fragment at n log n."""
-        symbols = [*fragment, None]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        heap = [(self.merges[pair], at) for at, pair in enumerate(pairwise(fragment)) if pair in self.merges]
-        heapq.heapify(heap)
-        while heap:
-            merge, at = heapq.heappop(heap)
-            right = after[at]
-            if self.merges.get((symbols[at], symbols[right])) != merge:
-                continue
-            symbols[at], symbols[right] = merge[1], None
-            after[at], before[after[right]] = after[right], at
-            for left in (before[at], at):
-                if left >= 0 and (following := self.merges.get((symbols[left], symbols[after[left]]))):
-                    heapq.heappush(heap, (following, left))
-        return tuple(symbol for symbol in symbols if symbol is not None)
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.concatenate([self._encode_part(part) for part in self.added_pattern.split(text)]).astype(np.int32)
+
+    def fragments(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The byte ids of pre-tokenized words, and which of them end a fragment because no token reaches further."""
+        letters, is_last = self._letters(words, True)
+        return self.letter_ids[letters], is_last | ~self.joinable[letters, np.roll(letters, -1)]
+
+    def _encode_part(self, part: str) -> np.ndarray:
+        if part in self.added:
+            return np.array([self.added[part]])
+        return self._merge(*self.fragments(pre_tokenize(self.splitter, part)))
+
+    def _letters(self, words: list[str], are_whole: np.ndarray | bool) -> tuple[np.ndarray, np.ndarray]:
+        letters = self.byte_of[np.frombuffer("".join(words).encode("utf-16-le"), "<u2")]
+        is_last = np.zeros(len(letters), bool)
+        is_last[np.fromiter(map(len, words), np.int64).cumsum() - 1] = True
+        letters[is_last] += self.end_letters * are_whole
+        return letters, is_last
+
+    def _merge(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode all fragments side by side: in each step, an unfinished one applies its best merge from the left."""
+        never, gone = len(self.merged), -1
+        places, ranks, stale = np.arange(len(symbols)), np.full(len(symbols), never), ~ends
+        while len(places):
+            at = np.flatnonzero(stale & ~ends)
+            ranks[stale] = never
+            ranks[at] = self.ranks.get_indexer(symbols[places[at]] << 32 | symbols[places[at + 1]]) % (never + 1)
+            bounds = np.append(0, np.flatnonzero(ends) + 1)
+            best = np.repeat(np.minimum.reduceat(ranks, bounds[:-1]), np.diff(bounds))
+            unfinished = best < never
+            at = _without_overlaps(np.flatnonzero(unfinished & (ranks == best)))
+            symbols[places[at]], symbols[places[at + 1]] = self.merged[ranks[at]], gone
+            ends[at], unfinished[at + 1] = ends[at + 1], False
+            stale = np.zeros(len(places), bool)
+            stale[at] = True
+            places, ranks, ends, stale = (values[unfinished] for values in (places, ranks, ends, stale))
+            stale[:-1] |= stale[1:]
+        return symbols[symbols != gone]
+
+
+def _without_overlaps(starts: np.ndarray) -> np.ndarray:
+    """Of pairs that start at neighbouring places, as in 'aaaa', the first, third and so on."""
+    run_starts = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))
+    return starts[(starts - run_starts) % 2 == 0]
 
 
 def _added_tokens(config: dict) -> dict[str, int]:

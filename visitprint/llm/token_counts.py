@@ -6,16 +6,17 @@ are settled as in SentencePiece and the tokenizers library: among equal scores,
 added in double precision, as in the tokenizers library. Nothing is shuffled.
 """
 
-import re
 from math import inf, log
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from visitprint.llm.columns import whole_text
-from visitprint.llm.tasks import Memo, map_text
+from visitprint.llm.tasks import WordMemo, map_texts
 
 # SentencePiece's sign for a space, and how far below the worst piece it scores an unknown character.
 SPACE = "▁"
@@ -31,7 +32,8 @@ def count_tokens(documents: DataFrame, model_file: str | Path) -> DataFrame:
     best-scoring segmentation. For a model trained for BPE, that only estimates what its own encoder would count.
     """
     model = Path(model_file).read_bytes()
-    count = map_text(documents.sparkSession, lambda: UnigramCounter(model).count, "bigint", whole_text().cast("binary"))
+    text = whole_text().cast("binary")
+    count = map_texts(documents.sparkSession, lambda: UnigramCounter(model).count, "bigint", text)
     return documents.withColumn("n_tokens", count)
 
 
@@ -48,18 +50,42 @@ def piece_scores(processor: SentencePieceProcessor) -> dict[str, float]:
 
 
 class UnigramCounter:
-    """Normalizes a text, cuts it where no piece can cross, and counts each distinct segment once."""
+    """Normalizes texts, cuts them where no piece can cross, and counts each distinct segment once."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)
         scores = piece_scores(self.processor)
         byte_fallback = any(map(self.processor.is_byte, range(self.processor.get_piece_size())))
-        self.segment = _segment_pattern(scores, byte_fallback)
-        self.known = Memo(Viterbi(scores, byte_fallback).count)
-
-    def count(self, text: bytes) -> int:
-        normal = self.processor.normalize(text.decode(errors="replace"))
-        return sum(map(self.known.__getitem__, self.segment.findall(normal)))
+        self.cuts_words = SPACE in scores and not any(SPACE in piece.lstrip(SPACE) for piece in scores)
+        self.cuts_lines = byte_fallback and not any("\n" in piece for piece in scores)
+        self.viterbi = Viterbi(scores, byte_fallback)
+        self.memo = WordMemo(self._count_segments)
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        normal = [self.processor.normalize(text.decode(errors="replace")).encode() for text in texts.to_pylist()]
+        content, text_bounds = np.frombuffer(b"".join(normal), np.uint8), np.cumsum([0, *map(len, normal)])
+        cuts = self._safe_cuts(content)
+        cuts[text_bounds] = True
+        bounds = np.flatnonzero(cuts).astype(np.int32)
+        segments = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
+        running = np.append(0, self.memo(segments).to_numpy().cumsum())
+        return pa.array(np.diff(running[bounds.searchsorted(text_bounds)]))
+
+    def _safe_cuts(self, content: np.ndarray) -> np.ndarray:
+        """Where counts add up, as far as the vocabulary allows: before a run of spaces, and around a line break."""
+        cuts = np.zeros(len(content) + 1, bool)
+        if self.cuts_words:
+            first, second, third = SPACE.encode()
+            spaces = np.flatnonzero((content[:-2] == first) & (content[1:-1] == second) & (content[2:] == third))
+            cuts[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        if self.cuts_lines:
+            breaks = np.flatnonzero(content == ord("\n"))
+            cuts[breaks] = cuts[breaks + 1] = True
+        return cuts
+
+    def _count_segments(self, segments: pa.Array) -> pa.Array:
+        texts = segments.view(pa.string()).to_numpy(zero_copy_only=False)
+        return pa.array(np.fromiter(map(self.viterbi.count, texts), np.int32, len(texts)))
 
 
 class Viterbi:
@@ -94,12 +120,3 @@ class Viterbi:
             best.append(top)
             counts.append(count)
         return counts[-1]
-
-
-def _segment_pattern(pieces: dict[str, float], byte_fallback: bool) -> re.Pattern:
-    """Matches stretches whose counts add up: words with the spaces before them, as far as the vocabulary allows."""
-    if any(SPACE in piece.lstrip(SPACE) for piece in pieces) or SPACE not in pieces:
-        return re.compile(".+", re.DOTALL)
-    if byte_fallback and not any("\n" in piece for piece in pieces):
-        return re.compile(f"{SPACE}*+[^{SPACE}\n]+|{SPACE}+|\n")
-    return re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
