@@ -11,7 +11,7 @@ from visitprint.llm.jaccard import drop_near_duplicates
 from visitprint.llm.line_dedup import drop_shared_lines
 from visitprint.llm.quality import drop_low_quality
 from visitprint.llm.queries import encode_and_decode, read_table
-from visitprint.operators.workspace import materialize
+from visitprint.operators.workspace import temporary_folder, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Between two stages, the rows are written as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for _, stage in earlier:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in earlier:
+        path = f"{temporary_folder(spark, name)}/documents"
+        with temporary_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return last(spark, docs, sf_dir)

@@ -2,8 +2,8 @@
 
 What is normal differs: German has long words, and a source of code has many symbols. So every signal is sketched per
 language and source, and a document is rejected when it lies far outside the quartiles of its own group. Unlike cutting
-at a percentile, that rejects nothing in a group without outliers. Texts are measured once and never shuffled, as long
-as the thresholds are small enough to broadcast.
+at a percentile, that rejects nothing in a group without outliers. Texts are measured once, and only the
+narrow table of their measures is sketched and joined to the thresholds.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitprint.llm.columns import let, whole_text
+from visitprint.llm.columns import input_row, let, row_key, whole_text
 from visitprint.llm.quantiles import build_sketches, sketch_quantiles
 from visitprint.operators.lookups import lookup_join
 from visitprint.operators.workspace import materialize
@@ -66,7 +66,7 @@ class QualityRules:
 def judge_quality(
     documents: DataFrame,
     rules: QualityRules = QualityRules(),
-    carry: Sequence[str] = ("*",),
+    carry: Sequence[str | Column] = ("doc_id",),
     earlier_sketches: DataFrame | None = None,
 ) -> DataFrame:
     """The result of `measure_documents`, plus the names of the signals that are `out_of_range` and the verdict `kept`.
@@ -87,11 +87,15 @@ def judge_quality(
 
 
 def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The documents that `judge_quality` keeps, with their own columns."""
-    return judge_quality(documents, rules).where("kept").select("row.*")
+    """The documents that `judge_quality` keeps, with their own columns. Only the keys of the others are joined back."""
+    key = F.concat(row_key(), F.to_json(F.struct("lang", "source"))).alias("key")
+    judged = judge_quality(documents, rules, carry=[key])
+    rejected = materialize(judged.where("NOT kept").select("row.key").distinct())
+    rows = documents.select(input_row(), key)
+    return lookup_join(rows, rejected, "key", "left_anti", traffic=judged.select("row.key")).select("row.*")
 
 
-def measure_documents(documents: DataFrame, carry: Sequence[str] = ("*",)) -> DataFrame:
+def measure_documents(documents: DataFrame, carry: Sequence[str | Column] = ("doc_id",)) -> DataFrame:
     """The `carry` columns as `row`, `lang`, `source`, the counts behind all signals, and `base_failed`.
 
     The base rules hold in every group: at least ten words, at most a fifth of them in repeated five-word windows.

@@ -3,7 +3,6 @@
 The results are compact reports with a row per input row. Long outputs appear as digests, so runs can be compared.
 """
 
-import logging
 import zlib
 
 import pyarrow as pa
@@ -23,7 +22,7 @@ from visitprint.llm.token_counts import count_tokens
 from visitprint.llm.tokenizer_files import tokenizer_path
 from visitprint.llm.url_filter import RULE_SCHEMA, judge_urls
 from visitprint.operators.frames import small_frame
-from visitprint.operators.workspace import new_folder
+from visitprint.operators.workspace import output_folder
 
 BPE_FILE = "word_bpe_49k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -47,8 +46,6 @@ URL_RULES = (
     ("pattern", "adult-education", "allow"),
 )
 
-log = logging.getLogger(__name__)
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -56,7 +53,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's base counts, whether it is kept, and which signals lie outside its group's thresholds."""
-    judged = judge_quality(read_table(spark, folder, "documents"), carry=["doc_id"])
+    judged = judge_quality(read_table(spark, folder, "documents"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     reasons = F.array_join("out_of_range", ",").alias("reasons")
     return judged.select("row.doc_id", *counts, "base_failed", "kept", reasons)
@@ -88,8 +85,7 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write the documents as token records in the new folder `output`, and describe each record as read back."""
-    output = output or new_folder(spark, "records")
-    log.info("Writing token records to %s", output)
+    output = output_folder(spark, output, "token records")
     write_records(read_table(spark, folder, "documents"), output, tokenizer_path(BPE_FILE), END_ID)
 
     @F.arrow_udf("bigint")
@@ -103,8 +99,7 @@ def token_records(spark: SparkSession, folder: str, output: str | None = None) -
 
 def secret_report(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """The secrets in each document, as `kind:start:end`. Texts already in `ledger` are not scanned again."""
-    ledger = ledger or new_folder(spark, "secret-ledger")
-    log.info("Keeping the ledger of scanned texts in %s", ledger)
+    ledger = output_folder(spark, ledger, "scan ledger")
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:
