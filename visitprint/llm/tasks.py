@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-SLICE_BYTES = 2**24
+SLICE_BYTES = 2**23
 ROW_SLICE_BYTES = 2**21
-REMEMBERED_WORDS = 2**20
+REMEMBERED_WORDS = 750_000
 REMEMBERED_BYTES = 2**25
 
 Helper = TypeVar("Helper")

@@ -1,8 +1,10 @@
 """Vocabulary files. They are read where the job is submitted and travel with it, so executors need no copy."""
 
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -61,9 +63,11 @@ def encode_by_word(tokenizer: Tokenizer, encode: Callable[[str], np.ndarray]) ->
         calls = bounded_slices(pc.binary_length(words).to_numpy(), BYTES_PER_CALL)
         return pa.chunked_array([together(words[call]) for call in calls], ID_LISTS).combine_chunks()
 
-    memo = WordMemo(in_calls)
+    memo, marks = WordMemo(in_calls), re.escape(_marks_that_end_words(tokenizer))
 
     def by_word(texts: pa.Array) -> pa.ListArray:
+        if marks:
+            texts = pc.replace_substring_regex(texts, f"([A-Za-z])([{marks}])", r"\1 \2")
         words = pc.ascii_split_whitespace(texts.view(pa.string()))
         ids = memo(words.values.view(pa.binary()))
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
@@ -85,7 +89,16 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     return encode_by_word(tokenizer, encode)
 
 
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _marks_that_end_words(tokenizer: Tokenizer) -> str:
+    """Punctuation that the tokenizer parts from a letter before it. Cutting it off leaves far fewer distinct words."""
+    free = (mark for mark in punctuation if mark not in "".join(["'", *_added_tokens(tokenizer)]))
+    return "".join(mark for mark in free if pre_tokenize(tokenizer, f"ab{mark}cd") == ["ab", mark, "cd"])
+
+
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    one_word_each = all(content.split() == [content] for content in added)
+    one_word_each = all(content.split() == [content] for content in _added_tokens(tokenizer))
     return one_word_each and pre_tokenize(tokenizer, WHITE_SPACE_PROBE) == WHITE_SPACE_PROBE.split()
