@@ -6,7 +6,7 @@ at a percentile, that rejects nothing in a group without outliers. Texts are mea
 narrow table of their measures is sketched and joined to the thresholds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -101,12 +101,14 @@ def measure_documents(documents: DataFrame, carry: Sequence[str | Column] = ("do
     The base rules hold in every group: at least ten words, at most a fifth of them in repeated five-word windows.
     """
     text = whole_text()
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    # Most characters are small letters and blanks. Without them, the other kinds are much cheaper to count.
+    unusual = F.regexp_replace(text, "[a-z ]+", "").alias("unusual")
+    parts = F.struct(F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"), unusual)
     measured = documents.select(
         F.struct(*carry).alias("row"),
         F.col("lang").cast("string"),
         F.col("source").cast("string"),
-        F.inline(F.array(let(words, lambda bound: _measures(text, bound)))),
+        F.inline(F.array(let(parts, lambda bound: _measures(text, bound["words"], bound["unusual"])))),
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
@@ -155,14 +157,14 @@ def _out_of_range(signal: Signal, reach: float) -> Column:
     return too_high | (signal.value() < low - room) if signal.two_sided else too_high
 
 
-def _measures(text: Column, words: Column) -> Column:
+def _measures(text: Column, words: Column, unusual: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
-        "n_capitals": F.regexp_count(text, F.lit(CAPITAL)),
-        "n_punctuation": F.regexp_count(text, F.lit(PUNCTUATION)),
+        "n_symbols": F.regexp_count(unusual, F.lit(SYMBOL)),
+        "n_capitals": F.regexp_count(unusual, F.lit(CAPITAL)),
+        "n_punctuation": F.regexp_count(unusual, F.lit(PUNCTUATION)),
         "n_lines": F.size(lines),
         "n_dup_lines": let(lines, lambda bound: F.size(bound) - F.size(F.array_distinct(bound))),
         "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
@@ -172,27 +174,33 @@ def _measures(text: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """The number of words in windows that occur twice. Hashes clear most texts; the rest are sorted and compared."""
+    """The number of words in windows that occur twice. Only windows with equal hashes are compared as text."""
     n_windows = F.size(words) - WINDOW_WORDS + 1
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(WINDOW_WORDS)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def repeats(entry: Column, at: Column) -> Column:
-            return entry["words"].isin(F.get(ordered, at - 1)["words"], F.get(ordered, at + 1)["words"])
+    def hashed(start: Column) -> Column:
+        """The hash in the upper half of a number and the start in the lower, because numbers sort fastest."""
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
 
-        return F.sort_array(F.filter(ordered, repeats)["start"])
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
-    def covered(found: Column) -> Column:
-        steps = F.transform(found, lambda start, at: F.least(F.get(found, at + 1) - start, F.lit(WINDOW_WORDS)))
+    def covered(starts: Column) -> Column:
+        steps = F.transform(starts, lambda start, at: F.least(F.get(starts, at + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + step)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    windows = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    return (
-        F.when(n_windows < 2, 0)
-        .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
-        .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
-    )
+    suspects = _repeats(F.transform(F.sequence(F.lit(0), n_windows - 1), hashed), lambda n: F.shiftright(n, 32))
+    repeated = _repeats(F.transform(suspects, spelled), lambda entry: entry["words"])
+    return F.when(n_windows < 2, 0).otherwise(let(F.sort_array(repeated["start"]), covered))
+
+
+def _repeats(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with another. They must sort by that key."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: key(entry).isin(*(key(F.get(ordered, at + k)) for k in (-1, 1))))
+
+    return let(F.sort_array(entries), with_equal_neighbour)
