@@ -62,6 +62,7 @@ def test_patterns_and_precedence_without_broadcasts(spark, as_if_large):
         ("pattern", "tie", "allow"),
         ("pattern", "tie", "block"),
         ("site", "Good.org", "allow"),
+        ("site", "a.com/priv", "block"),
         ("site", None, "block"),
     ]
     expected = {
@@ -71,6 +72,7 @@ def test_patterns_and_precedence_without_broadcasts(spark, as_if_large):
         "http://casino-historyx.com": ("casino", "block"),
         "http://a.com/ads/x/y.gif?z": ("/Ads/*.gif?", "block"),
         "http://a.com/ads/x/y-gif?z": (None, "allow"),
+        "http://a.com/private": ("a.com/priv", "block"),
         "http://a.com/tie": ("tie", "block"),
         "http://casino.good.org": ("Good.org", "allow"),
         "http://casino.good.org.uk": ("casino", "block"),

@@ -9,7 +9,7 @@ A table of rules has `kind`, `rule` and `action` (allow or block). There are two
 
     site      `example.org/docs/` fits that host and its subdomains, where the path starts with `/docs/`.
     pattern   `free-*.example` fits anywhere in the address, ignoring the case of A to Z. `*` stands for any text.
-              Elsewhere a token must be whole, so `casino` fits `casino-win.com` but not `occasinon.com`.
+              Elsewhere a token must be whole, so `casino` fits `casino-win.com` but not `casinos.com`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,7 +64,8 @@ def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = "allow") ->
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     """Each distinct rule with its `expression`, under the `token` of it that is rarest in `url_tokens`."""
     rule, is_site = F.col("rule"), F.col("kind") == "site"
-    literals = F.when(is_site, _tokens(rule, TOKEN)).otherwise(_tokens(rule, WHOLE_TOKEN))
+    open_ended = F.when(is_site & rule.contains("/"), F.concat(rule, F.lit("*"))).otherwise(rule)
+    literals = _tokens(open_ended, WHOLE_TOKEN)
     rules = rules.select("kind", "rule", "action").dropna()
     usable = F.col("kind").isin("site", "pattern") & F.col("action").isin("allow", "block") & (F.size(literals) > 0)
     if broken := rules.where(~usable).first():
