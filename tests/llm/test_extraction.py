@@ -32,7 +32,7 @@ LAYOUTS = {
     "class names": f"""<div class="page has-sidebar"><div id="cookieBar">{NOISE}</div><div class="post-body">{ARTICLE}
         <div class="ad-slot">{NOISE}</div></div><div class="comment"><div class="content">{NOISE}</div></div></div>""",
     "meaningless names": f"""<div class="c1">{LINKS}</div><div class="c2">{NOISE}</div><div class="c3">
-        <div class="c4">{ARTICLE}</div><div class="c5"><div>{COMMENT}</div><div>{COMMENT}</div></div></div>
+        <div class="c3ad9f">{ARTICLE}</div><div class="c5"><div>{COMMENT}</div><div>{COMMENT}</div></div></div>
         <p>© us</p>""",
     "table": f"<table><tr><td>{LINKS}<tr><td><p>{NOISE}<p>{LINKS}<td>{ARTICLE}</td></tr><tr><td>© us</table>",
     "one wrapper for all": f"<main><div>{ARTICLE}</div><div><div>{COMMENT}</div><div>{COMMENT}</div></div></main>",

@@ -33,7 +33,8 @@ FURNITURE_WORDS = frozenset(
 MAIN_WORDS = frozenset("article content entry main post story".split())
 NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 
-LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*")
+# Names such as `has-sidebar`, and generated ones such as `c3ad9f`, say nothing about the element itself.
+IDLE_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*|\b\w*?\d[A-Za-z]\w*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TITLE_FACTOR, PAGE_FACTOR = 4.0, 0.25
@@ -103,7 +104,7 @@ class _Element:
 
 def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
     names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-    return frozenset(map(str.lower, NAME_WORD.findall(LAYOUT_SWITCH.sub("", names))) if names else ())
+    return frozenset(map(str.lower, NAME_WORD.findall(IDLE_NAME.sub("", names))) if names else ())
 
 
 class _BlockReader(HTMLParser):
