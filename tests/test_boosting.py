@@ -63,9 +63,14 @@ def test_the_trees_as_read_predict_like_mllib(spark):
     assert all((tree.sizes == np.bincount(tree.leaves(matrix), minlength=32)).all() for tree in forest.trees)
 
 
-def test_without_sampling_every_leaf_is_a_shrunken_step_along_the_latest_gradient(spark):
+@pytest.mark.parametrize("row_fraction", [BoostingSettings.row_fraction, 1.0], ids=["defaults", "all rows"])
+def test_every_leaf_is_a_shrunken_step_along_the_gradient_that_all_earlier_trees_leave(spark, row_fraction):
     matrix, targets, examples = checkerboard(spark, 400, seed=2)
-    forest = train_classifier(examples, BoostingSettings(max_rounds=12, row_fraction=1.0))
+    if row_fraction < 1:
+        # Only where all users of a leaf are alike can its value be known without knowing the tree's sample.
+        matrix = (matrix[:, :2] > [0.2, -0.2]).astype(np.float32)
+        examples = small_frame(spark, zip(map(str, range(400)), targets.tolist(), matrix.tolist()), EXAMPLES)
+    forest = train_classifier(examples, BoostingSettings(max_rounds=12, row_fraction=row_fraction))
     for earlier, tree in enumerate(forest.trees[1:], 1):
         residuals, leaves = targets - 1 / (1 + np.exp(-forest.first(earlier).margins(matrix))), tree.leaves(matrix)
         # MLlib's loss is twice the log loss and its margin half the log-odds, which makes the step eight residuals.
