@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 
 from visitprint.errors import TrainingError
 from visitprint.learning.boosting import (
-    FIRST_BUDGET_IN_PATIENCES,
     BoostingSettings,
     RoundQuality,
     early_stopping,
@@ -81,7 +80,7 @@ def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark):
     (_, _, train), (_, _, valid) = checkerboard(spark, 500, seed=5), checkerboard(spark, 300, seed=6)
     settings = BoostingSettings(patience=2, max_rounds=14, leaves=4)
     forest, _, kept = train_with_early_stopping(train, valid, settings, watch_auc=False)
-    assert kept > FIRST_BUDGET_IN_PATIENCES * settings.patience
+    assert kept > 3 * settings.patience
     shorter = train_classifier(train, replace(settings, max_rounds=5))
     assert all(np.allclose(tree.values, same.values) for tree, same in zip(forest.trees, shorter.trees))
 

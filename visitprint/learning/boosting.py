@@ -27,8 +27,6 @@ from visitprint.operators.sampling import SEED, fix_partitions
 
 log = logging.getLogger(__name__)
 
-FIRST_BUDGET_IN_PATIENCES = 3
-
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -96,7 +94,9 @@ def train_with_early_stopping(
     train: DataFrame, valid: DataFrame, settings: BoostingSettings, watch_auc: bool = True
 ) -> tuple[Forest, list[RoundQuality], int]:
     """The forest up to the round where training stopped, its validation curve, and the round to keep."""
-    booster, budget = Booster(train, settings), FIRST_BUDGET_IN_PATIENCES * settings.patience
+    booster = Booster(train, settings)
+    # Log loss alone runs out of patience later than the first of two metrics does.
+    budget = (2 if watch_auc else 3) * settings.patience
     while True:
         forest = booster.fit(min(budget, settings.max_rounds))
         curve = evaluation_curve(forest, valid, range(1, forest.rounds + 1))
