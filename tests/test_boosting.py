@@ -76,7 +76,8 @@ def test_every_leaf_is_a_shrunken_step_along_the_gradient_that_all_earlier_trees
         assert all(tree.values[leaf] == pytest.approx(0.05 * 8 * residuals[leaves == leaf].mean()) for leaf in leaves)
 
 
-def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark):
+def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark, monkeypatch):
+    monkeypatch.setattr("visitprint.learning.boosting.EXPECTED_PROGRESS", 0.015)
     (_, _, train), (_, _, valid) = checkerboard(spark, 500, seed=5), checkerboard(spark, 300, seed=6)
     settings = BoostingSettings(patience=2, max_rounds=14, leaves=4)
     forest, _, kept = train_with_early_stopping(train, valid, settings, watch_auc=False)

@@ -5,10 +5,12 @@ every tree fits the gradient that all earlier trees leave, at a cost that doesn'
 model and is not scaled by the learning rate.
 
 It has no patience rule and cannot continue a model. So a budget of rounds is fitted, and doubled until the stopping
-rule fires within it. A longer fit repeats the trees of a shorter one.
+rule fires within it. A longer fit repeats the trees of a shorter one. From about 200,000 users on, the first budget
+is already the limit, so nothing is fitted twice.
 """
 
 import logging
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -27,6 +29,9 @@ from visitprint.operators.sampling import SEED, fix_partitions
 
 log = logging.getLogger(__name__)
 
+# More users per leaf delay overfitting. This scales that into a first budget of rounds, and never changes a result.
+EXPECTED_PROGRESS = 0.6
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -65,7 +70,7 @@ class Booster:
         users, positives = train.selectExpr("count(*)", "count_if(target = 1)").first()
         if not 0 < positives < users:
             raise TrainingError("The training users must include both classes")
-        self.settings = settings
+        self.settings, self.users = settings, users
         inputs = train.select("user_id", "target", tree_input(F.col("features")).alias("features"))
         self._rows = fix_partitions(inputs, "user_id", users).withColumn("features", array_to_vector("features"))
 
@@ -95,8 +100,8 @@ def train_with_early_stopping(
 ) -> tuple[Forest, list[RoundQuality], int]:
     """The forest up to the round where training stopped, its validation curve, and the round to keep."""
     booster = Booster(train, settings)
-    # Log loss alone runs out of patience later than the first of two metrics does.
-    budget = (2 if watch_auc else 3) * settings.patience
+    users_per_leaf = booster.users / settings.leaves
+    budget = settings.patience + math.ceil(EXPECTED_PROGRESS * math.sqrt(users_per_leaf) / settings.learning_rate)
     while True:
         forest = booster.fit(min(budget, settings.max_rounds))
         curve = evaluation_curve(forest, valid, range(1, forest.rounds + 1))
