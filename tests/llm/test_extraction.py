@@ -110,12 +110,26 @@ def test_empty_tables(spark, tree):
         ("<p>un<b>bro</b>ken<br>line<p>next<hr>last", ["unbroken line", "next", "last"]),
         ("<title>t</title><script>'</p>x'</script><style>p{}</style><!-- c -->a<p hidden>b</p>", ["a"]),
         ("<head><meta charset=x><p style='display: none'>a<p>b<![if x]>c</i></div>", ["bc"]),
+        ("<p>a <button class=share><div>Menu</div></button> b<noscript><p>Enable it</p></noscript> c", ["a b c"]),
+        ("<ul><li>a<template><li>b</li></template> c<li hidden><b>d<li>e</ul>", ["a c", "e"]),
+        ("<p>a<button>never closed</p>b</br>c<!--> d<!-- e --!> f", ["a", "b c d f"]),
+        ("<p>1 < 2 and Q&A", ["1 < 2 and Q&A"]),
     ],
 )
 def test_blocks(page, texts):
     assert [block.text for block in split_blocks(page)] == texts
 
 
+def test_references_may_have_any_number_of_digits():
+    (block,) = split_blocks(f"<p title='&#{'9' * 5000};'>&#{'9' * 5000}; &#{'0' * 5000}233; &#0;")
+    assert block.text == "\ufffd é \ufffd"
+
+
+@pytest.mark.parametrize("opening", ["<a ", "</a ", "<!--", "<?", "<![", "<a href='x"])
+def test_markup_that_never_ends_takes_the_rest_of_the_page(opening):
+    assert [block.text for block in split_blocks("<p>kept " + opening * 50_000)] == ["kept"]
+
+
 @given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_is_read(parts):
     assert all(block.words > 0 and 0 <= block.link_density <= 1 for block in split_blocks("".join(parts)))

@@ -39,6 +39,11 @@ NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TITLE_FACTOR, PAGE_FACTOR = 4.0, 0.25
 
+# Eight digits already lie beyond Unicode, and Python refuses to read a number with thousands of them.
+DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+COMMENT = re.compile("<!--(?:-?>|.*?--!?>|.*)", re.DOTALL)
+MARKUP_START = re.compile("<[A-Za-z/!?]")
+
 BLOCKS_TYPE = (
     "array<struct<text: string, words: int, link_density: double, "
     "heading: int, in_main: boolean, in_furniture: boolean, in_form: boolean, in_core: boolean>>"
@@ -62,17 +67,25 @@ class Block(NamedTuple):
 
 
 def split_blocks(html: str) -> list[Block]:
-    """The visible blocks in page order, with references decoded and white space collapsed. Any markup is accepted."""
+    """The visible blocks in page order, with references decoded and white space collapsed.
+
+    Any markup is accepted. As in a browser, a tag or comment that never ends takes the rest of the page, and a
+    reference beyond Unicode gives U+FFFD.
+    """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return [block._replace(in_core=at in reader.core) for at, block in enumerate(reader.blocks)]
 
 
 @dataclass(slots=True)
 class _Element:
+    """`block_tag` names the innermost block element. Tags inside a `sealed` element cannot end the block around it."""
+
     tag: str
+    block_tag: str = "body"
     first_block: int = 0
+    sealed: bool = False
     unseen: bool = False
     link: bool = False
     heading: int = 0
@@ -92,6 +105,8 @@ class _Element:
         hidden = "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
         return _Element(
             tag,
+            block_tag=tag if tag in BLOCKS else self.block_tag,
+            sealed=self.sealed or tag in UNSEEN,
             unseen=self.unseen or tag in UNSEEN or hidden,
             link=self.link or tag == "a" and "href" in attributes,
             heading=int(tag[1]) if tag in HEADINGS else self.heading,
@@ -118,25 +133,24 @@ class _BlockReader(HTMLParser):
         self.link_words = 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_block()
-            self._close("p")
-        if tag == "a" or tag in ENDED_BY_SIBLING and self.path[-1].tag == tag:
-            self._close(tag)
+        if not self.path[-1].sealed:
+            self._end_what_cannot_hold(tag)
         if tag == "br":
             self.handle_data(" ")
         if tag not in VOID:
             element = self.path[-1].child(tag, dict(attributes))
-            if element.furniture != self.path[-1].furniture:
+            if not element.sealed and element.furniture != self.path[-1].furniture:
                 self._end_block()
             element.first_block = len(self.blocks)
             self.path.append(element)
             self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self._end_block()
+        if tag == "br":
+            self.handle_data(" ")
         self._close(tag)
+        if tag in BLOCKS and not self.path[-1].sealed:
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         if not self.path[-1].unseen:
@@ -148,13 +162,25 @@ class _BlockReader(HTMLParser):
         # Some Python versions raise an error at `<![`, which browsers read as a comment.
         return self.parse_bogus_comment(start, report)
 
+    def parse_comment(self, start: int, report: int = 1) -> int:
+        return COMMENT.match(self.rawdata, start).end()
+
     def close(self) -> None:
-        super().close()
-        self._end_block()
+        # Some Python versions would retry an unfinished tag from each later `<`, which takes quadratic time.
+        if not MARKUP_START.match(self.rawdata):
+            super().close()
         while len(self.path) > 1:
             self._leave()
+        self._end_block()
         self._rate(self.path[0])
 
+    def _end_what_cannot_hold(self, tag: str) -> None:
+        if tag in BLOCKS:
+            self._end_block()
+            self._close("p")
+        if tag == "a" or tag in ENDED_BY_SIBLING and self.path[-1].block_tag == tag:
+            self._close(tag)
+
     def _close(self, tag: str) -> None:
         if self.open_tags[tag]:
             while self._leave() != tag:
@@ -163,7 +189,7 @@ class _BlockReader(HTMLParser):
     def _leave(self) -> str:
         """Close the innermost element. Its running text counts for its parent, unless it is a text of its own."""
         parent, element = self.path[-2:]
-        if element.tag in BLOCKS or element.furniture != parent.furniture:
+        if not element.sealed and (element.tag in BLOCKS or element.furniture != parent.furniture):
             self._end_block()
         self.path.pop()
         self.open_tags[element.tag] -= 1
