@@ -4,6 +4,7 @@ import json
 import struct
 import zlib
 from itertools import accumulate
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from tests.llm.samples import documents, id_and_text, prose
 from visitprint.errors import InputError, StorageError
 from visitprint.llm.bpe import FragmentEncoder, decode_ids, encode_texts
 from visitprint.llm.queries import BPE_FILE, PIECE_FILE, bpe_report, token_count_report, token_records
-from visitprint.llm.records import read_records, write_records
+from visitprint.llm.records import _Extent, _fetch, read_records, write_records
 from visitprint.llm.token_counts import UnigramCounter, Viterbi, count_tokens, piece_scores
 from visitprint.llm.tokenizer_files import encode_by_word, tokenizer_path
 from visitprint.operators.frames import small_frame
@@ -173,6 +174,13 @@ def test_the_files_shuffled_reads_and_damage(spark, tmp_path):
         read_records(spark, str(folder)).collect()
 
 
+def test_adjoining_records_are_fetched_in_one_read():
+    file = Mock(wraps=pa.BufferReader(b"0123456789"))
+    extents = [_Extent(0, start, end, row) for row, (start, end) in enumerate([(1, 3), (3, 4), (6, 8), (8, 12)])]
+    assert [record for _, record in _fetch(file, extents)] == [b"12", b"3", b"67", b"89"]
+    assert file.read_at.call_count == 2
+
+
 def test_no_documents_give_no_rows(spark, no_documents, tmp_path):
     path = tokenizer_path(BPE_FILE)
     write_records(no_documents, str(tmp_path), path, end_id=1)

@@ -16,9 +16,10 @@ Tasks write and read the shards themselves, so the folder must be on a file syst
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from pathlib import Path
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -46,6 +47,15 @@ BUFFER_BYTES = 2**20
 READ_SLICE_TOKENS = 2**20
 
 
+class _Extent(NamedTuple):
+    """The bytes of one record in its shard, and the `row` that asked for it."""
+
+    shard: int
+    start: int
+    end: int
+    row: int
+
+
 def write_records(
     documents: DataFrame, folder: str, tokenizer_file: str | Path, end_id: int, shards: int | None = None
 ) -> None:
@@ -135,20 +145,35 @@ def _masked_checksum(data: bytes) -> bytes:
 def _read_entries(location: str, entries: pa.RecordBatch, id_type: np.dtype) -> list[np.ndarray]:
     """The ids of some index entries, in their order. Each shard is opened once and read from front to back."""
     columns = (entries[name].to_pylist() for name in ("shard", "offset", "n_tokens"))
+    extents = sorted(
+        _Extent(shard, offset, offset + FRAME_BYTES + n_tokens * id_type.itemsize, row)
+        for row, (shard, offset, n_tokens) in enumerate(zip(*columns))
+    )
     found = [None] * len(entries)
-    for shard, wanted in groupby(sorted(zip(*columns, range(len(entries)))), key=lambda entry: entry[0]):
+    for shard, wanted in groupby(extents, key=lambda extent: extent.shard):
         file_system, path = _shard_file(location, shard)
         with file_system.open_input_file(path) as file:
-            for _, offset, n_tokens, at in wanted:
-                size = FRAME_BYTES + n_tokens * id_type.itemsize
-                record = file.read_at(size, offset)
+            for extent, record in _fetch(file, wanted):
                 payload = record[HEADER_BYTES:-CHECKSUM_BYTES]
-                if len(record) != size or frame(payload) != record:
-                    raise StorageError(f"The record at byte {offset} of {path} is damaged")
-                found[at] = np.frombuffer(payload, id_type).astype(np.int32)
+                if len(record) != extent.end - extent.start or frame(payload) != record:
+                    raise StorageError(f"The record at byte {extent.start} of {path} is damaged")
+                found[extent.row] = np.frombuffer(payload, id_type).astype(np.int32)
     return found
 
 
+def _fetch(file: pa.NativeFile, extents: Iterable[_Extent]) -> Iterator[tuple[_Extent, bytes]]:
+    """The bytes of ascending extents. Adjoining ones share a read, because on an object store each is a request."""
+    stretches: list[list[_Extent]] = []
+    for extent in extents:
+        if not stretches or stretches[-1][-1].end != extent.start:
+            stretches.append([])
+        stretches[-1].append(extent)
+    for stretch in stretches:
+        origin = stretch[0].start
+        content = file.read_at(stretch[-1].end - origin, origin)
+        yield from ((extent, content[extent.start - origin : extent.end - origin]) for extent in stretch)
+
+
 def _shard_totals(index: DataFrame) -> DataFrame:
     totals = index.groupBy("shard").agg(F.count("*").alias("n_records"), F.sum("n_tokens").alias("n_tokens"))
     earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
