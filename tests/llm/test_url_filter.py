@@ -104,3 +104,10 @@ def test_empty_tables(spark):
     pages, rules = small_frame(spark, [(1, "http://a.net/")], PAGE_SCHEMA), small_frame(spark, URL_RULES, RULE_SCHEMA)
     assert drop_blocked(pages.limit(0), rules).collect() == []
     assert drop_blocked(pages, rules.limit(0)).collect() == pages.collect()
+
+
+def test_many_wildcards_do_not_stall_on_a_long_address(spark):
+    repeats = "https://example.com/" + "ad/" * 20_000
+    pages = small_frame(spark, [(1, repeats + "ends"), (2, repeats + "ends/end")], "page_id bigint, url string")
+    rules = small_frame(spark, [("pattern", "/ad/*ad*ad*ad*end", "block")], RULE_SCHEMA)
+    assert dict(judge_urls(pages, rules).select("row.page_id", "verdict").collect()) == {1: "allow", 2: "block"}

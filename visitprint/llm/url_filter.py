@@ -99,5 +99,6 @@ def _site_expression(rule: Column) -> Column:
 
 
 def _pattern_expression(rule: Column) -> Column:
-    body = F.array_join(F.transform(F.split(ascii_lower(rule), r"\*+"), _escaped), ".*")
-    return F.concat(F.lit(f"(?s){NOT_INSIDE_TOKEN}"), body, F.lit(NOT_INSIDE_TOKEN))
+    """Each literal part is taken at its first fitting place for good, so a long address cannot cause backtracking."""
+    body = F.array_join(F.transform(F.split(ascii_lower(rule), r"\*+"), _escaped), ")(?>.*?")
+    return F.concat(F.lit(rf"(?s)\A(?>.*?{NOT_INSIDE_TOKEN}"), body, F.lit(f"{NOT_INSIDE_TOKEN})"))
