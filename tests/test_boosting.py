@@ -13,6 +13,7 @@ from visitprint.learning.boosting import (
     RoundQuality,
     early_stopping,
     evaluation_curve,
+    next_budget,
     train_classifier,
     train_with_early_stopping,
 )
@@ -76,6 +77,13 @@ def test_every_leaf_is_a_shrunken_step_along_the_gradient_that_all_earlier_trees
         assert all(tree.values[leaf] == pytest.approx(0.05 * 8 * residuals[leaves == leaf].mean()) for leaf in leaves)
 
 
+@pytest.mark.parametrize("budget", [51, 132, 600])
+def test_a_near_miss_costs_less_than_a_doubled_budget(budget):
+    raised = {stop: next_budget(budget, stop, patience=50) for stop in range(budget + 1, budget + 51)}
+    assert all(stop <= rounds for stop, rounds in raised.items())
+    assert 1.25 * budget < raised[budget + 1] < 1.3 * budget and raised[budget + 50] == 2 * budget
+
+
 def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark, monkeypatch):
     monkeypatch.setattr("visitprint.learning.boosting.EXPECTED_PROGRESS", 0.015)
     (_, _, train), (_, _, valid) = checkerboard(spark, 500, seed=5), checkerboard(spark, 300, seed=6)

@@ -4,8 +4,8 @@ MLlib's `GBTClassifier` does the boosting. It bins the users once and carries th
 every tree fits the gradient that all earlier trees leave, at a cost that doesn't grow. Its first tree is the starting
 model and is not scaled by the learning rate.
 
-It has no patience rule and cannot continue a model. So a budget of rounds is fitted, and doubled until the stopping
-rule fires within it. A longer fit repeats the trees of a shorter one. From about 200,000 users on, the first budget
+It has no patience rule and cannot continue a model. So a budget of rounds is fitted, and raised until the stopping
+rule fires within it. A longer fit repeats the trees of a shorter one. From about 1.2 million users on, the first budget
 is already the limit, so nothing is fitted twice.
 """
 
@@ -30,7 +30,8 @@ from visitprint.operators.sampling import SEED, fix_partitions
 log = logging.getLogger(__name__)
 
 # More users per leaf delay overfitting. This scales that into a first budget of rounds, and never changes a result.
-EXPECTED_PROGRESS = 0.6
+EXPECTED_PROGRESS = 1.4
+MIN_GROWTH, MAX_GROWTH = 1.25, 2.0
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ def train_with_early_stopping(
     """The forest up to the round where training stopped, its validation curve, and the round to keep."""
     booster = Booster(train, settings)
     users_per_leaf = booster.users / settings.leaves
-    budget = settings.patience + math.ceil(EXPECTED_PROGRESS * math.sqrt(users_per_leaf) / settings.learning_rate)
+    budget = settings.patience + math.ceil(EXPECTED_PROGRESS * math.cbrt(users_per_leaf) / settings.learning_rate)
     while True:
         forest = booster.fit(min(budget, settings.max_rounds))
         curve = evaluation_curve(forest, valid, range(1, forest.rounds + 1))
@@ -111,7 +112,13 @@ def train_with_early_stopping(
         log.info("Grown %d rounds; valid log loss %.4f at round %d", forest.rounds, curve[kept - 1].log_loss, kept)
         if last <= forest.rounds:
             return forest.first(last), curve[:last], kept
-        budget *= 2
+        budget = next_budget(budget, last, settings.patience)
+
+
+def next_budget(budget: int, earliest_stop: int, patience: int) -> int:
+    """A larger budget of rounds: double while the model still gains, and less the longer it has been stalling."""
+    patience_left = (earliest_stop - budget) / patience
+    return math.ceil(budget * (MIN_GROWTH + (MAX_GROWTH - MIN_GROWTH) * patience_left))
 
 
 def early_stopping(
