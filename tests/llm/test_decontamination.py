@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -82,6 +84,28 @@ def test_contaminated_documents_go_and_spans_are_cut_from_the_rest(spark):
     assert cleaned == [(1, ".\n" + before + after, 2 + len(before + after)), (3, after, len(after))]
 
 
+@pytest.mark.parametrize("shard_bytes", [2**21, 150])
+def test_a_passage_that_a_cut_puts_together_goes_too(spark, shard_bytes):
+    before, after = prose(1, 40), prose(2, 40)
+    nested = " ".join([*QUESTION[:7], "what now else", *QUESTION[7:14]])
+    items = benchmark(spark, [(1, " ".join(QUESTION)), (2, "what else"), (3, "now")])
+    rows = documents(spark, [(1, f"{before} ({nested}) {after}"), (2, after)])
+    cleaned = decontaminate(rows, items, Limits(shard_bytes=shard_bytes))
+    assert sorted(id_and_text(cleaned)) == [(1, f"{before} () {after}"), (2, after)]
+
+
+def test_no_window_is_left_however_passages_are_nested(spark):
+    generator, items = random.Random(0), [(1, "a b"), (2, "c a c"), (3, "b b c c")]
+    texts = [" ".join(generator.choices("abc", k=size % 40)) for size in range(400)]
+    rows = [*enumerate(texts), (-1, "x" + " a" * 20_000 + " b" * 20_000 + " x")]
+    limits = Limits(document_percent=100)
+    cleaned = dict(id_and_text(decontaminate(documents(spark, rows), benchmark(spark, items), limits)))
+    assert not any(n_hit for _, _, n_hit, _, _ in brute_force.contamination(cleaned.items(), items))
+    assert cleaned[-1] == "x  x"
+    for doc_id, n_words, n_hit, _, _ in brute_force.contamination(enumerate(texts), items):
+        assert (doc_id in cleaned) == (n_hit < n_words) if n_hit else cleaned[doc_id] == texts[doc_id]
+
+
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_clean_odd_rows_pass_unchanged(spark, odd_documents, items):
     cleaned = decontaminate(odd_documents, benchmark(spark, items))

@@ -6,7 +6,7 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lo
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
 
@@ -25,7 +25,7 @@ from visitprint.operators.workspace import materialize
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
-FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {SPANS}>"
+FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {SPANS}, cuts: {SPANS}>"
 ITEM_OVERHEAD_BYTES = 16
 
 
@@ -48,13 +48,34 @@ class Limits:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each input `row` with `n_words`, `n_hit`, the sorted `item_ids` as strings, `spans` and `contaminated`.
+    """Each input `row` with `n_words`, `n_hit`, the sorted `item_ids` as strings, `spans`, `cuts` and `contaminated`.
 
     `benchmark` has `item_id` and `text`. Spans are the maximal runs of hit words, as word numbers and as code points,
     from 0 and with exclusive ends. Items without words match nothing, a repeated item id is listed once, and an item
     without an id hits words but is not listed. A null text has no words, and an empty benchmark hits nothing.
+
+    Removing a span brings its neighbours together, and they may form another window, as when one passage was pasted
+    into another. `cuts` are the spans widened by such windows of the last shard. They don't count towards `n_hit`.
     """
-    *earlier_shards, last_shard = _shards(benchmark, limits.shard_bytes)
+    return _find(documents, _shards(benchmark, limits.shard_bytes), limits)
+
+
+def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Drop contaminated documents, and cut passages out of the others until no window is left. Nothing else changes."""
+    shards = _shards(benchmark, limits.shard_bytes)
+    clean, found = [], _find(documents, shards, limits).where(~F.col("contaminated"))
+    # A scan sees across a cut only for the shard that it holds. With more shards, the cut texts are scanned again.
+    while len(shards) > 1:
+        found = materialize(found)
+        if (hit := found.where("n_hit > 0")).isEmpty():
+            break
+        clean.append(found.where("n_hit = 0"))
+        found = _find(_apply_cuts(hit), shards, limits)
+    return _apply_cuts(union_all([*clean, found]))
+
+
+def _find(documents: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
+    *earlier_shards, last_shard = shards
     rows = documents.select(input_row(), row_key())
     if earlier_shards:
         rows = lookup_join(rows, _hits(rows, earlier_shards, limits), "row_key")
@@ -65,12 +86,6 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Limit
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
 
 
-def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop contaminated documents, and cut the matched spans out of the others. Nothing else changes."""
-    kept = find_contamination(documents, benchmark, limits).where(~F.col("contaminated"))
-    return with_new_text(kept, F.col("n_hit") > 0, _without_spans(F.col("row.text"), F.col("spans")))
-
-
 def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().cast("binary").alias("text"))
     size = F.octet_length("text") + F.zeroifnull(F.octet_length("item_id")) + ITEM_OVERHEAD_BYTES
@@ -114,18 +129,49 @@ def _findings(automaton: SuffixAutomaton, text: bytes, earlier_spans: list[dict]
     for first, end, names in automaton.matches(words):
         ranges.append((first, end))
         holders.add(names)
-    runs: list[list[int]] = []
-    for first, end in sorted(ranges):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([first, end])
-    places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))] if runs else []
-    spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
+    if not ranges:
+        return len(words), 0, [], [], []
+    runs = _merged(ranges)
+    widened = _merged([*runs, *_windows_across_cuts(automaton, words, runs)])
+    places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))]
+
+    def placed(word_runs: list[tuple[int, int]]) -> list[tuple]:
+        return [(first, end, places[first][0], places[end - 1][1]) for first, end in word_runs]
+
     item_ids = sorted(set(earlier_items).union(*holders) - {None})
-    return len(words), sum(end - first for first, end in runs), item_ids, spans
+    return len(words), sum(end - first for first, end in runs), item_ids, placed(runs), placed(widened)
 
 
-def _without_spans(text: Column, spans: Column) -> Column:
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(text))
-    return F.array_join(F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start)), "")
+def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    runs: list[tuple[int, int]] = []
+    for first, end in sorted(ranges):
+        if runs and first <= runs[-1][1]:
+            runs[-1] = runs[-1][0], max(runs[-1][1], end)
+        else:
+            runs.append((first, end))
+    return runs
+
+
+def _windows_across_cuts(
+    automaton: SuffixAutomaton, words: list[bytes], runs: list[tuple[int, int]]
+) -> Iterator[tuple[int, int]]:
+    """The further ranges that must go once `runs` are gone. Only the words around each cut are scanned again."""
+    hit, reach = {at for run in runs for at in range(*run)}, automaton.longest_window
+    behind, ahead = [], [at for at in reversed(range(len(words))) if at not in hit]
+    while ahead:
+        behind.append(ahead.pop())
+        while behind and ahead and ahead[-1] > behind[-1] + 1:
+            around, cut = behind[-reach:] + ahead[: -reach - 1 : -1], min(len(behind), reach)
+            matches = automaton.matches([words[at] for at in around])
+            if not (crossing := [(first, end) for first, end, _ in matches if first < cut < end]):
+                break
+            ((first, end),) = _merged(crossing)
+            yield around[first], around[end - 1] + 1
+            del behind[first - cut :], ahead[cut - end :]
+
+
+def _apply_cuts(found: DataFrame) -> DataFrame:
+    text, cuts = F.col("row.text"), F.col("cuts")
+    starts, ends = F.array_prepend(cuts["end"], 0), F.array_append(cuts["start"], F.length(text))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    return with_new_text(found, F.col("n_hit") > 0, F.array_join(pieces, ""))

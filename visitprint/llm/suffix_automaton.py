@@ -30,6 +30,7 @@ class SuffixAutomaton:
                 state = self._extend(state, word)
         self.windows = self._mark_windows(items)
         self.shortest_window = [min((size for size, _ in windows), default=inf) for windows in self.windows]
+        self.longest_window = max([1, *(item.window for item in items)])
 
     def matches(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, frozenset]]:
         """The first word, the end and the item names of every occurrence of a window, in the order of their ends."""
