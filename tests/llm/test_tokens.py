@@ -20,7 +20,7 @@ from tests.comparison import assert_same_rows
 from tests.llm.brute_force import sha256
 from tests.llm.samples import documents, id_and_text, prose
 from visitprint.errors import InputError, StorageError
-from visitprint.llm.bpe import FragmentEncoder, decode_ids, encode_texts
+from visitprint.llm.bpe import FragmentEncoder, decode_ids, encode_texts, round_trip
 from visitprint.llm.queries import BPE_FILE, PIECE_FILE, bpe_report, token_count_report, token_records
 from visitprint.llm.records import _Extent, _fetch, read_records, write_records
 from visitprint.llm.token_counts import UnigramCounter, Viterbi, count_tokens, piece_scores
@@ -68,6 +68,15 @@ def test_the_bpe_report_matches_the_library(spark, corpus_folder, corpus_ids):
     assert_same_rows(bpe_report(spark, corpus_folder).collect(), expected)
 
 
+def test_the_round_trip_equals_its_two_steps_with_one_python_worker(spark, odd_documents):
+    vocabulary = tokenizer_path(BPE_FILE)
+    fused = round_trip(odd_documents, vocabulary)
+    stepwise = decode_ids(encode_texts(odd_documents, vocabulary), vocabulary)
+    assert fused._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+    assert fused.dtypes == stepwise.dtypes
+    assert fused.collect() == stepwise.collect()
+
+
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(TEXTS, min_size=1, max_size=3), min_size=1, max_size=3))
 def test_fragments_encode_any_batches_as_the_library_does(encoder_and_tokenizer, batches):

@@ -7,7 +7,8 @@ word. Being independent, thousands of fragments take their merge steps together
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +32,7 @@ BYTE_OF = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + at): byte f
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 DECODE_SLICE_IDS = 2**19
+ROUND_TRIP_SLICE_BYTES = 2**22
 
 
 def encode_texts(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
@@ -38,12 +40,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
 
     Special tokens that a text spells out get their ids, and none are added. Texts are never truncated or padded.
     """
-    definition = _read_definition(tokenizer_file)
-
-    def build():
-        encoder = FragmentEncoder(definition)
-        return encode_by_word(encoder.splitter, encoder.encode)
-
+    build = partial(_encoder, _read_definition(tokenizer_file))
     token_ids = map_texts(documents.sparkSession, build, "array<int>", whole_text().cast("binary"))
     return documents.withColumn("token_ids", token_ids)
 
@@ -54,22 +51,28 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str | Path) -> DataFrame:
     A file with a byte-level decoder gives back the original text; one without a decoder gives the tokens joined by
     spaces. Null and unknown ids are skipped, and a null list gives the empty text.
     """
-    config = json.loads(_read_definition(tokenizer_file))
-    as_bytes = config["decoder"] is not None
-    spelling = {
-        token_id: bytes(map(BYTE_OF.get, token)) if as_bytes and set(token) <= BYTE_OF.keys() else token.encode()
-        for token, token_id in (config["model"]["vocab"] | _added_tokens(config)).items()
-    }
-    tokens = pa.array([spelling.get(token_id) for token_id in range(max(spelling) + 1)], pa.binary())
+    decode = F.arrow_udf(_decoder(_read_definition(tokenizer_file)), "string")
+    return encoded.withColumn("decoded", decode("token_ids"))
 
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for part in bounded_slices(pc.list_value_length(batch).fill_null(0).to_numpy(), DECODE_SLICE_IDS):
-                texts = pc.binary_join(_spell(batch[part], tokens), b"" if as_bytes else b" ")
-                yield pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
-    return encoded.withColumn("decoded", decode("token_ids"))
+def round_trip(documents: DataFrame, tokenizer_file: str | Path) -> DataFrame:
+    """`decode_ids` of `encode_texts` in one step, which needs one Python worker per task instead of two."""
+    definition = _read_definition(tokenizer_file)
+    decode = _decoder(definition)
+
+    def build() -> Callable[[pa.Array], pa.StructArray]:
+        encode = _encoder(definition)
+
+        def both(texts: pa.Array) -> pa.StructArray:
+            token_ids = encode(texts)
+            return pa.StructArray.from_arrays([token_ids, decode(token_ids)], ["token_ids", "decoded"])
+
+        return both
+
+    returns, text = "struct<token_ids: array<int>, decoded: string>", whole_text().cast("binary")
+    results = map_texts(documents.sparkSession, build, returns, text, slice_bytes=ROUND_TRIP_SLICE_BYTES)
+    fields = {name: F.col("token_ids")[name] for name in ("token_ids", "decoded")}
+    return documents.withColumn("token_ids", results).withColumns(fields)
 
 
 class FragmentEncoder:
@@ -148,6 +151,31 @@ class FragmentEncoder:
         return symbols[symbols != gone]
 
 
+def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    encoder = FragmentEncoder(definition)
+    return encode_by_word(encoder.splitter, encoder.encode)
+
+
+def _decoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    config = json.loads(definition)
+    as_bytes = config["decoder"] is not None
+    spelling = {
+        token_id: bytes(map(BYTE_OF.get, token)) if as_bytes and set(token) <= BYTE_OF.keys() else token.encode()
+        for token, token_id in (config["model"]["vocab"] | _added_tokens(config)).items()
+    }
+    tokens = pa.array([spelling.get(token_id) for token_id in range(max(spelling) + 1)], pa.binary())
+
+    def decode_slice(id_lists: pa.Array) -> pa.Array:
+        texts = pc.binary_join(_spell(id_lists, tokens), b"" if as_bytes else b" ")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    def decode(id_lists: pa.Array) -> pa.Array:
+        parts = bounded_slices(pc.list_value_length(id_lists).fill_null(0).to_numpy(), DECODE_SLICE_IDS)
+        return pa.chunked_array([decode_slice(id_lists[part]) for part in parts], pa.string()).combine_chunks()
+
+    return decode
+
+
 def _without_overlaps(starts: np.ndarray) -> np.ndarray:
     """Of pairs that start at neighbouring places, as in 'aaaa', the first, third and so on."""
     run_starts = np.maximum.accumulate(np.where(np.diff(starts, prepend=-2) > 1, starts, 0))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprint.llm.bpe import decode_ids, encode_texts
+from visitprint.llm.bpe import round_trip
 from visitprint.llm.decontamination import find_contamination
 from visitprint.llm.extraction import extract_main_text, train_block_tree
 from visitprint.llm.jaccard import near_duplicate_groups
@@ -169,8 +169,7 @@ def bpe_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """The columns of `bpe_report` for any documents, followed by the `token_ids` themselves."""
-    vocabulary = tokenizer_path(BPE_FILE)
-    return decode_ids(encode_texts(documents.select("doc_id", "text"), vocabulary), vocabulary).select(
+    return round_trip(documents.select("doc_id", "text"), tokenizer_path(BPE_FILE)).select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -63,14 +63,21 @@ def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def map_texts(spark: SparkSession, build: Callable[[], Callable], returns: str, text: Column, *more: Column) -> Column:
+def map_texts(
+    spark: SparkSession,
+    build: Callable[[], Callable],
+    returns: str,
+    text: Column,
+    *more: Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """Apply the function that `build` makes to Arrow arrays of non-null texts, with `more` as further arguments."""
     get_function = per_worker(spark, build)
 
     @F.arrow_udf(DataType.fromDDL(returns))
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from starmap(get_function(), sliced_by_text(batch.flatten(), SLICE_BYTES))
+            yield from starmap(get_function(), sliced_by_text(batch.flatten(), slice_bytes))
 
     # Spark would call a deterministic function a second time for a filter on its result.
     return apply.asNondeterministic()(F.struct(text, *more))
