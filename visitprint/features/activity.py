@@ -1,5 +1,7 @@
 """How much and when each user was active."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from visitprint.features.events import drop_null_keys, timed_requests, weigh_by_
 from visitprint.features.layout import CALENDAR_SIZES
 from visitprint.features.shares import crosstab
 from visitprint.functions.times import week_start
+from visitprint.operators.as_of import as_of_join
 
 
 def requests_per_user(log: DataFrame) -> DataFrame:
@@ -70,6 +73,17 @@ def weekly_snapshots(log: DataFrame) -> DataFrame:
     )
 
 
+def with_known_snapshot(log: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every request with the last of its user's `weekly_snapshots` that was complete at its time, or with nulls.
+
+    A snapshot is known from the Monday after its week, so no request sees its own week or anything later.
+    """
+    requests = with_times(log).select(*log.columns, "request_time")
+    known = snapshots.withColumn("known_from", F.date_add("week_start", 7))
+    joined = as_of_join(requests, known, "user_id", "request_time", "known_from", bucket=timedelta(hours=1))
+    return joined.drop("request_time", "known_from")
+
+
 def session_features(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Each user's number of sessions and their length. A pause of more than `gap_seconds` starts a new session.
 

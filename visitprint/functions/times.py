@@ -13,14 +13,25 @@ MAX_EPOCH_SECONDS = 9_223_372_036
 # IANA names that Spark resolves although the JVM leaves them out of its list of zones.
 SHORT_ZONE_NAMES = ("EST", "HST", "MST")
 
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 
 def epoch_to_timestamp(seconds: Column) -> Column:
     """The zone-less UTC time of epoch seconds, floored to microseconds; null outside the supported span."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    moment = F.timestamp_add("MICROSECOND", floor_scaled(seconds, 1_000_000), epoch)
+    moment = F.timestamp_add("MICROSECOND", floor_scaled(seconds, 1_000_000), F.expr(EPOCH))
     return F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, moment)
 
 
+def to_instant(moment: Column) -> Column:
+    """A zone-less UTC time as the instant that watermarks need. A cast would read it in the session's zone."""
+    return F.timestamp_seconds((moment - F.expr(EPOCH)).cast("decimal(20, 6)"))
+
+
+def from_instant(instant: Column) -> Column:
+    """The zone-less UTC time of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(EPOCH))
+
+
 def calendar_parts(moment: Column) -> dict[str, Column]:
     """Hour (0 to 23) and weekday (Monday is 0) of a time, ready for `withColumns`."""
     return {"hour": F.hour(moment), "weekday": F.weekday(moment)}

@@ -25,10 +25,18 @@ def topic_lean(requests: DataFrame, vectors: DataFrame, component: str = "compon
 
     One request is added to each side, so that a user with few requests stays near one half.
     """
+    fractions = lean_fractions(requests, vectors, component)
+    return fractions.selectExpr("user_id", "requests", "numerator / denominator AS probability")
+
+
+def lean_fractions(requests: DataFrame, vectors: DataFrame, component: str = "component0") -> DataFrame:
+    """`topic_lean` with the probability as the integers `numerator` and `denominator`."""
     leaning = finite_vectors(vectors).where(F.col(component) > 0)
     flagged = flag_matches(drop_null_keys(requests), leaning, "referer", "leaning")
     return flagged.groupBy("user_id").agg(
-        F.count("*").alias("requests"), ((F.count_if("leaning") + 1) / (F.count("*") + 2)).alias("probability")
+        F.count("*").alias("requests"),
+        (F.count_if("leaning") + 1).alias("numerator"),
+        (F.count("*") + 2).alias("denominator"),
     )
 
 

@@ -77,11 +77,12 @@ class LookupJoin:
         if self.hot is None:
             return facts.join(F.broadcast(lookup), [self.key, *also_on], how)
         # The input partition is a salt that also separates identical rows, and a retried task repeats it.
-        salted = self._with_ways(facts).withColumn(SALT, F.spark_partition_id() % F.col(WAYS))
-        copied = self._with_ways(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
+        salted = self.with_ways(facts).withColumn(SALT, F.spark_partition_id() % F.col(WAYS))
+        copied = self.with_ways(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
         return salted.drop(WAYS).join(copied.drop(WAYS), [self.key, SALT, *also_on], how).drop(SALT)
 
-    def _with_ways(self, rows: DataFrame) -> DataFrame:
+    def with_ways(self, rows: DataFrame) -> DataFrame:
+        """Add `WAYS`: the number of tasks that should share the row's key."""
         hashed = rows.withColumn(KEY_HASH, _key_hash(self.key))
         return hashed.join(F.broadcast(self.hot), KEY_HASH, "left").fillna({WAYS: 1}).drop(KEY_HASH)
 

@@ -6,7 +6,7 @@ from visitprint.features import activity, matrix, places, shares, topics
 from visitprint.features.layout import FeatureLayout, fit_layout
 from visitprint.features.vocabulary import fit_ranked_domains
 from visitprint.learning.labels import keep_labelled
-from visitprint.operators.workspace import output_folder
+from visitprint.operators.workspace import materialize, output_folder
 from visitprint.plans.sql_fragments import (
     DOMAIN,
     LABELS,
@@ -275,6 +275,22 @@ SELECT user_id, week_start, count(*) FILTER (week = week_start) AS week_requests
 FROM weeks JOIN timed USING (user_id) WHERE week <= week_start GROUP BY user_id, week_start"""
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request with its user's last weekly snapshot that was known by then, so that nothing leaks from later."""
+    log = Tables(spark, folder).train_log
+    snapshots = materialize(activity.weekly_snapshots(log).drop("week_requests"))
+    return activity.with_known_snapshot(log.select("user_id", "request_ts", "referer"), snapshots)
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""WITH {TRAIN}, snapshots AS ({WEEKLY_SNAPSHOTS_SQL}),
+last_known AS (
+    SELECT user_id, request_time, max(week_start) AS week_start FROM train JOIN snapshots USING (user_id)
+    WHERE week_start + INTERVAL 7 DAYS <= request_time GROUP BY ALL
+)
+SELECT user_id, request_ts, referer, week_start, requests_count, ts_mean, ts_min, ts_max, hour_freq, weekday_freq
+FROM train LEFT JOIN last_known USING (user_id, request_time) LEFT JOIN snapshots USING (user_id, week_start)"""
+
+
 def geo_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's main country and region, and how widely they roam."""
     tables = Tables(spark, folder)
