@@ -4,20 +4,25 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visitprint.sources.batch_tables import TotalsTable, UpsertTable
+from visitprint.sources.batch_tables import BatchTable, TotalsTable, UpsertTable
 from visitprint.sources.schemas import REQUESTS, InputSchema
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    STATE_STORE_SETTING: ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A folder into which Parquet files of a declared schema keep arriving."""
+    """A folder into which Parquet files of a declared schema keep arriving. They are read oldest first."""
 
     spark: SparkSession
     folder: str
@@ -28,6 +33,10 @@ class Feed:
         reader = self.spark.readStream.schema(self.schema.ddl).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)
 
+    def read(self, *files: str) -> DataFrame:
+        """Some of the files, or all that have arrived, as a table."""
+        return self.spark.read.schema(self.schema.ddl).parquet(*files or [self.folder])
+
 
 class StreamJob(ABC):
     """A streaming query from a feed into a stored table under `folder`."""
@@ -85,10 +94,26 @@ class TotalsJob(StreamJob):
                 self.table.write(self.summarize(requests), batch)
 
 
-class StatefulJob(StreamJob):
+class RememberingJob(StreamJob):
+    """A job with state between batches, which is kept off the heap in RocksDB unless the session names a store."""
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        settings = self.feed.spark.conf
+        unset = [name for name in STATE_SETTINGS if not settings.get(name, None)]
+        # A query copies the settings when it starts, so the session can be left as it was.
+        for name in unset:
+            settings.set(name, STATE_SETTINGS[name])
+        try:
+            return super().start(interval)
+        finally:
+            for name in unset:
+                settings.unset(name)
+
+
+class StatefulJob(RememberingJob):
     """A running aggregate whose changed rows are upserted after each batch.
 
-    There is no watermark here either. State is one fixed-size row per key, in RocksDB unless the session names a store.
+    There is no watermark here either. State is one fixed-size row per key.
     """
 
     keys: Sequence[str]
@@ -102,27 +127,18 @@ class StatefulJob(StreamJob):
         """One row per key."""
 
     def writer(self) -> DataStreamWriter:
-        return self.aggregate(self.feed.stream()).writeStream.outputMode("update").foreachBatch(self._store)
+        changes = self.aggregate(self.feed.stream()).writeStream.outputMode("update")
+        return changes.foreachBatch(partial(store_and_commit, self.table))
 
     def result(self) -> DataFrame:
         return self.table.read()
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        settings = self.feed.spark.conf
-        if settings.get(STATE_STORE_SETTING, None):
-            return super().start(interval)
-        # A query copies the settings when it starts, so the session can be left as it was.
-        settings.set(STATE_STORE_SETTING, ROCKS_DB)
-        try:
-            return super().start(interval)
-        finally:
-            settings.unset(STATE_STORE_SETTING)
 
-    def _store(self, changes: DataFrame, batch: int) -> None:
-        if self.table.has(batch):
-            # The rows are stored already, but Spark only commits the state of a batch that has been consumed.
-            changes.write.format("noop").mode("append").save()
-        self.table.write(changes, batch)
+def store_and_commit(table: BatchTable, rows: DataFrame, batch: int) -> None:
+    """Store a batch's output. Spark commits the batch's state only if its rows are consumed, also on a rerun."""
+    if table.has(batch):
+        rows.write.format("noop").mode("append").save()
+    table.write(rows, batch)
 
 
 @contextmanager
