@@ -5,14 +5,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitprint.plans import deliveries, events, features, metrics, quality, scoring, training
+from visitprint.plans import audiences, deliveries, events, features, metrics, quality, scoring, training
 
 
 def find_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every public function of the query modules whose first arguments are `(spark, folder)`."""
     return {
         name: function
-        for module in (events, deliveries, features, training, scoring, metrics, quality)
+        for module in (events, deliveries, features, training, scoring, metrics, quality, audiences)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
