@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprint.operators.workspace import output_folder
+from visitprint.operators.workspace import materialize, output_folder
+from visitprint.plans.sql_fragments import LABELS, parsed_requests
 from visitprint.sources.deliveries import check_files, parse_deliveries
+from visitprint.sources.history_store import HistoryStore
 from visitprint.sources.request_store import RequestStore
 from visitprint.sources.schemas import REQUEST_COLUMNS
 from visitprint.sources.tables import Tables
+from visitprint.streaming import bursts
+from visitprint.streaming.dedup import first_copies, judge_lines
+
+HISTORY_NAME = "user_history"
 
 # Defines `delivered_lines`, with every non-empty line of every file, and `accepted`, with the requests among them.
 DELIVERED_LINES = rf"""
@@ -67,3 +73,60 @@ SELECT delivered_at::DATE AS delivery_date, if(line_no IS NULL, 'empty', deliver
     count(DISTINCT file_id) AS files, count(*) FILTER (line_no > 0) AS lines
 FROM log_files LEFT JOIN delivered_lines USING (file_id, delivered_at)
 WHERE line_no IS NULL OR delivered_lines.reason IS NOT NULL GROUP BY ALL"""
+
+
+def dedup_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered requests with their status, and one left of each set of timely copies: a backfill of the stream."""
+    lines = first_copies(judge_lines(Tables(spark, folder).log_files))
+    return lines.where("status IS NOT NULL").select(*REQUEST_COLUMNS, "status")
+
+
+JUDGED_REQUESTS = f"""{DELIVERED_LINES}, {parsed_requests("delivered", "accepted")},
+judged AS (
+    SELECT {", ".join(REQUEST_COLUMNS)}, domain, request_time,
+        CASE WHEN request_time IS NULL THEN 'no_time' WHEN request_time > delivered_at THEN 'future'
+            WHEN request_time < delivered_at - INTERVAL 48 HOURS THEN 'late' ELSE 'kept' END AS status
+    FROM delivered
+), kept AS (SELECT DISTINCT * FROM judged WHERE status = 'kept')"""
+
+DEDUPLICATED_REQUESTS_SQL = f"""WITH {JUDGED_REQUESTS}
+SELECT * EXCLUDE (domain, request_time) FROM (FROM kept UNION ALL FROM judged WHERE status != 'kept')"""
+
+
+def burst_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each domain's bursts in the delivered files, with the requests of their periods: a backfill of the stream."""
+    return bursts.burst_requests(materialize(first_copies(judge_lines(Tables(spark, folder).log_files))))
+
+
+BURST_REQUESTS_SQL = f"""WITH {JUDGED_REQUESTS},
+hours AS (SELECT domain, date_trunc('hour', request_time) AS burst_start, count(*) AS n FROM kept GROUP BY ALL),
+bursts AS (
+    FROM hours QUALIFY n >= 2 AND 6 * n > sum(n) OVER (
+        PARTITION BY domain ORDER BY burst_start RANGE INTERVAL 24 HOURS PRECEDING
+    ) - n
+)
+SELECT domain, burst_start, n AS burst_requests, user_id, referer, request_time FROM bursts JOIN kept USING (domain)
+WHERE burst_start <= request_time AND request_time < burst_start + INTERVAL 2 HOURS"""
+
+
+def store_user_histories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Keep each user's visits and label in the bucketed tables `user_history_*`, and return them joined.
+
+    A new store starts from both logs. The delivered files are merged in two runs, the older half first, so that a
+    failure loses at most half of the work. Run again on the same `output`, it takes in only the files that are new.
+    """
+    tables, path = Tables(spark, folder), output_folder(spark, output, "history store")
+    store = HistoryStore(spark, HISTORY_NAME, path)
+    store.start(tables.train_log.unionByName(tables.test_log), tables.train_labels)
+    older = F.col("file_id") <= F.lit(tables.log_files.agg(F.percentile_approx("file_id", 0.5)).first()[0])
+    for half in (older, ~older):
+        store = HistoryStore(spark, HISTORY_NAME, path)
+        store.add_files(tables.log_files.where(half))
+    return store.labelled_visits()
+
+
+ALL_REQUESTS = "(FROM train_log UNION ALL BY NAME FROM test_log UNION ALL BY NAME FROM accepted)"
+
+USER_HISTORIES_SQL = f"""WITH {DELIVERED_LINES}, {parsed_requests("every", ALL_REQUESTS)}, {LABELS}
+SELECT user_id, referer, count(*) AS requests, min(request_time) AS first_time, max(request_time) AS last_time, target
+FROM every LEFT JOIN user_labels USING (user_id) WHERE user_id IS NOT NULL AND referer IS NOT NULL GROUP BY ALL"""
