@@ -7,10 +7,11 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from visitprint import jobs
 from visitprint.errors import InputError, JobError
+from visitprint.functions.sql import register_functions
 from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.model import UserModel, load_model
 from visitprint.operators.workspace import temporary_tables
@@ -22,10 +23,13 @@ from visitprint.sources.schemas import DELIVERIES
 from visitprint.sources.tables import Tables
 from visitprint.streaming.aggregates import CategorySharesStream, HourlyQualityStream, UserStatsStream
 from visitprint.streaming.base import Feed, StreamJob
+from visitprint.streaming.bursts import BurstStream
+from visitprint.streaming.dedup import DedupStream
 from visitprint.streaming.ingest import DeliveryStream, EventStream
 from visitprint.streaming.scoring import ScoreStream
 
-STREAM_JOBS = ("deliveries", "events", "user-stats", "category-shares", "hourly-quality", "scores")
+DELIVERY_JOBS = {"deliveries": DeliveryStream, "dedup": DedupStream, "bursts": BurstStream}
+STREAM_JOBS = (*DELIVERY_JOBS, "events", "user-stats", "category-shares", "hourly-quality", "scores")
 TABLE_NAMES = {"nargs": "+", "choices": jobs.INPUT_FILES, "default": (), "metavar": "TABLE"}
 
 LOCATIONS = {
@@ -82,14 +86,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     querying = add(query, "tables")
     querying.add_argument("name", choices=find_queries(), metavar="NAME", help="one of: %(choices)s")
-    querying.add_argument("--result", metavar="PATH", help="a new folder for the returned rows; else they are shown")
     querying.add_argument("--output", metavar="PATH", help="where the query saves its model, export, store or report")
     querying.add_argument("--model", metavar="PATH", help="a saved model to score with, instead of training one")
+    asking = add(sql, "tables")
+    asking.add_argument("statement", help="may use the tables by name, and functions such as referer_domain")
+    for subparser in (querying, asking):
+        subparser.add_argument("--result", metavar="PATH", help="a new folder for the rows; else they are shown")
 
     streaming = add(stream, "feed", "store", "tables")
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--model", metavar="PATH", help="saved model, for category-shares and scores")
     streaming.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are processed")
+    streaming.add_argument("--finish", action="store_true", help="for bursts: the feed has ended, so close all periods")
     return parser
 
 
@@ -126,16 +134,32 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     locations = {name: path for name in ("output", "model") if (path := getattr(options, name))}
     if unused := sorted(locations.keys() - inspect.signature(function).parameters.keys()):
         raise InputError(f"The query {options.name} takes no {_flag(unused[0])}")
-    result = function(spark, options.tables, **locations)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=60)
+    _deliver(function(spark, options.tables, **locations), options)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL statement on the tables, with the decoding functions."""
+    register_functions(spark)
+    Tables(spark, options.tables).create_views()
+    _deliver(spark.sql(options.statement), options)
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current as files arrive."""
-    _stream_job(Tables(spark, options.tables), options).start(options.interval).awaitTermination()
+    if options.finish and (options.job != "bursts" or options.interval):
+        raise InputError("--finish is for the bursts stream, without --interval")
+    job = _stream_job(Tables(spark, options.tables), options)
+    if options.finish:
+        job.finish()
+    else:
+        job.start(options.interval).awaitTermination()
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.result:
+        result.write.parquet(options.result)
+    else:
+        result.show(truncate=60)
 
 
 def _stream_job(tables: Tables, options: argparse.Namespace) -> StreamJob:
@@ -146,8 +170,8 @@ def _stream_job(tables: Tables, options: argparse.Namespace) -> StreamJob:
 
     feed, store = Feed(tables.spark, options.feed), options.store
     match options.job:
-        case "deliveries":
-            return DeliveryStream(Feed(tables.spark, options.feed, DELIVERIES), store)
+        case job if job in DELIVERY_JOBS:
+            return DELIVERY_JOBS[job](Feed(tables.spark, options.feed, DELIVERIES), store)
         case "events":
             return EventStream(feed, store, tables.test_users, tables.referer_vectors, tables.geo_info)
         case "user-stats":

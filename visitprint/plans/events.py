@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from visitprint.features import events, vocabulary
 from visitprint.functions.referers import split_referer
+from visitprint.functions.sql import register_functions
 from visitprint.learning.labels import join_labels
 from visitprint.plans.sql_fragments import LEVELS, ROSTER_REQUESTS, TRAIN, VECTORS, bucket, enriched
 from visitprint.sources.schemas import REQUEST_COLUMNS
@@ -118,3 +119,20 @@ TOP_CATEGORIES_SQL = f"WITH {TRAIN}, {LEVELS} FROM levels"
 
 def _requests_per_value(log: DataFrame, column: str) -> DataFrame:
     return events.drop_null_keys(log, column).groupBy(column).agg(F.count("*").alias("requests"))
+
+
+def weekly_domain_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, users and paths per UTC week and domain, with the share made at night. Written in Spark SQL."""
+    register_functions(spark)
+    return spark.sql(
+        """SELECT week_start(request_time) AS week_start, referer_domain, count(*) AS requests,
+            count(DISTINCT user_id) AS users, count(DISTINCT referer_path) AS paths, avg(int(hour < 6)) AS night_share
+        FROM {log}, LATERAL split_referer(referer), LATERAL decode_time(request_ts) GROUP BY 1, 2""",
+        log=Tables(spark, folder).train_log,
+    )
+
+
+WEEKLY_DOMAIN_TRAFFIC_SQL = f"""WITH {TRAIN}
+SELECT date_trunc('week', request_time)::DATE AS week_start, domain AS referer_domain, count(*) AS requests,
+    count(DISTINCT user_id) AS users, count(DISTINCT path) AS paths, avg((hour < 6)::INT) AS night_share
+FROM train GROUP BY 1, 2"""

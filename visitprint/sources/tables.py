@@ -40,6 +40,12 @@ class Tables:
             raise InputError(f"The table {name} is missing: {path} does not exist")
         return SCHEMAS[name].conform(self.spark.read.parquet(path), path)
 
+    def create_views(self) -> None:
+        """Make each table that the folder has available to SQL under its name."""
+        for name in SCHEMAS:
+            if exists(self.spark, self.path(name)):
+                self.read(name).createOrReplaceTempView(name)
+
     def write(self, name: str, table: DataFrame) -> DataFrame:
         """Replace the table, and return the stored rows."""
         return replace_table(table, self.path(name))
