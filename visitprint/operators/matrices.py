@@ -12,6 +12,10 @@ def as_matrix(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1)
 
 
+def as_arrays(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
 def sum_over_batches(rows: DataFrame, totals: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum of `totals`, an array of this shape, over all batches. Spark adds up the tasks' sums cell by cell."""
 
@@ -41,7 +45,6 @@ def times(vector: Column, matrix: np.ndarray) -> Column:
 
     @F.arrow_udf("array<double>")
     def multiply(vectors: pa.Array) -> pa.Array:
-        product = as_matrix(vectors) @ matrix
-        return pa.ListArray.from_arrays(np.arange(len(product) + 1, dtype=np.int32) * matrix.shape[1], product.ravel())
+        return as_arrays(as_matrix(vectors) @ matrix)
 
     return multiply(vector)
