@@ -14,6 +14,8 @@ from visitprint.llm.decontamination import find_contamination
 from visitprint.llm.extraction import extract_main_text, train_block_tree
 from visitprint.llm.jaccard import near_duplicate_groups
 from visitprint.llm.line_dedup import dedup_lines
+from visitprint.llm.periodic_runs import find_runs, strongest_run
+from visitprint.llm.pieces import piece_round_trip
 from visitprint.llm.quality import judge_quality
 from visitprint.llm.records import read_records, write_records
 from visitprint.llm.secret_scan import BASE_RULES, scan_secrets
@@ -21,6 +23,7 @@ from visitprint.llm.starter_pages import starter_pages
 from visitprint.llm.token_counts import count_tokens
 from visitprint.llm.tokenizer_files import tokenizer_path
 from visitprint.llm.url_filter import RULE_SCHEMA, judge_urls
+from visitprint.llm.whitening import fit_whitening, identity_error, whiten
 from visitprint.operators.frames import small_frame
 from visitprint.operators.workspace import output_folder
 
@@ -169,7 +172,53 @@ def bpe_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_and_decode(documents: DataFrame) -> DataFrame:
     """The columns of `bpe_report` for any documents, followed by the `token_ids` themselves."""
-    return round_trip(documents.select("doc_id", "text"), tokenizer_path(BPE_FILE)).select(
+    return _with_digests(round_trip(documents.select("doc_id", "text"), tokenizer_path(BPE_FILE)))
+
+
+def whitening_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 leading whitened components of each usable embedding, a row each, with figures that check the fit."""
+    return describe_whitening(read_table(spark, folder, "embeddings"))
+
+
+def describe_whitening(embeddings: DataFrame) -> DataFrame:
+    """The rows of `whitening_report` for any embeddings. `deviation` is null if it doesn't fit 64 bits."""
+    model = fit_whitening(embeddings)
+    deviation = F.col("deviation").try_cast("long").alias("deviation")
+    cells = whiten(embeddings.select("vec_id", "embedding"), model).select("row.vec_id", deviation, "whitened")
+    return cells.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(embeddings, model)).alias("identity_error"),
+    )
+
+
+def piece_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece ids with the end id, and digests of them and of their decoded text."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return _with_digests(piece_round_trip(documents, tokenizer_path(PIECE_FILE), end=True)).drop("token_ids")
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its strongest, with digests of all and of the words that stay."""
+    found = find_runs(documents.select("doc_id", "text")).withColumn("best", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    spaced = F.trim(F.regexp_replace("collapsed", r"\s{2,}|[\x09-\x0D]", " "))
+    return found.select(
+        "row.doc_id",
+        _size("runs").alias("n_runs"),
+        *("best.start", "best.length", "best.period"),
+        F.expr("1000 * best.length div best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def _with_digests(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
         "doc_id",
         _size("token_ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
