@@ -10,7 +10,7 @@ from tests.samples import HEADER, INF, NAN, request_frame
 from visitprint.errors import InputError, StorageError
 from visitprint.operators.frames import small_frame
 from visitprint.quality.inputs import profile_columns
-from visitprint.sources.delimited import read_delimited, write_delimited
+from visitprint.sources.delimited import RECORD_LIMIT_SETTING, read_delimited, write_delimited
 from visitprint.sources.exports import preview, read_features, read_predictions, write_features, write_predictions
 from visitprint.sources.schemas import LABELS, REQUESTS, ROSTER, VECTORS
 from visitprint.sources.tables import Tables
@@ -32,7 +32,7 @@ def records(folder, delimiter):
 def test_texts_survive_a_round_trip(spark, tmp_path, texts):
     rows = [(text,) * 5 for text in texts] * 2 + [(None,) * 5, tuple(HEADER.split(";"))]
     write_delimited(request_frame(spark, rows).repartition(3), str(tmp_path / "log"))
-    loaded = read_delimited(spark, str(tmp_path / "log"), REQUESTS, multiline="\n" in texts)
+    loaded = read_delimited(spark, str(tmp_path / "log"), REQUESTS)
     assert_same_rows(loaded.collect(), rows)
 
 
@@ -78,14 +78,20 @@ def test_a_malformed_file_is_named_with_its_fault(spark, tmp_path, lines, fault,
         read_delimited(spark, str(tmp_path), REQUESTS, multiline=multiline)
 
 
-def test_stray_quotes_are_text_and_line_breaks_need_the_option(spark, tmp_path):
+def test_stray_quotes_are_text_and_line_breaks_need_no_option(spark, tmp_path):
     (tmp_path / "stray.csv").write_text('note;user_id\nsix";u1\n"a;""b";u"2\n')
     (tmp_path / "turned.csv").write_text("user_id;note\nu3;x\n")
     assert sorted(read_delimited(spark, str(tmp_path), ROSTER).collect()) == [(1, "u1"), (2, 'u"2'), (3, "u3")]
     (tmp_path / "wrapped.csv").write_text('note;user_id;more\nsix";"u\n4";six"\n')
-    with pytest.raises(InputError, match="wrapped.csv has a broken quote"):
-        read_delimited(spark, str(tmp_path), ROSTER)
-    assert max(read_delimited(spark, str(tmp_path), ROSTER, multiline=True).collect()) == (4, "u\n4")
+    assert max(read_delimited(spark, str(tmp_path), ROSTER).collect()) == (4, "u\n4")
+
+
+def test_an_oversized_record_is_called_too_large_and_only_an_unclosed_one_broken(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "300", RECORD_LIMIT_SETTING: "500"})
+    for ending, complaint in [('"\nu2', "a record that is too large"), ("u2", "a broken quote")]:
+        (tmp_path / "roster.csv").write_text('user_id\n"' + "long\n" * 150 + ending)
+        with pytest.raises(InputError, match=f"roster.csv has {complaint}"):
+            read_delimited(spark, str(tmp_path), ROSTER, multiline=True)
 
 
 def test_quoted_line_breaks_survive_when_a_file_is_split_between_tasks(spark, configure, tmp_path):

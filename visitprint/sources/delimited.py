@@ -3,7 +3,8 @@
 Spark's CSV reader binds by position, cuts off surplus fields and lets an open quote swallow what follows, all without
 a word. So files are read as lines, split between tasks, and taken apart by `visitprint.sources.fields`. A broken quote
 or a surplus field fails the read. Files that all have the same header are read once. Otherwise a further pass finds
-each file's header, which is joined to its lines.
+each file's header, which is joined to its lines. Line breaks inside quotes cost a shuffle, so lines are joined into
+records only if reading them one by one has failed.
 """
 
 import re
@@ -36,8 +37,12 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 PLACE = ("file", "block", "position")
 BROKEN_QUOTE, MISSING_COLUMN, SURPLUS_FIELD = "broken_quote", "missing_column", "surplus_field"
 FAULT_MESSAGE = re.compile("Faulty input: (.*?) End of fault.", re.DOTALL)
+OPEN_QUOTE_COMPLAINT = "has a broken quote in the record that starts: "
 SHOWN_CHARACTERS = 80
 
+# A task has to hold a record whole. The load refuses a larger one that spans input splits, and says so.
+RECORD_LIMIT_SETTING, RECORD_LIMIT = "spark.visitprint.maxRecordBytes", 2**28
+
 
 def read_delimited(
     spark: SparkSession,
@@ -50,7 +55,7 @@ def read_delimited(
 ) -> DataFrame:
     """Read a file or a folder of files, whose headers may differ, as the declared columns, and `store` the result.
 
-    Quoted fields may hold line breaks only with `multiline`, which costs a shuffle. Short records are padded, and the
+    Quoted fields may hold line breaks; `multiline` says so in advance, to save time. Short records are padded, and the
     `missing` tokens and numbers that don't parse become null. If the schema declares `row_order` and the files don't
     all have it, it numbers the records from 1, taking the files in name order.
     """
@@ -82,7 +87,8 @@ def consume_records(
     """Give `consume` the records after the headers, and for each declared column the share of the files that have it.
 
     A record has its place, its raw `fields` and its file's `header` names. Faults surface while the records are read,
-    so `consume` has to store what it makes of them. It is called again if the headers turn out to differ.
+    so `consume` has to store what it makes of them. It is called again if the headers turn out to differ, or records
+    to span lines.
     """
     if not exists(spark, path):
         raise InputError(f"{path} does not exist")
@@ -99,14 +105,23 @@ def consume_records(
                 raise InputError(fault[1]) from None
             raise
 
-    if not multiline and first.names is not None:
-        # A fault may only mean that some file has another header, so it is the second attempt that reports one.
-        with suppress(InputError):
+    def by_own_headers() -> DataFrame:
+        firsts = first_records(records)
+        names = F.array_compact(header_names(F.col("first_text"), sep))
+        shares = firsts.agg(*(F.avg(F.array_contains(names, name).cast("int")).alias(name) for name in schema.types))
+        return attempt(with_own_headers(records, firsts, sep), shares.first().asDict())
+
+    if multiline:
+        return by_own_headers()
+    # A fault may only mean that some file has another header or a quoted line break, so the last attempt reports it.
+    if first.names is not None:
+        try:
             return attempt(_with_one_header(records, first.names), {name: name in first.names for name in schema.types})
-    firsts = first_records(records)
-    names = F.array_compact(header_names(F.col("first_text"), sep))
-    coverage = firsts.agg(*(F.avg(F.array_contains(names, name).cast("int")).alias(name) for name in schema.types))
-    return attempt(with_own_headers(records, firsts, sep), coverage.first().asDict())
+        except InputError as fault:
+            if OPEN_QUOTE_COMPLAINT not in str(fault):
+                with suppress(InputError):
+                    return by_own_headers()
+    return consume_records(spark, path, schema, consume, sep, multiline=True)
 
 
 def first_records(records: DataFrame) -> DataFrame:
@@ -149,18 +164,16 @@ def require_inputs(spark: SparkSession, paths: Mapping[str, str]) -> None:
             raise InputError(f"The input {name} is missing: {path} does not exist")
 
 
-def load_inputs(
-    paths: Mapping[str, str], tables: Tables, multiline: Collection[str] = (), verbatim: Collection[str] = ()
-) -> None:
+def load_inputs(paths: Mapping[str, str], tables: Tables, multiline: Collection[str] = ()) -> None:
     """Convert the delimited files of each named input to a typed table, so that later passes never parse text.
 
-    The `multiline` inputs may have line breaks inside quotes. In the `verbatim` ones, tokens such as NA stay text.
+    The `multiline` inputs are known to have line breaks inside quotes.
     """
     require_inputs(tables.spark, paths)
 
     def load(name: str) -> None:
-        options = {"missing": () if name in verbatim else MISSING_TOKENS, "multiline": name in multiline}
-        read_delimited(tables.spark, paths[name], JOB_INPUTS[name], store=partial(tables.write, name), **options)
+        store = partial(tables.write, name)
+        read_delimited(tables.spark, paths[name], JOB_INPUTS[name], multiline=name in multiline, store=store)
 
     run_together(tables.spark, load, paths)
 
@@ -170,7 +183,10 @@ def _read_records(spark: SparkSession, path: str, sep: str, multiline: bool) ->
     place = (F.col("_metadata.file_path"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     records = spark.read.text(path, lineSep="\n").select(*place, "value").toDF(*PLACE, "text")
     if multiline:
-        records = materialize(join_quoted_lines(records, sep))
+        limit = int(spark.conf.get(RECORD_LIMIT_SETTING, str(RECORD_LIMIT)))
+        records = materialize(join_quoted_lines(records, sep, limit))
+        if large := records.where("oversized").select("file").first():
+            raise InputError(f"{large.file} has a record that is too large: raise {RECORD_LIMIT_SETTING} from {limit}")
     text = F.col("text")
     trimmed = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     return records.where(~text.isin("", "\r")).withColumn("text", trimmed)
@@ -196,7 +212,7 @@ def _checked(headed: DataFrame, required: Sequence[str], sep: str) -> DataFrame:
     fault, start = F.col("fault"), F.left("text", F.lit(SHOWN_CHARACTERS))
     absent = F.array_join(_absent(required), ", ")
     complaint = (
-        F.when(fault == BROKEN_QUOTE, F.concat(F.lit("has a broken quote in the record that starts: "), start))
+        F.when(fault == BROKEN_QUOTE, F.concat(F.lit(OPEN_QUOTE_COMPLAINT), start))
         .when(F.col("is_header") & (F.transform("fields", field_value) != F.col("header")), "has another header")
         .when(fault == MISSING_COLUMN, F.concat(F.lit("lacks the required columns: "), absent))
         .when(fault == SURPLUS_FIELD, F.concat(F.lit("has a surplus field in the record that starts: "), start))

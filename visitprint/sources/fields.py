@@ -12,9 +12,6 @@ SEPARATOR = ";"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 OPENED = '"(?:[^"]++|"")*+'
 
-# A quote that stays open for longer than this counts as never closed, so that it cannot draw a huge file into one task.
-MAX_RECORD_BYTES = 2**28
-
 
 def without_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -38,11 +35,12 @@ def header_names(record: Column, sep: str = SEPARATOR) -> Column:
     return F.transform(split_fields(record, sep), field_value)
 
 
-def join_quoted_lines(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
+def join_quoted_lines(lines: DataFrame, sep: str = SEPARATOR, max_bytes: int = 2**31) -> DataFrame:
     """Turn rows of `file`, `block`, `position` and `text` from lines into records, each at the place of its first line.
 
     Blocks are consecutive stretches of a file. Each is joined up by one task, and only a row or two per block meet in
-    the task that follows the quotes through the whole file.
+    the task that follows the quotes through the whole file. A record that leaves its block and is never closed, or is
+    `oversized` beyond `max_bytes`, keeps only its beginning, so that it cannot draw a huge file into one value.
     """
     block, whole_file = ["file", "block"], Window.partitionBy("file").orderBy("block", "piece")
     lines = _with_quote_state(lines, sep)
@@ -54,15 +52,16 @@ def join_quoted_lines(lines: DataFrame, sep: str = SEPARATOR) -> DataFrame:
     )
     is_whole = F.col("ends") & ~F.col("continues")
     parts = pieces.where(~is_whole).withColumn("record", _sum_before(F.col("ends").cast("int"), whole_file))
-    fits = F.sum(F.octet_length("text")).over(Window.partitionBy("file", "record")) <= MAX_RECORD_BYTES
+    record = Window.partitionBy("file", "record")
+    closed, size = F.max("ends").over(record), F.sum(F.octet_length("text")).over(record)
     stitched = (
-        parts.withColumn("fits", fits)
-        .where("fits OR NOT continues")
-        .groupBy("file", "record")
+        parts.withColumns({"closed": closed, "oversized": closed & (size > max_bytes)})
+        .where("closed AND NOT oversized OR NOT continues")
+        .groupBy("file", "record", "oversized")
         .agg(F.min("block").alias("block"), F.min_by("position", "block").alias("position"), _joined_text("block"))
     )
-    columns = [*block, "position", "text"]
-    return pieces.where(is_whole).select(columns).union(stitched.select(columns))
+    columns = [*block, "position", "text", "oversized"]
+    return pieces.where(is_whole).withColumn("oversized", F.lit(False)).select(columns).union(stitched.select(columns))
 
 
 def _with_quote_state(lines: DataFrame, sep: str) -> DataFrame:
