@@ -1,23 +1,21 @@
 """The boosting loop, its stopping rule and the trees it exports."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressor
 
 from visitprint.errors import TrainingError
 from visitprint.learning.boosting import (
     BoostingSettings,
+    Progress,
     RoundQuality,
     early_stopping,
     evaluation_curve,
-    next_budget,
     train_classifier,
     train_with_early_stopping,
 )
-from visitprint.learning.forest import read_forest
+from visitprint.learning.forest import read_tree
 from visitprint.operators.frames import small_frame
 
 EXAMPLES = "user_id string, target int, features array<double>"
@@ -53,45 +51,45 @@ def test_tuning_can_wait_for_the_log_loss_alone():
     assert early_stopping(curve, BoostingSettings(patience=2), watch_auc=False) == (5, 3)
 
 
-def test_the_trees_as_read_predict_like_mllib(spark):
-    _, _, examples = checkerboard(spark, 300, seed=1)
-    points = examples.withColumn("point", array_to_vector("features"))
-    model = GBTClassifier(featuresCol="point", labelCol="target", maxIter=4, minInstancesPerNode=9).fit(points)
-    features, expected = zip(*model.transform(points).select("features", vector_to_array("probability")[1]).collect())
-    forest, matrix = read_forest(spark, model), np.array(features)
-    assert 1 / (1 + np.exp(-forest.margins(matrix))) == pytest.approx(expected, abs=1e-12)
-    assert all((tree.sizes == np.bincount(tree.leaves(matrix), minlength=32)).all() for tree in forest.trees)
+def test_a_tree_as_read_predicts_like_mllib(spark):
+    matrix, targets, _ = checkerboard(spark, 300, seed=1)
+    cuts = [np.linspace(-2, 2, 31)] * 3
+    bins = np.searchsorted(cuts[0], matrix).astype(float)
+    examples = small_frame(spark, zip(map(str, range(300)), targets.tolist(), bins.tolist()), EXAMPLES)
+    points = examples.withColumn("features", array_to_vector("features"))
+    model = RandomForestRegressor(labelCol="target", numTrees=1, minInstancesPerNode=9).fit(points)
+    expected = [0.5 * row.prediction for row in model.transform(points).collect()]
+    assert read_tree(model.toDebugString, 5, cuts, 0.5).output(matrix).tolist() == expected
 
 
 @pytest.mark.parametrize("row_fraction", [BoostingSettings.row_fraction, 1.0], ids=["defaults", "all rows"])
-def test_every_leaf_is_a_shrunken_step_along_the_gradient_that_all_earlier_trees_leave(spark, row_fraction):
+def test_every_leaf_is_a_shrunken_newton_step_on_what_all_earlier_trees_leave(spark, row_fraction):
     matrix, targets, examples = checkerboard(spark, 400, seed=2)
     if row_fraction < 1:
         # Only where all users of a leaf are alike can its value be known without knowing the tree's sample.
         matrix = (matrix[:, :2] > [0.2, -0.2]).astype(np.float32)
         examples = small_frame(spark, zip(map(str, range(400)), targets.tolist(), matrix.tolist()), EXAMPLES)
     forest = train_classifier(examples, BoostingSettings(max_rounds=12, row_fraction=row_fraction))
-    for earlier, tree in enumerate(forest.trees[1:], 1):
-        residuals, leaves = targets - 1 / (1 + np.exp(-forest.first(earlier).margins(matrix))), tree.leaves(matrix)
-        # MLlib's loss is twice the log loss and its margin half the log-odds, which makes the step eight residuals.
-        assert all(tree.values[leaf] == pytest.approx(0.05 * 8 * residuals[leaves == leaf].mean()) for leaf in leaves)
-
-
-@pytest.mark.parametrize("budget", [51, 132, 600])
-def test_a_near_miss_costs_less_than_a_doubled_budget(budget):
-    raised = {stop: next_budget(budget, stop, patience=50) for stop in range(budget + 1, budget + 51)}
-    assert all(stop <= rounds for stop, rounds in raised.items())
-    assert 1.25 * budget < raised[budget + 1] < 1.3 * budget and raised[budget + 50] == 2 * budget
-
-
-def test_the_budget_grows_until_the_rule_fires_and_changes_no_tree(spark, monkeypatch):
-    monkeypatch.setattr("visitprint.learning.boosting.EXPECTED_PROGRESS", 0.015)
-    (_, _, train), (_, _, valid) = checkerboard(spark, 500, seed=5), checkerboard(spark, 300, seed=6)
-    settings = BoostingSettings(patience=2, max_rounds=14, leaves=4)
-    forest, _, kept = train_with_early_stopping(train, valid, settings, watch_auc=False)
-    assert kept > 3 * settings.patience
-    shorter = train_classifier(train, replace(settings, max_rounds=5))
-    assert all(np.allclose(tree.values, same.values) for tree, same in zip(forest.trees, shorter.trees))
+    for earlier, tree in enumerate(forest.trees):
+        chances, leaves = 1 / (1 + np.exp(-forest.first(earlier).margins(matrix))), tree.leaves(matrix)
+        residuals, curvatures = np.bincount(leaves, targets - chances), np.bincount(leaves, chances * (1 - chances))
+        assert tree.values[leaves] == pytest.approx(0.05 * residuals[leaves] / curvatures[leaves])
+        assert (tree.sizes == np.bincount(leaves, minlength=32)).all()
+
+
+def test_each_round_is_fitted_once_up_to_the_stop_and_a_pause_changes_nothing(spark, monkeypatch):
+    events, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: events.append("fit") or fit(self, rows))
+    monkeypatch.setattr("visitprint.learning.boosting.REPORT_EVERY", 3)
+    (_, _, train), (_, _, valid) = checkerboard(spark, 200, seed=5), checkerboard(spark, 200, seed=6)
+    arguments = train, valid, BoostingSettings(patience=3, leaves=4, learning_rate=1.0)
+    forest, curve, kept = train_with_early_stopping(*arguments, report=lambda done: events.append(len(done.curve)))
+    assert forest.rounds == kept + 3 == events.count("fit") and events[:5] == ["fit", "fit", "fit", 3, "fit"]
+    events.clear()
+    paused = Progress(*train_with_early_stopping(*arguments, until=2)[:2])
+    continued, same_curve, same_round = train_with_early_stopping(*arguments, start=paused)
+    assert (continued.to_document(), same_round, len(events)) == (forest.to_document(), kept, forest.rounds)
+    assert np.allclose(same_curve, curve, rtol=1e-12)
 
 
 def test_an_interaction_is_learned_whatever_the_row_order(spark):

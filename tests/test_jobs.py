@@ -9,7 +9,7 @@ from visitprint import jobs
 from visitprint.cli import main
 from visitprint.features.layout import FeatureLayout
 from visitprint.learning.boosting import BoostingSettings
-from visitprint.learning.model import save_model
+from visitprint.learning.model import load_model, save_model
 from visitprint.operators.workspace import shared_folder
 from visitprint.sources.folders import list_names
 from visitprint.sources.schemas import JOB_INPUTS, REQUESTS, ROW_ORDER
@@ -41,7 +41,7 @@ def test_the_job_runs_resumes_and_retrains_when_its_inputs_change(spark, inputs,
     command += MULTILINE
     assert main(command) == 0
     predictions = read_export(output / "predictions", ";")
-    roster_ids = ["u4", "", "new", "u1", "", "NA", 'q";,', "crawler", "u4", "new", " ", "timeless", ""]
+    roster_ids = ["u4", "", "new", "u1", "", "", 'q";,', "crawler", "u4", "new", " ", "timeless", ""]
     assert [row["user_id"] for row in predictions] == roster_ids
     assert {row["target"] for row in predictions} <= {"0", "1"}
     features = read_export(output / "train_features", ",")
@@ -63,6 +63,16 @@ def test_the_job_runs_resumes_and_retrains_when_its_inputs_change(spark, inputs,
     assert "Kept round" in caplog.text
 
 
+def test_paused_training_goes_on_from_its_saved_state(spark, awkward_folder, tmp_path):
+    command = ["train", "--tables", awkward_folder, "--output", str(tmp_path)]
+    assert main([*command, "--max-rounds", "4", "--min-leaf-users", "1", "--until", "2"]) == 0
+    assert not (tmp_path / "model").exists()
+    assert main([*command, "--resume"]) == 0
+    paused, final = (load_model(spark, str(tmp_path / name)) for name in (jobs.UNFINISHED, "model"))
+    assert len(paused.open_curve) == 2 and final.finished and final.settings == paused.settings
+    assert final.forest.first(1).to_document() == paused.forest.first(1).to_document()
+
+
 def test_a_finished_job_leaves_no_intermediate_table(spark, inputs, tmp_path):
     before = set(list_names(spark, shared_folder(spark)))
     paths, settings = jobs.input_paths(str(inputs)), BoostingSettings(max_rounds=2)

@@ -76,11 +76,13 @@ def build_parser() -> argparse.ArgumentParser:
     for subparser in (whole, loading):
         for name, file in jobs.INPUT_FILES.items():
             subparser.add_argument(_flag(name), metavar="PATH", help=f"read this instead of {file}")
-        subparser.add_argument("--multiline", **TABLE_NAMES, help="inputs that may have line breaks inside quotes")
+        subparser.add_argument("--multiline", **TABLE_NAMES, help="inputs known to have line breaks inside quotes")
     loading.add_argument("--only", **TABLE_NAMES, help="load just these tables")
     for subparser in (whole, training):
         for setting in fields(BoostingSettings):
             subparser.add_argument(_flag(setting.name), type=setting.type, default=setting.default, help="%(default)s")
+    training.add_argument("--until", type=int, metavar="ROUND", help="pause after this round, saving the state")
+    training.add_argument("--resume", action="store_true", help="go on from the saved state, with its settings")
     add(score, "tables", "model", "predictions")
     add(ingest, "tables", "store")
 
@@ -115,7 +117,8 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Export the training features, and train and save a model."""
-    jobs.train(Tables(spark, options.tables), options.output, _settings(options))
+    tables = Tables(spark, options.tables)
+    jobs.train(tables, options.output, _settings(options), until=options.until, resume=options.resume)
 
 
 def score(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,7 +1,7 @@
 """The batch job from end to end: input files, features, model, predictions.
 
 The output folder receives `tables` (the typed inputs), `train_features`, `model`, `predictions` and `scores` (the
-predictions with their probabilities, as Parquet).
+predictions with their probabilities, as Parquet). Training can be resumed from `unfinished_model`.
 """
 
 import hashlib
@@ -13,9 +13,9 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from visitprint.learning.boosting import BoostingSettings
-from visitprint.learning.model import load_model, save_model
+from visitprint.learning.model import UserModel, load_model, save_model
 from visitprint.learning.scoring import score_users
-from visitprint.learning.training import TrainingData, TrainingRun, prepare_training, train_model
+from visitprint.learning.training import TrainingData, TrainingRun, continue_training, prepare_training, train_model
 from visitprint.operators.workspace import temporary_tables
 from visitprint.sources.delimited import load_inputs, require_inputs
 from visitprint.sources.exports import write_features, write_predictions
@@ -35,6 +35,7 @@ INPUT_FILES = {
 }
 TRAINING_INPUTS = ("train_log", "train_labels", "referer_vectors", "geo_info")
 SCORING_INPUTS = ("test_log", "test_users", "referer_vectors", "geo_info")
+UNFINISHED = "unfinished_model"
 
 
 def input_paths(folder: str) -> dict[str, str]:
@@ -51,22 +52,25 @@ def train_and_score(
 ) -> DataFrame:
     """Run the whole job on six semicolon-separated inputs and return one prediction per roster row.
 
-    All inputs are loaded first, so a malformed one stops the job before a model or predictions are written. The
-    `multiline` inputs may have line breaks inside quotes. Roster ids are kept as written, even ones such as NA.
-    If `output` already holds a model of the same training files and settings, the job resumes with scoring.
+    All inputs are loaded first, so a malformed one stops the job before a model or predictions are written. Naming the
+    inputs with line breaks inside quotes in `multiline` saves a failed attempt to read them. If `output` already holds
+    a model of the same training files and settings, the job resumes with scoring, or if it is unfinished, training.
     """
     require_inputs(spark, inputs)
     fingerprint = _fingerprint(spark, inputs, settings)
+
+    def is_saved(path: str) -> bool:
+        return has_document(spark, path) and read_document(spark, path).get("trained_on") == fingerprint
+
     model_path = f"{output}/model"
-    resumed = has_document(spark, model_path) and read_document(spark, model_path).get("trained_on") == fingerprint
+    resumed = is_saved(model_path)
     tables = Tables(spark, f"{output}/tables")
     with temporary_tables(spark):
-        needed = {name: inputs[name] for name in (SCORING_INPUTS if resumed else INPUT_FILES)}
-        load_inputs(needed, tables, multiline, verbatim=["test_users"])
+        load_inputs({name: inputs[name] for name in (SCORING_INPUTS if resumed else INPUT_FILES)}, tables, multiline)
         if resumed:
             log.info("Resuming from the model saved at %s", model_path)
         else:
-            train(tables, output, settings, fingerprint)
+            train(tables, output, settings, fingerprint, resume=is_saved(f"{output}/{UNFINISHED}"))
     with temporary_tables(spark):
         return replace_table(score(tables, model_path, f"{output}/predictions"), f"{output}/scores")
 
@@ -76,13 +80,28 @@ def training_data(tables: Tables, seed: int = BoostingSettings.seed) -> Training
 
 
 def train(
-    tables: Tables, output: str, settings: BoostingSettings = BoostingSettings(), fingerprint: str | None = None
+    tables: Tables,
+    output: str,
+    settings: BoostingSettings = BoostingSettings(),
+    fingerprint: str | None = None,
+    until: int | None = None,
+    resume: bool = False,
 ) -> TrainingRun:
-    """Export the labelled users' features, then train and save the model. A saved model means that both are done."""
-    data = training_data(tables, settings.seed)
+    """Export the labelled users' features, then train and save the model. A saved model means that both are done.
+
+    Every 50 rounds, and if training pauses after round `until`, its state is saved as `unfinished_model`. With
+    `resume`, training goes on from there, under the settings it was started with.
+    """
+    spark, unfinished = tables.spark, f"{output}/{UNFINISHED}"
+    earlier = load_model(spark, unfinished) if resume else None
+    data = training_data(tables, (earlier.settings if earlier else settings).seed)
     write_features(data.examples, data.layout.feature_names, f"{output}/train_features")
-    run = train_model(data, settings)
-    save_model(tables.spark, replace(run.model, trained_on=fingerprint), f"{output}/model")
+
+    def save(model: UserModel) -> None:
+        save_model(spark, replace(model, trained_on=fingerprint), f"{output}/model" if model.finished else unfinished)
+
+    run = continue_training(data, earlier, until, save) if earlier else train_model(data, settings, until, save)
+    save(run.model)
     return run
 
 

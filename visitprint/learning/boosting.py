@@ -1,42 +1,47 @@
-"""Gradient-boosted trees for the log loss, with early stopping.
+"""Gradient-boosted trees for the log loss, which stop early and can be continued.
 
-MLlib's `GBTClassifier` does the boosting. It bins the users once and carries their margins from round to round, so
-every tree fits the gradient that all earlier trees leave, at a cost that doesn't grow. Its first tree is the starting
-model and is not scaled by the learning rate.
+Each round, MLlib fits one regression tree to the Newton step that all earlier rounds leave: the residual divided by the
+curvature of the loss, weighted by that curvature. A round depends only on the earlier trees and its own number, so a
+saved forest is continued exactly as an unbroken run would have gone on.
 
-It has no patience rule and cannot continue a model. So a budget of rounds is fitted, and raised until the stopping
-rule fires within it. A longer fit repeats the trees of a shorter one. From about 1.2 million users on, the first budget
-is already the limit, so nothing is fitted twice.
+The stopping rule says which round is the earliest at which it could fire. Rounds are validated together up to there,
+so no tree is fitted twice and none beyond the stop.
 """
 
-import logging
-import math
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitprint.errors import TrainingError
-from visitprint.learning.forest import Forest, read_forest, to_matrix, tree_input
+from visitprint.learning.forest import Forest, Tree, read_tree, to_matrix, tree_input
 from visitprint.learning.metrics import evaluate_variants
+from visitprint.operators.matrices import as_arrays, sum_over_batches
 from visitprint.operators.sampling import SEED, fix_partitions
 
-log = logging.getLogger(__name__)
+REPORT_EVERY = 50
 
-# More users per leaf delay overfitting. This scales that into a first budget of rounds, and never changes a result.
-EXPECTED_PROGRESS = 1.4
-MIN_GROWTH, MAX_GROWTH = 1.25, 2.0
+# New trees are applied on top of the cached margins until this many have gathered.
+TREES_PER_CACHE = 10
+
+# The lower bound keeps the step of a confidently wrong user finite.
+NEWTON_STEP = (
+    "1 / (1 + exp(-margin)) AS probability",
+    "greatest(probability * (1 - probability), 1e-4) AS curvature",
+    "(target - probability) / curvature AS step",
+)
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`leaves` is rounded up to a power of two."""
+    """`leaves` is rounded up to a power of two. At most `bin_users` users set the bins; all users fit the trees."""
 
     learning_rate: float = 0.05
     leaves: int = 31
@@ -47,12 +52,13 @@ class BoostingSettings:
     patience: int = 50
     min_leaf_users: int = 20
     bins: int = 32
+    bin_users: int = 20_000
 
     def __post_init__(self) -> None:
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise TrainingError("The learning rate and the row and feature fractions must lie in (0, 1]")
-        if min(self.max_rounds, self.patience, self.min_leaf_users) < 1:
-            raise TrainingError("max_rounds, patience and min_leaf_users must be at least 1")
+        if min(self.max_rounds, self.patience, self.min_leaf_users, self.bin_users) < 1:
+            raise TrainingError("max_rounds, patience, min_leaf_users and bin_users must be at least 1")
         if min(self.leaves, self.bins) < 2:
             raise TrainingError("A tree needs at least two leaves and two bins")
 
@@ -64,61 +70,134 @@ class RoundQuality(NamedTuple):
     auc: float | None
 
 
+class Progress(NamedTuple):
+    """The rounds fitted so far, and the validation quality after each."""
+
+    forest: Forest = Forest()
+    curve: Sequence[RoundQuality] = ()
+
+
 class Booster:
-    """Fits forests of any length to fixed rows of `user_id`, `target` and `features`."""
+    """Adds rounds to forests, on fixed rows of `user_id`, `target` and `features`."""
 
     def __init__(self, train: DataFrame, settings: BoostingSettings):
         users, positives = train.selectExpr("count(*)", "count_if(target = 1)").first()
         if not 0 < positives < users:
             raise TrainingError("The training users must include both classes")
-        self.settings, self.users = settings, users
+        self.settings, self._depth = settings, (settings.leaves - 1).bit_length()
         inputs = train.select("user_id", "target", tree_input(F.col("features")).alias("features"))
-        self._rows = fix_partitions(inputs, "user_id", users).withColumn("features", array_to_vector("features"))
-
-    def fit(self, rounds: int) -> Forest:
-        settings = self.settings
-        learner = GBTClassifier(
-            labelCol="target",
-            maxIter=rounds,
-            stepSize=settings.learning_rate,
-            maxDepth=(settings.leaves - 1).bit_length(),
+        self._rows = fix_partitions(inputs, "user_id", users)
+        self._cuts = fit_cuts(self._rows, users, settings)
+        self._learner = RandomForestRegressor(
+            featuresCol="bins",
+            labelCol="step",
+            weightCol="curvature",
+            numTrees=1,
+            bootstrap=False,
+            maxDepth=self._depth,
             maxBins=settings.bins,
             minInstancesPerNode=settings.min_leaf_users,
             subsamplingRate=settings.row_fraction,
             featureSubsetStrategy=str(float(settings.feature_fraction)),
-            seed=settings.seed,
         )
-        return read_forest(self._rows.sparkSession, learner.fit(self._rows))
+
+    def extend(self, forest: Forest, rounds: int) -> Forest:
+        """The forest grown to this many rounds."""
+        grown = forest
+        while grown.rounds < rounds:
+            grown = Forest((*grown.trees, *self._fit_trees(grown, min(rounds - grown.rounds, TREES_PER_CACHE))))
+        return Forest((*forest.trees, *_with_sizes(grown.trees[forest.rounds :], self._rows)))
+
+    def _fit_trees(self, forest: Forest, count: int) -> list[Tree]:
+        features, trees = F.col("features"), []
+        columns = _binned(features, self._cuts).alias("bins"), forest.margin(features).alias("cached_margin")
+        rows = self._rows.select("target", "features", *columns).persist()
+        try:
+            for number in range(forest.rounds, forest.rounds + count):
+                steps = rows.withColumn("margin", _margin_after(trees)).selectExpr("bins", *NEWTON_STEP)
+                model = self._learner.setSeed(self.settings.seed + number).fit(steps)
+                trees.append(read_tree(model.toDebugString, self._depth, self._cuts, self.settings.learning_rate))
+        finally:
+            rows.unpersist()
+        return trees
+
+
+def fit_cuts(rows: DataFrame, users: int, settings: BoostingSettings) -> list[np.ndarray]:
+    """Per feature, the ascending bounds of bins with about equally many users, halfway between observed values."""
+    lot = F.pmod(F.xxhash64("user_id", F.lit(settings.seed)), F.lit(users))
+    drawn = rows.where(lot < 2 * settings.bin_users + 100).orderBy(lot, "user_id").limit(settings.bin_users)
+
+    def bounds(column: np.ndarray) -> np.ndarray:
+        values, counts = np.unique(column.astype(float), return_counts=True)
+        halfway = (values[:-1] + values[1:]) / 2
+        if len(values) <= settings.bins:
+            return halfway
+        reached = counts.cumsum().searchsorted(np.arange(1, settings.bins) * len(column) / settings.bins)
+        return halfway[np.unique(reached.clip(max=len(halfway) - 1))]
+
+    return list(map(bounds, to_matrix(drawn.toArrow()["features"].combine_chunks()).T))
+
+
+def _binned(features: Column, cuts: Sequence[np.ndarray]) -> Column:
+    @F.arrow_udf("array<double>")
+    def bin_numbers(batch: pa.Array) -> pa.Array:
+        return as_arrays(np.column_stack(list(map(np.searchsorted, cuts, to_matrix(batch).T))).astype(float))
+
+    return array_to_vector(bin_numbers(features))
+
+
+def _margin_after(trees: Sequence[Tree]) -> Column:
+    """The cached margin plus the outputs of a few more trees. They enter as data, so the plan stays the same."""
+    if not trees:
+        return F.col("cached_margin")
+    nodes = json.dumps(Forest(tuple(trees)).to_document()["trees"])
+    table = f"from_json('{nodes}', 'array<struct<features array<int>, thresholds array<double>, values array<double>>>')"
+    goes_right = "int(features[greatest(tree.features[node], 0)] > tree.thresholds[node])"
+    leaf = f"aggregate(sequence(1, {trees[0].depth}), 0, (node, level) -> 2 * node + 1 + {goes_right})"
+    output = f"tree.values[{leaf} - {len(trees[0].features)}]"
+    return F.expr(f"aggregate({table}, cached_margin, (margin, tree) -> margin + {output})")
+
+
+def _with_sizes(trees: Sequence[Tree], rows: DataFrame) -> list[Tree]:
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        matrix = to_matrix(batch["features"])
+        return np.array([np.bincount(tree.leaves(matrix), minlength=len(tree.sizes)) for tree in trees])
+
+    totals = sum_over_batches(rows.select("features"), count, np.shape([tree.sizes for tree in trees]))
+    return [replace(tree, sizes=sizes) for tree, sizes in zip(trees, totals.astype(np.int64))]
 
 
 def train_classifier(train: DataFrame, settings: BoostingSettings) -> Forest:
     """Boost for exactly `max_rounds` rounds."""
-    return Booster(train, settings).fit(settings.max_rounds)
+    return Booster(train, settings).extend(Forest(), settings.max_rounds)
 
 
 def train_with_early_stopping(
-    train: DataFrame, valid: DataFrame, settings: BoostingSettings, watch_auc: bool = True
+    train: DataFrame,
+    valid: DataFrame,
+    settings: BoostingSettings,
+    watch_auc: bool = True,
+    start: Progress = Progress(),
+    until: int | None = None,
+    report: Callable[[Progress], None] | None = None,
 ) -> tuple[Forest, list[RoundQuality], int]:
-    """The forest up to the round where training stopped, its validation curve, and the round to keep."""
-    booster = Booster(train, settings)
-    users_per_leaf = booster.users / settings.leaves
-    budget = settings.patience + math.ceil(EXPECTED_PROGRESS * math.cbrt(users_per_leaf) / settings.learning_rate)
+    """The forest up to the round where training stopped, its validation curve, and the round to keep.
+
+    Training goes on from `start`, and pauses after round `until` at the latest. `report` is called every
+    `REPORT_EVERY` rounds, before the next is fitted.
+    """
+    booster, forest, curve = Booster(train, settings), start.forest, list(start.curve)
     while True:
-        forest = booster.fit(min(budget, settings.max_rounds))
-        curve = evaluation_curve(forest, valid, range(1, forest.rounds + 1))
-        if not curve:
-            raise TrainingError("Early stopping needs at least one validation user")
         last, kept = early_stopping(curve, settings, watch_auc)
-        log.info("Grown %d rounds; valid log loss %.4f at round %d", forest.rounds, curve[kept - 1].log_loss, kept)
-        if last <= forest.rounds:
-            return forest.first(last), curve[:last], kept
-        budget = next_budget(budget, last, settings.patience)
-
-
-def next_budget(budget: int, earliest_stop: int, patience: int) -> int:
-    """A larger budget of rounds: double while the model still gains, and less the longer it has been stalling."""
-    patience_left = (earliest_stop - budget) / patience
-    return math.ceil(budget * (MIN_GROWTH + (MAX_GROWTH - MIN_GROWTH) * patience_left))
+        goal = min(last, until or last, forest.rounds - forest.rounds % REPORT_EVERY + REPORT_EVERY)
+        if goal <= forest.rounds:
+            return forest, curve, kept
+        forest = booster.extend(forest, goal)
+        curve += evaluation_curve(forest, valid, range(len(curve) + 1, goal + 1))
+        if len(curve) < goal:
+            raise TrainingError("Early stopping needs at least one validation user")
+        if report and goal % REPORT_EVERY == 0:
+            report(Progress(forest, curve))
 
 
 def early_stopping(

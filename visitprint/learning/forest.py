@@ -4,22 +4,23 @@ MLlib grows the trees, but its models cannot be cut off at a round, and they giv
 in arrays allows both, and makes the saved model one small document.
 """
 
+import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from visitprint.errors import TrainingError
 from visitprint.functions.values import sigmoid
 from visitprint.operators.matrices import as_matrix
-from visitprint.operators.workspace import temporary_folder, temporary_tables
 
 LARGEST_INPUT = 3e38
 NO_SPLIT = -1
+DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 def tree_input(features: Column) -> Column:
@@ -42,7 +43,7 @@ def node_totals(per_leaf: np.ndarray) -> np.ndarray:
 class Tree:
     """A complete binary tree in heap order. A branch that ends early is padded with splits that always go left.
 
-    Each leaf has its addition to the log-odds in `values`, and the training users it was fitted to in `sizes`.
+    Each leaf has its addition to the log-odds in `values`, and the training users who reach it in `sizes`.
     """
 
     features: np.ndarray
@@ -77,7 +78,7 @@ class Tree:
 class Forest:
     """One tree per boosting round. The log-odds of class 1, its margin, is the sum of the trees' outputs."""
 
-    trees: tuple[Tree, ...]
+    trees: tuple[Tree, ...] = ()
 
     @property
     def rounds(self) -> int:
@@ -109,29 +110,19 @@ class Forest:
         return cls(tuple(trees))
 
 
-def read_forest(spark: SparkSession, model: GBTClassificationModel) -> Forest:
-    """The trees of an MLlib model, from the node table that its writer saves. MLlib's margin is half the log-odds."""
-    with temporary_tables(spark):
-        folder = f"{temporary_folder(spark, 'trees')}/model"
-        model.write().session(spark).save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*").toArrow().to_pylist()
-    nodes = {(node["treeID"], node["id"]): node for node in saved}
-    width = 2 ** model.getMaxDepth()
-
-    def read_tree(number: int, weight: float) -> Tree:
-        splits = np.full(width - 1, NO_SPLIT), np.full(width - 1, sys.float_info.max)
-        tree = Tree(*splits, np.zeros(width), np.zeros(width, np.int64))
-        pending = [(0, nodes[number, 0])]
-        while pending:
-            place, node = pending.pop()
-            if node["leftChild"] < 0:
-                leaf = tree.first_leaf(place)
-                tree.values[leaf], tree.sizes[leaf] = 2 * weight * node["prediction"], node["rawCount"]
-            else:
-                tree.features[place] = node["split"]["featureIndex"]
-                (tree.thresholds[place],) = node["split"]["leftCategoriesOrThreshold"]
-                pending.append((2 * place + 1, nodes[number, node["leftChild"]]))
-                pending.append((2 * place + 2, nodes[number, node["rightChild"]]))
-        return tree
-
-    return Forest(tuple(read_tree(number, weight) for number, weight in enumerate(model.treeWeights)))
+def read_tree(description: str, depth: int, cuts: Sequence[np.ndarray], rate: float) -> Tree:
+    """The tree in an MLlib model's `toDebugString`, which was fitted to the bins between `cuts`, scaled by `rate`."""
+    width = 2**depth
+    splits = np.full(width - 1, NO_SPLIT), np.full(width - 1, sys.float_info.max)
+    tree = Tree(*splits, np.zeros(width), np.zeros(width, np.int64))
+    pending = [0]
+    for feature, last_bin, prediction in DESCRIBED_NODE.findall(description):
+        node = pending.pop()
+        if prediction:
+            tree.values[tree.first_leaf(node)] = rate * float(prediction)
+        else:
+            tree.features[node], tree.thresholds[node] = int(feature), cuts[int(feature)][int(float(last_bin))]
+            pending += [2 * node + 2, 2 * node + 1]
+    if pending:
+        raise TrainingError(f"Cannot read this tree: {description}")
+    return tree

@@ -1,7 +1,8 @@
 """From requests and labels to a validated model."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,14 @@ from visitprint.errors import TrainingError
 from visitprint.features.layout import FeatureLayout, fit_layout
 from visitprint.features.matrix import assemble_features, user_features
 from visitprint.features.vocabulary import TOP_N
-from visitprint.learning.boosting import BoostingSettings, RoundQuality, evaluation_curve, train_with_early_stopping
+from visitprint.learning.boosting import (
+    BoostingSettings,
+    Progress,
+    RoundQuality,
+    early_stopping,
+    evaluation_curve,
+    train_with_early_stopping,
+)
 from visitprint.learning.forest import Forest
 from visitprint.learning.labels import labelled_users
 from visitprint.learning.model import UserModel
@@ -20,8 +28,6 @@ from visitprint.sources.schemas import select_components
 
 log = logging.getLogger(__name__)
 
-REPORT_EVERY = 50
-
 
 @dataclass(frozen=True)
 class TrainingData:
@@ -76,18 +82,64 @@ def prepare_training(
     return TrainingData(layout, materialize(users.join(features, "user_id")))
 
 
-def train_model(data: TrainingData, settings: BoostingSettings = BoostingSettings()) -> TrainingRun:
+def train_model(
+    data: TrainingData,
+    settings: BoostingSettings = BoostingSettings(),
+    until: int | None = None,
+    on_report: Callable[[UserModel], None] | None = None,
+) -> TrainingRun:
     """Boost on the train users until the valid users stop gaining, and keep the best round.
 
     The valid users choose the round and also give the reported figures, which are therefore slightly optimistic.
+    Every 50 rounds the quality on both sets is logged and `on_report` gets the unfinished model, so that it can be
+    saved. If training is not over after round `until`, it pauses there and the model is unfinished too.
     """
-    grown, curve, kept = train_with_early_stopping(data.train, data.valid, settings)
-    on_valid = curve[REPORT_EVERY - 1 :: REPORT_EVERY]
-    on_train = evaluation_curve(grown, data.train, [point.round for point in on_valid]) if on_valid else []
-    for train, valid in zip(on_train, on_valid):
-        log.info("Round %d: train %s; valid %s", train.round, describe(train), describe(valid))
-    log.info("Kept round %d of %d: valid %s", kept, grown.rounds, describe(curve[kept - 1]))
-    model = UserModel(data.layout, grown.first(kept), settings, curve[kept - 1], {"train": on_train, "valid": on_valid})
+    return _train(data, settings, Progress(), [], until, on_report)
+
+
+def continue_training(
+    data: TrainingData,
+    model: UserModel,
+    until: int | None = None,
+    on_report: Callable[[UserModel], None] | None = None,
+) -> TrainingRun:
+    """`train_model`, going on from an unfinished model of the same data. None of its rounds is fitted again."""
+    if model.finished:
+        raise TrainingError("This model is finished, so there is nothing to continue")
+    if model.layout.slots != data.layout.slots:
+        raise TrainingError("This model was started on data with other vocabularies or features")
+    start = Progress(model.forest, model.open_curve)
+    return _train(data, model.settings, start, list(model.history["train"]), until, on_report)
+
+
+def _train(
+    data: TrainingData,
+    settings: BoostingSettings,
+    start: Progress,
+    on_train: list[RoundQuality],
+    until: int | None,
+    on_report: Callable[[UserModel], None] | None,
+) -> TrainingRun:
+    def unfinished(forest: Forest, curve: Sequence[RoundQuality]) -> UserModel:
+        history = {"train": list(on_train), "valid": [curve[point.round - 1] for point in on_train]}
+        return UserModel(data.layout, forest, settings, curve[-1], history, open_curve=list(curve))
+
+    def report(progress: Progress) -> None:
+        rounds = progress.forest.rounds
+        on_train.extend(evaluation_curve(progress.forest, data.train, [rounds]))
+        log.info("Round %d: train %s; valid %s", rounds, describe(on_train[-1]), describe(progress.curve[-1]))
+        if on_report:
+            on_report(unfinished(*progress))
+
+    if until is not None and until < 1:
+        raise TrainingError("Training cannot pause before its first round")
+    grown, curve, kept = train_with_early_stopping(data.train, data.valid, settings, True, start, until, report)
+    model = unfinished(grown, curve)
+    if early_stopping(curve, settings)[0] > grown.rounds:
+        log.info("Paused after round %d: valid %s", grown.rounds, describe(curve[-1]))
+    else:
+        log.info("Kept round %d of %d: valid %s", kept, grown.rounds, describe(curve[kept - 1]))
+        model = replace(model, forest=grown.first(kept), validation=curve[kept - 1], open_curve=[])
     return TrainingRun(model, data, grown, curve)
 
 

@@ -51,8 +51,8 @@ def stratified_folds(users: DataFrame, folds: int = 5, seed: int = SEED) -> Data
 def fix_partitions(rows: DataFrame, key: str, count: int) -> DataFrame:
     """Lay `count` rows out by their key. MLlib seeds its draws by partition, so this makes a fit repeatable.
 
-    The number of partitions follows the rows and not the cluster: 2 for 15,000 rows, 16 for a million. Each
+    The number of partitions follows the rows and not the cluster: 4 for 15,000 rows, 31 for a million. Each
     partition sends its own histograms at every level of every tree, so more of them would cost more than they save.
     """
-    partitions = math.ceil(max(1, math.sqrt(count) / 64, count / MAX_ROWS_PER_TASK))
+    partitions = max(1, round(math.sqrt(count) / 32), math.ceil(count / MAX_ROWS_PER_TASK))
     return checkpoint(rows.repartition(partitions, key).sortWithinPartitions(key))

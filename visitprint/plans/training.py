@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprint.jobs import training_data
-from visitprint.learning import experiments, labels, metrics, page_vectors, propagation, segments, training
+from visitprint.jobs import UNFINISHED, training_data
+from visitprint.learning import backtesting, experiments, labels, metrics, page_vectors, propagation, segments, training
 from visitprint.learning.baselines import fit_logistic
 from visitprint.learning.encoding import encode_domains
 from visitprint.learning.explanations import permutation_importance
-from visitprint.learning.model import predict, save_model
+from visitprint.learning.model import load_model, predict, save_model
 from visitprint.learning.node_table import node_table
 from visitprint.operators import sampling
 from visitprint.operators.workspace import materialize, output_folder
@@ -17,6 +17,8 @@ from visitprint.plans.sql_fragments import DOMAIN, LABELS
 from visitprint.sources.folders import replace_table, write_document
 from visitprint.sources.tables import Tables
 
+FIRST_RUN_ROUNDS = 20
+
 
 def labelled_users(spark: SparkSession, folder: str) -> DataFrame:
     """One label per user, for the users who have requests and can be trained on."""
@@ -41,6 +43,38 @@ def train_model(spark: SparkSession, folder: str, output: str | None = None) ->
     return predict(run.model.forest, run.data.examples)
 
 
+def continue_training(
+    spark: SparkSession, folder: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Load an unfinished `model`, train it to the end and save it. Without one, 20 rounds are trained and saved first.
+
+    Returns every labelled user's chance of class 1 by both models, with the kept round and the last one fitted.
+    """
+    tables, path = Tables(spark, folder), output_folder(spark, output, "models")
+    data = training_data(tables, load_model(spark, model).settings.seed) if model else training_data(tables)
+    if not model:
+        model = f"{path}/{UNFINISHED}"
+        save_model(spark, training.train_model(data, until=FIRST_RUN_ROUNDS).model, model)
+    saved = load_model(spark, model)
+    run = training.continue_training(data, saved)
+    save_model(spark, run.model, f"{path}/model")
+    return data.examples.select(
+        *("user_id", "target", "split"),
+        saved.forest.probability(F.col("features")).alias("saved_probability"),
+        run.model.forest.probability(F.col("features")).alias("probability"),
+        F.lit(run.model.forest.rounds).alias("kept_round"),
+        F.lit(run.grown.rounds).alias("last_round"),
+    )
+
+
+def backtest_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train on the weeks before the median request's, and score each later week. Saves the quality by week and role."""
+    tables = Tables(spark, folder)
+    scores = backtesting.backtest(tables.train_log, tables.train_labels, tables.referer_vectors, tables.geo_info)
+    replace_table(backtesting.weekly_quality(scores), output_folder(spark, output, "backtest report"))
+    return scores
+
+
 def export_model_trees(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Train the classifier and export it as a table of tree `nodes`, beside the `layout` that names their features."""
     run, path = _train(spark, folder), output_folder(spark, output, "tree export")
