@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm.samples import prose, with_clashes
 from visitprint.errors import TrainingError
-from visitprint.llm.extraction import extract_main_text, train_block_tree
-from visitprint.llm.html_blocks import split_blocks
+from visitprint.llm.extraction import Split, extract_main_text, train_block_tree
+from visitprint.llm.html_blocks import FURNITURE_WORDS, split_blocks
 from visitprint.llm.queries import main_texts, read_table
 from visitprint.llm.starter_pages import ARTICLE_WORD, LABELLED_SCHEMA, OTHER_WORD, starter_pages
 from visitprint.operators.frames import small_frame
@@ -40,6 +40,16 @@ LAYOUTS = {
     "title in a header": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header><div>") + "</div></article>",
     "divs for paragraphs": f"<div>{LINKS}</div><div>{ARTICLE.replace('p>', 'div>')}</div><div>{NOISE}</div>",
     "no frame at all": ARTICLE,
+    "wrapper named after its sidebar": f"<div class='content-sidebar-wrap'><article>{ARTICLE}</article></div>",
+    "layout named after its sidebar": f"""<div class="layout sidebar-right"><article>{ARTICLE}</article>
+        <div class="sidebar">{NOISE}</div></div>""",
+    "article open for comments": f"<main><article class='post comments-open'>{ARTICLE}</article></main>",
+    "section on searching": f"<article>{ARTICLE.replace('<h2>', '<section id=binary-search><h2>')}</article>",
+    "section on law": f"<article>{ARTICLE.replace('<h2>', '<section id=legal-history><h2>')}</article>",
+    "comment in code": "<article>" + ARTICLE.replace("<p>So.</p>", "<pre><span class='comment'>So.</span></pre>"),
+    "German comments": f"<article>{ARTICLE}<div id='kommentare'>{COMMENT}{COMMENT}</div></article>",
+    "comments known by their bylines": f"""<article>{ARTICLE}<div id="yorumlar">
+        <div><p><a href="/u">Some One</a> yesterday</p><p>{NOISE}</p></div></div></article>""",
 }
 
 
@@ -63,15 +73,34 @@ def test_unseen_layouts(spark, tree):
     assert found == dict.fromkeys(LAYOUTS, ARTICLE_TEXT)
 
 
-def test_held_out_precision_and_recall(spark, tree):
-    def words(column: str, word: str):
-        return F.sum(F.regexp_count(column, F.lit(word)))
-
-    extracted = extract_main_text(starter_pages(spark, 300, seed=1), tree)
-    right, wrong, wanted = extracted.agg(
-        words("text", ARTICLE_WORD), words("text", OTHER_WORD), words("row.html", ARTICLE_WORD)
-    ).first()
-    assert right / (right + wrong) > 0.97 and right / wanted > 0.97
+def test_a_name_alone_never_takes_the_article_away(spark, tree):
+    pages = [(name, f"<div class='{name}'><p>{FIRST}<p>{SECOND}</div><p>© us") for name in sorted(FURNITURE_WORDS)]
+    found = extract_main_text(small_frame(spark, pages, "name string, html string"), tree)
+    assert {row.text for row in found.collect()} == {f"{FIRST} {SECOND}"}
+
+
+def main_blocks_by_hand(page: str, tree: Split, see_neighbours: bool = True) -> list[str]:
+    blocks, kept = split_blocks(page), []
+    for at, block in enumerate(blocks):
+        values = block._asdict() | {"page_marks_main": any(other.in_main and not other.in_named for other in blocks)}
+        for side, place in [("previous", at - 1), ("next", at + 1)]:
+            if see_neighbours and 0 <= place < len(blocks):
+                values |= {f"{side}_words": blocks[place].words, f"{side}_link_density": blocks[place].link_density}
+        node = tree
+        while isinstance(node, Split):
+            node = node.at_most if values.get(node.feature, 0) <= node.threshold else node.above
+        kept += [block.text] * node
+    return kept
+
+
+def test_held_out_precision_and_recall_rest_on_the_neighbours_too(spark, tree):
+    pages = extract_main_text(starter_pages(spark, 300, seed=1), tree).collect()
+    assert all(page.main_blocks == main_blocks_by_hand(page.row.html, tree) for page in pages)
+    found = " ".join(page.text for page in pages)
+    blind = " ".join(text for page in pages for text in main_blocks_by_hand(page.row.html, tree, see_neighbours=False))
+    right, wrong = found.count(ARTICLE_WORD), found.count(OTHER_WORD)
+    assert right / (right + wrong) > 0.97 and right / sum(page.row.html.count(ARTICLE_WORD) for page in pages) > 0.97
+    assert blind.count(OTHER_WORD) > 2 * wrong
 
 
 def test_the_tree_learns_from_neighbours(spark):

@@ -5,7 +5,7 @@ that it stands in. MLlib fits a decision tree to a small labelled table. The tre
 to each page's array of blocks, so pages are neither exploded nor shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -19,13 +19,15 @@ from visitprint.llm.html_blocks import BLOCKS_TYPE, split_blocks
 from visitprint.llm.tasks import map_text
 from visitprint.operators.workspace import checkpoint
 
-OWN_FEATURES = ("words", "link_density", "heading", "in_main", "in_furniture", "in_form", "in_core")
+OWN_FEATURES = ("words", "link_density", "heading", "in_main", "in_furniture", "in_form", "in_core", "in_named")
 NEIGHBOUR_FEATURES = {
     f"{side}_{name}": (step, name)
     for side, step in (("previous", -1), ("next", 1))
     for name in ("words", "link_density")
 }
 FEATURES = (*OWN_FEATURES, *NEIGHBOUR_FEATURES, "page_marks_main")
+# Word counts and link densities alone, without any hint from the markup.
+SHALLOW_FEATURES = ("words", "link_density", *NEIGHBOUR_FEATURES)
 MAX_TRAINING_PAGES = 5_000
 
 
@@ -39,29 +41,31 @@ class Split:
     above: "Split | bool"
 
 
-def train_block_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 7) -> Split | bool:
+def train_block_tree(
+    labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, max_depth: int = 8, features: Sequence[str] = FEATURES
+) -> Split | bool:
     """Fit the tree to pages with `html` and `main_blocks`, the texts of the blocks that belong to the article.
 
     Of a larger table, the `max_pages` with the lowest hash are used, so the same table always gives the same tree.
     """
     sample = labelled.select("html", "main_blocks").orderBy(F.xxhash64("html", "main_blocks")).limit(max_pages)
 
-    def example(block: Column, features: Mapping[str, Column]) -> Column:
+    def example(block: Column, values: Mapping[str, Column]) -> Column:
         label = F.coalesce(F.array_contains("main_blocks", block["text"]), F.lit(False))
-        return F.struct(F.array(*map(features.get, FEATURES)).alias("values"), label.cast("double").alias("label"))
+        return F.struct(F.array(*map(values.get, features)).alias("values"), label.cast("double").alias("label"))
 
     blocks = sample.withColumn("blocks", _blocks(sample)).select(F.inline(_map_blocks(example)))
     examples = checkpoint(blocks.select(array_to_vector("values").alias("features"), "label"))
     if examples.isEmpty():
         raise TrainingError("The labelled pages have no text blocks to learn from")
-    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=20, seed=0)
-    return _read_node(learner.fit(examples)._java_obj.rootNode())
+    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=1024, minInstancesPerNode=20, seed=0)
+    return _read_node(learner.fit(examples)._java_obj.rootNode(), features)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool) -> DataFrame:
     """Each input `row` with the `main_blocks` of its `html` in page order, and their `text`, joined by one space.
 
-    A null page, or one without main text, has no blocks and an empty text.
+    A null page, or one without main text, has no blocks and an empty text. Pages of any length are read whole.
     """
     verdicts = _map_blocks(lambda block, features: F.when(_decide(tree, features), block["text"]))
     blocks = pages.select(input_row(), _blocks(pages).alias("blocks"))
@@ -86,7 +90,7 @@ def _map_blocks(function) -> Column:
         return {feature: F.zeroifnull(value.cast("double")) for feature, value in values.items()}
 
     return let(
-        F.array_contains(blocks["in_main"], True),
+        F.exists(blocks, lambda block: block["in_main"] & ~block["in_named"]),
         lambda marks_main: F.transform(blocks, lambda block, at: function(block, features(block, at, marks_main))),
     )
 
@@ -98,8 +102,8 @@ def _decide(node: Split | bool, features: Mapping[str, Column]) -> Column:
     return F.when(at_most, _decide(node.at_most, features)).otherwise(_decide(node.above, features))
 
 
-def _read_node(node) -> Split | bool:
+def _read_node(node, features: Sequence[str]) -> Split | bool:
     if node.getClass().getSimpleName() == "LeafNode":
         return node.prediction() == 1.0
-    split, children = node.split(), (node.leftChild(), node.rightChild())
-    return Split(FEATURES[split.featureIndex()], split.threshold(), *map(_read_node, children))
+    split, below = node.split(), (node.leftChild(), node.rightChild())
+    return Split(features[split.featureIndex()], split.threshold(), *(_read_node(child, features) for child in below))

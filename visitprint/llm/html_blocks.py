@@ -2,8 +2,11 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
+from operator import itemgetter
 from typing import NamedTuple
 
 # HTML's elements, by the part they play here. All others are inline and don't end a block.
@@ -22,22 +25,30 @@ UNSEEN = frozenset(
 )
 ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 
-# Tags, roles and words in class names and ids that conventionally mark a part of a page.
+# The tags and ARIA roles whose meaning is that they hold no main text.
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
+FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
+
+# Words of class names and ids, in English, German, French and Spanish. A name counts only if it has no other words, so
+# `has-sidebar` and `binary-search` say nothing.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disclaimer foot footer legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply search share side "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "copyright dialog disclaimer foot footer legal login masthead menu modal nav navbar navigation newsletter notice "
+    "pager pagination popup promo recommended related replies reply search share side sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget "
+    "anzeige kommentar kommentare seitenleiste werbung commentaire commentaires partage pub publicite "
+    "anuncio comentario comentarios compartir publicidad".split()
 )
 MAIN_WORDS = frozenset("article content entry main post story".split())
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+LAYOUT_WORDS = MAIN_WORDS | frozenset(
+    "area articles bar block body bottom box buttons container inner item left links list outer page panel posts "
+    "reader right section site slot text top unit user wrap wrapper".split()
+)
+NAMING_ATTRIBUTES = ("class", "id", "itemprop")
 
-# Names such as `has-sidebar`, and generated ones such as `c3ad9f`, say nothing about the element itself.
-IDLE_NAME = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S*|\b\w*?\d[A-Za-z]\w*")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-TITLE_FACTOR, PAGE_FACTOR = 4.0, 0.25
+TITLE_FACTOR, PAGE_FACTOR, NAMED_FACTOR = 4.0, 0.25, 0.5
 
 # Eight digits already lie beyond Unicode, and Python refuses to read a number with thousands of them.
 DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -46,14 +57,15 @@ MARKUP_START = re.compile("<[A-Za-z/!?]")
 
 BLOCKS_TYPE = (
     "array<struct<text: string, words: int, link_density: double, "
-    "heading: int, in_main: boolean, in_furniture: boolean, in_form: boolean, in_core: boolean>>"
+    "heading: int, in_main: boolean, in_furniture: boolean, in_form: boolean, in_core: boolean, in_named: boolean>>"
 )
 
 
 class Block(NamedTuple):
-    """`heading` is its level or 0. `in_main` and `in_furniture` say how the markup names the block's surroundings.
+    """`heading` is its level or 0. `in_main`, `in_furniture` and `in_form` say what the markup around it declares.
 
-    `in_core` says whether it lies in the element with the most running text, whatever that is called.
+    `in_core` says whether it lies in the element with the most running text. `in_named` is the weaker hint that an
+    element around it is called something like `sidebar`; elements that hold the title or that core don't count.
     """
 
     text: str
@@ -64,6 +76,7 @@ class Block(NamedTuple):
     in_furniture: bool
     in_form: bool
     in_core: bool = False
+    in_named: bool = False
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -75,7 +88,25 @@ def split_blocks(html: str) -> list[Block]:
     reader = _BlockReader()
     reader.feed(DECIMAL_REFERENCE.sub(r"&#\1", html))
     reader.close()
-    return [block._replace(in_core=at in reader.core) for at, block in enumerate(reader.blocks)]
+    size = len(reader.blocks)
+    named = _covered(reader.named_parts, size)
+    scores = (
+        (score * NAMED_FACTOR if named[part[0]] and named[part[-1]] else score, part)
+        for score, part, aside in reader.rated
+        if not (aside and reader.has_plain_article)
+    )
+    _, core = max(scores, key=itemgetter(0), default=(0, range(0)))
+    beside_core = (part for part in reader.named_parts if not (core and core[0] in part and core[-1] in part))
+    named = _covered(beside_core, size)
+    return [block._replace(in_core=at in core, in_named=named[at]) for at, block in enumerate(reader.blocks)]
+
+
+def _covered(parts: Iterable[range], size: int) -> list[bool]:
+    changes = [0] * (size + 1)
+    for part in parts:
+        changes[part.start] += 1
+        changes[part.stop] -= 1
+    return [depth > 0 for depth in accumulate(changes)]
 
 
 @dataclass(slots=True)
@@ -93,15 +124,20 @@ class _Element:
     main: bool = False
     furniture: bool = False
     form: bool = False
+    named: bool = False
+    within_named: bool = False
+    holds_main: bool = False
     titled: bool = False
     prose: float = 0.0
 
     def child(self, tag: str, attributes: dict[str, str | None]) -> "_Element":
-        names = _name_words(attributes) if tag not in ("html", "body") else frozenset()
+        names = _names(attributes) if tag in BLOCKS and tag not in ("html", "body") else []
         landmark = tag == "main" or attributes.get("role") == "main"
-        furniture = tag in FURNITURE_TAGS or not names.isdisjoint(FURNITURE_WORDS)
-        main = landmark or not furniture and (tag == "article" or not names.isdisjoint(MAIN_WORDS))
-        page_header = (tag == "header" or "header" in names) and not (self.main or main)
+        furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES
+        named = any(words & FURNITURE_WORDS and words - FURNITURE_WORDS <= LAYOUT_WORDS for words in names)
+        called_main = tag == "article" or any(words & MAIN_WORDS and words <= LAYOUT_WORDS for words in names)
+        main = landmark or called_main and not furniture
+        page_header = tag == "header" and not (self.main or main)
         hidden = "hidden" in attributes or bool(INVISIBLE_STYLE.search(attributes.get("style") or ""))
         return _Element(
             tag,
@@ -114,19 +150,25 @@ class _Element:
             main=self.main or main,
             furniture=not landmark and (self.furniture or furniture or page_header),
             form=not main and (self.form or tag == "form"),
+            named=named,
+            within_named=self.within_named or named,
+            holds_main=landmark or tag == "h1",
         )
 
 
-def _name_words(attributes: dict[str, str | None]) -> frozenset[str]:
+def _names(attributes: dict[str, str | None]) -> list[set[str]]:
+    """The words of each class name and id."""
     names = " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
-    return frozenset(map(str.lower, NAME_WORD.findall(IDLE_NAME.sub("", names))) if names else ())
+    return [set(map(str.lower, NAME_WORD.findall(name))) for name in names.split()]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self.core, self.core_score = range(0), 0.0
+        self.rated: list[tuple[float, range, bool]] = []
+        self.has_plain_article = False
+        self.named_parts: list[range] = []
         self.path = [_Element("body")]
         self.open_tags: Counter[str] = Counter()
         self.pieces: list[str] = []
@@ -196,7 +238,10 @@ class _BlockReader(HTMLParser):
         if element.tag in CONTAINERS:
             self._rate(element)
         part_of_parent = element.tag not in CONTAINERS or element.tag == "section" or parent.article
-        if part_of_parent or len(self.blocks) - element.first_block < 2:
+        parent.holds_main |= element.holds_main
+        if element.named and not element.holds_main:
+            self.named_parts.append(range(element.first_block, len(self.blocks)))
+        elif part_of_parent or len(self.blocks) - element.first_block < 2:
             parent.prose += element.prose
             parent.titled |= element.titled or element.tag == "h1" and element.prose > 0
         return element.tag
@@ -204,8 +249,11 @@ class _BlockReader(HTMLParser):
     def _rate(self, element: _Element) -> None:
         """An element that holds the title is likelier to be the article, and the whole page less so."""
         score = element.prose * (TITLE_FACTOR if element.titled else 1) * (PAGE_FACTOR if element.tag == "body" else 1)
-        if score > self.core_score:
-            self.core, self.core_score = range(element.first_block, len(self.blocks)), score
+        if score > 0 and element.first_block < len(self.blocks):
+            # Such an element cannot be the core if the page has an article with no telling name around it.
+            aside = element.within_named and not (element.article or element.holds_main)
+            self.rated.append((score, range(element.first_block, len(self.blocks)), aside))
+        self.has_plain_article |= element.tag == "article" and not element.within_named
 
     def _end_block(self) -> None:
         if words := "".join(self.pieces).split():

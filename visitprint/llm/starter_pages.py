@@ -29,6 +29,9 @@ TAGS = {
     "newsletter": "form",
     "footer": "footer",
 }
+# Names that sound like furniture, on elements that hold the article or a part of it, and names that say nothing.
+MISLEADING_NAMES = ("sidebar-right", "content-sidebar-wrap", "social", "legal", "search")
+FOREIGN_NAMES = ("reacties", "komentarze", "commenti")
 
 
 def starter_pages(spark: SparkSession, count: int = 600, seed: int = 0) -> DataFrame:
@@ -46,38 +49,47 @@ class PageComposer:
         self.style = style
 
     def page(self) -> str:
+        site_name = f"<h1>{self._text(1, 3)}</h1>" if self.style == "semantic" else ""
         above = {
-            "header": f"<p>{self._links(1, 1, 3)} {self._text(0, 8)}</p>",
+            "header": f"{site_name}<p>{self._links(1, 1, 3)} {self._text(0, 8)}</p>",
             "menu": self._list(3, 8, 1, 2),
             "notice": f"<p>{self._text(10, 45)} {self._links(self.random.randint(0, 1), 1, 3)}</p>",
             "advert": self._text(3, 25),
         }
         below = {
             "newsletter": f"<p>{self._text(4, 20)}</p><label>{self._text(1, 3)}</label><input><button>go</button>",
-            "comments": f"<h3>{self._text(1, 2)}</h3>" + self._repeat(1, 5, self._comment),
+            "comments": self._comments(),
             "sidebar": f"<h3>{self._text(1, 3)}</h3>{self._list(2, 6, 2, 9)}<p>{self._text(0, 40)}</p>",
             "footer": f"<p>{self._text(3, 30)}</p><p>{self._links(self.random.randint(0, 4), 1, 2)}</p>",
         }
         middle = self._part("article", self._article()) + self._some(below)
         if self.random.random() < 0.3:
             middle = f"<main>{middle}</main>"
+        if self.random.random() < 0.2:
+            middle = f'<div class="{self.random.choice(MISLEADING_NAMES)}">{middle}</div>'
         return f"<html><body>{self._some(above)}{middle}</body></html>"
 
     def _article(self) -> str:
         title = f"<h1>{self._text(1, 12, ARTICLE_WORD)}</h1>" if self.random.random() < 0.85 else ""
         longest = self.random.choice((4, 40, 150, 150, 150))
         body = self._paragraph(longest) + self._repeat(0, 10, lambda: self._passage(longest))
-        return title + (f"<div>{body}</div>" if self.random.random() < 0.3 else body)
+        name = self.random.choice(("comments", *FOREIGN_NAMES))
+        comments = f'<div id="{name}">{self._comments()}</div>' if self.random.random() < 0.3 else ""
+        return title + (f"<div>{body}</div>" if self.random.random() < 0.3 else body) + comments
 
     def _passage(self, longest: int) -> str:
+        section = f"<h2>{self._text(1, 3, ARTICLE_WORD)}</h2><p>{self._text(65, 150, ARTICLE_WORD)}</p>"
         kinds = {
             self._paragraph(longest): 12,
-            f"<h2>{self._text(1, 8, ARTICLE_WORD)}</h2>": 2,
+            f"<h2>{self._text(1, 8, ARTICLE_WORD)}</h2>": 1,
+            f"<h3>{self._text(1, 8, ARTICLE_WORD)}</h3>": 1,
             f"<ul>{self._repeat(2, 4, lambda: f'<li>{self._text(1, 12, ARTICLE_WORD)}</li>')}</ul>": 1,
             f"<p>{self._text(2, 6, ARTICLE_WORD)} {self._links(1, 1, 4, ARTICLE_WORD)}</p>": 1,
             self._part("share", f"{self._text(0, 1)} {self._links(3, 1, 3)}"): 1,
-            f'<div class="advert">{self._text(3, 25)}</div>': 1,
+            f'<div class="advert">{self._text(3, 60)}</div>': 1,
             f"<form><p>{self._text(4, 20)}</p><input></form>": 0.5,
+            f"<aside>{self._text(5, 60)}</aside>": 0.5,
+            f'<section id="{self.random.choice(MISLEADING_NAMES)}">{section}</section>': 0.5,
         }
         return self.random.choices(list(kinds), list(kinds.values()))[0]
 
@@ -85,6 +97,9 @@ class PageComposer:
         link = self._links(self.random.random() < 0.25, 1, 2, ARTICLE_WORD)
         return f"<p>{self._text(1, longest, ARTICLE_WORD)} {link}</p>"
 
+    def _comments(self) -> str:
+        return self._repeat(0, 1, lambda: f"<h3>{self._text(1, 2)}</h3>") + self._repeat(1, 5, self._comment)
+
     def _comment(self) -> str:
         return f"<div><p>{self._links(1, 1, 2)} {self._text(1, 4)}</p><p>{self._text(3, 60)}</p></div>"
 
