@@ -106,6 +106,14 @@ def test_no_window_is_left_however_passages_are_nested(spark):
         assert (doc_id in cleaned) == (n_hit < n_words) if n_hit else cleaned[doc_id] == texts[doc_id]
 
 
+def test_the_cleaned_text_is_the_same_for_one_shard_and_for_many(spark):
+    generator, items = random.Random(1), benchmark(spark, [(1, "a b"), (2, "b c d"), (3, "x")])
+    words = ["a x b c x d", "c a x b x d", *(" ".join(generator.choices("abcdx", k=7)) for _ in range(300))]
+    rows = documents(spark, [(number, text.replace(" ", ", ") + " end") for number, text in enumerate(words)])
+    one, many = (decontaminate(rows, items, Limits(document_percent=100, shard_bytes=size)) for size in (1000, 40))
+    assert dict(id_and_text(one)) == dict(id_and_text(many)) and dict(id_and_text(one))[0] == " end"
+
+
 @pytest.mark.parametrize("items", [ITEMS, []])
 def test_clean_odd_rows_pass_unchanged(spark, odd_documents, items):
     cleaned = decontaminate(odd_documents, benchmark(spark, items))

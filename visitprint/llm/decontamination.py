@@ -8,6 +8,8 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lo
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain, islice
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -48,23 +50,25 @@ class Limits:
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Each input `row` with `n_words`, `n_hit`, the sorted `item_ids` as strings, `spans`, `cuts` and `contaminated`.
+    """Each input `row` with `n_words`, `n_hit`, the sorted `item_ids` as strings, `spans` and `contaminated`.
 
     `benchmark` has `item_id` and `text`. Spans are the maximal runs of hit words, as word numbers and as code points,
     from 0 and with exclusive ends. Items without words match nothing, a repeated item id is listed once, and an item
-    without an id hits words but is not listed. A null text has no words, and an empty benchmark hits nothing.
-
-    Removing a span brings its neighbours together, and they may form another window, as when one passage was pasted
-    into another. `cuts` are the spans widened by such windows of the last shard. They don't count towards `n_hit`.
+    without an id hits words but is not listed. A null text has no words, texts of any length are scanned whole, and
+    an empty benchmark hits nothing.
     """
-    return _find(documents, _shards(benchmark, limits.shard_bytes), limits)
+    return _find(documents, _shards(benchmark, limits.shard_bytes), limits).drop("cuts")
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Drop contaminated documents, and cut passages out of the others until no window is left. Nothing else changes."""
+    """Drop contaminated documents, and cut passages out of the others until no window is left. Nothing else changes.
+
+    Removing a span brings its neighbours together, and they may form another window, as when one passage was pasted
+    into another. So all spans are cut at once, again and again. The number of shards doesn't change the outcome.
+    """
     shards = _shards(benchmark, limits.shard_bytes)
     clean, found = [], _find(documents, shards, limits).where(~F.col("contaminated"))
-    # A scan sees across a cut only for the shard that it holds. With more shards, the cut texts are scanned again.
+    # A scan that holds all items repeats the cutting by itself. With more shards, the cut texts are scanned again.
     while len(shards) > 1:
         found = materialize(found)
         if (hit := found.where("n_hit > 0")).isEmpty():
@@ -76,12 +80,11 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, limits: Limits = L
 
 def _find(documents: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
     *earlier_shards, last_shard = shards
-    rows = documents.select(input_row(), row_key())
+    rows, earlier_hits = documents.select(input_row(), row_key()), []
     if earlier_shards:
         rows = lookup_join(rows, _hits(rows, earlier_shards, limits), "row_key")
-    else:
-        rows = rows.withColumns({"spans": F.lit(None).cast(SPANS), "item_ids": F.lit(None).cast("array<string>")})
-    found = rows.select("row", _scan(last_shard, limits, F.col("spans"), F.col("item_ids"))).select("row", "found.*")
+        earlier_hits = [F.coalesce(name, F.array()) for name in ("spans", "item_ids")]
+    found = rows.select("row", _scan(last_shard, limits, *earlier_hits)).select("row", "found.*")
     covered = 100 * F.col("n_hit") >= limits.document_percent * F.col("n_words")
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & covered)
 
@@ -112,7 +115,7 @@ def _scan(shard: DataFrame, limits: Limits, *earlier_hits: Column) -> Column:
         automaton = SuffixAutomaton(
             [Item(name, words, min(limits.window, ceil(limits.item_coverage * len(words)))) for name, words in worded]
         )
-        return lambda text, spans=None, item_ids=None: _findings(automaton, text, spans or [], item_ids or [])
+        return partial(_findings, automaton)
 
     text = whole_text("row.text").cast("binary")
     return map_text(shard.sparkSession, build, FINDINGS, text, *earlier_hits).alias("found")
@@ -122,9 +125,11 @@ def _words(text: bytes) -> list[bytes]:
     return text.translate(NORMAL_BYTES).split()
 
 
-def _findings(automaton: SuffixAutomaton, text: bytes, earlier_spans: list[dict], earlier_items: list[str]) -> tuple:
+def _findings(
+    automaton: SuffixAutomaton, text: bytes, earlier_spans: list[dict] | None = None, earlier_items: Iterable[str] = ()
+) -> tuple:
     words = _words(text)
-    ranges = [(span["first_word"], span["end_word"]) for span in earlier_spans]
+    ranges = [(span["first_word"], span["end_word"]) for span in earlier_spans or []]
     holders = set()
     for first, end, names in automaton.matches(words):
         ranges.append((first, end))
@@ -132,7 +137,7 @@ def _findings(automaton: SuffixAutomaton, text: bytes, earlier_spans: list[dict]
     if not ranges:
         return len(words), 0, [], [], []
     runs = _merged(ranges)
-    widened = _merged([*runs, *_windows_across_cuts(automaton, words, runs)])
+    widened = _repeated_cuts(automaton, words, runs) if earlier_spans is None else runs
     places = [word.span() for word in WORD.finditer(text.decode(errors="replace"))]
 
     def placed(word_runs: list[tuple[int, int]]) -> list[tuple]:
@@ -152,22 +157,33 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def _windows_across_cuts(
+def _repeated_cuts(
     automaton: SuffixAutomaton, words: list[bytes], runs: list[tuple[int, int]]
-) -> Iterator[tuple[int, int]]:
-    """The further ranges that must go once `runs` are gone. Only the words around each cut are scanned again."""
-    hit, reach = {at for run in runs for at in range(*run)}, automaton.longest_window
-    behind, ahead = [], [at for at in reversed(range(len(words))) if at not in hit]
-    while ahead:
-        behind.append(ahead.pop())
-        while behind and ahead and ahead[-1] > behind[-1] + 1:
-            around, cut = behind[-reach:] + ahead[: -reach - 1 : -1], min(len(behind), reach)
-            matches = automaton.matches([words[at] for at in around])
-            if not (crossing := [(first, end) for first, end, _ in matches if first < cut < end]):
-                break
-            ((first, end),) = _merged(crossing)
-            yield around[first], around[end - 1] + 1
-            del behind[first - cut :], ahead[cut - end :]
+) -> list[tuple[int, int]]:
+    """The ranges that are gone once cutting leaves no window. Only the words around the latest cuts are rescanned."""
+    following, preceding, cuts = {}, {}, []
+
+    def remaining(at: int, step: int) -> Iterator[int]:
+        while 0 <= at < len(words):
+            yield at
+            at = (following if step > 0 else preceding).get(at, at + step)
+
+    while runs:
+        cuts += runs
+        joints, hit = [(preceding.get(first, first - 1), following.get(end - 1, end)) for first, end in runs], set()
+        for left, right in joints:
+            following[left], preceding[right] = right, left
+        for joint in joints:
+            sides = (islice(remaining(at, step), automaton.longest_window) for at, step in zip(joint, (-1, 1)))
+            around = sorted(chain(*sides))
+            for first, end, _ in automaton.matches([words[at] for at in around]):
+                hit.update(around[first:end])
+        runs = _merged((at, following[at] if following.get(at) in hit else at + 1) for at in hit)
+    outermost: list[tuple[int, int]] = []
+    for cut in sorted(cuts):
+        if not outermost or cut[0] >= outermost[-1][1]:
+            outermost.append(cut)
+    return outermost
 
 
 def _apply_cuts(found: DataFrame) -> DataFrame:
