@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitprint.audiences import breakdowns, overlap
 from visitprint.audiences.controls import match_controls
-from visitprint.features.events import timed_requests, with_times
+from visitprint.audiences.lookalikes import find_lookalikes
+from visitprint.features.events import restrict_to_roster, timed_requests, with_times
 from visitprint.features.vocabulary import TOP_N, fit_ranked_domains
 from visitprint.functions.referers import referer_domain
 from visitprint.functions.times import week_start
@@ -118,3 +119,10 @@ scored AS (
 SELECT user_id, probability, count(other_id) AS candidates, first(other_id ORDER BY gap, other_id) AS control_id,
     first(other_probability ORDER BY gap, other_id) AS control_probability
 FROM pairs GROUP BY user_id, probability"""
+
+
+def lookalike_users(spark: SparkSession, folder: str) -> DataFrame:
+    """For every roster user, the ten labelled users with the nearest mean page vector, and their labels."""
+    tables = Tables(spark, folder)
+    listed = restrict_to_roster(tables.test_log, tables.test_users)
+    return find_lookalikes(listed, tables.train_log, tables.train_labels, tables.referer_vectors)
