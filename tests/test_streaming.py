@@ -120,12 +120,13 @@ def test_scores(run_with_crash, awkward, run):
     assert_same_rows(job.result().collect(), afresh.drop("row_order").dropna().distinct().collect())
 
 
-def test_only_changed_roster_users_are_scored_again(spark, awkward, run, tmp_path):
+def test_only_changed_roster_users_are_scored_again_and_repeated_visits_add_no_rows(spark, awkward, run, tmp_path):
     inputs = awkward.test_users, awkward.referer_vectors, awkward.geo_info
     arrivals = request_frame(spark, [request("new"), request("u1"), request("u1"), request("unlisted"), request(None)])
-    store = PredictionStore(str(tmp_path), run.model, *inputs)
-    for batch, log in [(0, awkward.test_log), (1, arrivals), (1, arrivals), (2, arrivals.limit(0))]:
+    store = PredictionStore(str(tmp_path), run.model, *inputs, fanout=3)
+    for batch, log in [(0, awkward.test_log.union(arrivals)), (1, arrivals), (1, arrivals), (2, arrivals.limit(0))]:
         store.add_requests(log, batch)
     assert sorted(row.user_id for row in store.scores.changes(1).collect()) == ["new", "u1"]
-    afresh = score_users(run.model, awkward.test_log.unionByName(arrivals), *inputs)
+    assert store.history.read().count() == store.history.changes(0).count()
+    afresh = score_users(run.model, awkward.test_log.union(arrivals).union(arrivals), *inputs)
     assert_same_rows(store.predictions().collect(), afresh.collect())

@@ -15,28 +15,50 @@ from visitprint.sources.schemas import ROW_ORDER
 
 
 def user_features(log: DataFrame, vectors: DataFrame, geo: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """One row per user with requests: `user_id` and every slot of the layout. What is undefined is 0."""
-    return features_of_events(coded_events(log, geo, layout), vectors, layout)
-
-
-def features_of_events(events: DataFrame, vectors: DataFrame, layout: FeatureLayout) -> DataFrame:
-    """`user_features` from the rows of `coded_events`.
+    """One row per user with requests: `user_id` and every slot of the layout. What is undefined is 0.
 
     Seven blocks are sums, which share one aggregate that merges before its shuffle. The vector block is built from
     user-page pairs, for which the events are scanned once more, but not decoded.
     """
-    sizes = {**{field: len(layout.levels[field]) for field in FIELD_COLUMNS}, **CALENDAR_SIZES}
+    events = coded_events(log, geo, layout)
+    return features_of_totals(user_totals(events, vectors, layout), events, vectors, layout)
+
+
+def user_totals(events: DataFrame, vectors: DataFrame, layout: FeatureLayout, *more: Column) -> DataFrame:
+    """Per user of `coded_events`, what all blocks but the vector block need, and `more` aggregates."""
+    sizes = _block_sizes(layout)
     aggregates = [
         F.sum("weight").alias("requests_count"),
+        F.expr("sum(weight) FILTER (WHERE seconds IS NOT NULL) AS ts_count"),
         *time_aggregates("weight"),
         *(aggregate for block, size in sizes.items() for aggregate in crosstab(block, range(size), "weight")),
     ]
-    blocks = weigh_by_repeats(events, vectors, "referer").groupBy("user_id").agg(*aggregates)
+    return weigh_by_repeats(events, vectors, "referer").groupBy("user_id").agg(*aggregates, *more)
+
+
+def merge_totals(totals: DataFrame, layout: FeatureLayout, *summed: str) -> DataFrame:
+    """One row per user from several of `user_totals`, as if all their events had been aggregated together."""
+    sizes = _block_sizes(layout)
+    merged = {name: f"sum({name})" for name in ("requests_count", "ts_count", *summed)} | {
+        "ts_mean": "sum(ts_mean * ts_count) / sum(ts_count)",
+        "ts_min": "min(ts_min)",
+        "ts_max": "max(ts_max)",
+        "ts_range": "max(ts_max) - min(ts_min)",
+    }
+    for block, size in sizes.items():
+        counts = ", ".join(f"sum({block}_counts[{code}])" for code in range(size))
+        merged[f"{block}_counts"] = f"cast(array({counts}) AS array<bigint>)"
+        merged[f"{block}_total"] = f"sum({block}_total)"
+    return totals.groupBy("user_id").agg(*(F.expr(f"{value} AS {name}") for name, value in merged.items()))
+
+
+def features_of_totals(totals: DataFrame, visits: DataFrame, vectors: DataFrame, layout: FeatureLayout) -> DataFrame:
+    """`user_features` from `user_totals` and the same users' rows of `user_id`, `referer` and `weight`."""
     if layout.components:
         present = vectors.columns
         aligned = [name if name in present else f"double(NULL) AS {name}" for name in layout.components]
-        blocks = blocks.join(describe_pages(events, vectors.selectExpr("referer", *aligned)), "user_id")
-    return blocks.selectExpr("user_id", *(f"{_slot_value(slot)} AS {slot.name}" for slot in layout.slots))
+        totals = totals.join(describe_pages(visits, vectors.selectExpr("referer", *aligned)), "user_id")
+    return totals.selectExpr("user_id", *(f"{_slot_value(slot)} AS {slot.name}" for slot in layout.slots))
 
 
 def scoring_features(
@@ -55,12 +77,11 @@ def reindex_to_roster(users: DataFrame, roster: DataFrame) -> DataFrame:
     return lookup_join(roster.select(ROW_ORDER, "user_id"), users, "user_id").select(ROW_ORDER, *users.columns)
 
 
-def coded_events(log: DataFrame, geo: DataFrame, layout: FeatureLayout, *carried: str) -> DataFrame:
+def coded_events(log: DataFrame, geo: DataFrame, layout: FeatureLayout) -> DataFrame:
     """The users' requests, decoded: the `referer`, times, level codes and a `weight` for repeated places."""
     codes = [level_index(F.col(column), layout.levels[field]).alias(field) for field, column in FIELD_COLUMNS.items()]
-    events = parse_requests(drop_null_keys(log)).select(
-        "user_id", "referer", "geo_id", "seconds", *CALENDAR_SIZES, *codes, *carried
-    )
+    parsed = parse_requests(drop_null_keys(log))
+    events = parsed.select("user_id", "referer", "geo_id", "seconds", *CALENDAR_SIZES, *codes)
     return weigh_by_repeats(events, geo, "geo_id").drop("geo_id")
 
 
@@ -75,6 +96,10 @@ def melt_features(features: DataFrame, layout: FeatureLayout, *keep: str) -> Dat
     return features.selectExpr(*keep, f"posexplode(array({cells})) AS (position, value)")
 
 
+def _block_sizes(layout: FeatureLayout) -> dict[str, int]:
+    return {**{field: len(layout.levels[field]) for field in FIELD_COLUMNS}, **CALENDAR_SIZES}
+
+
 def _slot_value(slot: Slot) -> str:
     if slot.feature is None:
         return "0D"
