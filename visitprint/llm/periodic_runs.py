@@ -5,12 +5,14 @@ extended. Words are separated by ASCII white space and compared exactly.
 
 Texts are exploded into overlapping tiles for each octave of periods. The tiles are shuffled, so a very long text is
 solved by many tasks and the copies of a text only once. Their fragments are shuffled by text and period and stitched.
+Only texts with tiles are joined to their runs; all others pass by without a shuffle.
 
 Every input row gives one result row, whatever its id and also if it is repeated; an empty table gives an empty result.
 Null and empty texts have no runs, texts of any length are searched whole, and input columns cannot clash with results.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitprint.llm.columns import input_row, let, whole_text, with_new_text
-from visitprint.llm.run_tiles import NEVER, RunRule, cut_tiles, solve_tile
-from visitprint.llm.tasks import ROW_SLICE_BYTES, sliced_by_text
+from visitprint.llm.run_tiles import NEVER, RunRule, cut_tiles, has_tiles, solve_tile
+from visitprint.llm.tasks import ROW_SLICE_BYTES, map_texts, sliced_by_text
+from visitprint.operators.frames import union_all
 from visitprint.operators.lookups import lookup_join
 from visitprint.operators.workspace import materialize
 
@@ -45,7 +48,12 @@ def find_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
         return F.array_join(F.flatten(F.transform("kept", part)), "")
 
     shortened = let(F.regexp_extract_all("text", F.lit(r"\s*+\S*+"), 0), without_repeats)
-    return lookup_join(rows, materialize(_per_text(runs)), "digest").select(
+    tiled = map_texts(
+        documents.sparkSession, lambda: partial(has_tiles, rule=rule), "boolean", rows.text, slice_bytes=ROW_SLICE_BYTES
+    )
+    flagged = rows.withColumn("tiled", tiled)
+    joined = lookup_join(flagged.where("tiled"), materialize(_per_text(runs)), "digest", traffic=rows)
+    return union_all([joined, flagged.where("NOT tiled")]).select(
         "row",
         F.coalesce("runs", F.array()).alias("runs"),
         F.when(F.col("kept").isNull(), F.col("text")).otherwise(shortened).alias("collapsed"),
@@ -70,7 +78,7 @@ def _explode_tiles(texts: DataFrame, rule: RunRule) -> DataFrame:
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, digests in sliced_by_text(batch.columns, ROW_SLICE_BYTES):
-                yield from _batched([(digests[number].as_py(), *tile) for number, *tile in cut_tiles(text, rule)], TILES)
+                yield from _batched([(digests[row].as_py(), *tile) for row, *tile in cut_tiles(text, rule)], TILES)
 
     return texts.mapInArrow(explode, from_arrow_schema(TILES)).dropDuplicates(["digest", "octave", "offset"])
 

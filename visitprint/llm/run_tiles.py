@@ -35,25 +35,20 @@ class RunRule:
         return min(max(self.min_words, self.min_repeats * period) - period for period in periods)
 
 
-def cut_tiles(texts: pa.Array, rule: RunRule) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """(text number, octave, first word, boundaries, word codes) for the tiles of non-null texts.
+def has_tiles(texts: pa.Array, rule: RunRule) -> pa.Array:
+    """For each non-null text, whether it could hold a run at all."""
+    codes, bounds = _word_codes(texts)
+    return pa.array(np.isin(np.arange(len(texts)), [text for text, *_ in _live_stretches(codes, bounds, rule)]))
 
-    A word can match only if it recurs within the octave's longest period. Tiles are needed only where enough words
-    in a row do, which in ordinary prose is almost nowhere.
-    """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
-    codes, bounds = words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
-    gaps = _recurrence_gaps(codes, bounds)
-    for octave in (2**power for power in range((int(np.diff(bounds).max()) // rule.min_repeats).bit_length())):
-        stride = rule.stride(octave)
+
+def cut_tiles(texts: pa.Array, rule: RunRule) -> Iterator[tuple[int, int, int, int, bytes]]:
+    """(text number, octave, first word, boundaries, word codes) for the tiles of non-null texts."""
+    codes, bounds = _word_codes(texts)
+    for text, octave, stride, first, last in _live_stretches(codes, bounds, rule):
         step = stride * max(1, rule.tile_words // stride)
-        stretches = np.flatnonzero(np.diff(gaps < 2 * octave, prepend=False)).reshape(-1, 2)
-        stretches = stretches[stretches[:, 1] - stretches[:, 0] >= stride]
-        owners = bounds.searchsorted(stretches[:, 0], "right") - 1
-        for text, (first, last) in zip(owners.tolist(), stretches.tolist()):
-            for start in range(first, last - stride + 1, step):
-                end = min(min(start + step + stride, last) + 2 * octave, bounds[text + 1])
-                yield text, octave, start - bounds[text], min(step, last - start) // stride, codes[start:end].tobytes()
+        for start in range(first, last - stride + 1, step):
+            end = min(min(start + step + stride, last) + 2 * octave, bounds[text + 1])
+            yield text, octave, start - bounds[text], min(step, last - start) // stride, codes[start:end].tobytes()
 
 
 def solve_tile(codes: bytes, octave: int, boundaries: int, rule: RunRule) -> list[list[int]]:
@@ -104,6 +99,27 @@ def _around(words: list[int], boundary: int, octave: int, stride: int) -> Iterat
             yield period, start, end
 
 
+def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number per word, the same for equal words, and where each text's words start."""
+    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    return words.values.dictionary_encode().indices.to_numpy(), words.offsets.to_numpy()
+
+
+def _live_stretches(codes: np.ndarray, bounds: np.ndarray, rule: RunRule) -> Iterator[tuple[int, ...]]:
+    """(text number, octave, stride, start, end) for the stretches that need tiles.
+
+    A word can match only if it recurs within the octave's longest period. So a run is possible only where enough words
+    in a row do, which in ordinary prose is almost nowhere.
+    """
+    gaps = _recurrence_gaps(codes, bounds)
+    for octave in (2**power for power in range((int(np.diff(bounds).max()) // rule.min_repeats).bit_length())):
+        stride = rule.stride(octave)
+        stretches = np.flatnonzero(np.diff(gaps < 2 * octave, prepend=False)).reshape(-1, 2)
+        stretches = stretches[stretches[:, 1] - stretches[:, 0] >= stride]
+        owners = bounds.searchsorted(stretches[:, 0], "right") - 1
+        yield from ((text, octave, stride, *stretch) for text, stretch in zip(owners.tolist(), stretches.tolist()))
+
+
 def _recurrence_gaps(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many words later each word comes again in its own text, or `NEVER`."""
     places = np.arange(len(codes))
