@@ -18,8 +18,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
-        # The tests run many small plans once each, which the optimising compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -29,7 +29,7 @@ from visitprint.operators.sampling import SEED, fix_partitions
 REPORT_EVERY = 50
 
 # New trees are applied on top of the cached margins until this many have gathered.
-TREES_PER_CACHE = 10
+TREES_PER_CACHE = 5
 
 # The lower bound keeps the step of a confidently wrong user finite.
 NEWTON_STEP = (
