@@ -16,7 +16,8 @@ from visitprint.sources.tables import Tables
 
 
 def test_the_cutoff_is_the_week_of_the_lower_median(spark):
-    log = request_frame(spark, [request(None, MONDAY + days * DAY) for days in (0, 13.9, 14, 90)] + [request("u", None)])
+    timed = [request(None, MONDAY + days * DAY) for days in (0, 13.9, 14, 90)]
+    log = request_frame(spark, [*timed, request("u", None)])
     assert median_week(timed_requests(log)) == date(2024, 1, 8)
 
 

@@ -19,7 +19,8 @@ def test_neighbours_across_many_cells_with_a_third_of_the_vectors_equal(spark, c
     draw = np.random.default_rng(0)
     points, queries = draw.normal(size=(3000, 10)), draw.normal(size=(150, 10))
     points[:1000] = queries[:50] = 0.25
-    frames = (small_frame(spark, enumerate(rows.tolist()), "id int, vector array<double>") for rows in (queries, points))
+    schema = "id int, vector array<double>"
+    frames = (small_frame(spark, enumerate(rows.tolist()), schema) for rows in (queries, points))
     found = nearest_neighbours(*frames, 10, reach, cell_points=64).toPandas().pivot(index="query", columns="rank")
     distances = np.linalg.norm(queries[:, None] - points, axis=2)
     assert np.allclose(found.distance, np.take_along_axis(distances, found.point.to_numpy(), axis=1), rtol=1e-14)

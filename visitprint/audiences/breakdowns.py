@@ -43,4 +43,5 @@ def by_place_and_system(log: DataFrame, labels: DataFrame, geo: DataFrame) -> Da
 
 def by_weekday_and_hour(log: DataFrame, labels: DataFrame) -> DataFrame:
     """`audience_subtotals` for the cube of UTC weekday and hour. Requests without a time form groups of their own."""
-    return audience_subtotals(with_times(log).withColumn("requests", F.lit(1)), labels, levels_of(["weekday"], ["hour"]))
+    visits = with_times(log).withColumn("requests", F.lit(1))
+    return audience_subtotals(visits, labels, levels_of(["weekday"], ["hour"]))

@@ -39,7 +39,8 @@ def backtest(
     dated, week = timed_requests(requests), week_start(F.col("request_time"))
     cutoff = cutoff or median_week(dated)
     log.info("Training on the requests before %s", cutoff)
-    data = prepare_training(dated.where(week < cutoff).select(requests.columns), labels, vectors, geo, seed=settings.seed)
+    earlier = dated.where(week < cutoff).select(requests.columns)
+    data = prepare_training(earlier, labels, vectors, geo, seed=settings.seed)
     model = train_model(data, settings).model
 
     # Each user's week stands in for a user, so that one pass builds the features of all weeks.

@@ -151,7 +151,8 @@ def _margin_after(trees: Sequence[Tree]) -> Column:
     if not trees:
         return F.col("cached_margin")
     nodes = json.dumps(Forest(tuple(trees)).to_document()["trees"])
-    table = f"from_json('{nodes}', 'array<struct<features array<int>, thresholds array<double>, values array<double>>>')"
+    fields = "features array<int>, thresholds array<double>, values array<double>"
+    table = f"from_json('{nodes}', 'array<struct<{fields}>>')"
     goes_right = "int(features[greatest(tree.features[node], 0)] > tree.thresholds[node])"
     leaf = f"aggregate(sequence(1, {trees[0].depth}), 0, (node, level) -> 2 * node + 1 + {goes_right})"
     output = f"tree.values[{leaf} - {len(trees[0].features)}]"

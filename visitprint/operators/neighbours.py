@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from visitprint.operators.limits import group_limit
 from visitprint.operators.lookups import lookup_join
@@ -111,7 +112,8 @@ def _search(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
         copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
         return copied.drop("probe_blocks", "point_blocks").groupBy("cell", "probe_block", "point_block")
 
-    schema = probes.selectExpr("id AS query").schema.add("point", points.schema["id"].dataType).add("distance", "double")
+    query_type, point_type = (rows.schema["id"].dataType for rows in (probes, points))
+    schema = StructType().add("query", query_type).add("point", point_type).add("distance", "double")
     arrow_schema = to_arrow_schema(schema)
 
     def compare(asking: pa.Table, offered: pa.Table) -> pa.Table:
