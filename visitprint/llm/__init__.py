@@ -2,6 +2,6 @@
 
 Documents have the columns `doc_id` and `text`, pages `page_id`, `url` and `html`. Unless its docstring says otherwise,
 an operator gives one result row per input row, also for repeated rows and for null or repeated ids; it reads a null
-text as an empty one; and it turns an empty table into an empty result. Operators that hand the input back put it,
-untouched, in the struct column `row`, so no input column can clash with a result.
+text as an empty one; it processes a text of any length whole; and it turns an empty table into an empty result.
+Operators that hand the input back put it, untouched, in the struct column `row`, where no name can clash with a result.
 """
