@@ -1,8 +1,10 @@
-"""An R-tree over count vectors, joined with itself (after Zhang et al., 2017).
+"""An R-tree over count vectors, searched with each of its own points (after Zhang et al., 2017).
 
 Shingles are hashed into groups, and a set becomes the point of its counts per group. Two sets cannot share more
 shingles of a group than the smaller of their counts, so the sum of the coordinate minima bounds their overlap. The same
-sum over the upper corners of two boxes bounds it for all points inside them, which prunes whole subtrees.
+sum with the upper corner of a box bounds it for all points inside, which prunes whole subtrees.
+
+Points meet boxes, and boxes never each other: on pages of one template, any two corners have too much in common.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-FANOUT = 8
-PARENTS_PER_STEP = 128
+FANOUT = 4
+PARENTS_PER_STEP = 2048
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -22,62 +24,80 @@ def reaches(overlap: np.ndarray, total_size: np.ndarray, percent: int) -> np.nda
 
 
 class Boxes(NamedTuple):
-    """The nodes of one level: the upper corner of their counts, and their ranges of set sizes and of tiles."""
+    """The nodes of one level: the upper corner of their counts, and their range of set sizes."""
 
     corner: np.ndarray
     min_size: np.ndarray
     max_size: np.ndarray
-    first_tile: np.ndarray
-    last_tile: np.ndarray
 
     def parents(self) -> "Boxes":
-        starts = np.arange(0, len(self.corner), FANOUT)
-        bounds = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
-        return Boxes(*(bound.reduceat(values, starts) for bound, values in zip(bounds, self)))
+        corners, min_sizes, max_sizes = map(_siblings, self)
+        return Boxes(corners.max(axis=1), min_sizes.min(axis=1), max_sizes.max(axis=1))
 
-    def may_link(self, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
-        overlap = np.minimum(self.corner[left], self.corner[right]).sum(axis=1)
-        overlap = np.minimum(overlap, np.minimum(self.max_size[left], self.max_size[right]))
-        return reaches(overlap, self.min_size[left] + self.min_size[right], percent)
+    def may_link(self, nodes: np.ndarray, counts: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+        """For each node, whether it could hold a set that is similar to the one with these counts and this size."""
+        overlap = np.minimum(counts, self.corner[nodes]).sum(axis=1, dtype=np.int32)
+        overlap = np.minimum(overlap, np.minimum(sizes, self.max_size[nodes]))
+        return reaches(overlap, sizes + self.min_size[nodes], percent)
 
 
 class CountTree:
-    """A bulk-loaded tree. Points are compared only within their tile, so one tree can serve many small tiles."""
+    """A bulk-loaded tree. Points are compared only within their tile, so one tree can serve many small tiles.
+
+    Points are packed by the coordinates that vary most. `comparisons` counts the bounds taken per level, leaves first.
+    """
 
     def __init__(self, counts: np.ndarray, sizes: np.ndarray, tiles: np.ndarray):
-        self.order = np.lexsort((sizes, counts.argmax(axis=1), tiles))
-        self.levels = [Boxes(*(values[self.order] for values in (counts, sizes, sizes, tiles, tiles)))]
+        self.order = np.lexsort((sizes, *counts.T[counts.var(axis=0, dtype=np.float32).argsort()], tiles))
+        self.tile_ends = tiles[self.order].searchsorted(tiles[self.order], side="right")
+        self.levels = [Boxes(*(values[self.order] for values in (counts, sizes, sizes)))]
         while len(self.levels[-1].corner) > 1:
             self.levels.append(self.levels[-1].parents())
+        self.comparisons = [0] * len(self.levels)
 
-    def candidates(self, percent: int, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[Pairs]:
-        """Small batches of the pairs of points that the bound cannot rule out.
+    def candidates(self, percent: int, labels: Callable[[], np.ndarray]) -> Iterator[Pairs]:
+        """Small batches of the pairs of points with different labels that the bound cannot rule out.
 
-        `wanted` is asked as late as possible, so the caller can waive pairs in the light of earlier batches.
+        `labels` gives each point's label, from 0. It is asked again after every batch, so the caller can merge labels,
+        and a subtree whose points all have the searching point's label is skipped.
         """
-        root = np.zeros(1, np.int64)
-        pending = [(len(self.levels) - 1, root, root)] if len(self.levels) > 1 else []
+        leaves, everyone = self.levels[0], np.arange(len(self.order))
+        pending = [(len(self.levels) - 2, everyone, np.zeros_like(everyone))] if len(self.levels) > 1 else []
+        sole_labels = self._sole_labels(labels())
         while pending:
-            height, left, right = pending.pop()
-            if len(left) > PARENTS_PER_STEP:
-                pending.append((height, left[PARENTS_PER_STEP:], right[PARENTS_PER_STEP:]))
-            level = self.levels[height - 1]
-            left, right = _children(level, left[:PARENTS_PER_STEP], right[:PARENTS_PER_STEP])
-            if height == 1:
-                keep = (left != right) & wanted(self.order[left], self.order[right])
-                left, right = left[keep], right[keep]
-            keep = level.may_link(left, right, percent)
-            if height > 1:
-                pending.append((height - 1, left[keep], right[keep]))
-            elif keep.any():
-                yield self.order[left[keep]], self.order[right[keep]]
-
-
-def _children(level: Boxes, left: np.ndarray, right: np.ndarray) -> Pairs:
-    """The pairs of children that have a tile in common, each pair in one order only."""
-    first, second = np.divmod(np.arange(FANOUT**2), FANOUT)
-    left, right = np.add.outer(FANOUT * left, first).ravel(), np.add.outer(FANOUT * right, second).ravel()
-    exists = (left <= right) & (right < len(level.corner))
-    left, right = left[exists], right[exists]
-    together = level.first_tile[right] <= level.last_tile[left]
-    return left[together], right[together]
+            height, points, parents = pending.pop()
+            if len(points) > PARENTS_PER_STEP:
+                pending.append((height, points[PARENTS_PER_STEP:], parents[PARENTS_PER_STEP:]))
+            points, nodes = self._children(height, points[:PARENTS_PER_STEP], parents[:PARENTS_PER_STEP])
+            apart = sole_labels[0][points] != sole_labels[height][nodes]
+            points, nodes = points[apart], nodes[apart]
+            self.comparisons[height] += len(points)
+            close = self.levels[height].may_link(nodes, leaves.corner[points], leaves.min_size[points], percent)
+            if not close.any():
+                continue
+            if height:
+                pending.append((height - 1, points[close], nodes[close]))
+            else:
+                yield self.order[points[close]], self.order[nodes[close]]
+                sole_labels = self._sole_labels(labels())
+
+    def _children(self, height: int, points: np.ndarray, parents: np.ndarray) -> Pairs:
+        """The children that hold later points of each point's tile, so that a pair is met in one order only."""
+        points, nodes = points.repeat(FANOUT), np.add.outer(FANOUT * parents, np.arange(FANOUT)).ravel()
+        width = FANOUT**height
+        later = np.maximum(nodes * width, points + 1) < np.minimum((nodes + 1) * width, self.tile_ends[points])
+        return points[later], nodes[later]
+
+    def _sole_labels(self, labels: np.ndarray) -> list[np.ndarray]:
+        """Per level and node, the label of all points below it, or -1 if they differ."""
+        found = [labels[self.order]]
+        while len(found) < len(self.levels):
+            first, *others = _siblings(found[-1]).T
+            found.append(np.where((first == others).all(axis=0), first, -1))
+        return found
+
+
+def _siblings(values: np.ndarray) -> np.ndarray:
+    """One row per parent with the values of its children. The last child stands in for missing ones."""
+    filled = np.concatenate([values, values[-1:].repeat(-len(values) % FANOUT, axis=0)])
+    return filled.reshape(-1, FANOUT, *values.shape[1:])

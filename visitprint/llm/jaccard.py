@@ -50,7 +50,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     Copies link, and so does a pair exactly on the threshold. A null or wordless text has no shingles and is alone.
     Rows with the same id are judged by their own texts. A row without an id links like any other, and a component
-    of only such rows has a null `component_id`.
+    of only such rows has a null `component_id`. Texts of any length are shingled whole.
     """
     return _components(documents, similarity).select("doc_id", "n_shingles", "component_id", "component_size")
 

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from visitprint.llm.count_tree import CountTree, reaches
 from visitprint.llm.tasks import bounded_slices
 
-GROUPS = 32
+HASH_GROUPS = 2**14
+# Where a set has `CROWD` others in its tile on average, longer count vectors pay for themselves by a sharper bound.
+COORDINATES, CROWDED_COORDINATES, CROWD = 32, 256, 128
 RUNS_PER_STEP = 2**16
 
 
@@ -58,12 +60,12 @@ class TileJoin:
         order = np.argsort(entries)
         self.entries, self.weights = entries[order], weights[order]
 
-        counts = np.bincount(owners * GROUPS + runs % GROUPS, weights, len(rows) * GROUPS)
-        self.tree = CountTree(counts.reshape(-1, GROUPS).astype(np.int32), self.sizes, rows["tile"].to_numpy())
+        tiles = rows["tile"].to_numpy()
+        self.tree = CountTree(_count_vectors(tiles, owners, runs, weights), self.sizes, tiles)
 
     def links(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of verified pairs of rows with their overlap, leaving out those that are connected by then."""
-        for lefts, rights in self.tree.candidates(percent, self._apart):
+        for lefts, rights in self.tree.candidates(percent, lambda: self.roots[self.label_index]):
             for part in bounded_slices(self.lengths[lefts], RUNS_PER_STEP):
                 apart = self._apart(lefts[part], rights[part])
                 left, right = lefts[part][apart], rights[part][apart]
@@ -91,6 +93,18 @@ class TileJoin:
         return np.bincount(pair[found], self.weights[own[found]], len(left)).astype(np.int64)
 
 
+def _count_vectors(tiles: np.ndarray, owners: np.ndarray, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each set's point. Hash groups are dealt to the coordinates by variance, so the most telling ones stay apart."""
+    n_sets, groups = len(tiles), runs % HASH_GROUPS
+    crowded = np.square(np.unique(tiles, return_counts=True)[1]).sum() >= CROWD * n_sets
+    width = CROWDED_COORDINATES if crowded else COORDINATES
+    sums, squares = (np.bincount(groups, weights**power, HASH_GROUPS) for power in (1, 2))
+    coordinates = np.empty(HASH_GROUPS, np.int64)
+    coordinates[np.argsort(sums**2 / n_sets - squares, kind="stable")] = np.arange(HASH_GROUPS) % width
+    counts = np.bincount(owners * width + coordinates[groups], weights, n_sets * width)
+    return counts.reshape(-1, width).astype(np.min_scalar_type(int(counts.max())))
+
+
 def _map_tiles(members: DataFrame, join: Callable[[TileJoin], Iterator[list]], names: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):
