@@ -4,10 +4,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plans
 from tests.llm import brute_force
 from tests.llm.samples import documents, id_and_text, prose
 from visitprint.llm.decontamination import Limits, decontaminate, find_contamination
+from visitprint.llm.item_index import ItemIndex
 from visitprint.llm.queries import contamination_report, read_table
 from visitprint.llm.suffix_automaton import Item, SuffixAutomaton
 from visitprint.operators.frames import small_frame
@@ -31,10 +32,11 @@ def benchmark(spark, items=ITEMS):
     return small_frame(spark, items, "item_id bigint, text string")
 
 
-@given(st.lists(ITEM_WORDS, max_size=5), TEXT_WORDS, st.integers(1, 5))
-def test_the_automaton_finds_every_window(item_words, words, window):
+@pytest.mark.parametrize("matcher", [SuffixAutomaton, ItemIndex])
+@given(st.lists(ITEM_WORDS, max_size=5), TEXT_WORDS, st.integers(1, 7))
+def test_the_automaton_finds_every_window(matcher, item_words, words, window):
     items = [Item(name, sequence, min(window, len(sequence))) for name, sequence in enumerate(item_words)]
-    found = {(first, end, name) for first, end, names in SuffixAutomaton(items).matches(words) for name in names}
+    found = {(first, end, name) for first, end, names in matcher(items).matches(words) for name in names}
     assert found == {
         (at, at + item.window, item.name)
         for item in items
@@ -43,6 +45,26 @@ def test_the_automaton_finds_every_window(item_words, words, window):
     }
 
 
+def test_the_index_finds_each_window_of_a_long_item_on_its_own():
+    words = prose("long item", 500).encode().split()
+    index = ItemIndex([Item("long", words, 13)])
+    for start in range(len(words) - 12):
+        assert list(index.matches(words[start : start + 13])) == [(0, 13, {"long"})]
+        assert not list(index.matches(words[start : start + 12]))
+
+
+def test_a_benchmark_beyond_one_automaton_takes_one_pass(spark):
+    items = [(number, prose(number, 200)) for number in range(2500)]
+    assert sum(len(text) for _, text in items) > Limits.automaton_bytes
+    rows = [(at, f"{prose(-1, 300)} {' '.join(items[25 * at][1].split()[at : at + at % 20])}") for at in range(100)]
+    with executed_plans(spark) as plans:
+        found = find_contamination(documents(spark, rows), benchmark(spark, items))
+        found = found.select("row.doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
+    assert_same_rows(found, brute_force.contamination(rows, items))
+    (scan,) = (plan for plan in plans if "ArrowEvalPython" in plan)
+    assert "Exchange" not in scan and any(row.contaminated for row in found)
+
+
 def test_the_report_matches_brute_force(spark, corpus, corpus_folder):
     items = read_table(spark, corpus_folder, "benchmark").collect()
     expected = [
@@ -112,6 +134,8 @@ def test_the_cleaned_text_is_the_same_for_one_shard_and_for_many(spark):
     rows = documents(spark, [(number, text.replace(" ", ", ") + " end") for number, text in enumerate(words)])
     one, many = (decontaminate(rows, items, Limits(document_percent=100, shard_bytes=size)) for size in (1000, 40))
     assert dict(id_and_text(one)) == dict(id_and_text(many)) and dict(id_and_text(one))[0] == " end"
+    indexed = decontaminate(rows, items, Limits(document_percent=100, automaton_bytes=0))
+    assert dict(id_and_text(indexed)) == dict(id_and_text(one))
 
 
 @pytest.mark.parametrize("items", [ITEMS, []])

@@ -1,7 +1,8 @@
 """Finding and removing passages of benchmark items in training documents.
 
-The words of each document are streamed through a suffix automaton of the items, without a shuffle. A benchmark too
-large for one automaton is cut into shards of a measured size, and each shard costs one more pass over the documents.
+The words of each document are streamed through a suffix automaton of the items, without a shuffle. Of a benchmark too
+large for one automaton, `item_index` picks the passages that a document can match. One too large even to be held as
+text is cut into shards of a measured size, and each shard costs one more pass over the documents.
 Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from visitprint.errors import InputError
 from visitprint.llm.columns import input_row, row_key, whole_text, with_new_text
+from visitprint.llm.item_index import ItemIndex
 from visitprint.llm.suffix_automaton import Item, SuffixAutomaton
 from visitprint.llm.tasks import map_text
 from visitprint.operators.frames import union_all
@@ -28,26 +30,31 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 NORMAL_BYTES = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 SPANS = "array<struct<first_word: int, end_word: int, start: int, end: int>>"
 FINDINGS = f"struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, spans: {SPANS}, cuts: {SPANS}>"
-ITEM_OVERHEAD_BYTES = 16
+ITEM_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Limits:
     """A match counts from `window` words on, or once it covers `item_coverage` of a shorter item.
 
-    A document is contaminated when matches cover `document_percent` of its words. One automaton holds `shard_bytes` of
-    items, plus one item at most, and takes about a hundred times that in each Python worker.
+    A document is contaminated when matches cover `document_percent` of its words. One pass takes `shard_bytes` of
+    items, plus one item at most. Up to `automaton_bytes` of them go into a single automaton, which takes about a
+    hundred times that in each Python worker. Neither size changes a result.
     """
 
     window: int = 13
     item_coverage: float = 1.0
     document_percent: int = 5
-    shard_bytes: int = 2**21
+    shard_bytes: int = 2**26
+    automaton_bytes: int = 2**21
 
     def __post_init__(self):
         if self.window < 1 or not 0 < self.item_coverage <= 1:
             raise InputError("window must be positive, and item_coverage above 0 and at most 1")
 
+    def window_of(self, item_words: int) -> int:
+        return min(self.window, ceil(self.item_coverage * item_words))
+
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Each input `row` with `n_words`, `n_hit`, the sorted `item_ids` as strings, `spans` and `contaminated`.
@@ -97,7 +104,8 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> list[DataFrame]:
         return [items]
     placed = running_totals(items.withColumn("size", size), [], ["item_id", "text"], ["size"])
     dealt = materialize(placed.selectExpr("item_id", "text", f"(size_running - size) DIV {shard_bytes} AS shard"))
-    return [dealt.where(F.col("shard") == shard).drop("shard") for shard in range(ceil(total / shard_bytes))]
+    used = sorted(row.shard for row in dealt.select("shard").distinct().collect())
+    return [dealt.where(F.col("shard") == shard).drop("shard") for shard in used]
 
 
 def _hits(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame:
@@ -108,14 +116,13 @@ def _hits(rows: DataFrame, shards: list[DataFrame], limits: Limits) -> DataFrame
 
 
 def _scan(shard: DataFrame, limits: Limits, *earlier_hits: Column) -> Column:
-    texts = [(item_id, bytes(text)) for item_id, text in shard.collect()]
+    texts = shard.sparkSession.sparkContext.broadcast([(item_id, bytes(text)) for item_id, text in shard.collect()])
 
     def build() -> Callable:
-        worded = ((item_id, _words(text)) for item_id, text in texts)
-        automaton = SuffixAutomaton(
-            [Item(name, words, min(limits.window, ceil(limits.item_coverage * len(words)))) for name, words in worded]
-        )
-        return partial(_findings, automaton)
+        worded = ((item_id, _words(text)) for item_id, text in texts.value)
+        items = (Item(name, words, limits.window_of(len(words))) for name, words in worded)
+        fits = sum(len(text) + ITEM_OVERHEAD_BYTES for _, text in texts.value) <= limits.automaton_bytes
+        return partial(_findings, SuffixAutomaton(list(items)) if fits else ItemIndex(items))
 
     text = whole_text("row.text").cast("binary")
     return map_text(shard.sparkSession, build, FINDINGS, text, *earlier_hits).alias("found")
@@ -126,7 +133,10 @@ def _words(text: bytes) -> list[bytes]:
 
 
 def _findings(
-    automaton: SuffixAutomaton, text: bytes, earlier_spans: list[dict] | None = None, earlier_items: Iterable[str] = ()
+    automaton: SuffixAutomaton | ItemIndex,
+    text: bytes,
+    earlier_spans: list[dict] | None = None,
+    earlier_items: Iterable[str] = (),
 ) -> tuple:
     words = _words(text)
     ranges = [(span["first_word"], span["end_word"]) for span in earlier_spans or []]
@@ -158,7 +168,7 @@ def _merged(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _repeated_cuts(
-    automaton: SuffixAutomaton, words: list[bytes], runs: list[tuple[int, int]]
+    automaton: SuffixAutomaton | ItemIndex, words: list[bytes], runs: list[tuple[int, int]]
 ) -> list[tuple[int, int]]:
     """The ranges that are gone once cutting leaves no window. Only the words around the latest cuts are rescanned."""
     following, preceding, cuts = {}, {}, []
