@@ -160,7 +160,7 @@ def test_the_files_shuffled_reads_and_damage(spark, tmp_path):
     def masked(data: bytes) -> int:
         return ((zlib.crc32(data) >> 15 | zlib.crc32(data) << 17) + 0xA282EAD8) % 2**32
 
-    shards = sorted((folder / "records").iterdir())
+    shards = sorted(folder.glob("data-*/records/*"))
     content, records = b"".join(shard.read_bytes() for shard in shards), []
     while content:
         length, length_checksum = struct.unpack_from("<QI", content)
@@ -183,6 +183,23 @@ def test_the_files_shuffled_reads_and_damage(spark, tmp_path):
         read_records(spark, str(folder)).collect()
 
 
+def test_a_failed_write_can_be_run_again(spark, tmp_path, monkeypatch):
+    path, folder = tokenizer_path(REVERSIBLE_FILE), str(tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("visitprint.llm.records._shard_totals", lambda index: 1 / 0)
+        write_records(documents(spark, [(at, prose(at, 9)) for at in range(9)]), folder, path, end_id=1, shards=3)
+    with pytest.raises(InputError, match="Nothing is saved"):
+        read_records(spark, folder)
+    write_records(documents(spark, [(5, None)]), folder, path, end_id=1)
+    assert read_records(spark, folder).collect() == [(5, 0, [1])]
+
+
+def test_a_folder_with_other_files_is_refused(no_documents, tmp_path):
+    (tmp_path / "data-of-mine").touch()
+    with pytest.raises(StorageError, match="not empty"):
+        write_records(no_documents, str(tmp_path), tokenizer_path(BPE_FILE), end_id=1)
+
+
 def test_adjoining_records_are_fetched_in_one_read():
     file = Mock(wraps=pa.BufferReader(b"0123456789"))
     extents = [_Extent(0, start, end, row) for row, (start, end) in enumerate([(1, 3), (3, 4), (6, 8), (8, 12)])]

@@ -6,11 +6,12 @@ A record is, all in little-endian:
 
 Ids take two bytes each if the vocabulary allows, and otherwise four. The folder holds:
 
-    records/part-NNNNN.rec   the shards, which in the order of their numbers follow `doc_id`
-    index/                   Parquet: each record's document, shard, byte offset and number of tokens
-    shards/                  Parquet: each shard's totals, and the tokens in all earlier shards
-    manifest/                the id type and the end id; written last, so it marks the folder as complete
+    data-ID/records/part-NNNNN.rec   the shards, which in the order of their numbers follow `doc_id`
+    data-ID/index/                   Parquet: each record's document, shard, byte offset and number of tokens
+    data-ID/shards/                  Parquet: each shard's totals, and the tokens in all earlier shards
+    manifest/                        the name of the data folder, the id type and the end id
 
+Each run writes a data folder of its own and the manifest last, so what a failed run leaves is never read.
 Tasks write and read the shards themselves, so the folder must be on a file system that both Spark and PyArrow reach.
 """
 
@@ -35,7 +36,7 @@ from visitprint.llm.columns import whole_text
 from visitprint.llm.tasks import SLICE_BYTES, bounded_slices, per_worker, sliced_by_text
 from visitprint.llm.tokenizer_files import library_encoder
 from visitprint.operators.lookups import lookup_join
-from visitprint.sources.folders import hadoop_path, list_names, read_document, write_document
+from visitprint.sources.folders import hadoop_path, has_document, list_names, qualified, read_document, write_document
 
 LENGTH_BYTES, CHECKSUM_BYTES = 8, 4
 HEADER_BYTES = LENGTH_BYTES + CHECKSUM_BYTES
@@ -43,6 +44,8 @@ FRAME_BYTES = HEADER_BYTES + CHECKSUM_BYTES
 # The usual constant of masked checksums, which stay reliable when the data itself contains checksums.
 MASK_DELTA = 0xA282EAD8
 INDEX_COLUMNS = ("shard", "offset", "start_in_shard", "n_tokens")
+OWN_NAME = re.compile("manifest|data-[0-9a-f]{32}")
+DRAFT_PREFIX = ".attempt-"
 BUFFER_BYTES = 2**20
 READ_SLICE_TOKENS = 2**20
 
@@ -62,17 +65,19 @@ def write_records(
     """Tokenize every text, append `end_id` and write one record per row, in ascending `doc_id` order.
 
     A null text gives a record of just the end id. Rows without an id come last, and rows with the same id follow the
-    hash of their text. By default Spark sizes the shards. `folder` must be new or empty.
+    hash of their text. A text of any length is one record. By default Spark sizes the shards. `folder` must be new,
+    empty or left by a failed run.
     """
     spark = documents.sparkSession
-    if list_names(spark, folder):
+    if has_document(spark, f"{folder}/manifest") or not all(map(OWN_NAME.fullmatch, list_names(spark, folder))):
         raise StorageError(f"Refusing to write records into {folder}, which is not empty")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
     id_type = "<u2" if largest_id < 2**16 else "<u4"
     ending = np.array([end_id], id_type).tobytes()
     get_encoder = per_worker(spark, lambda: library_encoder(definition))
-    location = _qualified(spark, folder)
+    data = f"data-{uuid4().hex}"
+    location = qualified(spark, f"{folder}/{data}")
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -82,7 +87,7 @@ def write_records(
         parent = path.rpartition("/")[0]
         file_system.create_dir(parent)
         # Every attempt writes the same bytes under a hidden name of its own, so a lost one leaves no partial shard.
-        draft = f"{parent}/.attempt-{uuid4().hex}"
+        draft = f"{parent}/{DRAFT_PREFIX}{uuid4().hex}"
         offset = start = 0
         with file_system.open_output_stream(draft, buffer_size=BUFFER_BYTES) as stream:
             for batch in chain([first], batches):
@@ -102,9 +107,10 @@ def write_records(
     ranged = keyed.repartitionByRange(shards, *order) if shards else keyed.repartitionByRange(*order)
     schema = texts.select("doc_id", *(F.lit(0).cast("long").alias(name) for name in INDEX_COLUMNS)).schema
     index = ranged.sortWithinPartitions(*order).select("doc_id", "text").mapInArrow(write_shard, schema)
-    index.write.parquet(f"{folder}/index")
-    _shard_totals(spark.read.parquet(f"{folder}/index")).write.parquet(f"{folder}/shards")
-    write_document(spark, {"id_type": id_type, "end_id": end_id}, f"{folder}/manifest")
+    index.write.parquet(f"{location}/index")
+    _shard_totals(spark.read.parquet(f"{location}/index")).write.parquet(f"{location}/shards")
+    _remove_drafts(spark, f"{location}/records")
+    write_document(spark, {"data": data, "id_type": id_type, "end_id": end_id}, f"{folder}/manifest")
 
 
 def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = None) -> DataFrame:
@@ -113,10 +119,11 @@ def read_records(spark: SparkSession, folder: str, shuffle_seed: int | None = No
     Rows come in written order, or with `shuffle_seed` in a repeatable random order, for which only the index is
     shuffled. A record that doesn't match its length or checksums fails the read.
     """
-    id_type = np.dtype(read_document(spark, f"{folder}/manifest")["id_type"])
-    location = _qualified(spark, folder)
-    shards = spark.read.parquet(f"{folder}/shards").select("shard", "tokens_before")
-    index = lookup_join(spark.read.parquet(f"{folder}/index"), shards, "shard")
+    manifest = read_document(spark, f"{folder}/manifest")
+    id_type = np.dtype(manifest["id_type"])
+    location = qualified(spark, f"{folder}/{manifest.get('data', '')}")
+    shards = spark.read.parquet(f"{location}/shards").select("shard", "tokens_before")
+    index = lookup_join(spark.read.parquet(f"{location}/index"), shards, "shard")
     index = index.withColumn("start", F.col("tokens_before") + F.col("start_in_shard"))
     order = ["start"] if shuffle_seed is None else [F.xxhash64(F.lit(shuffle_seed), "start"), "start"]
 
@@ -180,10 +187,12 @@ def _shard_totals(index: DataFrame) -> DataFrame:
     return totals.withColumn("tokens_before", F.zeroifnull(F.sum("n_tokens").over(earlier)))
 
 
-def _qualified(spark: SparkSession, folder: str) -> str:
-    """The folder with the scheme that Spark resolves it to, so that tasks cannot mistake it for a local one."""
-    file_system, path = hadoop_path(spark, folder)
-    return file_system.makeQualified(path).toString()
+def _remove_drafts(spark: SparkSession, shard_folder: str) -> None:
+    """Remove the partial shards that lost attempts of this run have left in its own folder."""
+    for name in list_names(spark, shard_folder):
+        if name.startswith(DRAFT_PREFIX):
+            file_system, path = hadoop_path(spark, f"{shard_folder}/{name}")
+            file_system.delete(path, False)
 
 
 def _shard_file(location: str, shard: int) -> tuple[FileSystem, str]:
