@@ -1,4 +1,5 @@
 import re
+import unicodedata
 
 import numpy as np
 import pytest
@@ -7,7 +8,15 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.samples import documents, id_and_text, prose
-from visitprint.llm.quality import QualityRules, drop_low_quality, judge_quality, measure_documents, sketch_signals
+from visitprint.llm.quality import (
+    SIGNALS,
+    QualityRules,
+    drop_low_quality,
+    fit_thresholds,
+    judge_quality,
+    measure_documents,
+    sketch_signals,
+)
 from visitprint.llm.quantiles import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from visitprint.llm.queries import quality_report, read_table
 from visitprint.operators.frames import small_frame
@@ -52,6 +61,48 @@ def test_thresholds_follow_the_group_and_small_groups_fall_back(spark, two_sourc
     assert all("symbols" in row.out_of_range for row in rejected)
 
 
+def test_a_growing_group_takes_over_its_thresholds_step_by_step(spark):
+    sizes = {f"code {size}": (0, size) for size in (1, 50, 99, 100, 101)} | {"web": (-2000, 100_000)}
+    rows = [("en", source, signal, *bucket) for source, bucket in sizes.items() for signal in ("n_words", "symbols")]
+    sketches = small_frame(spark, rows, "lang string, source string, signal string, bucket bigint, n bigint")
+    found = sorted(row.symbols_high for row in fit_thresholds(sketches).collect())
+    assert found == pytest.approx([0, 0.01, 0.5, 0.99, 1, 1], rel=2 * RELATIVE_ERROR, abs=1e-6)
+
+
+def exact_signals(text: str) -> list[float]:
+    """The number of words, and then the signals in their order."""
+    n_words, letters, symbols, repeated_lines, *_ = brute_force.base_quality(text)
+    words, kinds = re.findall(brute_force.WORD, text), list(map(unicodedata.category, text))
+    lines = sum(bool(re.search(brute_force.WORD, line)) for line in text.split("\n"))
+    capitals, marks = kinds.count("Lu") / letters, sum(kind[0] in "PS" for kind in kinds) / letters
+    stutters = sum(left == right for left, right in zip(words, words[1:]))
+    return [n_words, letters / n_words, symbols / n_words, capitals, marks, repeated_lines / lines, stutters / n_words]
+
+
+def test_verdicts_equal_those_from_exact_quartiles(spark, medium_folder):
+    rows = read_table(spark, medium_folder, "documents").collect()
+    rows = [row for row in rows if not brute_force.base_quality(row.text)[-1]]
+    values = np.array([exact_signals(row.text) for row in rows])
+    kept = dict(quality_report(spark, medium_folder).select("doc_id", "kept").collect())
+    floors, two_sided = np.array([(signal.min_spread, signal.two_sided) for signal in SIGNALS]).T
+
+    def quartiles(group: tuple) -> np.ndarray:
+        members = values[[(row.lang, row.source)[: len(group)] == group for row in rows]]
+        own, trust = np.quantile(members, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf"), min(len(members) / 100, 1)
+        return trust * own + (1 - trust) * quartiles(group[:-1]) if group else own
+
+    fitted, expected = {group: quartiles(group) for group in {(row.lang, row.source) for row in rows}}, {}
+    for row, (n_words, *signals) in zip(rows, values):
+        low, median, high = fitted[row.lang, row.source]
+        room = 6 * np.maximum((high - low)[1:] * max(median[0] / n_words, 1) ** 0.5, floors)
+        beyond = (np.maximum(signals - high[1:], (low[1:] - signals) * two_sided) / room).max()
+        # This close to a threshold, the error of the sketch may decide.
+        if abs(beyond - 1) > 0.05:
+            expected[row.doc_id] = beyond < 1
+    assert {doc_id: kept[doc_id] for doc_id in expected} == expected
+    assert len(expected) > 0.99 * len(rows) and not all(expected.values())
+
+
 def test_sketches_of_earlier_batches_judge_a_batch_of_junk(spark, two_sources):
     junk = documents(spark, [(at, with_symbols(at)) for at in range(5)])
     earlier = sketch_signals(measure_documents(documents(spark, two_sources)))

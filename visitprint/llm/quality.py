@@ -54,8 +54,9 @@ SIGNALS = (
 class QualityRules:
     """A signal may lie up to `reach` quartile ranges beyond its group's quartiles.
 
-    A language and source with fewer than `min_documents` is judged by its whole language, and a language with fewer
-    by the whole corpus.
+    A language and source with `min_documents` is judged by its own quartiles. With fewer, they count in proportion and
+    those of the whole language make up the rest, so one more document never makes a threshold jump to another scope.
+    A small language leans on the whole corpus in the same way.
     """
 
     signals: Sequence[Signal] = SIGNALS
@@ -73,7 +74,7 @@ def judge_quality(
 
     `earlier_sketches`, from `sketch_signals` on earlier batches, are merged in before the thresholds are fitted.
     A null language or source is a group like any other, repeated rows each count, a value exactly on a threshold
-    passes, and a null or empty text fails the base rules.
+    passes, a null or empty text fails the base rules, and texts of any length are measured whole.
     """
     measured = materialize(measure_documents(documents, carry))
     sketches = sketch_signals(measured, rules)
@@ -123,7 +124,7 @@ def sketch_signals(measured: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def fit_thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per `group`: `typical_words`, and each signal's quartiles in the narrowest scope that has enough documents."""
+    """Per `group`: `typical_words`, and each signal's quartiles, blended from its three scopes by their sizes."""
     scoped = sketches.select(F.explode(_scopes()).alias("scope"), "signal", "bucket", "n")
     quartiles = sketch_quantiles(scoped, ["scope", "signal"], {"low": 0.25, "median": 0.5, "high": 0.75})
 
@@ -137,10 +138,20 @@ def fit_thresholds(sketches: DataFrame, rules: QualityRules = QualityRules()) ->
     )
     groups = sketches.select(_scopes().alias("scopes")).distinct()
     choices = groups.select(F.col("scopes")[0].alias("group"), F.posexplode("scopes").alias("width", "scope"))
-    enough = (F.col("n_documents") >= rules.min_documents) | (F.col("scope") == "[]")
-    narrowest = F.min_by(F.struct(*scopes.columns), "width").alias("chosen")
-    usable = lookup_join(choices, materialize(scopes), "scope", "inner").where(enough)
-    return usable.groupBy("group").agg(narrowest).select("group", "chosen.*")
+    figures = scopes.drop("scope", "n_documents").columns
+    trust = F.least(F.try_divide("n_documents", F.lit(rules.min_documents)), F.lit(1.0)).alias("trust")
+    widest_first = F.sort_array(F.collect_list(F.struct("width", trust, *figures)), asc=False).alias("scopes")
+    nested = lookup_join(choices, materialize(scopes), "scope", "inner").groupBy("group").agg(widest_first)
+    return nested.select("group", *(_blended(F.col("scopes"), figure).alias(figure) for figure in figures))
+
+
+def _blended(scopes: Column, figure: str) -> Column:
+    """From the widest scope on, each narrower one replaces the share of the figure that it is trusted with."""
+
+    def narrow(wider: Column, scope: Column) -> Column:
+        return F.coalesce(scope["trust"] * scope[figure] + (1 - scope["trust"]) * wider, wider)
+
+    return F.aggregate(F.slice(scopes, 2, F.size(scopes)), scopes[0][figure], narrow)
 
 
 def _scopes() -> Column:
