@@ -2,6 +2,9 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the `documents` and `benchmark` tables, and
 works on everything that the stage before it kept. All but the last return the columns of `docs`.
+
+In every stage, texts of any length are processed whole, an empty table gives an empty table, and further columns may
+have any name: the first four stages pass them on unchanged, and the last leaves them out.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +18,42 @@ from visitprint.operators.workspace import temporary_folder, temporary_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    A value exactly on a threshold passes. Repeated rows each count, and share their verdict.
+    """
     return drop_low_quality(docs)
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each widely shared line in one document only. Every row stays, even if none of its lines does."""
+    """Leave each widely shared line in one document only. Every row stays, even if none of its lines does.
+
+    The largest id keeps the line, and a null or empty text is unchanged.
+    """
     return drop_shared_lines(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies and near copies. Texts without words all stay."""
+    """Keep one row, with the smallest id, of each group of copies and near copies. Texts without words all stay.
+
+    A pair exactly on the threshold links, a tie of ids is settled by a hash of the text, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents and cut benchmark passages out of the rest. Texts without words all stay."""
+    """Drop contaminated documents and cut benchmark passages out of the rest. Texts without words all stay.
+
+    A document with exactly 5% of its words hit is contaminated. Repeated rows are each judged alike.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, with digests of them and of their decoded text. A null or empty text has no ids."""
+    """Each row's token ids, with digests of them and of their decoded text. A null or empty text has no ids.
+
+    Repeated rows are each encoded.
+    """
     return encode_and_decode(docs)
 
 
@@ -50,11 +68,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Between two stages, the rows are written as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
-    for name, stage in earlier:
-        path = f"{temporary_folder(spark, name)}/documents"
-        with temporary_tables(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return last(spark, docs, sf_dir)
+    return last(spark, _stored_result(spark, earlier, sf_dir), sf_dir)
+
+
+def _stored_result(spark: SparkSession, stages: list, sf_dir: str) -> DataFrame:
+    """What these stages leave of `documents`. Each intermediate corpus is freed as soon as the next is written."""
+    if not stages:
+        return read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    path = f"{temporary_folder(spark, name)}/documents"
+    with temporary_tables(spark):
+        stage(spark, _stored_result(spark, earlier, sf_dir), sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
