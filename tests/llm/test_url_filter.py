@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import pytest
 
@@ -53,6 +54,30 @@ def test_the_report_matches_brute_force(spark, medium_folder, tmp_path):
     assert any(row.pattern for row in report)
 
 
+def test_the_index_decides_like_every_rule_against_every_address(spark):
+    draw, tokens = Random(0), [f"t{number}" for number in range(150)]
+
+    def filled(*shapes: str) -> str:
+        return draw.choice(shapes).format(*draw.choices(tokens, k=5))
+
+    shapes = {"site": ("{}.{}/", "{}/{}", "{}.{}/{}/"), "pattern": ("{}-{}", "{}.*-{}", "/{}.*{}", ".{}/{}")}
+    rules = {(kind, filled(*shapes[kind]), draw.choice(["allow", "block"])) for kind in shapes for _ in range(1500)}
+    urls = [filled("https://{}.{}/{}-{}", "http://{}.{}.{}/{}/{}", "https://{}-{}.{}/{}") for _ in range(400)]
+
+    def expression(kind: str, rule: str) -> re.Pattern:
+        if kind == "site":
+            return re.compile(rf"://([^/]*\.)?{re.escape(rule)}")
+        outside_token = r"(?!(?<=\w)\w)"
+        return re.compile(outside_token + ".*".join(map(re.escape, rule.split("*"))) + outside_token)
+
+    ranked = sorted(rules, key=lambda rule: (rule[0] != "site", -len(rule[1]), rule[2] != "block", rule[1]))
+    compiled = [(expression(kind, rule), rule, action) for kind, rule, action in ranked]
+    expected = [next((rule for found, *rule in compiled if found.search(url)), [None, "allow"]) for url in urls]
+    judged = judge_urls(small_frame(spark, enumerate(urls), PAGE_SCHEMA), small_frame(spark, rules, RULE_SCHEMA))
+    assert list(map(list, judged.orderBy("row.page_id").select("rule", "verdict").collect())) == expected
+    assert len({rule for rule, _ in expected}) > 30
+
+
 def test_patterns_and_precedence_without_broadcasts(spark, as_if_large):
     rules = [
         ("pattern", "casino", "block"),
