@@ -15,7 +15,7 @@ from visitprint.learning.boosting import (
     train_classifier,
     train_with_early_stopping,
 )
-from visitprint.learning.forest import read_tree
+from visitprint.learning.forest import Forest, read_tree
 from visitprint.operators.frames import small_frame
 
 EXAMPLES = "user_id string, target int, features array<double>"
@@ -92,6 +92,16 @@ def test_each_round_is_fitted_once_up_to_the_stop_and_a_pause_changes_nothing(sp
     assert np.allclose(same_curve, curve, rtol=1e-12)
 
 
+def test_carried_margins_bound_the_work_of_a_round_and_change_no_tree(spark, monkeypatch):
+    (_, _, train), settings = checkerboard(spark, 200, seed=7), BoostingSettings(max_rounds=10, leaves=4)
+    expected = train_classifier(train, settings).to_document()
+    applied, margin = [], Forest.margin
+    monkeypatch.setattr(Forest, "margin", lambda self, *columns: applied.append(self.rounds) or margin(self, *columns))
+    monkeypatch.setattr("visitprint.learning.boosting.TREES_PER_CACHE", 1)
+    monkeypatch.setattr("visitprint.learning.boosting.TREES_PER_CHECKPOINT", 3)
+    assert train_classifier(train, settings).to_document() == expected and max(applied) == 3
+
+
 def test_an_interaction_is_learned_whatever_the_row_order(spark):
     (_, _, train), (_, _, held_out) = checkerboard(spark, 1000, seed=3), checkerboard(spark, 300, seed=4)
     settings = BoostingSettings(max_rounds=30)

@@ -25,11 +25,14 @@ from visitprint.learning.forest import Forest, Tree, read_tree, to_matrix, tree_
 from visitprint.learning.metrics import evaluate_variants
 from visitprint.operators.matrices import as_arrays, sum_over_batches
 from visitprint.operators.sampling import SEED, fix_partitions
+from visitprint.operators.workspace import checkpoint
 
 REPORT_EVERY = 50
 
 # New trees are applied on top of the cached margins until this many have gathered.
 TREES_PER_CACHE = 5
+# Caches start from checkpointed margins that are at most this many trees old, so late rounds cost no more than early.
+TREES_PER_CHECKPOINT = 50
 
 # The lower bound keeps the step of a confidently wrong user finite.
 NEWTON_STEP = (
@@ -86,7 +89,8 @@ class Booster:
             raise TrainingError("The training users must include both classes")
         self.settings, self._depth = settings, (settings.leaves - 1).bit_length()
         inputs = train.select("user_id", "target", tree_input(F.col("features")).alias("features"))
-        self._rows = fix_partitions(inputs, "user_id", users)
+        self._rows = fix_partitions(inputs, "user_id", users).withColumn("margin", F.lit(0.0))
+        self._carried: tuple[Tree, ...] = ()
         self._cuts = fit_cuts(self._rows, users, settings)
         self._learner = RandomForestRegressor(
             featuresCol="bins",
@@ -109,8 +113,11 @@ class Booster:
         return Forest((*forest.trees, *_with_sizes(grown.trees[forest.rounds :], self._rows)))
 
     def _fit_trees(self, forest: Forest, count: int) -> list[Tree]:
+        if forest.rounds >= len(self._carried) + TREES_PER_CHECKPOINT:
+            self._rows = checkpoint(self._rows.select("target", "features", self._margin(forest).alias("margin")))
+            self._carried = forest.trees
         features, trees = F.col("features"), []
-        columns = _binned(features, self._cuts).alias("bins"), forest.margin(features).alias("cached_margin")
+        columns = _binned(features, self._cuts).alias("bins"), self._margin(forest).alias("cached_margin")
         rows = self._rows.select("target", "features", *columns).persist()
         try:
             for number in range(forest.rounds, forest.rounds + count):
@@ -121,6 +128,12 @@ class Booster:
             rows.unpersist()
         return trees
 
+    def _margin(self, forest: Forest) -> Column:
+        """The forest's margin. If it begins with the trees that the rows carry, only the others are applied."""
+        if forest.trees[: len(self._carried)] != self._carried:
+            return forest.margin(F.col("features"))
+        return Forest(forest.trees[len(self._carried) :]).margin(F.col("features"), F.col("margin"))
+
 
 def fit_cuts(rows: DataFrame, users: int, settings: BoostingSettings) -> list[np.ndarray]:
     """Per feature, the ascending bounds of bins with about equally many users, halfway between observed values."""

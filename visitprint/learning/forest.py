@@ -87,15 +87,17 @@ class Forest:
     def first(self, rounds: int) -> "Forest":
         return Forest(self.trees[:rounds])
 
-    def margins(self, matrix: np.ndarray) -> np.ndarray:
-        return sum((tree.output(matrix) for tree in self.trees), np.zeros(len(matrix)))
+    def margins(self, matrix: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+        return sum((tree.output(matrix) for tree in self.trees), np.zeros(len(matrix)) + start)
+
+    def margin(self, features: Column, start: Column | None = None) -> Column:
+        """The trees' outputs, added in their order to the margin `start` that earlier trees have left."""
 
-    def margin(self, features: Column) -> Column:
         @F.arrow_udf("double")
-        def forest_margin(batch: pa.Array) -> pa.Array:
-            return pa.array(self.margins(to_matrix(batch)))
+        def forest_margin(batch: pa.Array, earlier: pa.Array) -> pa.Array:
+            return pa.array(self.margins(to_matrix(batch), earlier.to_numpy()))
 
-        return forest_margin(features)
+        return forest_margin(features, F.lit(0.0) if start is None else start)
 
     def probability(self, features: Column) -> Column:
         """The chance of class 1 for an array of features."""
