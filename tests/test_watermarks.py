@@ -132,12 +132,23 @@ def test_bursts_are_stored_while_the_stream_runs_and_nothing_stays_in_its_state(
     assert 0 < len(closed) < len(expected) and ("b.test", moment(START)) not in [row[:2] for row in expected]
     assert [row[2] for row in expected if row[:2] == ("c.test", moment(START))] == [2, 2, 2]
     assert_same_rows(job.finish().collect(), expected)
+    set_aside = [row for row in deliveries.judged() if row[-1] != "kept"]
+    assert_same_rows([row[3:] for row in job.quarantine.read().collect()], set_aside)
     afterwards = deliveries.run(BurstStream, (START + 9 * DAY, []))
     assert min(running) > 10 and max(afterwards) <= 1
     with pytest.raises(StorageError, match="other settings"):
         BurstStream(deliveries.feed, deliveries.job_folder, BurstRule(factor=2))
 
 
+def test_a_request_that_comes_out_of_order_is_either_in_its_burst_or_in_quarantine(deliveries):
+    fresh, forgotten = ([line(user, START + day * DAY) for user in "ab"] for day in (3, 2))
+    deliveries.run(BurstStream, (START + 5 * DAY, fresh[:1]))
+    deliveries.run(BurstStream, (START + 4 * DAY, fresh + forgotten), (START + 9 * DAY, []))
+    job = BurstStream(deliveries.feed, deliveries.job_folder)
+    assert_same_rows(job.result().collect(), bursts_by_hand([(*row, "kept") for row in fresh]))
+    assert_same_rows([row[3:] for row in job.quarantine.read().collect()], [(*row, "late") for row in forgotten])
+
+
 def test_two_streams_with_their_own_watermarks_are_joined_within_a_band(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "1"})
 

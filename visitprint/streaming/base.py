@@ -1,5 +1,6 @@
 """What all streaming jobs share: their source, their life cycle and their stored tables."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitprint.sources.batch_tables import BatchTable, TotalsTable, UpsertTable
+from visitprint.sources.folders import read_text
 from visitprint.sources.schemas import REQUESTS, InputSchema
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -109,6 +111,16 @@ class RememberingJob(StreamJob):
             for name in unset:
                 settings.unset(name)
 
+    def late_until(self, batch: int) -> int:
+        """The event time, in epoch microseconds, up to which this batch drops rows: the watermark of the one before.
+
+        It is taken from the query's progress log, so a batch that is run again gets the same answer.
+        """
+        if batch == 0:
+            return 0
+        _, metadata, *_ = read_text(self.feed.spark, f"{self.folder}/progress/offsets/{batch - 1}").splitlines()
+        return 1000 * json.loads(metadata)["batchWatermarkMs"]
+
 
 class StatefulJob(RememberingJob):
     """A running aggregate whose changed rows are upserted after each batch.
