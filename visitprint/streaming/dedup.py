@@ -41,6 +41,8 @@ def judge_lines(files: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
     `horizon` before, and otherwise 'kept'. `event_time` is the request time of kept lines and else the delivery time.
     """
     lines = with_times(parse_deliveries(files).where("line_no = 0 OR reason IS NULL"))
+    # No filter is pushed below a generator. Else one on the status would repeat the parsing for each use of the time.
+    lines = lines.withColumn("request_time", F.explode(F.array("request_time")))
     made, delivered = F.col("request_time"), F.col("delivered_at")
     status = (
         F.when(F.col("line_no") == 0, None)
