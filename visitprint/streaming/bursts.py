@@ -6,22 +6,18 @@ interval join. All three forget what the watermark has passed.
 """
 
 from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta
-from urllib.parse import unquote
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from visitprint.functions.referers import referer_domain
 from visitprint.functions.times import from_instant
 from visitprint.operators.axes import MICROSECOND, shifted
 from visitprint.operators.bands import band_join
-from visitprint.operators.frames import small_frame, union_all
-from visitprint.sources.batch_tables import BatchTable
-from visitprint.sources.folders import make_folder, pin_document
-from visitprint.streaming.base import Feed, RememberingJob, read_once
-from visitprint.streaming.dedup import HORIZON, KEPT, LATE, STORED_COLUMNS, first_copies, judge_lines
+from visitprint.streaming.base import Feed
+from visitprint.streaming.dedup import HORIZON, KEPT
+from visitprint.streaming.periods import PeriodStream
 
 HOUR = timedelta(hours=1)
 
@@ -76,55 +72,12 @@ def find_bursts(requests: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame
     return compared.where(is_burst).select("domain", *times, "burst_requests", "lanes")
 
 
-class BurstStream(RememberingJob):
-    """Appends the `burst_requests` of a feed of delivered files to a table, once their period can gain no request.
-
-    That is one `horizon` after its end. Files must come in the order of `delivered_at`: of a file that comes after
-    later ones, only the requests that the stream can still remember are counted. The others go to `quarantine` as
-    'late', beside the lines that `judge_lines` doesn't keep.
-    """
+class BurstStream(PeriodStream):
+    """Appends the `burst_requests` of a feed of delivered files to a table, once their period can gain no request."""
 
     def __init__(self, feed: Feed, folder: str, rule: BurstRule = BurstRule(), horizon: timedelta = HORIZON):
-        super().__init__(feed, folder)
-        self.rule, self.horizon = rule, horizon
-        self.table = BatchTable(feed.spark, f"{folder}/table")
-        self.quarantine = BatchTable(feed.spark, f"{folder}/quarantine")
-        self.heartbeats = Feed(feed.spark, f"{folder}/heartbeats", feed.schema)
-        pin_document(feed.spark, {**asdict(rule), "horizon": str(horizon)}, f"{folder}/settings")
-        make_folder(feed.spark, self.heartbeats.folder)
-
-    def writer(self) -> DataStreamWriter:
-        files = self.feed.stream()
-        lines = judge_lines(files.union(self.heartbeats.stream()), self.horizon)
-        found = burst_requests(first_copies(lines, self.horizon), self.rule)
-        arrivals = files.select(F.input_file_name().alias("source"))
-        return union_all([found, arrivals]).writeStream.foreachBatch(self._store)
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    def advance_clock(self, moment: datetime) -> None:
-        """Declare that every file delivered before this UTC time has been read, so that a quiet feed closes periods."""
-        beat = small_frame(self.feed.spark, [(None, moment, None)], self.feed.schema.ddl)
-        beat.coalesce(1).write.mode("append").parquet(self.heartbeats.folder)
-
-    def finish(self) -> DataFrame:
-        """For a feed that has ended: read what is left, close the last periods too, and return the table."""
-        self.start().awaitTermination()
-        last = self.feed.read().agg(F.max("delivered_at")).first()[0] or datetime.min
-        self.advance_clock(last + self.horizon + (self.rule.period_hours + 1) * HOUR)
-        return self.catch_up()
-
-    def _store(self, rows: DataFrame, batch: int) -> None:
-        with read_once(rows):
-            (sources,) = rows.agg(F.collect_set("source")).first()
-            self.quarantine.write(self._uncounted(sources, batch), batch)
-            self.table.write(rows.where("source IS NULL").drop("source"), batch)
-
-    def _uncounted(self, sources: list[str], batch: int) -> DataFrame:
-        """The lines of a batch's files that no burst can count, with those that Spark dropped behind its watermark."""
-        feed = self.feed
-        files = feed.read(*map(unquote, sources)) if sources else small_frame(feed.spark, [], feed.schema.ddl)
-        forgotten = (F.col("status") == KEPT) & (F.unix_micros("event_time") <= self.late_until(batch))
-        lines = judge_lines(files, self.horizon).where(forgotten | (F.col("status") != KEPT))
-        return lines.select(*STORED_COLUMNS).replace(KEPT, LATE, "status")
+        super().__init__(feed, folder, asdict(rule), (rule.period_hours + 1) * HOUR, horizon)
+        self.rule = rule
+
+    def find(self, lines: DataFrame) -> DataFrame:
+        return burst_requests(lines, self.rule)
