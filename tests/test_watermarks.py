@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows
 from tests.samples import DAY, HEADER, HOUR, MONDAY, write_parquet
-from visitprint.errors import StorageError
+from visitprint.cli import main
+from visitprint.errors import InputError, StorageError
 from visitprint.functions.times import to_instant
 from visitprint.operators.bands import band_join
 from visitprint.sources.batch_tables import BatchTable
@@ -17,6 +18,7 @@ from visitprint.sources.schemas import DELIVERIES
 from visitprint.streaming.base import Feed
 from visitprint.streaming.bursts import BurstRule, BurstStream
 from visitprint.streaming.dedup import DedupStream
+from visitprint.streaming.sessions import SessionStream
 
 # The weekend on which the clocks of the test session's zone go forward.
 START = MONDAY + 67 * DAY
@@ -149,6 +151,56 @@ def test_a_request_that_comes_out_of_order_is_either_in_its_burst_or_in_quaranti
     assert_same_rows([row[3:] for row in job.quarantine.read().collect()], [(*row, "late") for row in forgotten])
 
 
+def sessions_by_hand(judged: list[tuple]) -> list[tuple]:
+    kept = [row for row in judged if row[-1] == "kept" and row[0]]
+    sessions = []
+    for user, time, domain in sorted((row[0], float(row[1]), row[2][8:-1] if row[2] else "unknown") for row in kept):
+        if not sessions or sessions[-1][0] != user or int(time) - int(sessions[-1][1][-1]) > 1800:
+            sessions.append((user, [], []))
+        sessions[-1][1].append(time)
+        sessions[-1][2].append(domain)
+    return [
+        (user, moment(times[0]), moment(times[-1]), len(times), domains[0], domains[-1])
+        for user, times, domains in sessions
+    ]
+
+
+def test_a_later_delivery_can_join_sessions_until_the_watermark_closes_them(deliveries):
+    draw = random.Random(2)
+    crowd = [
+        line(draw.choice(["u", "v", None]), START - draw.randrange(-3, 300) * 600, draw.choice(["a.test", "b", None]))
+        for _ in range(300)
+    ]
+    crawl = [line("crawler", START - number / 4, f"{number % 7}.test") for number in range(400)]
+    halves = [line("bridged", START - HOUR, "in.test"), line("bridged", START, "out.test")]
+    pauses = [line(user, START - pause) for user, gap in [("stays", 1800), ("leaves", 1800.5)] for pause in (0, gap)]
+    deliveries.crash(SessionStream, (START, crowd + crawl + crawl[:9] + halves + pauses))
+    bridge = line("bridged", START - 1800)
+    _, *running = deliveries.run(SessionStream, (START - 1800 + 2 * DAY, [bridge, line("u", START - 1800 + 2 * DAY)]))
+
+    job, expected = SessionStream(deliveries.feed, deliveries.job_folder), sessions_by_hand(deliveries.judged())
+    closed = [row for row in expected if row[2] < moment(START - HOUR)]
+    assert_same_rows(job.result().collect(), closed)
+    assert 0 < len(closed) < len(expected) and min(running) > 100
+    assert ("bridged", moment(START - HOUR), moment(START), 3, "in.test", "out.test") in expected
+    assert {"stays": 1, "leaves": 2, "crawler": 1}.items() <= Counter(row[0] for row in expected).items()
+
+    locations = ["--feed", deliveries.feed.folder, "--store", deliveries.job_folder, "--tables", str(deliveries.folder)]
+    assert main(["stream", "sessions", *locations, "--finish"]) == 0
+    set_aside, forgotten = [row for row in deliveries.judged() if row[-1] != "kept"], line("leaves", START - 900)
+    assert max(deliveries.run(SessionStream, (START, [forgotten]))) <= 1
+    assert_same_rows(job.result().collect(), expected)
+    assert_same_rows([row[3:] for row in job.quarantine.read().collect()], [*set_aside, (*forgotten, "late")])
+
+
+def test_a_session_stream_keeps_its_pause_which_must_be_positive(deliveries):
+    with pytest.raises(InputError, match="at least one second"):
+        SessionStream(deliveries.feed, deliveries.job_folder, gap_seconds=0)
+    SessionStream(deliveries.feed, deliveries.job_folder)
+    with pytest.raises(StorageError, match="other settings"):
+        SessionStream(deliveries.feed, deliveries.job_folder, gap_seconds=60)
+
+
 def test_two_streams_with_their_own_watermarks_are_joined_within_a_band(spark, configure, tmp_path):
     configure({"spark.sql.shuffle.partitions": "1"})
 

@@ -27,8 +27,10 @@ from visitprint.streaming.bursts import BurstStream
 from visitprint.streaming.dedup import DedupStream
 from visitprint.streaming.ingest import DeliveryStream, EventStream
 from visitprint.streaming.scoring import ScoreStream
+from visitprint.streaming.sessions import SessionStream
 
-DELIVERY_JOBS = {"deliveries": DeliveryStream, "dedup": DedupStream, "bursts": BurstStream}
+PERIOD_JOBS = {"bursts": BurstStream, "sessions": SessionStream}
+DELIVERY_JOBS = {"deliveries": DeliveryStream, "dedup": DedupStream, **PERIOD_JOBS}
 STREAM_JOBS = (*DELIVERY_JOBS, "events", "user-stats", "category-shares", "hourly-quality", "scores")
 TABLE_NAMES = {"nargs": "+", "choices": jobs.INPUT_FILES, "default": (), "metavar": "TABLE"}
 
@@ -99,7 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("--model", metavar="PATH", help="saved model, for category-shares and scores")
     streaming.add_argument("--interval", help="such as '1 minute'; without it, stop when all files are processed")
-    streaming.add_argument("--finish", action="store_true", help="for bursts: the feed has ended, so close all periods")
+    streaming.add_argument("--finish", action="store_true", help="the feed has ended: close all bursts or sessions")
     return parser
 
 
@@ -149,8 +151,8 @@ def sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a stored table current as files arrive."""
-    if options.finish and (options.job != "bursts" or options.interval):
-        raise InputError("--finish is for the bursts stream, without --interval")
+    if options.finish and (options.job not in PERIOD_JOBS or options.interval):
+        raise InputError("--finish is for the bursts and sessions streams, without --interval")
     job = _stream_job(Tables(spark, options.tables), options)
     if options.finish:
         job.finish()

@@ -12,6 +12,7 @@ from visitprint.sources.schemas import REQUEST_COLUMNS
 from visitprint.sources.tables import Tables
 from visitprint.streaming import bursts
 from visitprint.streaming.dedup import first_copies, judge_lines
+from visitprint.streaming.sessions import find_sessions
 
 HISTORY_NAME = "user_history"
 
@@ -109,6 +110,27 @@ SELECT domain, burst_start, n AS burst_requests, user_id, referer, request_time
 WHERE burst_start <= request_time AND request_time < burst_start + INTERVAL 2 HOURS"""
 
 
+def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's sessions in the delivered files, with their entry and exit domains: a backfill of the stream."""
+    return find_sessions(first_copies(judge_lines(Tables(spark, folder).log_files)))
+
+
+USER_SESSIONS_SQL = f"""WITH {JUDGED_REQUESTS},
+pauses AS (
+    SELECT *, date_trunc('second', request_time) - lag(date_trunc('second', request_time)) OVER (
+        PARTITION BY user_id ORDER BY request_time
+    ) AS pause
+    FROM kept WHERE user_id IS NOT NULL
+), sessions AS (
+    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTES) OVER (PARTITION BY user_id ORDER BY request_time) AS number
+    FROM pauses
+)
+SELECT user_id, min(request_time) AS first_time, max(request_time) AS last_time, count(*) AS requests,
+    first(domain ORDER BY request_time, domain) AS entry_domain,
+    last(domain ORDER BY request_time, domain) AS exit_domain
+FROM sessions GROUP BY user_id, number"""
+
+
 def store_user_histories(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each user's visits and label in the bucketed tables `user_history_*`, and return them joined.
 
