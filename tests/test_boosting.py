@@ -12,10 +12,12 @@ from visitprint.learning.boosting import (
     RoundQuality,
     early_stopping,
     evaluation_curve,
+    fit_cuts,
     train_classifier,
     train_with_early_stopping,
 )
-from visitprint.learning.forest import Forest, read_tree
+from visitprint.learning.forest import Forest, empty_tree, read_tree
+from visitprint.learning.histograms import TreeLearner
 from visitprint.operators.frames import small_frame
 
 EXAMPLES = "user_id string, target int, features array<double>"
@@ -78,8 +80,8 @@ def test_every_leaf_is_a_shrunken_newton_step_on_what_all_earlier_trees_leave(sp
 
 
 def test_each_round_is_fitted_once_up_to_the_stop_and_a_pause_changes_nothing(spark, monkeypatch):
-    events, fit = [], RandomForestRegressor.fit
-    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: events.append("fit") or fit(self, rows))
+    events, fit = [], TreeLearner.fit
+    monkeypatch.setattr(TreeLearner, "fit", lambda *arguments: events.append("fit") or fit(*arguments))
     monkeypatch.setattr("visitprint.learning.boosting.REPORT_EVERY", 3)
     (_, _, train), (_, _, valid) = checkerboard(spark, 200, seed=5), checkerboard(spark, 200, seed=6)
     arguments = train, valid, BoostingSettings(patience=3, leaves=4, learning_rate=1.0)
@@ -102,6 +104,51 @@ def test_carried_margins_bound_the_work_of_a_round_and_change_no_tree(spark, mon
     assert train_classifier(train, settings).to_document() == expected and max(applied) == 3
 
 
+def test_a_round_takes_one_job_per_level(spark):
+    (_, _, train), context = checkerboard(spark, 300, seed=8), spark.sparkContext
+
+    def jobs(rounds: int) -> int:
+        context.setLocalProperty("spark.jobGroup.id", f"boosting {rounds}")
+        try:
+            train_classifier(train, BoostingSettings(max_rounds=rounds, leaves=4))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(f"boosting {rounds}"))
+
+    assert jobs(5) - jobs(1) <= 4 * 2
+
+
+def test_without_draws_a_tree_is_the_one_that_mllib_fits(spark):
+    draw = np.random.default_rng(9)
+    matrix = draw.uniform(-1, 1, (2000, 4)).astype(np.float32)
+    targets = (matrix[:, 0] * matrix[:, 1] + matrix[:, 2] > draw.normal(size=2000)).astype(int)
+    examples = small_frame(spark, zip(map(str, range(2000)), targets.tolist(), matrix.tolist()), EXAMPLES)
+    settings = BoostingSettings(max_rounds=4, row_fraction=1.0, feature_fraction=1.0, learning_rate=0.5)
+    forest, cuts = train_classifier(examples, settings), fit_cuts(examples, 2000, settings)
+    chances = 1 / (1 + np.exp(-forest.first(3).margins(matrix)))
+    weights, bins = chances * (1 - chances), np.column_stack(list(map(np.searchsorted, cuts, matrix.T)))
+    rows = zip((targets - chances) / weights, weights, bins.astype(float).tolist())
+    steps = small_frame(spark, rows, "label double, weight double, features array<double>")
+    learner = RandomForestRegressor(weightCol="weight", numTrees=1, bootstrap=False, minInstancesPerNode=20)
+    model = learner.fit(steps.withColumn("features", array_to_vector("features")))
+    assert forest.trees[3].output(matrix) == pytest.approx(read_tree(model.toDebugString, 5, cuts, 0.5).output(matrix))
+
+
+def test_the_number_of_tasks_changes_no_tree(spark, monkeypatch):
+    (_, _, train), settings = checkerboard(spark, 300, seed=10), BoostingSettings(max_rounds=2, leaves=4, bins=200)
+    expected = train_classifier(train, settings).to_document()
+    monkeypatch.setattr("visitprint.learning.boosting.MAX_TASK_USERS", 50)
+    monkeypatch.setattr("visitprint.learning.histograms.SUMS_PER_TASK", 2)
+    assert train_classifier(train, settings).to_document() == expected
+
+
+def test_a_forest_sends_users_the_same_way_as_its_trees_between_neighbouring_values():
+    low = np.float32(1 + 2**-23)
+    matrix, tree = np.array([[low], [np.nextafter(low, np.float32(2))]]), empty_tree(9)
+    tree.features[0], tree.thresholds[0], tree.values[256] = 0, matrix.astype(float).mean(), 1
+    assert Forest((tree,)).margins(matrix).tolist() == tree.output(matrix).tolist() == [0, 1]
+
+
 def test_an_interaction_is_learned_whatever_the_row_order(spark):
     (_, _, train), (_, _, held_out) = checkerboard(spark, 1000, seed=3), checkerboard(spark, 300, seed=4)
     settings = BoostingSettings(max_rounds=30)
