@@ -10,7 +10,7 @@ from visitprint.operators.workspace import checkpoint, materialize
 
 UNDECIDED = 0.5
 
-# Iterations within one plan share the shuffles of the edges; longer plans take longer to optimise.
+# Longer plans need fewer checkpoints, but take longer to optimise.
 ITERATIONS_PER_PLAN = 2
 
 
@@ -20,28 +20,15 @@ def propagate_labels(log: DataFrame, labels: DataFrame, iterations: int = 10) ->
     Other users start at 0.5. In each iteration every page takes the mean score of its requests, and then every
     unlabelled user the mean score of their requests' pages. Scores pass through pages, so users are never paired.
     """
-    visits = drop_null_keys(log, "user_id", "referer").groupBy("user_id", "referer").agg(F.count("*").alias("weight"))
-    edges = materialize(lookup_join(visits, user_labels(labels).drop("label_order"), "user_id", traffic=log))
-    free = checkpoint(edges.where("target IS NULL").drop("target"))
-    # Labelled users never change, so their part of each page is summed once and only the other edges iterate.
-    anchors = checkpoint(
-        edges.groupBy("referer")
-        .agg(
-            F.expr("double(sum(weight * coalesce(target, 0))) AS mass"),
-            F.expr("sum(if(target IS NULL, 0, weight)) AS weight"),
-            F.expr("bool_or(target IS NULL) AS reachable"),
-        )
-        .where("reachable")
-        .drop("reachable")
-    )
+    free, anchors = _graph(log, labels)
     scores = checkpoint(free.select("user_id").distinct().withColumn("score", F.lit(UNDECIDED)))
-    by_user, by_page = LookupJoin.choose(free, scores, "user_id"), LookupJoin.choose(free, anchors, "referer")
-    for iteration in range(1, iterations + 1):
-        from_users = _messages(by_user.apply(free, scores, "inner"), "referer")
-        pages = _weighted_mean(from_users.unionByName(anchors), "referer")
-        scores = _weighted_mean(_messages(by_page.apply(free, pages, "inner"), "user_id"), "user_id")
-        if iteration % ITERATIONS_PER_PLAN == 0:
-            scores = checkpoint(scores)
+    by_user, by_page = LookupJoin.choose(free, scores, "user_id"), LookupJoin.choose(free, anchors, "page")
+    with by_user.repeated(free) as join_users, by_page.repeated(free) as join_pages:
+        for iteration in range(1, iterations + 1):
+            pages = _weighted_mean(_messages(join_users(scores), "page").unionByName(anchors), "page")
+            scores = _weighted_mean(_messages(join_pages(pages), "user_id"), "user_id")
+            if iteration % ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+                scores = checkpoint(scores)
     users = attach_target(drop_null_keys(log).select("user_id").distinct(), labels)
     return users.join(scores, "user_id", "left").select(
         "user_id",
@@ -50,6 +37,29 @@ def propagate_labels(log: DataFrame, labels: DataFrame, iterations: int = 10) ->
     )
 
 
+def _graph(log: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of the unlabelled users, and what the labelled ones add to their pages. A `page` is a short number."""
+    requests = drop_null_keys(log, "user_id", "referer").select("user_id", "referer")
+    # Labelled users never change, so their part of each page is summed once and only the other edges iterate.
+    edges = materialize(
+        lookup_join(requests, user_labels(labels).drop("label_order"), "user_id")
+        .groupBy(F.expr("if(target IS NULL, user_id, NULL)").alias("user_id"), "referer")
+        .agg(F.count("*").alias("weight"), F.expr("count_if(target = 1) AS mass"))
+    )
+    pages = materialize(
+        edges.groupBy("referer")
+        .agg(
+            F.expr("double(sum(mass)) AS mass"),
+            F.expr("sum(if(user_id IS NULL, weight, 0)) AS weight"),
+            F.expr("bool_or(user_id IS NOT NULL) AS reachable"),
+        )
+        .where("reachable")
+        .withColumn("page", F.monotonically_increasing_id())
+    )
+    free = lookup_join(drop_null_keys(edges), pages.select("referer", "page"), "referer", "inner")
+    return materialize(free.select("user_id", "page", "weight")), pages.select("page", "mass", "weight")
+
+
 def _messages(scored_edges: DataFrame, receiver: str) -> DataFrame:
     return scored_edges.select(receiver, (F.col("weight") * F.col("score")).alias("mass"), "weight")
 

@@ -8,7 +8,8 @@ A derived table can be costly to search for hot keys. Then `traffic` names cheap
 affects the balance of the tasks and never the result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -76,16 +77,35 @@ class LookupJoin:
     def apply(self, facts: DataFrame, lookup: DataFrame, how: str = "left", also_on: Sequence[str] = ()) -> DataFrame:
         if self.hot is None:
             return facts.join(F.broadcast(lookup), [self.key, *also_on], how)
-        # The input partition is a salt that also separates identical rows, and a retried task repeats it.
-        salted = self.with_ways(facts).withColumn(SALT, F.spark_partition_id() % F.col(WAYS))
-        copied = self.with_ways(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1)))
-        return salted.drop(WAYS).join(copied.drop(WAYS), [self.key, SALT, *also_on], how).drop(SALT)
+        return self._salted(facts).join(self._copied(lookup), [self.key, SALT, *also_on], how).drop(SALT)
+
+    @contextmanager
+    def repeated(self, facts: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """An inner join of the same facts to one lookup after another. Within the block they are shuffled only once."""
+        if self.hot is None:
+            yield lambda lookup: self.apply(facts, lookup, "inner")
+            return
+        keys, partitions = [self.key, SALT], int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        placed = self._salted(facts).repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+        try:
+            # Spark knows the layout of cached rows only once they have been computed.
+            placed.count()
+            yield lambda lookup: placed.join(self._copied(lookup).hint("merge"), keys).drop(SALT)
+        finally:
+            placed.unpersist()
 
     def with_ways(self, rows: DataFrame) -> DataFrame:
         """Add `WAYS`: the number of tasks that should share the row's key."""
         hashed = rows.withColumn(KEY_HASH, _key_hash(self.key))
         return hashed.join(F.broadcast(self.hot), KEY_HASH, "left").fillna({WAYS: 1}).drop(KEY_HASH)
 
+    def _salted(self, facts: DataFrame) -> DataFrame:
+        # The input partition is a salt that also separates identical rows, and a retried task repeats it.
+        return self.with_ways(facts).withColumn(SALT, F.spark_partition_id() % F.col(WAYS)).drop(WAYS)
+
+    def _copied(self, lookup: DataFrame) -> DataFrame:
+        return self.with_ways(lookup).withColumn(SALT, F.explode(F.sequence(F.lit(0), F.col(WAYS) - 1))).drop(WAYS)
+
 
 def fits_broadcast(lookup: DataFrame) -> bool:
     """Measure the rows as they would lie in memory. Sizes on disk say little, because addresses compress well."""
