@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_repeats, weigh_by_vectors
+from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_vectors
 from visitprint.functions.referers import has_domain, referer_domain
 from visitprint.operators.distributions import describe_values
 from visitprint.operators.lookups import fanout_join, lookup_join
@@ -19,11 +19,10 @@ def page_pairs(log: DataFrame, vectors: DataFrame) -> DataFrame:
 def describe_pages(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per user, the statistics of every component over requests with a `user_id`, a `referer` and a `weight`.
 
-    The requests are first reduced to one narrow row per user and page. Only those are stored and joined to vectors.
+    Addresses are the bulk of a request, so they go through one join at most. Its result is stored without them.
     """
-    visits = materialize(requests.groupBy("user_id", "referer").agg(F.sum("weight").alias("weight")))
-    pairs, weights = weigh_by_vectors(visits, vectors).drop("referer"), weigh_by_repeats(visits, vectors, "referer")
-    return describe_values(pairs, "user_id", select_components(vectors), weights)
+    pairs = weigh_by_vectors(requests.select("user_id", "referer", "weight"), vectors).drop("referer")
+    return describe_values(materialize(pairs), "user_id", select_components(vectors))
 
 
 def vector_stats(log: DataFrame, vectors: DataFrame) -> DataFrame:
