@@ -187,3 +187,13 @@ def test_an_export_never_replaces_other_files(spark, tmp_path):
         with pytest.raises(StorageError, match="notes.txt"):
             write_delimited(spark.range(1), str(target))
     assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
+def test_exported_lines_are_joined_only_if_a_field_has_a_line_break(spark, tmp_path, monkeypatch):
+    def round_trip(user: str) -> list:
+        write_features(spark.sql("SELECT ? AS user_id, array(0.5D) AS features", [user]), ["x"], str(tmp_path / "out"))
+        return read_features(spark, str(tmp_path / "out")).collect()
+
+    assert round_trip("a\n1,2,3\nb") == [("a\n1,2,3\nb", 0, "x", 0.5)]
+    monkeypatch.delattr("visitprint.sources.delimited.join_quoted_lines")
+    assert round_trip('a,"b') == [('a,"b', 0, "x", 0.5)]
