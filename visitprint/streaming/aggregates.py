@@ -1,4 +1,4 @@
-"""Running per-user features and hourly data quality. Every aggregate merges before the shuffle."""
+"""Running per-user features and hourly data quality. The rows of a hot key merge before the shuffle."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,8 +10,9 @@ from visitprint.features.shares import crosstab
 from visitprint.features.vocabulary import FIELD_COLUMNS, OTHER, level_index
 from visitprint.functions.times import hour_start
 from visitprint.operators.frames import union_all
-from visitprint.operators.lookups import fanout_join
+from visitprint.operators.lookups import WAYS, LookupJoin, fanout_join, hot_keys
 from visitprint.operators.moments import deviation, merge_moments, moments
+from visitprint.operators.workspace import materialize
 from visitprint.quality.inputs import flag_gaps
 from visitprint.sources.folders import pin_document
 from visitprint.sources.schemas import select_components
@@ -33,8 +34,12 @@ class UserStatsStream(TotalsJob):
         # Repeated vector rows multiply the pairs but not the requests, so the two enter as separate rows.
         counted = with_times(requests).select("user_id", "seconds", F.lit(True).alias("is_request"))
         pairs = fanout_join(requests.select("user_id", "referer"), finite_vectors(self.vectors), "referer", "inner")
-        measures = map(moments, ["seconds", *self.components])
-        return union_all([counted, pairs]).groupBy("user_id").agg(F.count("is_request").alias("requests"), *measures)
+        rows = union_all([counted, materialize(pairs.drop("referer"))])
+        rows = LookupJoin("user_id", hot_keys(requests, "user_id")).with_ways(rows)
+        # For a user with few rows, partial aggregates are larger than the rows, so the rows themselves are shuffled.
+        parts = rows.where(F.col(WAYS) == 1).repartition("user_id"), rows.where(F.col(WAYS) > 1)
+        measures = F.count("is_request").alias("requests"), *map(moments, ["seconds", *self.components])
+        return union_all(part.groupBy("user_id").agg(*measures) for part in parts)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         return merge_moments(summaries, "user_id", ["seconds", *self.components], F.sum("requests").alias("requests"))

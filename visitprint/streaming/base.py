@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitprint.operators.workspace import temporary_tables
 from visitprint.sources.batch_tables import BatchTable, TotalsTable, UpsertTable
 from visitprint.sources.folders import read_text
 from visitprint.sources.schemas import REQUESTS, InputSchema
@@ -92,7 +93,7 @@ class TotalsJob(StreamJob):
 
     def _store(self, requests: DataFrame, batch: int) -> None:
         if not self.table.has(batch):
-            with read_once(requests):
+            with read_once(requests), temporary_tables(self.feed.spark):
                 self.table.write(self.summarize(requests), batch)
 
 
