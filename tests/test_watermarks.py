@@ -142,6 +142,16 @@ def test_bursts_are_stored_while_the_stream_runs_and_nothing_stays_in_its_state(
         BurstStream(deliveries.feed, deliveries.job_folder, BurstRule(factor=2))
 
 
+def test_bursts_need_one_state_row_per_request_and_their_waiting_requests_are_forgotten(deliveries):
+    job = BurstStream(deliveries.feed, deliveries.job_folder)
+    lines = [line(user, START - hour * HOUR, f"{hour}.test") for hour in range(20) for user in "ab"]
+    assert sum(deliveries.run(lambda *_: job, (START, lines))) == len(lines) + 1
+    for day in (5, 6):
+        deliveries.run(lambda *_: job, (START + day * DAY, []))
+    assert_same_rows(job.result().collect(), bursts_by_hand(deliveries.judged()))
+    assert job.recent.read().isEmpty() and job.recent.superseded_folders() == []
+
+
 def test_a_request_that_comes_out_of_order_is_either_in_its_burst_or_in_quarantine(deliveries):
     fresh, forgotten = ([line(user, START + day * DAY) for user in "ab"] for day in (3, 2))
     deliveries.run(BurstStream, (START + 5 * DAY, fresh[:1]))

@@ -1,20 +1,22 @@
 """Sudden traffic to a domain, and the requests that belong to it.
 
-The functions work alike on tables and on streams. On a stream, hourly counts and their comparison with the hours
-before are windowed aggregates, which speak once the watermark has closed them. The requests wait for them in an
-interval join. All three forget what the watermark has passed.
+A stream keeps its latest requests in a table, and applies `burst_requests` to them whenever the watermark has closed
+further periods. Appending to and scanning columns costs far less than an entry in the state store for every request
+and for every hour of every baseline. Requests that no open period or its baseline holds are forgotten.
 """
 
 from dataclasses import asdict, dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitprint.functions.referers import referer_domain
 from visitprint.functions.times import from_instant
-from visitprint.operators.axes import MICROSECOND, shifted
+from visitprint.operators.axes import MICROSECOND, length
 from visitprint.operators.bands import band_join
+from visitprint.operators.workspace import materialize
+from visitprint.sources.batch_tables import ExpiringTable
 from visitprint.streaming.base import Feed
 from visitprint.streaming.dedup import HORIZON, KEPT
 from visitprint.streaming.periods import PeriodStream
@@ -26,50 +28,42 @@ HOUR = timedelta(hours=1)
 class BurstRule:
     """A burst is a UTC hour with `min_requests` or more, and over `factor` times the mean of the hours before it.
 
-    Its period starts with it. `lanes` is how many tasks can share one domain's period; it changes no result.
+    Its period starts with it.
     """
 
     min_requests: int = 2
     factor: float = 4
     baseline_hours: int = 24
     period_hours: int = 2
-    lanes: int = 256
 
 
 def burst_requests(lines: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
     """One row per burst and kept request of its domain within its period, from the rows of `first_copies`."""
     requests = lines.where(F.col("status") == KEPT).select(
         referer_domain(F.col("referer")).alias("domain"),
-        F.pmod(F.hash("digest"), F.lit(rule.lanes)).alias("lane"),
         *("user_id", "referer", "request_time", "event_time"),
     )
-    bursts = find_bursts(requests, rule).withColumn("lane", F.explode("lanes")).drop("lanes")
-    period = MICROSECOND - rule.period_hours * HOUR, timedelta(0)
-    pairs = band_join(requests, bursts, "event_time", "period_end", *period, on=["domain", "lane"])
+    period = timedelta(0), rule.period_hours * HOUR - MICROSECOND
+    pairs = band_join(requests, materialize(find_bursts(requests, rule)), "event_time", "start", *period, on=["domain"])
     return pairs.select("domain", "burst_start", "burst_requests", "user_id", "referer", "request_time")
 
 
 def find_bursts(requests: DataFrame, rule: BurstRule = BurstRule()) -> DataFrame:
-    """Each burst's `domain`, `burst_start` and `burst_requests`, the last instant of its period and its used `lanes`.
-
-    A sliding window over the hourly counts holds one hour's baseline and period, so no request is copied.
-    """
-    hours = requests.groupBy("domain", F.window("event_time", "1 hour").alias("hour")).agg(
-        F.count("*").alias("requests"), F.collect_set("lane").alias("lanes")
-    )
-    hours = hours.select("domain", "requests", "lanes", F.window_time("hour").alias("hour_end"))
-    start = shifted(F.col("window.start"), rule.baseline_hours * HOUR)
-    in_period, in_burst = F.col("hour_end") >= start, F.col("hour_end").between(start, shifted(start, HOUR))
-    spans = hours.groupBy("domain", F.window("hour_end", f"{rule.baseline_hours + rule.period_hours} hours", "1 hour"))
-    compared = spans.agg(
-        F.sum(F.when(in_burst, F.col("requests"))).alias("burst_requests"),
-        F.sum(F.when(in_period, 0).otherwise(F.col("requests"))).alias("baseline"),
-        F.array_distinct(F.flatten(F.collect_list(F.when(in_period, F.col("lanes"))))).alias("lanes"),
-    )
-    count = F.col("burst_requests")
+    """Each burst's `domain`, `burst_start` and `burst_requests`, and its `start` as an instant."""
+    hours = requests.groupBy("domain", _hour_number()).agg(F.count("*").alias("burst_requests"))
+    before = Window.partitionBy("domain").orderBy("hour").rangeBetween(-rule.baseline_hours, 0)
+    count, start = F.col("burst_requests"), _start_of(F.col("hour"))
     is_burst = (count >= rule.min_requests) & (count * rule.baseline_hours > F.col("baseline") * rule.factor)
-    times = from_instant(start).alias("burst_start"), F.window_time("window").alias("period_end")
-    return compared.where(is_burst).select("domain", *times, "burst_requests", "lanes")
+    bursts = hours.withColumn("baseline", F.sum(count).over(before) - count).where(is_burst)
+    return bursts.select("domain", from_instant(start).alias("burst_start"), start.alias("start"), count)
+
+
+def _hour_number() -> Column:
+    return F.floor(F.unix_seconds("event_time") / HOUR.seconds).alias("hour")
+
+
+def _start_of(hour: Column) -> Column:
+    return F.timestamp_seconds(hour.cast("long") * HOUR.seconds)
 
 
 class BurstStream(PeriodStream):
@@ -78,6 +72,17 @@ class BurstStream(PeriodStream):
     def __init__(self, feed: Feed, folder: str, rule: BurstRule = BurstRule(), horizon: timedelta = HORIZON):
         super().__init__(feed, folder, asdict(rule), (rule.period_hours + 1) * HOUR, horizon)
         self.rule = rule
+        self.recent = ExpiringTable(feed.spark, f"{folder}/recent", "hour")
 
     def find(self, lines: DataFrame) -> DataFrame:
-        return burst_requests(lines, self.rule)
+        kept = lines.where(F.col("status") == KEPT)
+        return kept.select("status", "user_id", "referer", "request_time", "event_time", _hour_number())
+
+    def closed(self, found: DataFrame, batch: int) -> DataFrame:
+        rule = self.rule
+        before, now = (self.late_until(number) // length(HOUR) for number in (batch, batch + 1))
+        first, last = before - rule.period_hours + 1, now - rule.period_hours
+        recent = self.recent.advance(found, batch, first - rule.baseline_hours)
+        pairs = burst_requests(recent.where((F.col("hour") < now) & F.lit(first <= last)), rule)
+        earliest, latest = (from_instant(_start_of(F.lit(hour))) for hour in (first, last))
+        return pairs.where(F.col("burst_start").between(earliest, latest) & (F.col("request_time") >= earliest))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from visitprint.operators.frames import small_frame, union_all
+from visitprint.operators.workspace import temporary_tables
 from visitprint.sources.batch_tables import BatchTable
 from visitprint.sources.folders import make_folder, pin_document
 from visitprint.streaming.base import Feed, RememberingJob, read_once
@@ -39,6 +40,10 @@ class PeriodStream(RememberingJob):
     def find(self, lines: DataFrame) -> DataFrame:
         """The rows of the periods, from those of `first_copies`."""
 
+    def closed(self, found: DataFrame, batch: int) -> DataFrame:
+        """What a batch appends to the table, from the rows that `find` gave in it."""
+        return found
+
     def writer(self) -> DataStreamWriter:
         files = self.feed.stream()
         lines = judge_lines(files.union(self.heartbeats.stream()), self.horizon)
@@ -62,10 +67,10 @@ class PeriodStream(RememberingJob):
         return self.catch_up()
 
     def _store(self, rows: DataFrame, batch: int) -> None:
-        with read_once(rows):
+        with read_once(rows), temporary_tables(self.feed.spark):
             (sources,) = rows.agg(F.collect_set("source")).first()
             self.quarantine.write(self._uncounted(sources, batch), batch)
-            self.table.write(rows.where("source IS NULL").drop("source"), batch)
+            self.table.write(self.closed(rows.where("source IS NULL").drop("source"), batch), batch)
 
     def _uncounted(self, sources: list[str], batch: int) -> DataFrame:
         """The lines of a batch's files that no period can count, with those that Spark dropped behind its watermark."""
