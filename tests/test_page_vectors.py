@@ -5,6 +5,7 @@ import pytest
 
 from tests.samples import request, request_frame
 from visitprint.learning.page_vectors import learn_page_vectors
+from visitprint.operators.lookups import LookupJoin
 from visitprint.plans import training as plans
 from visitprint.sources.schemas import VECTORS
 from visitprint.sources.tables import Tables
@@ -39,5 +40,13 @@ def test_components_beyond_the_rank_are_zero(spark, as_if_large):
     assert_leading_singular_vectors(learn_page_vectors(requests).collect(), requests)
 
 
+def test_the_entries_are_laid_out_once_for_each_direction(spark, as_if_large, monkeypatch):
+    keys, repeated = [], LookupJoin.repeated
+    monkeypatch.setattr(LookupJoin, "repeated", lambda join, facts: keys.append(join.key) or repeated(join, facts))
+    requests = request_frame(spark, [request(f"u{number % 2}", referer=f"page{number}") for number in range(20)])
+    assert_leading_singular_vectors(learn_page_vectors(requests).collect(), requests)
+    assert keys == ["page", "user_id"]
+
+
 def test_no_requests_give_no_rows(spark, empty_folder):
     assert plans.learn_page_vectors(spark, empty_folder).collect() == []
