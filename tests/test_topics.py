@@ -1,15 +1,18 @@
 """The statistics of page vectors when the lookup is too large to broadcast."""
 
 from tests.comparison import assert_same_rows
+from visitprint.features import events
 from visitprint.features.topics import describe_pages
 from visitprint.operators.frames import small_frame
 
 
-def test_light_and_heavy_users_share_one_join_on_addresses(spark, as_if_large):
+def test_light_and_heavy_users_share_one_join_on_addresses(spark, as_if_large, monkeypatch):
+    joined, join = [], events.fanout_join
+    monkeypatch.setattr(events, "fanout_join", lambda pairs, *rest: joined.append(pairs.count()) or join(pairs, *rest))
     rows = [("heavy", "a", 2), ("heavy", "a", 1), ("heavy", "b", 1), ("light", "b", 1), ("lost", None, 1)]
     requests = small_frame(spark, rows, "user_id string, referer string, weight bigint")
     vectors = small_frame(spark, [("a", 1.0), ("b", 5.0)], "referer string, component0 double")
     described = describe_pages(requests, vectors)
     expected = [("heavy", 4, 2.0, 1.0, 5.0, 1.0, 2.0), ("light", 1, *[5.0] * 4, None), ("lost", 0, *[None] * 5)]
     assert_same_rows(described.collect(), expected)
-    assert "referer" not in described._jdf.queryExecution().optimizedPlan().toString()
+    assert joined == [2, 2]

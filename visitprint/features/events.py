@@ -117,7 +117,17 @@ def weigh_by_repeats(events: DataFrame, lookup: DataFrame, key: str) -> DataFram
 
 def weigh_by_vectors(events: DataFrame, vectors: DataFrame) -> DataFrame:
     """Like `join_vectors`, except that identical vector rows raise the `weight` instead of repeating the event."""
-    return _weigh(fanout_join(events, _count_copies(finite_vectors(vectors)), "referer"))
+    return weigh_by_distinct_vectors(events, distinct_vectors(vectors))
+
+
+def distinct_vectors(vectors: DataFrame) -> DataFrame:
+    """The distinct rows of `finite_vectors`, each with its number of copies."""
+    return _count_copies(finite_vectors(vectors))
+
+
+def weigh_by_distinct_vectors(events: DataFrame, distinct: DataFrame) -> DataFrame:
+    """`weigh_by_vectors` for several joins that share one table of `distinct_vectors`."""
+    return _weigh(fanout_join(events, distinct, "referer"))
 
 
 def _count_copies(lookup: DataFrame) -> DataFrame:

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitprint.features.events import drop_null_keys, finite_vectors, weigh_by_vectors
+from visitprint.features.events import (
+    distinct_vectors,
+    drop_null_keys,
+    finite_vectors,
+    weigh_by_distinct_vectors,
+    weigh_by_repeats,
+    weigh_by_vectors,
+)
 from visitprint.functions.referers import has_domain, referer_domain
 from visitprint.operators.distributions import describe_values
 from visitprint.operators.lookups import fanout_join, lookup_join
-from visitprint.operators.workspace import materialize
+from visitprint.operators.workspace import checkpoint, materialize
 from visitprint.sources.schemas import COMPONENTS, select_components
 
 
@@ -19,10 +26,16 @@ def page_pairs(log: DataFrame, vectors: DataFrame) -> DataFrame:
 def describe_pages(requests: DataFrame, vectors: DataFrame) -> DataFrame:
     """Per user, the statistics of every component over requests with a `user_id`, a `referer` and a `weight`.
 
-    Addresses are the bulk of a request, so they go through one join at most. Its result is stored without them.
+    The requests are first reduced to one narrow row per user and page. Only those are stored and joined to vectors,
+    each of them once: light and heavy users are parted before the join.
     """
-    pairs = weigh_by_vectors(requests.select("user_id", "referer", "weight"), vectors).drop("referer")
-    return describe_values(materialize(pairs), "user_id", select_components(vectors))
+    visits = materialize(requests.groupBy("user_id", "referer").agg(F.sum("weight").alias("weight")))
+    weights, distinct = weigh_by_repeats(visits, vectors, "referer"), checkpoint(distinct_vectors(vectors))
+
+    def with_components(rows: DataFrame) -> DataFrame:
+        return weigh_by_distinct_vectors(rows, distinct).drop("referer")
+
+    return describe_values(visits, "user_id", select_components(vectors), weights, with_components)
 
 
 def vector_stats(log: DataFrame, vectors: DataFrame) -> DataFrame:

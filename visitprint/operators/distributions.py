@@ -4,7 +4,7 @@ Most keys have few values, which are simply collected and sorted. The values of
 they are counted per distinct value and ranked across many tasks.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,20 +17,27 @@ from visitprint.operators.workspace import checkpoint
 STATISTICS = ("count", "mean", "median", "max", "min", "std")
 
 
-def describe_values(rows: DataFrame, key: str, columns: Sequence[str], weights: DataFrame | None = None) -> DataFrame:
+def describe_values(
+    rows: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    weights: DataFrame | None = None,
+    look_up: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """One row per key with `<column>_<statistic>` for each of `STATISTICS`.
 
     A row counts `weight` times, and null values are skipped. The median averages the middle two values, and `std`
     is the sample standard deviation. Keys must not be null. Heavy keys are looked for in `weights`, cheaper rows with
-    the same total weight per key; if there are none, `rows` is then scanned only once.
+    the same total weight per key; if there are none, `rows` is then scanned only once. If the `columns` come
+    from a join, `look_up` makes it after light and heavy keys have parted, so that no row is joined twice.
     """
     weights = rows if weights is None else weights
     sizes = weights.groupBy(key).agg(F.sum("weight").alias("size"))
     heavy = checkpoint(sizes.where(F.col("size") > group_limit(rows.sparkSession)).select(key))
     if heavy.isEmpty():
-        return _describe_from_lists(rows, key, columns)
+        return _describe_from_lists(look_up(rows), key, columns)
     join = LookupJoin.choose(weights, heavy, key)
-    light_rows, heavy_rows = (join.apply(rows, heavy, how) for how in ("left_anti", "left_semi"))
+    light_rows, heavy_rows = (look_up(join.apply(rows, heavy, how)) for how in ("left_anti", "left_semi"))
     return _describe_from_lists(light_rows, key, columns).unionByName(_describe_from_ranks(heavy_rows, key, columns))
 
 
