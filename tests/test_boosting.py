@@ -118,6 +118,35 @@ def test_a_round_takes_one_job_per_level(spark):
     assert jobs(5) - jobs(1) <= 4 * 2
 
 
+def test_drafts_save_a_third_of_the_jobs_and_change_no_tree(spark, monkeypatch):
+    draw, context = np.random.default_rng(11), spark.sparkContext
+    matrix = np.column_stack([draw.uniform(-1, 1, (3000, 3)), draw.integers(3, size=3000), np.zeros(3000)])
+    targets = (matrix[:, 0] * matrix[:, 3] + matrix[:, 2] > draw.normal(size=3000)).astype(int)
+    train = small_frame(spark, zip(map(str, range(3000)), targets.tolist(), matrix.tolist()), EXAMPLES)
+
+    def trees_and_jobs(group: str) -> tuple[dict, int]:
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            forest = train_classifier(train, BoostingSettings(max_rounds=20))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        return forest.to_document(), len(context.statusTracker().getJobIdsForGroup(group))
+
+    trees, jobs = trees_and_jobs("with drafts")
+    assert jobs < 20 * 5
+    monkeypatch.setattr("visitprint.learning.boosting.DRAFTED_ROUNDS", 0)
+    plain_trees, plain_jobs = trees_and_jobs("without drafts")
+    assert trees == plain_trees and jobs <= plain_jobs * 2 / 3
+
+
+def test_more_users_than_one_block_can_count_are_all_fitted(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "150000"})
+    monkeypatch.setattr("visitprint.learning.boosting.MIN_TASK_USERS", 150_000)
+    train = spark.range(150_000).selectExpr("string(id) AS user_id", "int(id % 4 = 0) AS target", "array(0D) features")
+    (tree,) = train_classifier(train, BoostingSettings(max_rounds=1, row_fraction=1.0)).trees
+    assert (tree.values[0], tree.sizes[0]) == (pytest.approx(0.05 * (0.25 - 0.5) / 0.25), 150_000)
+
+
 def test_without_draws_a_tree_is_the_one_that_mllib_fits(spark):
     draw = np.random.default_rng(9)
     matrix = draw.uniform(-1, 1, (2000, 4)).astype(np.float32)
