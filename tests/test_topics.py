@@ -16,3 +16,14 @@ def test_light_and_heavy_users_share_one_join_on_addresses(spark, as_if_large, m
     expected = [("heavy", 4, 2.0, 1.0, 5.0, 1.0, 2.0), ("light", 1, *[5.0] * 4, None), ("lost", 0, *[None] * 5)]
     assert_same_rows(described.collect(), expected)
     assert joined == [2, 2]
+
+
+def test_all_components_share_one_list_per_user(spark, capsys):
+    rows = [("both", "a", 2), ("both", "b", 1), ("one", "b", 3)]
+    requests = small_frame(spark, rows, "user_id string, referer string, weight bigint")
+    schema = "referer string, component0 double, component1 double"
+    described = describe_pages(requests, small_frame(spark, [("a", 1.0, 0.1), ("b", 4.0, None)], schema))
+    described.explain()
+    assert capsys.readouterr().out.count("partial_collect_list") == 1
+    both = "both", 3, 2.0, 1.0, 4.0, 1.0, 3**0.5, 2, *[0.1] * 4, 0.0
+    assert_same_rows(described.collect(), [both, ("one", 3, *[4.0] * 4, 0.0, 0, *[None] * 5)])

@@ -6,6 +6,8 @@ they are counted per distinct value and ranked across many tasks.
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,24 +44,33 @@ def describe_values(
 
 
 def _describe_from_lists(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """All columns share one list per key: Spark's cost of a collecting aggregate grows with its number of functions."""
+    names = [f"{name}_{statistic}" for name in columns for statistic in STATISTICS]
+
+    @F.arrow_udf(", ".join(f"{name} {'bigint' if name.endswith('_count') else 'double'}" for name in names))
+    def describe_lists(lists: pa.Array) -> pa.Array:
+        sizes, cells = lists.value_lengths().to_numpy(), lists.flatten().flatten()
+        tables = (part.to_numpy(zero_copy_only=False).reshape(-1, len(columns)).T for part in (cells, cells.is_valid()))
+        statistics = [result for values, present in zip(*tables) for result in _describe_runs(values, present, sizes)]
+        return pa.StructArray.from_arrays(statistics, names)
+
     # For a key with few rows, partial aggregates are larger than the rows, so the rows themselves are shuffled.
     repeated = rows.repartition(key).withColumn("weight", F.expr("explode(array_repeat(1L, int(weight)))"))
-    aggregates, results = [], []
-    for name in columns:
-        aggregates += [
-            f"sort_array(collect_list({name})) AS {name}",
-            f"avg({name}) AS {name}_mean",
-            f"stddev_samp({name}) AS {name}_std",
-        ]
-        results += [
-            f"bigint(size({name})) AS {name}_count",
-            f"{name}_mean",
-            f"get({name}, (size({name}) - 1) >> 1) / 2 + get({name}, size({name}) >> 1) / 2 AS {name}_median",
-            f"get({name}, size({name}) - 1) AS {name}_max",
-            f"get({name}, 0) AS {name}_min",
-            f"{name}_std",
-        ]
-    return repeated.groupBy(key).agg(*map(F.expr, aggregates)).selectExpr(key, *results)
+    collected = repeated.groupBy(key).agg(F.collect_list(F.array(*columns).cast("array<double>")).alias("_rows"))
+    return collected.select(key, describe_lists("_rows").alias("_statistics")).select(key, "_statistics.*")
+
+
+def _describe_runs(values: np.ndarray, present: np.ndarray, sizes: np.ndarray) -> list[pa.Array]:
+    """The `STATISTICS` of consecutive runs with these `sizes`. Values that are not `present` are NaN and sort last."""
+    runs, starts = np.repeat(np.arange(len(sizes)), sizes), sizes.cumsum() - sizes
+    counts, ordered = np.bincount(runs[present], minlength=len(sizes)), values[np.lexsort((values, runs))]
+    low, high, largest, smallest = (ordered[starts + rank] for rank in ((counts - 1) // 2, counts // 2, counts - 1, 0))
+    with np.errstate(all="ignore"):
+        means, medians = np.bincount(runs, np.where(present, values, 0)) / counts, low / 2 + high / 2
+        squares = np.bincount(runs, np.where(present, values - means[runs], 0) ** 2)
+        deviations = np.where(largest == smallest, 0, np.sqrt(squares / (counts - 1)))
+    defined = (pa.array(statistic, mask=counts == 0) for statistic in (means, medians, largest, smallest))
+    return [pa.array(counts), *defined, pa.array(deviations, mask=counts < 2)]
 
 
 def _describe_from_ranks(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
