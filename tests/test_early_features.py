@@ -8,6 +8,7 @@ from tests import test_jobs
 from tests.comparison import assert_same_rows
 from visitprint import jobs
 from visitprint.features.matrix import user_features
+from visitprint.learning.backtesting import backtest
 from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.training import train_model
 from visitprint.sources.tables import Tables
@@ -37,3 +38,10 @@ def test_the_whole_job_predicts_as_its_saved_model_does(spark, inputs, tmp_path,
     predictions = jobs.train_and_score(spark, paths, output, multiline=test_jobs.MULTILINE[1:])
     afresh = jobs.score(Tables(spark, f"{output}/tables"), f"{output}/model", str(tmp_path / "afresh"))
     assert_same_rows(predictions.collect(), afresh.collect())
+
+
+def test_later_weeks_do_not_wait_for_the_trees(spark, small_folder, late_training):
+    late_training("learning.backtesting", "learning.scoring")
+    small = Tables(spark, small_folder)
+    scores = backtest(small.train_log, small.train_labels, small.referer_vectors, small.geo_info).collect()
+    assert scores and all(0 < row.probability < 1 for row in scores)

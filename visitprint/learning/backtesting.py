@@ -13,8 +13,9 @@ from visitprint.functions.times import week_start
 from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.labels import user_labels
 from visitprint.learning.metrics import evaluate
-from visitprint.learning.scoring import score_active_users
+from visitprint.learning.scoring import model_inputs, score_inputs, store_inputs
 from visitprint.learning.training import describe, prepare_training, train_model
+from visitprint.operators.frames import run_steps
 from visitprint.operators.lookups import lookup_join
 from visitprint.operators.workspace import materialize
 
@@ -41,13 +42,16 @@ def backtest(
     log.info("Training on the requests before %s", cutoff)
     earlier = dated.where(week < cutoff).select(requests.columns)
     data = prepare_training(earlier, labels, vectors, geo, seed=settings.seed)
-    model = train_model(data, settings).model
-
-    # Each user's week stands in for a user, so that one pass builds the features of all weeks.
     targets = materialize(user_labels(labels).drop("label_order"))
-    later = lookup_join(dated.where(week >= cutoff), targets, "user_id", "left_semi", traffic=requests)
-    user_weeks = later.withColumn("user_id", F.concat(week.cast("string"), "user_id")).select(requests.columns)
-    scores = score_active_users(model, user_weeks, vectors, geo).selectExpr(
+
+    def later_inputs() -> DataFrame:
+        # Each user's week stands in for a user, so that one pass builds the features of all weeks.
+        later = lookup_join(dated.where(week >= cutoff), targets, "user_id", "left_semi", traffic=requests)
+        user_weeks = later.withColumn("user_id", F.concat(week.cast("string"), "user_id")).select(requests.columns)
+        return store_inputs(model_inputs(data.layout, user_weeks, vectors, geo))
+
+    run, inputs = run_steps(requests.sparkSession, lambda: train_model(data, settings), later_inputs)
+    scores = score_inputs(run.model, inputs).selectExpr(
         f"substr(user_id, {DATE_WIDTH + 1}) AS user_id",
         f"date(left(user_id, {DATE_WIDTH})) AS week_start",
         *("requests_count", "probability"),
