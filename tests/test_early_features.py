@@ -11,6 +11,7 @@ from visitprint.features.matrix import user_features
 from visitprint.learning.backtesting import backtest
 from visitprint.learning.boosting import BoostingSettings
 from visitprint.learning.training import train_model
+from visitprint.plans import scoring as plans
 from visitprint.sources.tables import Tables
 
 inputs = test_jobs.inputs
@@ -45,3 +46,9 @@ def test_later_weeks_do_not_wait_for_the_trees(spark, small_folder, late_trainin
     small = Tables(spark, small_folder)
     scores = backtest(small.train_log, small.train_labels, small.referer_vectors, small.geo_info).collect()
     assert scores and all(0 < row.probability < 1 for row in scores)
+
+
+def test_audiences_do_not_wait_for_the_trees(spark, awkward_folder, late_training):
+    late_training("plans.scoring", "learning.scoring")
+    domains = plans.predicted_domain_audience(spark, awkward_folder).collect()
+    assert domains and all(0 < row.mean_probability < 1 for row in domains)
