@@ -52,3 +52,10 @@ def test_audiences_do_not_wait_for_the_trees(spark, awkward_folder, late_trainin
     late_training("plans.scoring", "learning.scoring")
     domains = plans.predicted_domain_audience(spark, awkward_folder).collect()
     assert domains and all(0 < row.mean_probability < 1 for row in domains)
+
+
+def test_explanations_do_not_wait_for_the_trees(spark, awkward_folder, late_training):
+    late_training("plans.scoring", "plans.scoring")
+    reasons = plans.explain_predictions(spark, awkward_folder).groupBy("user_id").count()
+    roster = Tables(spark, awkward_folder).test_users.dropna(subset="user_id")
+    assert dict(reasons.collect()) == {row.user_id: 5 for row in roster.collect()}
